@@ -1,0 +1,95 @@
+"""Linking products without serials: by purchase order, oldest unit first.
+
+Sales never change which units can be returned. So the returns are settled first, and the sales
+afterwards, with each returned unit released at the turn of its return. That matters for scale:
+a return may take any unit of its product, but a sale competes only with sales whose purchase
+order begins like its own, which splits the bulk of the lines into many small groups.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from unitledger.operators.allocation import MAX_GROUP_ROWS, allocate
+from unitledger.operators.joins import join_hot, join_prefixes
+from unitledger.operators.picks import distinct_keys, summarize
+from unitledger.plans.channel import pool
+from unitledger.sources.scratch import materialize
+from unitledger.sources.tables import Tables
+
+SALE_TIERS = ("H_PO", "R_PO", "H_PREFIX", "R_PREFIX")
+RETURN_TIERS = ("H_PO", "R_PO", "H_ANY", "R_ANY")
+
+
+def link_by_po(t: Tables, lines: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Links for pending lines, each with the ``tier`` that found its unit."""
+    # The accounts of a party share its opening stock, so their lines for one product compete.
+    lines = lines.selectExpr("*", "concat(coalesce(opening_holder, shipped_holder), ' item ', item_id) AS stock")
+    lines = lines.where("stock IS NOT NULL")
+    stocks = distinct_keys(lines, "explode(array(opening_holder, shipped_holder)) AS holder", "item_id", "stock")
+    units = join_hot(pool.unit_pool(t), stocks, ["holder", "item_id"], "inner")
+    units = materialize(
+        pool.with_credited(pool.with_resale_state(units, t), t).selectExpr(
+            "stock",
+            "holder",
+            "po_key",
+            "concat(source, source_id) AS unit",
+            "struct(unit_date IS NULL AS undated, unit_date, source_id) AS place",
+            "unit_ref AS link_ref",
+            "doc AS link_doc",
+            "sold",
+            "returned",
+            "credited",
+        )
+    )
+    returns = materialize(_allocate_returns(lines.where("NOT is_sale"), units, max_group_rows))
+    came_back = returns.join(lines.where("is_return").selectExpr("resale_line_id AS request", "turn"), "request")
+    sales = _allocate_sales(lines.where("is_sale"), units, came_back, max_group_rows)
+    return (
+        sales.selectExpr("*", f"array{SALE_TIERS}[choice] AS tier")
+        .union(returns.selectExpr("*", f"array{RETURN_TIERS}[choice] AS tier"))
+        .join(units, "unit")
+        .selectExpr("request AS resale_line_id", "tier", "link_ref", "link_doc")
+    )
+
+
+def _queue(holder: str, rule: str) -> str:
+    """SQL for the name of a holder's queue of units: all of them, or those whose order is or begins with ``po_key``."""
+    return f"concat({holder}, ' any')" if rule == "any" else f"concat({holder}, ' {rule} ', po_key)"
+
+
+def _requests(lines: DataFrame, fallback: str) -> DataFrame:
+    queues = [_queue(holder, rule) for rule in ("is", fallback) for holder in ("opening_holder", "shipped_holder")]
+    return lines.selectExpr(
+        "group", "turn", "resale_line_id AS request", f"array({', '.join(queues)}) AS queues", "is_sale OR is_return AS takes"
+    )
+
+
+def _allocate_returns(lines: DataFrame, units: DataFrame, max_group_rows: int) -> DataFrame:
+    returnable = join_hot(units.where("NOT returned"), distinct_keys(lines, "stock"), ["stock"], "left_semi")
+    offers = returnable.selectExpr(
+        "stock AS group",
+        f"explode(array({_queue('holder', 'is')}, {_queue('holder', 'any')})) AS queue",
+        "unit",
+        "place",
+        "true AS free",
+    ).where("queue IS NOT NULL")
+    return allocate(_requests(lines.withColumnRenamed("stock", "group"), "any"), offers, max_rows=max_group_rows)
+
+
+def _allocate_sales(lines: DataFrame, units: DataFrame, came_back: DataFrame, max_group_rows: int) -> DataFrame:
+    """A sale's group is the shortest reported purchase order that its own begins with."""
+    reported = distinct_keys(lines, "stock", "po_key")
+    shorter = join_prefixes(reported, "po_key", reported.withColumnRenamed("po_key", "prefix"), "prefix", ["stock"])
+    groups = materialize(summarize(shorter, ["stock", "po_key"], "concat(stock, ' order ', min(prefix)) AS group"))
+
+    sellable = units.where("NOT credited").withColumnRenamed("po_key", "unit_po")
+    offers = join_prefixes(sellable, "unit_po", groups, "po_key", ["stock"]).selectExpr(
+        "group",
+        f"IF(unit_po = po_key, {_queue('holder', 'is')}, {_queue('holder', 'begins')}) AS queue",
+        "unit",
+        "place",
+        "NOT sold AS free",
+    )
+    releases = offers.join(came_back, "unit").select("group", "turn", "unit").distinct()
+    return allocate(_requests(lines.join(groups, ["stock", "po_key"]), "begins"), offers, releases, max_group_rows)

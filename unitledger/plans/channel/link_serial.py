@@ -1,0 +1,71 @@
+"""Linking by serial number, without replaying the lines one by one.
+
+A line links only if exactly one unit of its holder, item and serial is available. So among such
+units at most one return ever links, at most one sale before it, and at most one sale after it.
+Those three lines are found with aggregates, however many lines report the same serial.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from unitledger.operators.joins import join_hot
+from unitledger.operators.picks import distinct_keys, summarize
+from unitledger.plans.channel import pool
+from unitledger.sources.scratch import materialize
+from unitledger.sources.tables import Tables
+
+_KEY = ["holder", "item_id", "serial_key"]
+
+
+def link_by_serial(t: Tables, lines: DataFrame) -> DataFrame:
+    """Links for pending lines of serialized products. Lines that opening stock cannot serve try shipped units."""
+    reported = ["item_id", "serial_key"]
+    units = join_hot(pool.unit_pool(t), distinct_keys(lines, *reported), reported, "left_semi")
+    units = pool.with_credited(pool.with_resale_state(units, t), t).selectExpr(
+        *_KEY, "returned", "struct(unit_ref, doc, credited, NOT (sold OR credited) AS on_hand) AS unit"
+    )
+    stock = materialize(
+        summarize(
+            units,
+            _KEY,
+            "count_if(unit.on_hand) AS units_on_hand",
+            "min(unit) FILTER (WHERE unit.on_hand) AS unit_on_hand",
+            "IF(count_if(NOT returned) = 1, min(unit) FILTER (WHERE NOT returned), NULL) AS unit_to_return",
+        )
+    )
+    from_opening = materialize(_link(lines.withColumnRenamed("opening_holder", "holder"), stock))
+    others = lines.join(from_opening, "resale_line_id", "left_anti").withColumnRenamed("shipped_holder", "holder")
+    return from_opening.union(_link(others, stock))
+
+
+def _link(lines: DataFrame, stock: DataFrame) -> DataFrame:
+    first_returns = summarize(lines.where("is_return"), _KEY, "min(turn) AS first_return")
+    facts = stock.join(first_returns, _KEY, "left").selectExpr(
+        *stock.columns, "IF(unit_to_return IS NULL, NULL, first_return) AS returned_at"
+    )
+    timed = join_hot(lines, facts, _KEY, "inner").selectExpr("*", "(turn > returned_at) IS TRUE AS after_return")
+
+    returns = timed.where("NOT is_sale AND NOT after_return").selectExpr("resale_line_id", "unit_to_return AS unit")
+    first_sales = summarize(
+        timed.where("is_sale"),
+        stock.columns,
+        "min_by(resale_line_id, turn) FILTER (WHERE NOT after_return) AS sale_before",
+        "min_by(resale_line_id, turn) FILTER (WHERE after_return) AS sale_after",
+    )
+    sales = (
+        first_sales.selectExpr("*", "units_on_hand = 1 AND sale_before IS NOT NULL AS sold_out")
+        .selectExpr("*", "NOT unit_to_return.credited AND (sold_out OR NOT unit_to_return.on_hand) AS restocked")
+        .selectExpr("*", "units_on_hand - int(sold_out) + int(restocked) AS units_after_return")
+        .selectExpr(
+            """stack(2,
+                sale_before, IF(sold_out, unit_on_hand, NULL),
+                sale_after, IF(units_after_return = 1, IF(restocked, unit_to_return, unit_on_hand), NULL)
+            ) AS (resale_line_id, unit)"""
+        )
+    )
+    return (
+        returns.union(sales)
+        .where("resale_line_id IS NOT NULL AND unit IS NOT NULL")
+        .selectExpr("resale_line_id", "unit.unit_ref AS link_ref", "unit.doc AS link_doc")
+    )
