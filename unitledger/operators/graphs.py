@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from unitledger.operators.joins import join_hot
+from unitledger.operators.merge import union_all
 from unitledger.operators.picks import summarize
 from unitledger.sources.scratch import materialize
 
@@ -28,7 +27,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     finished = []
     open_before, open_now = None, paths.where("NOT done").count()
     while open_now not in (0, open_before):
-        onward = reduce(DataFrame.unionByName, finished, paths).selectExpr(
+        onward = union_all([*finished, paths]).selectExpr(
             "node AS target", "target AS next_target", "depth AS next_depth", "done AS next_done"
         )
         finished.append(paths.where("done"))
@@ -39,7 +38,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             )
         paths = materialize(paths)
         open_before, open_now = open_now, paths.where("NOT done").count()
-    return reduce(DataFrame.unionByName, finished, paths).selectExpr(
+    return union_all([*finished, paths]).selectExpr(
         "node", "IF(done, target, NULL) AS root", "int(IF(done, depth, NULL)) AS depth"
     )
 
@@ -49,13 +48,12 @@ def connected_groups(members: DataFrame, node: str, link: str) -> DataFrame:
 
     Groups that share a link merge into the lowest of them until no link is shared.
     """
-    grouped = materialize(members.selectExpr("*", f"{node} AS group"))
+    grouped = members.selectExpr("*", f"{node} AS group")
     while True:
         shared = summarize(grouped, [link], "min(group) AS lowest", "max(group) AS highest").where("lowest < highest")
-        crossing = join_hot(grouped, shared, [link], "inner").where("lowest < group")
-        merges = materialize(summarize(crossing, ["group"], "min(lowest) AS merged"))
-        if merges.isEmpty():
+        if shared.isEmpty():
             return grouped
+        merges = summarize(join_hot(grouped, shared, [link], "inner"), ["group"], "min(lowest) AS merged")
         grouped = materialize(
-            grouped.join(merges, "group", "left").selectExpr(*members.columns, "coalesce(merged, group) AS group")
+            join_hot(grouped, merges, ["group"]).selectExpr(*members.columns, "coalesce(merged, group) AS group")
         )

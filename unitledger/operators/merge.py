@@ -1,8 +1,9 @@
-"""Keyed changes to a table, as joins."""
+"""Combining tables: keyed changes as joins, and unions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -19,3 +20,8 @@ def upsert_by_key(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> Dat
     """``rows``, and those rows of ``target`` whose key is not among them."""
     kept = target.join(rows.selectExpr(*key), list(key), "left_anti")
     return rows.unionByName(kept)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name. A column that a part lacks is null there."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

@@ -27,51 +27,58 @@ def highest(rows: DataFrame, *columns: str) -> list[int]:
 def running_totals(rows: DataFrame, order: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
     """Add, for each named SQL expression, its sum over all rows up to and including this one."""
     sliced = _range_slices(rows, order)
-    sums = [f"coalesce(sum({weight}), 0) AS {name}" for name, weight in weights.items()]
-    slice_totals = {row["_slice"]: row for row in summarize(sliced, ["_slice"], *sums).collect()}
-    window = f"PARTITION BY _slice ORDER BY {_nulls_last(order)} ROWS UNBOUNDED PRECEDING"
-    totals = {}
-    for name, weight in weights.items():
-        per_slice = [slice_totals[n][name] if n in slice_totals else 0 for n in range(max(slice_totals, default=0))]
-        carried = ", ".join(f"{total}L" for total in accumulate(per_slice, initial=0))
-        totals[name] = F.expr(f"array({carried})[_slice] + coalesce(sum({weight}) OVER ({window}), 0)")
-    return sliced.withColumns(totals).drop("_slice")
+    carried = _carried_totals(sliced, weights)
+    window = "PARTITION BY _slice ORDER BY _position ROWS UNBOUNDED PRECEDING"
+    totals = [f"{carried[name]} + coalesce(sum({weight}) OVER ({window}), 0) AS {name}" for name, weight in weights.items()]
+    return sliced.selectExpr("* EXCEPT (_slice, _position)", *totals)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Add consecutive ids from ``after + 1``. The same rows always get the same ids if ``order`` is unique."""
-    return running_totals(rows, order, {name: "1"}).withColumn(name, F.expr(f"{name} + {after}L"))
+    """Set consecutive ids from ``after + 1``. The same rows always get the same ids if ``order`` is unique."""
+    sliced = _range_slices(rows, order)
+    carried = _carried_totals(sliced, {name: "1"})[name]
+    return sliced.withColumn(name, F.expr(f"{after}L + {carried} + _position")).drop("_slice", "_position")
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null key from 1, in ascending order with nulls last."""
-    return _rank_slices(_range_slices(rows, [*keys, *order]), keys, order, name)
+    return _rank_slices(_range_slices(rows, [*keys, *order]), keys, "_position", name).drop("_position")
 
 
 def rank_by_id(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
     """``rank_within`` for an integer id that is unique under its key. Needs no sampling and is lazy."""
     sliced = rows.withColumn("_slice", F.expr(f"shiftright({id_column}, {ID_SLICE_BITS})"))
-    return _rank_slices(sliced, keys, [id_column], name)
+    return _rank_slices(sliced, keys, id_column, name)
 
 
-def _nulls_last(order: Sequence[str]) -> str:
-    return ", ".join(f"{column} NULLS LAST" for column in order)
+def _range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's slice and its position in it. They are written down, as sampled bounds differ between runs."""
+    in_order = rows.orderBy(*[F.asc_nulls_last(column) for column in order])
+    position = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) + 1"
+    return materialize(in_order.selectExpr("*", "spark_partition_id() AS _slice", f"{position} AS _position"))
 
 
-def _range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One slice per range partition, written down because the sampled bounds differ between runs."""
-    ranged = rows.repartitionByRange(*[F.asc_nulls_last(column) for column in order])
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+def _carried_totals(sliced: DataFrame, weights: Mapping[str, str]) -> dict[str, str]:
+    """Per weight, SQL for its sum over the slices before a row's own. Collects one row per slice."""
+    totals = {}
+    if len(sliced.inputFiles()) > 1:
+        sums = [f"coalesce(sum({weight}), 0) AS {name}" for name, weight in weights.items()]
+        totals = {row["_slice"]: row for row in summarize(sliced, ["_slice"], *sums).collect()}
+    carried = {}
+    for name in weights:
+        per_slice = [totals[n][name] if n in totals else 0 for n in range(max(totals, default=0))]
+        carried[name] = f"array({', '.join(f'{total}L' for total in accumulate(per_slice, initial=0))})[_slice]"
+    return carried
 
 
-def _rank_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def _rank_slices(sliced: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     by_key = ", ".join(keys)
     carried = (
         summarize(sliced, [*keys, "_slice"], "count(*) AS _rows")
         .selectExpr(*keys, "_slice", f"sum(_rows) OVER (PARTITION BY {by_key} ORDER BY _slice) - _rows AS _carried")
         .where("_carried > 0")
     )
-    in_slice = F.expr(f"row_number() OVER (PARTITION BY {by_key}, _slice ORDER BY {_nulls_last(order)})")
+    in_slice = F.expr(f"row_number() OVER (PARTITION BY {by_key}, _slice ORDER BY {order})")
     return (
         sliced.withColumn(name, in_slice)
         .join(carried, [*keys, "_slice"], "left")

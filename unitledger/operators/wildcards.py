@@ -1,8 +1,8 @@
 """Join wildcard patterns to the texts they match, where both sides may be large.
 
 A text can only match if it shares the pattern's literal pieces: its head and tail, and every
-run between two wildcards. Each pattern joins on the piece that the fewest texts share, and only
-those texts are tested against the whole pattern. No match is lost.
+run between two wildcards. Each pattern joins on one probe, made of its two ends or of a longer
+piece in between, and only the texts that answer it are tested in full. No match is lost.
 """
 
 from __future__ import annotations
@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.operators.joins import join_hot
-from unitledger.operators.picks import summarize
-from unitledger.sources.scratch import materialize
 
-# A probe uses at most this many characters of a piece. That bounds the number of probe shapes
-# at 25 * 25 + 24, whatever the data holds.
+# A probe uses at most this many characters of a piece. That bounds the number of probe shapes,
+# which are collected, at 25 * 25 + 24 whatever the data holds.
 PIECE_LENGTH = 24
 
 
@@ -24,71 +22,55 @@ def join_patterns(patterns: DataFrame, texts: DataFrame, text: str) -> DataFrame
 
     In a pattern, ``%`` stands for any run of characters and ``_`` for one. There is no escape.
     """
-    patterns = materialize(patterns.select("pattern").distinct())
     is_wild = F.col("pattern").rlike("[%_]")
-    plain = texts.withColumn("pattern", F.col(text)).join(patterns.where(~is_wild), "pattern")
-
-    probes = _pattern_probes(patterns.where(is_wild))
-    shapes = sorted(tuple(row) for row in probes.select("_head", "_tail", "_inner").distinct().collect())
-    if not shapes:
-        return plain
-    offered = _text_probes(texts, text, shapes)
-    if any(inner for _, _, inner in shapes):
-        probes = _rarest(probes, offered)
-    candidates = offered.join(probes.select("_probe", "pattern"), "_probe")
-    return plain.unionByName(candidates.where(F.regexp_like(text, _as_regex("pattern"))).drop("_probe"))
-
-
-def _ends_probe(text: str) -> str:
-    return f"xxhash64(_head, _tail, left({text}, _head), right({text}, _tail))"
-
-
-def _pattern_probes(patterns: DataFrame) -> DataFrame:
-    """One probe for the two ends of a pattern, and one for each piece in between."""
-    pieces = patterns.selectExpr("pattern", "split(pattern, '[%_]+') AS _pieces")
-    ends = pieces.selectExpr(
-        "pattern",
-        f"least(length(element_at(_pieces, 1)), {PIECE_LENGTH}) AS _head",
-        f"least(length(element_at(_pieces, -1)), {PIECE_LENGTH}) AS _tail",
-        "0 AS _inner",
-    ).selectExpr("*", f"{_ends_probe('pattern')} AS _probe")
-    middles = pieces.selectExpr("pattern", "explode(slice(_pieces, 2, size(_pieces) - 2)) AS _piece").selectExpr(
-        "pattern",
-        "0 AS _head",
-        "0 AS _tail",
-        f"least(length(_piece), {PIECE_LENGTH}) AS _inner",
-        f"xxhash64(left(_piece, {PIECE_LENGTH})) AS _probe",
-    )
-    return ends.unionByName(middles)
+    patterns = patterns.select("pattern")
+    matches = join_hot(texts.withColumn("pattern", F.col(text)), patterns.where(~is_wild).distinct(), ["pattern"], "inner")
 
+    shapes = sorted(_with_probe(patterns.where(is_wild)).select("_head", "_tail", "_inner").distinct().collect())
+    if shapes:
+        probes = _with_probe(patterns.where(is_wild).distinct()).select("_probe", "pattern")
+        candidates = _answered_probes(texts, text, shapes).join(probes, "_probe").drop("_probe")
+        matches = matches.unionByName(candidates.where(F.regexp_like(text, _as_regex("pattern"))))
+    return matches
 
-def _text_probes(texts: DataFrame, text: str, shapes: list[tuple[int, int, int]]) -> DataFrame:
-    """Each text once for every probe it would answer, among the shapes that patterns use."""
-    end_shapes = ", ".join(f"struct({head}, {tail})" for head, tail, inner in shapes if not inner)
-    offered = (
-        texts.selectExpr("*", f"inline(array({end_shapes})) AS (_head, _tail)")
-        .where(f"_head + _tail <= length({text})")
-        .selectExpr(*texts.columns, f"{_ends_probe(text)} AS _probe")
-    )
-    inner_lengths = ", ".join(str(inner) for _, _, inner in shapes if inner)
-    if not inner_lengths:
-        return offered
-    starts = f"sequence(1, length({text}) - _inner + 1)"
-    middles = (
-        texts.selectExpr("*", f"explode(array({inner_lengths})) AS _inner")
-        .where(f"_inner <= length({text})")
+
+def _probe(text: str, piece: str) -> str:
+    return f"xxhash64(_head, _tail, left({text}, _head), right({text}, _tail), left({piece}, _inner)) AS _probe"
+
+
+def _with_probe(patterns: DataFrame) -> DataFrame:
+    """Add each pattern's probe and its shape: the lengths of the head and tail, or of the inner piece."""
+    longest_inner = "array_max(transform(slice(_pieces, 2, size(_pieces) - 2), piece -> (length(piece), piece))).piece"
+    return (
+        patterns.selectExpr("pattern", "split(pattern, '[%_]+') AS _pieces")
+        .selectExpr(
+            "pattern",
+            "length(element_at(_pieces, 1)) AS _head",
+            "length(element_at(_pieces, -1)) AS _tail",
+            f"coalesce({longest_inner}, '') AS _piece",
+        )
+        .selectExpr("*", "length(_piece) > _head + _tail AS _inside")
         .selectExpr(
-            *texts.columns,
-            f"explode(array_distinct(transform({starts}, at -> xxhash64(substr({text}, at, _inner))))) AS _probe",
+            "pattern",
+            "_piece",
+            f"IF(_inside, 0, least(_head, {PIECE_LENGTH})) AS _head",
+            f"IF(_inside, 0, least(_tail, {PIECE_LENGTH})) AS _tail",
+            f"IF(_inside, least(length(_piece), {PIECE_LENGTH}), 0) AS _inner",
         )
+        .selectExpr("*", _probe("pattern", "_piece"))
     )
-    return offered.unionByName(middles)
 
 
-def _rarest(probes: DataFrame, offered: DataFrame) -> DataFrame:
-    answers = join_hot(offered.select("_probe"), probes.select("_probe").distinct(), ["_probe"], "left_semi")
-    counted = join_hot(probes, summarize(answers, ["_probe"], "count(*) AS _texts"), ["_probe"])
-    return summarize(counted, ["pattern"], "min_by(_probe, coalesce(_texts, 0)) AS _probe")
+def _answered_probes(texts: DataFrame, text: str, shapes: list[tuple[int, int, int]]) -> DataFrame:
+    """Each text once for every distinct probe it answers, among the shapes that patterns use."""
+    listed = ", ".join(f"struct({head}, {tail}, {inner})" for head, tail, inner in shapes)
+    return (
+        texts.selectExpr("*", f"inline(array({listed})) AS (_head, _tail, _inner)")
+        .where(f"_head + _tail + _inner <= length({text})")
+        .selectExpr("*", f"explode(sequence(1, IF(_inner = 0, 1, length({text}) - _inner + 1))) AS _start")
+        .where(f"_start = 1 OR _start = instr({text}, substr({text}, _start, _inner))")
+        .selectExpr(*texts.columns, _probe(text, f"substr({text}, _start)"))
+    )
 
 
 def _as_regex(pattern: str) -> Column:

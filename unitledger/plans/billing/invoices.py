@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from unitledger.functions.money import MONEY
+from unitledger.functions.text import id_from_text
 from unitledger.operators.joins import join_hot
-from unitledger.operators.picks import summarize
+from unitledger.operators.picks import first_row, summarize
 from unitledger.sources.tables import Tables
 from unitledger.sources.workspace import SeededTable
 
@@ -14,6 +17,17 @@ UNIT_DETAILS = ("unit_row_id", "batch_id", "line_id", "serial_number", "contract
 
 INVOICE_LINE_KEY = "concat(invoice_id, '-', unit_row_id) AS invoice_line_key"
 
+# What a credit memo line gives each row of a batch. A row without a price of its own gets nothing.
+MEMO_DETAILS = ("invoice_line_id", "invoice_id", "amount AS memo_amount", "quantity AS memo_quantity")
+REBATE_AMOUNT = "IF(ext_price = 0, 0, memo_amount)"
+REBATE_QUANTITY = "IF(non_serial_flag = 'Y', memo_quantity, 1)"
+RETURN_AMOUNT = f"""CAST(CASE
+    WHEN ext_price = 0 THEN 0
+    WHEN non_serial_flag = 'Y' THEN memo_amount
+    ELSE try_divide(memo_amount, abs(decimal(memo_quantity)))
+END AS {MONEY})"""
+RETURN_QUANTITY = "IF(non_serial_flag = 'Y', memo_quantity, -1)"
+
 _FIRST_INVOICE_LINE = ("min(invoice_line_id) AS invoice_line_id", "min_by(billed_by, invoice_line_id) AS billed_by")
 
 
@@ -43,6 +57,32 @@ INVOICE_ROWS = SeededTable(
 )
 
 
+def with_stored_credit_amounts(rows: DataFrame, t: Tables) -> DataFrame:
+    """Complete the credit rows that ``stored_billing_rows`` seeded, from the memo line behind each."""
+    key = ["kind", "invoice_id", "batch_id"]
+    claimed = t.claims.withColumn("batch_id", id_from_text("claim_unit_ref")).selectExpr("'REBATE' AS kind", "batch_id", *MEMO_DETAILS)
+    returned = (
+        t.invoice_lines.where("trx_class = 'CM' AND line_type = 'LINE'")
+        .join(t.order_lines.selectExpr("line_id AS order_line_id", "return_of_line_id AS line_id"), "order_line_id")
+        .join(t.order_units.selectExpr("line_id", "return_invoice_id AS invoice_id", "batch_id"), ["line_id", "invoice_id"])
+        .selectExpr("'RETURN' AS kind", "batch_id", *MEMO_DETAILS)
+    )
+    memos = first_row(claimed.union(returned), key, "invoice_line_id", ["invoice_line_id AS memo_line_id", "memo_amount", "memo_quantity"])
+    seeded = "kind <> 'INVOICE' AND invoice_line_id IS NULL"
+    completed = (
+        join_hot(rows.where(seeded), memos, key)
+        .join(t.order_units.select("unit_row_id", "ext_price", "non_serial_flag"), "unit_row_id")
+        .withColumns(
+            {
+                "invoice_line_id": F.col("memo_line_id"),
+                "amount": F.expr(f"IF(kind = 'REBATE', {REBATE_AMOUNT}, {RETURN_AMOUNT})"),
+                "quantity": F.expr(f"IF(kind = 'REBATE', {REBATE_QUANTITY}, {RETURN_QUANTITY})"),
+            }
+        )
+    )
+    return rows.where(f"NOT ({seeded})").unionByName(completed.select(rows.columns))
+
+
 def invoice_rows(t: Tables, entries: DataFrame) -> DataFrame:
     """An invoice row for every unit row of the batches that the invoiced queue ``entries`` bill.
 

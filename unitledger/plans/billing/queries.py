@@ -30,7 +30,7 @@ def claim_rebates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn special-price claims into rebate rows on the units they name, never rebating a unit twice."""
     ws = Workspace.trial(spark, data_dir)
     jobs.capture_claims(ws)
-    return jobs.credit_claims(ws).selectExpr(
+    return jobs.write_credits(ws, ["REBATE"]).selectExpr(
         "unit_row_id",
         "batch_id",
         "invoice_line_id",
@@ -45,7 +45,7 @@ def claim_rebates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_credit_memos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each return to the units it gives back: by serial, by contract or lowest unused first."""
-    return jobs.credit_returns(Workspace.trial(spark, data_dir)).select(
+    return jobs.write_credits(Workspace.trial(spark, data_dir), ["RETURN"]).select(
         "unit_row_id", "batch_id", "return_line_id", "matched_by", "invoice_line_id", "invoice_id", "amount"
     )
 
@@ -58,7 +58,7 @@ def validate_return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreferenced_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One credit row, with actual cost and regional cost account, per return without an original line."""
-    return jobs.credit_unreferenced_returns(Workspace.trial(spark, data_dir)).select(
+    return jobs.write_credits(Workspace.trial(spark, data_dir), ["UNREFERENCED"]).select(
         "line_id",
         "invoice_line_id",
         "invoice_id",

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.operators.joins import join_hot
+from unitledger.operators.merge import union_all
 from unitledger.operators.picks import distinct_keys, summarize
 from unitledger.plans import masters
 from unitledger.plans.channel import pool
@@ -48,7 +47,7 @@ def link_coterms(t: Tables, lines: DataFrame) -> DataFrame:
             .where(has_options)
         )
         if waiting.isEmpty():
-            return reduce(DataFrame.union, links).selectExpr("resale_line_id", "source", "link_ref", "string(NULL) AS link_doc")
+            return union_all(links).selectExpr("resale_line_id", "source", "link_ref", "string(NULL) AS link_doc")
 
 
 def _open_spellings(t: Tables, lines: DataFrame) -> DataFrame:

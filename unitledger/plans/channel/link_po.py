@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from unitledger.operators.allocation import MAX_GROUP_ROWS, allocate
+from unitledger.operators.concurrency import together
 from unitledger.operators.joins import join_hot, join_prefixes
 from unitledger.operators.picks import distinct_keys, summarize
 from unitledger.plans.channel import pool
@@ -42,9 +43,13 @@ def link_by_po(t: Tables, lines: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
             "credited",
         )
     )
-    returns = materialize(_allocate_returns(lines.where("NOT is_sale"), units, max_group_rows))
+    returns, groups = together(
+        t.spark,
+        lambda: materialize(_allocate_returns(lines.where("NOT is_sale"), units, max_group_rows)),
+        lambda: materialize(_sale_groups(lines.where("is_sale"))),
+    )
     came_back = returns.join(lines.where("is_return").selectExpr("resale_line_id AS request", "turn"), "request")
-    sales = _allocate_sales(lines.where("is_sale"), units, came_back, max_group_rows)
+    sales = _allocate_sales(lines.where("is_sale"), groups, units, came_back, max_group_rows)
     return (
         sales.selectExpr("*", f"array{SALE_TIERS}[choice] AS tier")
         .union(returns.selectExpr("*", f"array{RETURN_TIERS}[choice] AS tier"))
@@ -77,12 +82,16 @@ def _allocate_returns(lines: DataFrame, units: DataFrame, max_group_rows: int) -
     return allocate(_requests(lines.withColumnRenamed("stock", "group"), "any"), offers, max_rows=max_group_rows)
 
 
-def _allocate_sales(lines: DataFrame, units: DataFrame, came_back: DataFrame, max_group_rows: int) -> DataFrame:
+def _sale_groups(lines: DataFrame) -> DataFrame:
     """A sale's group is the shortest reported purchase order that its own begins with."""
     reported = distinct_keys(lines, "stock", "po_key")
     shorter = join_prefixes(reported, "po_key", reported.withColumnRenamed("po_key", "prefix"), "prefix", ["stock"])
-    groups = materialize(summarize(shorter, ["stock", "po_key"], "concat(stock, ' order ', min(prefix)) AS group"))
+    return summarize(shorter, ["stock", "po_key"], "concat(stock, ' order ', min(prefix)) AS group")
+
 
+def _allocate_sales(
+    lines: DataFrame, groups: DataFrame, units: DataFrame, came_back: DataFrame, max_group_rows: int
+) -> DataFrame:
     sellable = units.where("NOT credited").withColumnRenamed("po_key", "unit_po")
     offers = join_prefixes(sellable, "unit_po", groups, "po_key", ["stock"]).selectExpr(
         "group",

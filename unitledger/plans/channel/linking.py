@@ -7,11 +7,13 @@ for a unit as a return does, but changes nothing. Opening stock goes before ship
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from unitledger.operators.concurrency import together
 from unitledger.operators.joins import join_hot
+from unitledger.operators.merge import union_all
 from unitledger.operators.picks import summarize
 from unitledger.plans import masters
 from unitledger.plans.channel import pool
@@ -70,8 +72,9 @@ def link_changes(t: Tables, resale_lines: DataFrame) -> DataFrame:
 
     A pending line is LINKED or REJECTED. A sale is CLEARED when a later return links to its unit.
     """
-    columns = ["resale_line_id", "resale_batch_id", "method", "turn", "is_sale", "is_return", "link_ref", "link_doc"]
-    tried = materialize(reduce(DataFrame.union, [link_by_method(t, resale_lines, method).select(columns) for method in METHODS]))
+    lines = materialize(pending_lines(t, resale_lines))
+    links = together(t.spark, *[partial(link, t, lines.where(f"method = '{method}'")) for method, link in METHODS.items()])
+    tried = materialize(lines.join(union_all(links), "resale_line_id", "left"))
     returns = summarize(tried.where("is_return AND link_ref IS NOT NULL"), ["link_ref"], "max(turn) AS returned_at")
     outcome = """CASE
         WHEN link_ref IS NULL THEN 'REJECTED'

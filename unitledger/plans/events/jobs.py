@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unitledger.operators.concurrency import together
 from unitledger.operators.numbering import highest, number_rows
 from unitledger.operators.picks import where_given
 from unitledger.plans.events import grace, registrations, settlements
@@ -63,7 +64,7 @@ def converted_contract_events(ws: Workspace, holds: DataFrame, contracts: DataFr
 def release(ws: Workspace, events: DataFrame) -> DataFrame:
     """Append the events that the release table does not hold yet, with fresh ids, and return them."""
     released = ws.read(RELEASE_EVENTS)
-    (last_id,) = highest(released, "event_id")
+    (last_id,) = highest(released, "event_id") if ws.is_written(RELEASE_EVENTS) else (0,)
     new = events.join(released, "event_key", "left_anti")
     return ws.append(RELEASE_EVENTS, number_rows(new, ["event_key"], "event_id", after=last_id))
 
@@ -100,8 +101,9 @@ def stage_converted_registrations(ws: Workspace, contract_number: str | None = N
 def release_staged(ws: Workspace) -> DataFrame:
     """Copy the staged events that wait to the release table, mark them P, and return the copies."""
     waiting = ws.read(STAGED_EVENTS).where("processed_flag = 'N'")
-    ws.update(STAGED_EVENTS, waiting.selectExpr("event_key", "'P' AS processed_flag"))
-    return release(ws, waiting)
+    marks = waiting.selectExpr("event_key", "'P' AS processed_flag")
+    released, _ = together(ws.spark, lambda: release(ws, waiting), lambda: ws.update(STAGED_EVENTS, marks))
+    return released
 
 
 @step

@@ -47,7 +47,5 @@ def extract_all_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_feed_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full extract, then write all order, invoice and credit rows in the revenue system's layout."""
-    ws = Workspace.trial(spark, data_dir)
-    jobs.extract(ws, "ALL")
-    return jobs.publish_feed(ws)
+    """Write all order, invoice and credit rows extracted so far in the revenue system's staging layout."""
+    return jobs.publish_feed(Workspace.trial(spark, data_dir))

@@ -10,10 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from unitledger.functions.text import id_from_text
+from unitledger.operators.concurrency import together
 from unitledger.operators.numbering import highest
 from unitledger.operators.picks import where_given
 from unitledger.plans.billing.invoices import INVOICE_ROWS
 from unitledger.plans.orders import explode, queue, readiness, refresh, serials
+from unitledger.sources.scratch import materialize
 from unitledger.sources.store import Table
 from unitledger.sources.workspace import ORDER_QUEUE, ORDER_UNITS, Workspace, step
 
@@ -60,10 +62,14 @@ def explode_lines(ws: Workspace, validated: DataFrame) -> DataFrame:
     """
     t = ws.tables
     passed = validated.where("queue_flag = 'R'")
-    parents = ws.save(explode.parent_lines(t, passed))
+    parents, last_ids = together(ws.spark, lambda: materialize(explode.parent_lines(t, passed)), lambda: last_unit_ids(ws))
     still_open = passed.join(parents.where("status <> 'CLOSED'"), "line_id", "left_semi")
-    write_queue(ws, still_open.selectExpr("line_id", "order_number", "invoice_flag", "'P' AS queue_flag"))
-    return ws.append(ORDER_UNITS, explode.unit_rows(t, parents, *last_unit_ids(ws)))
+    units, _ = together(
+        ws.spark,
+        lambda: ws.append(ORDER_UNITS, explode.unit_rows(t, parents, *last_ids)),
+        lambda: write_queue(ws, still_open.selectExpr("line_id", "order_number", "invoice_flag", "'P' AS queue_flag")),
+    )
+    return units
 
 
 @step
@@ -77,9 +83,13 @@ def check_readiness(ws: Workspace, entries: DataFrame | None = None) -> DataFram
 def close_units(ws: Workspace, assessed: DataFrame) -> DataFrame:
     """Finish the lines that ``check_readiness`` found ready and queue them for billing. Returns the new values."""
     t = ws.tables
-    ready = ws.save(readiness.ready_lines(t, assessed))
-    write_queue(ws, ready.selectExpr("line_id", "order_number", "'P' AS queue_flag", "'R' AS invoice_flag"))
-    return ws.update(ORDER_UNITS, refresh.closing_values(t, ready), refresh.CLOSING_COLUMNS)
+    ready = materialize(readiness.ready_lines(t, assessed))
+    closed, _ = together(
+        ws.spark,
+        lambda: ws.update(ORDER_UNITS, refresh.closing_values(t, ready), refresh.CLOSING_COLUMNS),
+        lambda: write_queue(ws, ready.selectExpr("line_id", "order_number", "'P' AS queue_flag", "'R' AS invoice_flag")),
+    )
+    return closed
 
 
 @step

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unitledger.operators.concurrency import together
 from unitledger.operators.joins import flag_matches
+from unitledger.operators.merge import union_all
 from unitledger.operators.numbering import highest, number_rows, running_totals
 from unitledger.operators.picks import summarize, where_given
 from unitledger.plans.channel import jobs as channel
 from unitledger.plans.pos import interface, parsing, validation
 from unitledger.sources import files
+from unitledger.sources.scratch import materialize
 from unitledger.sources.store import Table
 from unitledger.sources.workspace import RESALE_LINES, Workspace, step
 
@@ -94,9 +95,11 @@ def upload(ws: Workspace, path: str | None = None, mode: str = "ALL") -> DataFra
 @step
 def load_files(ws: Workspace, path: str | None = None) -> DataFrame:
     """Replace the staging table with the data lines of the files at ``path``, or of ``pos_rows``. Returns them."""
-    raw = ws.source.pos_rows if path is None else ws.save(_read_files(ws, path))
-    ws.upsert(LOADED_FILES, summarize(raw.selectExpr("*", parsing.FILE_NAME), _FILE, "max(record_id) AS last_record_id"))
-    loaded = ws.replace(LOADED_LINES, parsing.load_lines(raw))
+    raw = ws.source.pos_rows if path is None else materialize(_read_files(ws, path))
+    loads = summarize(raw.selectExpr("*", parsing.FILE_NAME), _FILE, "max(record_id) AS last_record_id")
+    loaded, _ = together(
+        ws.spark, lambda: ws.replace(LOADED_LINES, parsing.load_lines(raw)), lambda: ws.upsert(LOADED_FILES, loads)
+    )
     ws.upsert(REJECTED_LINES, parsing.malformed_lines(loaded))
     return loaded
 
@@ -106,8 +109,11 @@ def parse_lines(ws: Workspace, loaded: DataFrame) -> DataFrame:
     """Type the ``loaded`` lines that were not parsed before, keep the rejects, and return all of them."""
     new = loaded.join(ws.read(PARSED_LINES), "record_id", "left_anti")
     parsed = ws.append(PARSED_LINES, parsing.parse_lines(ws.tables, new))
-    ws.upsert(REJECTED_LINES, parsed.where("reject_reason IS NOT NULL").select(REJECTED_LINES.schema.names))
-    _report_counts(ws, "PARSE", parsed, "reject_reason IS NULL", "reject_reason IS NOT NULL")
+    together(
+        ws.spark,
+        lambda: ws.upsert(REJECTED_LINES, parsed.where("reject_reason IS NOT NULL").select(REJECTED_LINES.schema.names)),
+        lambda: _report_counts(ws, "PARSE", parsed, "reject_reason IS NULL", "reject_reason IS NOT NULL"),
+    )
     return parsed
 
 
@@ -121,7 +127,7 @@ def split_lines(ws: Workspace, parsed: DataFrame) -> DataFrame:
 def validate_rows(ws: Workspace) -> DataFrame:
     """Give the staged rows that are still unchecked their sender, item and status. Returns them."""
     judged = validation.validate(ws.tables, ws.read(UNIT_ROWS).where("status = 'N'"))
-    rows = ws.update(UNIT_ROWS, judged, ["account_number", *validation.PARTNER_COLUMNS, *validation.VERDICT_COLUMNS])
+    rows = ws.upsert(UNIT_ROWS, judged)
     _report_counts(ws, "VALIDATE", rows, "status = 'V'", "status = 'E'")
     return rows
 
@@ -130,7 +136,7 @@ def validate_rows(ws: Workspace) -> DataFrame:
 def revalidate_file(ws: Workspace, file_name: str | None = None) -> DataFrame:
     """Judge the failed rows of a file, or of all files, again after set-up was corrected. Returns them."""
     failed = where_given(ws.read(UNIT_ROWS), status="E", file_name=file_name)
-    rows = ws.update(UNIT_ROWS, validation.revalidate(ws.tables, ws.save(failed)), validation.VERDICT_COLUMNS)
+    rows = ws.upsert(UNIT_ROWS, validation.revalidate(ws.tables, materialize(failed)))
     _report_counts(ws, "REVALIDATE", rows, "status = 'V'", "status = 'E'")
     return rows
 
@@ -174,7 +180,7 @@ def upload_summary(ws: Workspace) -> DataFrame:
     ]
     parts = [rows.selectExpr(*_FILE, *[f"bigint({term}) AS {name}" for name, term in terms.items()]) for rows, terms in tallies]
     totals = summarize(
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts),
+        union_all(parts),
         _FILE,
         *[f"coalesce(sum({name}), 0) AS {name}" for _, terms in tallies for name in terms],
     )

@@ -16,11 +16,7 @@ def match_items(t: Tables, texts: DataFrame) -> DataFrame:
     The tiers are the EXACT item number, the text as a WILDCARD pattern for the item number without
     its dashes, and the item number with a country SUFFIX.
     """
-
-    def by_spelling(spelling: str, name: str, item: str) -> DataFrame:
-        return t.small(only_row(t.products.selectExpr(f"{spelling} AS {name}", f"item_id AS {item}"), [name], [item]))
-
-    texts = texts.join(by_spelling("item_number", "item_text", "exact"), "item_text", "left").withColumn(
+    texts = texts.join(products_by(t, "item_number", "item_text", "exact"), "item_text", "left").withColumn(
         "pattern", loose_pattern("item_text")
     )
     undashed = t.products.selectExpr("replace(item_number, '-', '') AS undashed", "item_id AS wildcard")
@@ -28,7 +24,7 @@ def match_items(t: Tables, texts: DataFrame) -> DataFrame:
     candidates = (
         texts.join(loose, "pattern", "left")
         .selectExpr("*", "upper(item_text) AS upper_text")
-        .join(by_spelling("upper(concat(item_number, '-US'))", "upper_text", "suffix"), "upper_text", "left")
+        .join(products_by(t, "upper(concat(item_number, '-US'))", "upper_text", "suffix"), "upper_text", "left")
     )
     return _first_tier(candidates, "exact", "wildcard", "suffix").drop("pattern", "upper_text")
 
@@ -59,6 +55,11 @@ def match_serials(t: Tables, texts: DataFrame) -> DataFrame:
     return _first_tier(candidates, "exact", "wildcard", "opening").drop("serial", "pattern")
 
 
+def products_by(t: Tables, spelling: str, key: str, item: str) -> DataFrame:
+    """The products that the SQL expression ``spelling`` tells apart, as columns ``key`` and ``item``, ready to join."""
+    return t.small(only_row(t.products.selectExpr(f"{spelling} AS {key}", f"item_id AS {item}"), [key], [item]))
+
+
 def item_texts(rows: DataFrame) -> DataFrame:
     """The distinct item texts of distributor rows."""
     return distinct_keys(rows, "item_number AS item_text")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unitledger.operators.concurrency import together
 from unitledger.operators.joins import flag_matches, join_contained, join_hot
 from unitledger.operators.picks import distinct_keys, only_row, summarize
 from unitledger.plans import masters
@@ -42,13 +43,14 @@ def validate(t: Tables, units: DataFrame) -> DataFrame:
     without a serial skip the aliases, and only mass files may leave out the item text.
     """
     checked = "(account_id IS NOT NULL AND quantity IN (1, -1)) IS TRUE"
-    rows = materialize(with_partner(units, t).selectExpr("*", f"{checked} AS checked"))
-    return _judge(t, rows, by_serial="item_number IS NOT NULL OR mass_file", by_alias="serial_number IS NOT NULL")
+    rows = with_partner(units, t).selectExpr("*", f"{checked} AS checked")
+    return _judge(t, _with_matches(rows, units, t), by_serial="item_number IS NOT NULL OR mass_file", by_alias="serial_number IS NOT NULL")
 
 
 def revalidate(t: Tables, failed: DataFrame) -> DataFrame:
     """Judge failed rows again. The item text is required this time, but aliases count without a serial too."""
-    return _judge(t, failed.selectExpr("*", "true AS checked"), by_serial="item_number IS NOT NULL", by_alias="true")
+    rows = _with_matches(failed.selectExpr("*", "true AS checked"), failed, t)
+    return _judge(t, rows, by_serial="item_number IS NOT NULL", by_alias="true")
 
 
 def check_against_shipments(t: Tables, valid: DataFrame) -> DataFrame:
@@ -104,16 +106,23 @@ def _partners(t: Tables) -> DataFrame:
     )
 
 
+def _with_matches(rows: DataFrame, sent: DataFrame, t: Tables) -> DataFrame:
+    """Add the products that item text and serial point to. Each distinct text in ``sent`` is matched once."""
+    in_doubt = sent.join(matching.products_by(t, "item_number", "item_number", "item_id"), "item_number", "left_anti")
+    items, serials = together(
+        t.spark,
+        lambda: materialize(matching.match_items(t, matching.item_texts(sent))),
+        lambda: materialize(matching.match_serials(t, matching.serial_texts(in_doubt))),
+    )
+    return rows.join(items.selectExpr("item_text AS item_number", "item_id AS text_item"), "item_number", "left").join(
+        serials.selectExpr("serial_text AS serial_number", "item_id AS serial_item"), "serial_number", "left"
+    )
+
+
 def _judge(t: Tables, rows: DataFrame, by_serial: str, by_alias: str) -> DataFrame:
     """Judge the ``checked`` rows. The two SQL conditions say which of them may use each fallback."""
-    rows = rows.drop(*VERDICT_COLUMNS)
-    by_text = matching.match_items(t, matching.item_texts(rows.where("checked")))
-    rows = join_hot(rows, materialize(by_text.selectExpr("item_text AS item_number", "item_id AS text_item")), ["item_number"])
-    unmatched = rows.where(f"checked AND text_item IS NULL AND ({by_serial})")
-    serials = matching.match_serials(t, matching.serial_texts(unmatched))
-    rows = join_hot(rows, serials.selectExpr("serial_text AS serial_number", "item_id AS serial_item"), ["serial_number"])
-    rows = _with_period_open(rows.join(t.small(_aliases(t)), ["account_number", "item_number"], "left"), t)
-
+    rows = rows.drop(*VERDICT_COLUMNS).join(t.small(_aliases(t)), ["account_number", "item_number"], "left")
+    rows = _with_period_open(rows, t)
     item = f"coalesce(text_item, IF({by_serial}, serial_item, NULL), IF({by_alias}, alias_item, NULL))"
     reason = """CASE
         WHEN NOT checked THEN NULL
@@ -139,8 +148,8 @@ def _aliases(t: Tables) -> DataFrame:
     aliases = masters.lookups(t, "ITEM_ALIAS", live=True).selectExpr(
         "attribute1 AS account_number", "attribute2 AS item_number", "meaning"
     )
-    named = only_row(t.products.selectExpr("item_number AS meaning", "item_id AS alias_item"), ["meaning"], ["alias_item"])
-    return only_row(aliases, ["account_number", "item_number"], ["meaning"]).join(t.small(named), "meaning").drop("meaning")
+    named = matching.products_by(t, "item_number", "meaning", "alias_item")
+    return only_row(aliases, ["account_number", "item_number"], ["meaning"]).join(named, "meaning").drop("meaning")
 
 
 def _with_period_open(rows: DataFrame, t: Tables) -> DataFrame:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.functions.money import MONEY_TOTAL, money_total
 from unitledger.operators.joins import join_hot
+from unitledger.operators.merge import union_all
 from unitledger.operators.picks import summarize
 from unitledger.plans import masters
 from unitledger.plans.channel import pool
@@ -93,7 +93,7 @@ def held_revenue(t: Tables, cutoff: date | None) -> DataFrame:
         settlements.cash_events(t, holds),
         settlements.delivery_events(t, holds),
     ]
-    released = reduce(DataFrame.union, [rows.select("hold_id") for rows in events]).distinct()
+    released = union_all(rows.select("hold_id") for rows in events).distinct()
     kind = ["event_type", "module_code", "data_source"]
     return (
         holds.select("hold_id", "line_id", "deferred_amount", *kind)

@@ -77,7 +77,7 @@ class Store:
     def read(self, table: Table, start: DataFrame | None = None) -> DataFrame:
         """The current rows: ``start``, or nothing, with every write applied in turn."""
         rows = None if start is None else _in_shape(start, table.schema)
-        for write in self._manifest["tables"].get(table.name, []):
+        for write in list(self._manifest["tables"].get(table.name, [])):
             folders = [f"{self.root}/{folder}" for folder in write["folders"]]
             written = self.spark.read.schema(table.ddl).parquet(*folders)
             if write["mode"] == "update":
