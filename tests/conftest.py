@@ -15,7 +15,6 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny jobs, on which the optimising compiler never pays off.

@@ -37,6 +37,16 @@ def _full_extract(db):
     return [(ready_before, *counts, sum(row[-1] for row in queue), len(claims), len(replay.extract_credits(db, rebates)))]
 
 
+def _backlog_extract(db):
+    """Taking all other orders off the queue and hiding their units from claims leaves the full extract the same work."""
+    db.execute("""
+        CREATE TABLE requested AS SELECT order_number FROM order_lines
+        WHERE queue_flag IN ('R', 'E', 'NR') AND queued_at::DATE BETWEEN '2025-04-01' AND '2025-06-30';
+        UPDATE order_lines SET queue_flag = NULL WHERE order_number NOT IN (FROM requested);
+        UPDATE order_units SET rebate_invoice_id = 0 WHERE order_number NOT IN (FROM requested)""")
+    return _full_extract(db)
+
+
 REPLAYS = {
     "pos_link_serial": _links("SERIAL", with_tier=False),
     "pos_link_by_po": _links("PO", with_tier=True),
@@ -46,6 +56,7 @@ REPLAYS = {
     "order_extract_run": replay.extract_orders,
     "invoice_extract_run": lambda db: replay.extract_credits(db, records(db, statement("claim_rebates"))),
     "extract_all_run": _full_extract,
+    "backlog_extract_run": _backlog_extract,
 }
 
 # Queries that a statement covers but for one column, which has a test of its own.

@@ -1,4 +1,4 @@
-"""All named queries: the public functions of the ``queries`` modules."""
+"""What the library offers by name: jobs, the tables they maintain, and queries."""
 
 from __future__ import annotations
 
@@ -8,25 +8,63 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PACKAGES = (
-    "plans.extract",
-    "plans.orders",
-    "plans.lines",
-    "plans.billing",
-    "plans.events",
-    "plans.pos",
-    "plans.channel",
-    "plans.reports",
-    "streaming",
-)
+from unitledger.plans.billing import jobs as billing
+from unitledger.plans.channel import jobs as channel
+from unitledger.plans.events import jobs as events
+from unitledger.plans.extract import jobs as extract
+from unitledger.plans.orders import jobs as orders
+from unitledger.plans.pos import jobs as pos
+from unitledger.plans.reports import jobs as reports
+from unitledger.sources import workspace
+from unitledger.sources.store import Table
+from unitledger.streaming import jobs as streams
+
+# Each job takes a workspace, and then its own options.
+JOBS = {
+    "extract": extract.extract,
+    "dispatch-backlog": orders.dispatch_backlog,
+    "extract-requested": extract.extract_requested,
+    "publish-feed": extract.publish_feed,
+    "refresh-costs": orders.refresh_costs,
+    "assign-licenses": orders.assign_licenses,
+    "hold-incomplete": orders.hold_incomplete_batches,
+    "backfill-classes": orders.backfill_classes,
+    "release-events": events.release_events,
+    "release-deliveries": events.release_deliveries,
+    "release-licenses": events.release_licenses,
+    "release-by-serial": events.release_by_serial,
+    "apply-auto-starts": events.apply_auto_starts,
+    "send-grace-changes": events.send_grace_changes,
+    "upload": pos.upload,
+    "revalidate": pos.revalidate_file,
+    "report-exceptions": pos.report_exceptions,
+    "link": channel.link_lines,
+    "delink": channel.delink_batches,
+    "predict-lags": channel.predict_lags,
+    "report-registrations": reports.report_registrations,
+    "find-mismatches": reports.record_contract_mismatches,
+    "stream-registrations": streams.release_registrations,
+    "stream-receipts": streams.release_receipts,
+    "stream-auto-starts": streams.track_auto_starts,
+    "stream-files": streams.take_in_files,
+    "stream-orders": streams.consume_order_queue,
+}
+
+_SUBJECTS = ("extract", "orders", "lines", "billing", "events", "pos", "channel", "reports")
+
+
+def maintained_tables() -> dict[str, Table]:
+    """Each table that jobs write, by its name."""
+    modules = (workspace, extract, orders, billing, events, pos, channel, reports, streams)
+    return {table.name: table for module in modules for table in vars(module).values() if isinstance(table, Table)}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Each query by its name. It takes a session and a folder of tables, and leaves those unchanged."""
-    modules = [import_module(f"unitledger.{package}.queries") for package in _PACKAGES]
+    packages = [*(f"plans.{subject}" for subject in _SUBJECTS), "streaming"]
     return {
         name: function
-        for module in modules
+        for module in (import_module(f"unitledger.{package}.queries") for package in packages)
         for name, function in getmembers(module, isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -7,17 +7,20 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TEXT_DATE_FORMAT = "dd-MMM-yy"
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 _TEXT_DATE_SHAPE = r"\A\d\d-[A-Za-z]{3}-\d\d\z"
 _SLASH_DATE_SHAPE = r"\A\d\d?/\d\d?/(?!0000)(\d{4}|\d\d)\z"
 
 
-def text_date(text: Column | str) -> Column:
+def text_date(text: str) -> Column:
     """Read DD-MON-YY in any letter case, as a day of 20YY. Anything else gives null."""
-    return F.try_to_date(F.regexp_substr(text, F.lit(_TEXT_DATE_SHAPE)), _TEXT_DATE_FORMAT)
+    # Rearranged for a plain cast, which is several times faster than parsing by format.
+    month = f"find_in_set(upper(substr({text}, 4, 3)), '{_MONTHS}')"
+    iso = f"concat('20', right({text}, 2), '-', {month}, '-', left({text}, 2))"
+    return F.expr(f"IF({text} RLIKE r'{_TEXT_DATE_SHAPE}', try_cast({iso} AS date), NULL)")
 
 
-def slash_date(text: Column | str) -> Column:
+def slash_date(text: str) -> Column:
     """Read month/day/year. Two-digit years run from 1950 to 2049. Anything else gives null."""
     shaped = F.regexp_substr(text, F.lit(_SLASH_DATE_SHAPE))
     this_century = F.regexp_replace(shaped, r"/([0-4]\d)\z", "/20$1")
@@ -26,7 +29,7 @@ def slash_date(text: Column | str) -> Column:
 
 def format_text_date(day: Column | str) -> Column:
     """Write a date as DD-MON-YY."""
-    return F.upper(F.date_format(day, _TEXT_DATE_FORMAT))
+    return F.upper(F.date_format(day, "dd-MMM-yy"))
 
 
 def dated_between(moment: str, first: date | None, last: date | None) -> Column:

@@ -51,12 +51,11 @@ def join_contained(rows: DataFrame, text: str, needles: DataFrame, needle: str)
 
     Only needles whose first few characters occur in the text are compared with it.
     """
-    grams = f"""array_distinct(flatten(transform(
-        sequence(1, greatest(length({text}), 1)),
-        position -> transform(sequence(0, {_GRAM_LENGTH}), size -> substr({text}, position, size)))))"""
     return (
-        rows.selectExpr("*", f"explode({grams}) AS _gram")
+        rows.selectExpr("*", f"explode(sequence(1, length({text}))) AS _start")
+        .selectExpr("*", f"explode(sequence(0, least(length({text}) - _start + 1, {_GRAM_LENGTH}))) AS _length")
+        .selectExpr("*", f"substr({text}, _start, _length) AS _gram")
         .join(needles.selectExpr("*", f"left({needle}, {_GRAM_LENGTH}) AS _gram"), "_gram")
-        .where(f"contains({text}, {needle})")
-        .drop("_gram")
+        .where(f"_start > 0 AND _start = instr({text}, {needle})")
+        .drop("_start", "_length", "_gram")
     )

@@ -35,9 +35,14 @@ def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return selected.where(" AND ".join(f"{name} IS NOT NULL" for name in selected.columns)).distinct()
 
 
-def where_given(rows: DataFrame, **values: object) -> DataFrame:
-    """Keep the rows whose columns equal the given values. A value of None restricts nothing."""
-    for column, value in values.items():
-        if value is not None:
-            rows = rows.where(F.col(column) == value)
+def where_given(rows: DataFrame, **wanted: object) -> DataFrame:
+    """Restrict columns to a value, a list of values, or those in a DataFrame's column of the same name.
+
+    None restricts nothing, so optional job parameters can be passed straight through.
+    """
+    for column, values in wanted.items():
+        if isinstance(values, DataFrame):
+            rows = rows.join(values.select(column), column, "left_semi")
+        elif values is not None:
+            rows = rows.where(F.col(column).isin(values))
     return rows

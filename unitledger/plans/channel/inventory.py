@@ -12,6 +12,7 @@ from unitledger.operators.joins import join_hot
 from unitledger.operators.picks import distinct_keys, summarize
 from unitledger.plans import masters
 from unitledger.plans.channel import pool
+from unitledger.plans.lines.parties import with_end_customer
 from unitledger.sources.tables import Tables
 
 # The oldest age, in days, of each band but the last.
@@ -26,6 +27,44 @@ def ending_inventory(t: Tables) -> DataFrame:
     return _unsold_stock(t, _invoice_lines(t).select(*_SOLD_ON, "invoice_line_id", "invoice_number", "invoice_date"))
 
 
+def inventory_report(t: Tables) -> DataFrame:
+    """The ending inventory as channel accountants read it: by names and document numbers, with order details."""
+    orders = with_end_customer(t.order_lines, t).selectExpr(
+        "line_id", "order_type", "IF(stocking_flag = 'Y', 'N', 'Y') AS drop_ship", "special_price_number", "end_customer_name"
+    )
+    return (
+        ending_inventory(t)
+        .join(orders, "line_id", "left")
+        .join(masters.account(t, "account_id", "party_name AS customer", "account_number AS customer_number"), "account_id", "left")
+        .join(masters.products(t, "item_id", "item_number"), "item_id", "left")
+        .withColumn("ext_list_price", money("list_price * quantity"))
+        .selectExpr(
+            "customer",
+            "customer_number",
+            "order_type",
+            "drop_ship",
+            "order_number",
+            "ship_date",
+            "po_number",
+            "invoice_number",
+            "invoice_date",
+            "item_number",
+            "quantity",
+            "serial_number",
+            "contract_number",
+            "net_price",
+            "ext_net_price",
+            "list_price",
+            "ext_list_price",
+            "cost_amount AS unit_cost",
+            "ext_cost",
+            "special_price_number",
+            "end_customer_name",
+            "unit_ref",
+        )
+    )
+
+
 def inventory_aging(t: Tables) -> DataFrame:
     """Units and value per distributor, product family and age band, by each unit's first invoice."""
     stock = _unsold_stock(t, summarize(_invoice_lines(t), _SOLD_ON, "min(invoice_date) AS invoice_date"))

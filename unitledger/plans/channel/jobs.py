@@ -5,15 +5,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.operators.joins import join_hot
-from unitledger.operators.picks import summarize
+from unitledger.operators.picks import summarize, where_given
 from unitledger.plans.channel import lag_model, linking, sell_through
 from unitledger.sources.scratch import materialize
 from unitledger.sources.store import Table
@@ -28,10 +26,10 @@ LAG_MODELS = Table(
 
 
 @step
-def link_lines(ws: Workspace, batches: DataFrame | Sequence[int] | None = None) -> DataFrame:
+def link_lines(ws: Workspace, batches: DataFrame | list[int] | None = None) -> DataFrame:
     """Link the pending lines of some batches, or of all, and log the counts. Returns the lines that changed."""
     t = ws.tables
-    lines = t.resale_lines if batches is None else _in_batches(t.resale_lines, batches)
+    lines = where_given(t.resale_lines, resale_batch_id=batches)
     changes = ws.update(RESALE_LINES, linking.link_changes(t, lines), LINK_COLUMNS)
     counts = summarize(
         changes.where("was_pending"),
@@ -44,10 +42,10 @@ def link_lines(ws: Workspace, batches: DataFrame | Sequence[int] | None = None)
 
 
 @step
-def delink_batches(ws: Workspace, batches: DataFrame | Sequence[int]) -> DataFrame:
+def delink_batches(ws: Workspace, batches: DataFrame | list[int]) -> DataFrame:
     """Undo the links of the batches' processed lines, so that they can be linked again. Returns the cleared lines."""
     linked = ws.tables.resale_lines.where(f"status = 'PROCESSED' AND coalesce({', '.join(LINK_COLUMNS)}) IS NOT NULL")
-    cleared = _in_batches(linked, batches).selectExpr("resale_line_id", *[f"string(NULL) AS {name}" for name in LINK_COLUMNS])
+    cleared = where_given(linked, resale_batch_id=batches).selectExpr("resale_line_id", *[f"string(NULL) AS {name}" for name in LINK_COLUMNS])
     return ws.update(RESALE_LINES, cleared)
 
 
@@ -66,9 +64,3 @@ def predict_lags(ws: Workspace, training_end: date) -> DataFrame:
     predicted = ws.save(lag_model.predict(model, units.where(f"ship_date >= DATE '{training_end}'")))
     ws.append(LAG_MODELS, ws.stamp(lag_model.errors(history, predicted).withColumn("path", F.lit(path))))
     return predicted
-
-
-def _in_batches(lines: DataFrame, batches: DataFrame | Sequence[int]) -> DataFrame:
-    if isinstance(batches, DataFrame):
-        return join_hot(lines, batches.select("resale_batch_id"), ["resale_batch_id"], "left_semi")
-    return lines.where(F.col("resale_batch_id").isin(list(batches)))

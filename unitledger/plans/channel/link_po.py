@@ -71,15 +71,16 @@ def _requests(lines: DataFrame, fallback: str) -> DataFrame:
 
 
 def _allocate_returns(lines: DataFrame, units: DataFrame, max_group_rows: int) -> DataFrame:
-    returnable = join_hot(units.where("NOT returned"), distinct_keys(lines, "stock"), ["stock"], "left_semi")
-    offers = returnable.selectExpr(
+    requests = _requests(lines.withColumnRenamed("stock", "group"), "any")
+    offers = units.where("NOT returned").selectExpr(
         "stock AS group",
         f"explode(array({_queue('holder', 'is')}, {_queue('holder', 'any')})) AS queue",
         "unit",
         "place",
         "true AS free",
-    ).where("queue IS NOT NULL")
-    return allocate(_requests(lines.withColumnRenamed("stock", "group"), "any"), offers, max_rows=max_group_rows)
+    )
+    asked = distinct_keys(requests, "group", "explode(queues) AS queue")
+    return allocate(requests, join_hot(offers, asked, ["group", "queue"], "left_semi"), max_rows=max_group_rows)
 
 
 def _sale_groups(lines: DataFrame) -> DataFrame:

@@ -37,6 +37,11 @@ def ending_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock
 
 
+def ending_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ending inventory with customer, order, item, list price and end customer, as accountants read it."""
+    return inventory.inventory_report(Tables.load(spark, data_dir))
+
+
 def channel_inventory_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's unsold stock by product family and age, to spot slow stock and return risk."""
     return inventory.inventory_aging(Tables.load(spark, data_dir))

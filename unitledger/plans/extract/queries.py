@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.operators.picks import summarize
 from unitledger.plans.extract import jobs
+from unitledger.plans.orders.jobs import dispatch_backlog
+from unitledger.plans.orders.queries import BACKLOG_WINDOW
 from unitledger.sources.workspace import ORDER_QUEUE, Workspace
 
 
@@ -46,6 +48,13 @@ def extract_all_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.extract(Workspace.trial(spark, data_dir), "ALL").select(*jobs.RUN_COUNTS)
 
 
+def backlog_extract_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request the backlog orders of the last quarter, then extract them all in one run. Returns its closing counts."""
+    ws = Workspace.trial(spark, data_dir)
+    dispatch_backlog(ws, None, *BACKLOG_WINDOW)
+    return jobs.extract_requested(ws).select(*jobs.RUN_COUNTS)
+
+
 def revenue_feed_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all order, invoice and credit rows extracted so far in the revenue system's staging layout."""
     return jobs.publish_feed(Workspace.trial(spark, data_dir))

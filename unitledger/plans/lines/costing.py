@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.functions.money import money
+from unitledger.operators.merge import union_all
 from unitledger.operators.picks import summarize
 from unitledger.plans.lines.attributes import attribute
 from unitledger.plans.lines.parties import with_product
@@ -34,9 +35,8 @@ def with_cost(lines: DataFrame, t: Tables) -> DataFrame:
         WHEN 'FIFO' THEN coalesce(fifo_cost, 0)
         ELSE issue_cost
     END AS decimal(18,4))"""
-    costed = lines.join(_issue_costs(t), "line_id", "left").join(_receipt_costs(t), "line_id", "left")
     return (
-        with_product(costed, t)
+        with_product(lines.join(_stock_costs(t), "line_id", "left"), t)
         .withColumn("cost_basis", F.expr(basis))
         .withColumn("total_cost", F.expr(total))
         .withColumn("unit_cost", money("try_divide(total_cost, quantity)"))
@@ -44,8 +44,8 @@ def with_cost(lines: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def _issue_costs(t: Tables) -> DataFrame:
-    """Per line: the cost of its own issues from its own warehouse, and that of all lines in its bundle."""
+def _stock_costs(t: Tables) -> DataFrame:
+    """Per line: the cost of its issues from its own warehouse, of those of its bundle, and of its first receipt."""
     shipment = ["line_id", "item_id", "warehouse"]
     issues = summarize(
         t.stock_moves.where("source_code = 'ORDER ENTRY'"), shipment, "sum(unit_cost * abs(bigint(quantity))) AS cost"
@@ -53,9 +53,11 @@ def _issue_costs(t: Tables) -> DataFrame:
     shares = issues.join(t.order_lines.select(*shipment, "top_model_line_id"), shipment).selectExpr(
         "stack(2, line_id, cost, NULL, top_model_line_id, NULL, cost) AS (line_id, issue_cost, member_cost)"
     )
-    return summarize(shares, ["line_id"], "sum(issue_cost) AS issue_cost", "sum(member_cost) AS member_cost")
-
-
-def _receipt_costs(t: Tables) -> DataFrame:
-    receipts = t.stock_moves.where("source_code = 'RMA'")
-    return summarize(receipts, ["line_id"], "min_by(unit_cost * quantity, move_id) AS receipt_cost")
+    receipts = t.stock_moves.where("source_code = 'RMA'").selectExpr("line_id", "move_id", "unit_cost * quantity AS cost")
+    return summarize(
+        union_all([shares, receipts]),
+        ["line_id"],
+        "sum(issue_cost) AS issue_cost",
+        "sum(member_cost) AS member_cost",
+        "min_by(cost, move_id) AS receipt_cost",
+    )

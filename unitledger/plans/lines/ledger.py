@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.functions.accounts import (
-    COMPANY_SEGMENT,
-    NATURAL_SEGMENT,
-    REGION_SEGMENT,
-    build_account,
-    is_complete,
-    segment,
-)
+from unitledger.functions.accounts import NATURAL_SEGMENT, REGION_SEGMENT, full_account, is_complete, with_segment
 from unitledger.operators.picks import first_row
 from unitledger.plans import masters
 from unitledger.plans.lines.attributes import attribute
@@ -42,23 +35,24 @@ def with_ledger_accounts(lines: DataFrame, t: Tables) -> DataFrame:
         "upper(lookup_code) AS deferred_category", "lookup_code", "tag AS deferred_segment"
     )
     deferred = first_row(by_category, ["deferred_category"], "lookup_code", ["deferred_segment"])
-    regional = {REGION_SEGMENT: "region_segment"}
-    complete = (
-        is_complete("revenue_account")
-        & is_complete("cogs_account")
-        & is_complete("deferred_cogs_account")
-        & segment("deferred_account", COMPANY_SEGMENT).isNotNull()
-    )
+    complete = is_complete("revenue_account", "cogs_account", "deferred_cogs_account")
     return (
         lines.join(t.small(deferred), F.expr("upper(product_category) = deferred_category"), "left")
         .withColumns(
             {
-                "revenue_account": build_account("revenue_template", {**regional, NATURAL_SEGMENT: "sales_account"}),
-                "cogs_account": build_account("revenue_template", {**regional, NATURAL_SEGMENT: "cost_account"}),
-                "deferred_account": build_account("unearned_template", {NATURAL_SEGMENT: "deferred_segment"}),
-                "deferred_cogs_account": build_account("deferred_cogs_template"),
+                "revenue_account": full_account("revenue_template"),
+                "deferred_account": full_account("unearned_template"),
+                "deferred_cogs_account": full_account("deferred_cogs_template"),
+            }
+        )
+        .withColumn("revenue_account", with_segment("revenue_account", REGION_SEGMENT, "region_segment"))
+        .withColumns(
+            {
+                "revenue_account": with_segment("revenue_account", NATURAL_SEGMENT, "sales_account"),
+                "cogs_account": with_segment("revenue_account", NATURAL_SEGMENT, "cost_account"),
+                "deferred_account": with_segment("deferred_account", NATURAL_SEGMENT, "deferred_segment"),
             }
         )
-        .withColumn("accounts_complete", complete)
+        .withColumn("accounts_complete", complete & F.expr("NOT startswith(deferred_account, '.')"))
         .drop("deferred_category", "deferred_segment")
     )

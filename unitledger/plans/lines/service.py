@@ -41,27 +41,14 @@ def with_revenue_period(lines: DataFrame, t: Tables) -> DataFrame:
     A timed service inside a bundle often has no service dates. It falls back on the dates typed
     on the line, then on those of its first running cover.
     """
-    running = t.install_base.where(f"cover_status IN {IN_FORCE}").selectExpr(
-        "service_line_id AS line_id",
-        "service_item_id AS item_id",
-        "record_id",
-        "rule_start_text",
-        "rule_end_text",
-        "start_date",
-        "end_date",
-    )
-    covers = first_row(running, ["line_id", "item_id"], "record_id", running.columns[3:])
-    bundled_term = F.expr("line_kind = 'INCLUDED' AND uom <> 'EA'")
-
-    def bound(end: str):
-        fallback = F.coalesce(text_date(f"alt_{end}_text"), text_date(f"rule_{end}_text"), f"{end}_date")
-        return F.coalesce(f"service_{end}", F.when(bundled_term, fallback))
-
     return (
-        lines.join(covers, ["line_id", "item_id"], "left")
-        .withColumns({"rule_start": bound("start"), "rule_end": bound("end")})
+        lines.join(_fallback_periods(t), "line_id", "left")
+        .selectExpr(
+            "* EXCEPT (fallback_start, fallback_end)",
+            "coalesce(service_start, fallback_start) AS rule_start",
+            "coalesce(service_end, fallback_end) AS rule_end",
+        )
         .withColumn("duration_days", F.expr("datediff(rule_end, rule_start) + 1"))
-        .drop("rule_start_text", "rule_end_text", "start_date", "end_date")
     )
 
 
@@ -122,3 +109,18 @@ def with_revenue_flags(lines: DataFrame, t: Tables) -> DataFrame:
             "undelivered_flag": yes_no(f"product_line IN {UNDELIVERED_PRODUCT_LINES}"),
         }
     )
+
+
+def _fallback_periods(t: Tables) -> DataFrame:
+    """Worked out apart from the other lines, because few need it and reading text dates is costly."""
+    undated = t.order_lines.where("line_kind = 'INCLUDED' AND uom <> 'EA' AND (service_start IS NULL OR service_end IS NULL)")
+    covered = ["line_id", "item_id"]
+    dates = ["rule_start_text", "rule_end_text", "start_date", "end_date"]
+    running = t.install_base.where(f"cover_status IN {IN_FORCE}").selectExpr(
+        "service_line_id AS line_id", "service_item_id AS item_id", "record_id", *dates
+    )
+    return undated.join(first_row(running, covered, "record_id", dates), covered, "left").select(
+        "line_id",
+        F.coalesce(text_date("alt_start_text"), text_date("rule_start_text"), "start_date").alias("fallback_start"),
+        F.coalesce(text_date("alt_end_text"), text_date("rule_end_text"), "end_date").alias("fallback_end"),
+    )

@@ -109,8 +109,11 @@ def assign_licenses(ws: Workspace, order_number: int | None = None) -> DataFrame
 
 @step
 def hold_incomplete_batches(ws: Workspace) -> DataFrame:
-    """Mark every row of the batches that cannot be posted, so that no batch is sent in part."""
-    return ws.update(ORDER_UNITS, refresh.incomplete_batches(ws.tables), ["hold_mark"])
+    """Keep the batches that cannot be posted out of the feed, and release those that were repaired. Returns the marks."""
+    t = ws.tables
+    if ws.is_written(ORDER_UNITS):
+        ws.update(ORDER_UNITS, t.order_units.where("hold_mark IS NOT NULL").selectExpr("unit_row_id", "string(NULL) AS hold_mark"))
+    return ws.update(ORDER_UNITS, refresh.incomplete_batches(t), ["hold_mark"])
 
 
 @step
@@ -121,7 +124,7 @@ def backfill_classes(ws: Workspace) -> DataFrame:
 
 @step
 def dispatch_backlog(
-    ws: Workspace, size_limit: int, first_day: date | None = None, last_day: date | None = None
+    ws: Workspace, size_limit: int | None = None, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Request a full extract for backlog orders that have no request under way, and return the requests.
 

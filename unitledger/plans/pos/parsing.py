@@ -32,7 +32,7 @@ FIELDS = (
 )
 
 
-def _sent_date(text: Column) -> Column:
+def _sent_date(text: str) -> Column:
     return F.coalesce(slash_date(text), text_date(text))
 
 
@@ -71,7 +71,7 @@ def malformed_lines(loaded: DataFrame) -> DataFrame:
 
 def map_fields(t: Tables, loaded: DataFrame) -> DataFrame:
     """Add each file's ``layout``, and the ``FIELDS`` as text from the positions that it gives."""
-    files = loaded.selectExpr("file_name", "upper(file_name) AS upper_name").distinct()
+    files = loaded.select("file_name").distinct().selectExpr("*", "upper(file_name) AS upper_name")
     senders = masters.lookup(t, "POS_PARTNER", "lookup_code", "meaning")
     layouts = summarize(
         join_contained(files, "upper_name", senders, "lookup_code"),
@@ -98,7 +98,7 @@ def parse_fields(mapped: DataFrame) -> DataFrame:
     ``reject_reason`` is MALFORMED, UNMAPPED or BAD_FIELD; ``bad_field`` names the first field
     that could not be read. Only rejected lines keep their ``line_text``, and they have no typed values.
     """
-    values = {f"_{field}": read(F.trim(field)) for field, (read, _) in TYPED_FIELDS.items()}
+    values = {f"_{field}": read(field) for field, (read, _) in TYPED_FIELDS.items()}
     failures = [f"WHEN _{field} IS NULL AND {field} RLIKE '{due}' THEN '{field}'" for field, (_, due) in TYPED_FIELDS.items()]
     reason = """CASE
         WHEN NOT well_formed THEN 'MALFORMED'
@@ -106,7 +106,8 @@ def parse_fields(mapped: DataFrame) -> DataFrame:
         WHEN bad_field IS NOT NULL THEN 'BAD_FIELD'
     END"""
     return (
-        mapped.withColumns(values)
+        mapped.withColumns({field: F.trim(field) for field in TYPED_FIELDS})
+        .withColumns(values)
         .withColumn("bad_field", F.expr(f"CASE {' '.join(failures)} END"))
         .withColumn("reject_reason", F.expr(reason))
         .withColumns(

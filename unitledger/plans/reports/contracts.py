@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from unitledger.functions.dates import dated_between, text_date
 from unitledger.operators.joins import join_hot
-from unitledger.operators.picks import distinct_keys, summarize
+from unitledger.operators.picks import distinct_keys, first_row, summarize
 from unitledger.plans import masters
 from unitledger.plans.events.registrations import IS_REGISTRATION, with_cover_dates
 from unitledger.plans.lines.classification import IS_COTERM
@@ -56,6 +57,30 @@ def current_contracts(t: Tables) -> DataFrame:
     )
 
 
+def service_line_dates(t: Tables) -> DataFrame:
+    """Per order line with a running cover, when its first such cover starts and ends for revenue, and starts by itself.
+
+    Revenue dates entered on the cover go before its own. An auto-registered line starts with its cover.
+    """
+    covered = ["line_id", "item_id"]
+    details = ["contract_number", "start_date", "end_date", "rule_start_text", "rule_end_text", "auto_start_text"]
+    running = t.install_base.where(f"cover_status IN {IN_FORCE}").selectExpr(
+        "service_line_id AS line_id", "service_item_id AS item_id", "record_id", *details
+    )
+    auto_start = F.when(F.expr("auto_register_flag = 'Y'"), F.col("start_date")).otherwise(text_date("auto_start_text"))
+    return (
+        first_row(running, covered, "record_id", details)
+        .join(t.order_lines.select(*covered, "auto_register_flag"), covered)
+        .select(
+            "line_id",
+            "contract_number",
+            F.coalesce(text_date("rule_start_text"), "start_date").alias("rule_start"),
+            F.coalesce(text_date("rule_end_text"), "end_date").alias("rule_end"),
+            auto_start.alias("auto_start"),
+        )
+    )
+
+
 def registrations(t: Tables, first_day: date | None, last_day: date | None) -> DataFrame:
     """The covers whose registration, in a window of days, a message confirms. Equal rows are counted together."""
     messages = t.inbound_feed.where(IS_REGISTRATION).where(dated_between("event_at", first_day, last_day))

@@ -29,6 +29,11 @@ def contract_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.current_contracts(Tables.load(spark, data_dir))
 
 
+def line_contract_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service line's revenue start, revenue end and automatic start according to its contract."""
+    return contracts.service_line_dates(Tables.load(spark, data_dir))
+
+
 def manual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manual invoices, and claim credits that belong to no extracted unit. Also registered as a view."""
     lines = manual.manual_invoice_lines(Tables.load(spark, data_dir)).selectExpr(

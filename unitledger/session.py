@@ -11,6 +11,10 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These can only be chosen at the start. The steps of a run share much generated code, which the
+# default cache of 100 classes would have them compile again and again.
+START_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "5000"}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings that the owner of the session has not chosen otherwise."""
@@ -22,9 +26,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("unitledger").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("unitledger").config(map=START_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
