@@ -14,11 +14,10 @@ def spark():
     session = start_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, on which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

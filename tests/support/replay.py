@@ -37,15 +37,21 @@ def link_lines(db: DuckDBPyConnection) -> list[dict]:
         if owner is not None:
             held[unit["source"], owner].append(unit)
 
-    lines = records(db, "SELECT * REPLACE (coalesce(quantity, 0) AS quantity), 'UNTOUCHED' AS outcome FROM resale_lines")
+    lines = records(
+        db, "SELECT * REPLACE (coalesce(quantity, 0) AS quantity), 'UNTOUCHED' AS outcome FROM resale_lines"
+    )
     sales_of = defaultdict(list)
     for line in lines:
         if line["quantity"] > 0 and line["link_ref"] is not None:
             sales_of[line["link_ref"]].append(line)
-    consumed = {ref for ref, sales in sales_of.items() if any(sale["status"] in ("PROCESSED", "CLOSED") for sale in sales)}
+    consumed = {
+        ref for ref, sales in sales_of.items() if any(sale["status"] in ("PROCESSED", "CLOSED") for sale in sales)
+    }
 
     pending = [line for line in lines if line["status"] == "PROCESSED" and line["link_ref"] is None]
-    pending.sort(key=lambda r: _nulls_last(r["resale_batch_id"], r["serial_number"], r["po_number"], r["resale_line_id"]))
+    pending.sort(
+        key=lambda r: _nulls_last(r["resale_batch_id"], r["serial_number"], r["po_number"], r["resale_line_id"])
+    )
     for line in pending:
         units = {"H": held["H", party_of.get(line["account_id"])], "R": held["R", line["account_id"]]}
         if line["item_number"] == "COTERM":
@@ -100,7 +106,11 @@ def _find_by_po(line: dict, units: dict[str, list[dict]]):
 
 def _find_coterm(line: dict, units: dict[str, list[dict]], consumed: set[str]):
     for source in "HR":
-        orders = {u["po_number"] for u in units[source] if u["service"] and not u["sold"] and _same(u["po_number"], line["po_number"])}
+        orders = {
+            u["po_number"]
+            for u in units[source]
+            if u["service"] and not u["sold"] and _same(u["po_number"], line["po_number"])
+        }
         orders -= consumed
         if len(orders) == 1 or orders and source == "R":
             return source, min(orders)
@@ -123,7 +133,8 @@ def return_credits(db: DuckDBPyConnection) -> list[tuple]:
                                WHERE lookup_type = 'CREDIT_ONLY_LINE') AS credit_only
         FROM order_lines l
         JOIN invoice_lines m ON m.order_line_id = l.line_id AND m.line_type = 'LINE'
-        WHERE line_category = 'RETURN' AND status = 'CLOSED' AND l.queue_flag = 'R' AND coalesce(invoice_flag, 'R') = 'R'
+        WHERE line_category = 'RETURN' AND status = 'CLOSED' AND l.queue_flag = 'R'
+          AND coalesce(invoice_flag, 'R') = 'R'
         QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY invoice_line_id) = 1
         ORDER BY line_id"""):
         sold = of_line.get(line["return_of_line_id"], [])
@@ -158,7 +169,8 @@ def extract_orders(db: DuckDBPyConnection) -> list[tuple]:
     """Apply the stages of the order extract to the database one after the other, and return the queue."""
     db.execute(f"""
         CREATE TABLE flags_before AS SELECT line_id, queue_flag AS old_flag FROM order_lines;
-        UPDATE order_lines l SET queue_flag = new_flag FROM ({statement('validate_order_lines')}) v WHERE v.line_id = l.line_id;
+        UPDATE order_lines l SET queue_flag = new_flag
+        FROM ({statement('validate_order_lines')}) v WHERE v.line_id = l.line_id;
 
         CREATE TABLE parents AS {statement('exploded_parents')};
         CREATE TABLE added AS {statement('explode_order_units')};
@@ -192,11 +204,17 @@ def extract_orders(db: DuckDBPyConnection) -> list[tuple]:
 
 
 def extract_credits(db: DuckDBPyConnection, rebates: list[dict]) -> list[tuple]:
-    """(kind, invoice_line_id, unit_row_id, line_id, invoice_id, amount) for ``rebates`` and the returns that are due."""
+    """(kind, invoice_line_id, unit_row_id, line_id, invoice_id, amount) for ``rebates`` and all due returns."""
     line_of = dict(db.execute("SELECT unit_row_id, line_id FROM order_units").fetchall())
     return [
-        *[("REBATE", r["invoice_line_id"], r["unit_row_id"], line_of[r["unit_row_id"]], r["invoice_id"], r["amount"]) for r in rebates],
-        *[("RETURN", memo, unit, line_of[unit], invoice, amount) for unit, _, _, _, memo, invoice, amount in return_credits(db)],
+        *[
+            ("REBATE", r["invoice_line_id"], r["unit_row_id"], line_of[r["unit_row_id"]], r["invoice_id"], r["amount"])
+            for r in rebates
+        ],
+        *[
+            ("RETURN", memo, unit, line_of[unit], invoice, amount)
+            for unit, _, _, _, memo, invoice, amount in return_credits(db)
+        ],
         *[
             ("UNREFERENCED", r["invoice_line_id"], None, r["line_id"], r["invoice_id"], r["amount"])
             for r in records(db, statement("unreferenced_returns"))

@@ -38,5 +38,7 @@ def run_with_stops(monkeypatch, store: str, job: Callable[[], object]) -> int:
 
 def contents(ws: Workspace, *left_out: str) -> dict:
     """All written tables as bags of rows."""
-    written = {name: table for name, table in maintained_tables().items() if ws.is_written(table) and name not in left_out}
+    written = {
+        name: table for name, table in maintained_tables().items() if ws.is_written(table) and name not in left_out
+    }
     return {name: bag(ws.read(table)) for name, table in written.items()}

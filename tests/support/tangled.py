@@ -22,7 +22,9 @@ TEXT_DATES = ("05-JAN-25", "05-jan-25", "29-Feb-24", "10-MAR-25", "29-FEB-25", "
 CATEGORIES = ("HARDWARE", "SUPPORT", "SUBSCRIPTION", "SOFTWARE", "PROFESSIONAL SERVICE", "SERVICE BUNDLE", "Support")
 COVER_STATUSES = ("ACTIVE", "ACTIVE", "SIGNED", "EXPIRED", "TERMINATED")
 PRICE_LISTS = ("GLOBAL", "PARTNER", "PROMO")
-FILE_NAMES = ("NORTH_1.csv", "north_2.csv", "NORTHUS.csv", "SOUTH.csv", "MULTI_POS_1.csv", "MULTIXPOS.csv", "Z_NORTH", "EASTZ")
+FILE_NAMES = (
+    "NORTH_1.csv", "north_2.csv", "NORTHUS.csv", "SOUTH.csv", "MULTI_POS_1.csv", "MULTIXPOS.csv", "Z_NORTH", "EASTZ"
+)
 
 # What distributors put in each field, in the order of the first layout. Much of it is deliberately corrupt.
 _SENT_DATES = ("01/05/2025", "1/5/25", " 05-Jan-25 ", "02/10/2025", "") * 6 + (
@@ -35,8 +37,39 @@ SENT_FIELDS = {
     "INVOICE_NUMBER": ("77", " 78", '""', "a\\"),
     "DISTI_CUST_NUMBER": ("A0", "A1", "A2", "A3", "A5", "a1", ""),
     "PO_NUMBER": (*PURCHASE_ORDERS, ""),
-    "ITEM_NUMBER": (*ITEM_NUMBERS, "AB 10", "AB110", "AB-20-nfr-us", "ab-10-US", " TKN 5", "LIC-7", "%AB%201%", "V1", "V2", "", "C.D-9", "-"),
-    "SERIAL_NUMBER": (*SERIALS, "", "", "", "U17", "U 18", "U_9", "%U1%", "OP-1", "Ü😀_", '"U11, U12 / U13"', "U1;U2", ";;;", "AB", " ", "U14[U15]"),
+    "ITEM_NUMBER": (
+        *ITEM_NUMBERS,
+        "AB 10",
+        "AB110",
+        "AB-20-nfr-us",
+        "ab-10-US",
+        " TKN 5",
+        "LIC-7",
+        "%AB%201%",
+        "V1",
+        "V2",
+        "",
+        "C.D-9",
+        "-",
+    ),
+    "SERIAL_NUMBER": (
+        *SERIALS,
+        "",
+        "",
+        "",
+        "U17",
+        "U 18",
+        "U_9",
+        "%U1%",
+        "OP-1",
+        "Ü😀_",
+        '"U11, U12 / U13"',
+        "U1;U2",
+        ";;;",
+        "AB",
+        " ",
+        "U14[U15]",
+    ),
     "QUANTITY": ("1", "1", "1", "-1", "2", "-3", "+1", " 1") * 3 + ("0", "", "1.0", "1234567"),
     "SELLING_PRICE": _SENT_AMOUNTS,
     "EXT_POS_AMT": _SENT_AMOUNTS,
@@ -67,7 +100,9 @@ class Dice(Random):
         return self.pick(Decimal(0), *[Decimal(self.randint(-200, 2000) * 25).scaleb(-places) for _ in range(7)])
 
     def day(self, null: float = 0.05):
-        return self.pick(date(2025, 1, 5) + timedelta(self.choice([0, 0, 64, 161, 162, 177, self.randint(-400, 400)])), null=null)
+        return self.pick(
+            date(2025, 1, 5) + timedelta(self.choice([0, 0, 64, 161, 162, 177, self.randint(-400, 400)])), null=null
+        )
 
     def moment(self, null: float = 0.05):
         day = self.day(null)
@@ -117,7 +152,9 @@ def _order_line(d: Dice, n: int) -> dict:
         "line_id": n,
         "order_number": _order_of(n),
         "order_type": d.choice(["Standard"] * 9 + ["Pilot", "Legacy", "Other"]),
-        "order_source": d.pick("Direct", "Direct", "Co-Term with Quote", "Online Renewals" if n % 5 == 0 else "EDI", "Renew with Quote"),
+        "order_source": d.pick(
+            "Direct", "Direct", "Co-Term with Quote", "Online Renewals" if n % 5 == 0 else "EDI", "Renew with Quote"
+        ),
         "booked_flag": d.choice("YYYYYYYYYN"),
         "booked_at": d.moment(),
         "account_id": d.mostly(d.randrange(6), 99),
@@ -330,7 +367,7 @@ def _message(d: Dice, n: int) -> dict:
 
 
 def _pos_row(d: Dice, n: int) -> dict:
-    """Two thirds of the batches reuse a few file names. The others are short and have their own, so that some pass whole."""
+    """The long batches reuse a few file names. The short ones have their own, so that some pass whole."""
     batch = n // 25 if n < 600 else n // 3
     name = FILE_NAMES[batch % len(FILE_NAMES)] if n < 600 else f"{['NORTH', 'MULTI_POS'][batch % 2]}_{batch}.csv"
     fields = [d.choice(values) for values in SENT_FIELDS.values()]
@@ -402,7 +439,9 @@ def _site(d: Dice, n: int) -> dict:
         "account_number": f"A{3 if account == 4 else account}",
         "party_id": account // 2,
         "party_name": d.choice(["Plain Ltd", 'Line\nFeed "Q" ~ Co', "Güter GmbH"]),
-        "sales_channel": ("CHANNEL_PARTNER", "CHANNEL_PARTNER", "Channel_Partner", "CHANNEL_PARTNER", "DIRECT", None)[account],
+        "sales_channel": (
+            "CHANNEL_PARTNER", "CHANNEL_PARTNER", "Channel_Partner", "CHANNEL_PARTNER", "DIRECT", None
+        )[account],
         "customer_class": d.pick("LARGE", "SMALL"),
         "prepay_flag": d.pick("Y", "y", "N"),
         "country": {6: "OLD", 8: None}.get(n, d.choice(["US", "CA", "DE"])),
@@ -418,7 +457,9 @@ def _lookups(d: Dice) -> list[dict]:
     def row(lookup_type: str, code: str, **values) -> dict:
         return {"lookup_type": lookup_type, "lookup_code": code, "enabled_flag": "Y", **values}
 
-    ended, last_day, future = {"end_date": date(2025, 6, 30)}, {"end_date": date(2025, 7, 1)}, {"start_date": date(2025, 7, 2)}
+    ended, last_day, future = {"end_date": date(2025, 6, 30)}, {"end_date": date(2025, 7, 1)}, {
+        "start_date": date(2025, 7, 2)
+    }
     rates = [
         row(
             "DAILY_RATE",

@@ -48,7 +48,9 @@ def test_lag_percentiles_are_lags_of_the_right_rank(spark, data_dir):
     assert {row.account_id: row.unit_count for row in estimated} == {account: len(own) for account, own in lags.items()}
     for account, count, *values in estimated:
         for fraction, value in zip((0.5, 0.9, 0.99), values, strict=True):
-            assert value in [lag for rank, lag in enumerate(sorted(lags[account]), 1) if abs(rank - fraction * count) <= 1]
+            assert value in [
+                lag for rank, lag in enumerate(sorted(lags[account]), 1) if abs(rank - fraction * count) <= 1
+            ]
 
 
 def test_the_lag_model_beats_the_median_on_later_shipments_and_can_be_reloaded(spark, workspace, data_root):
@@ -76,7 +78,9 @@ def test_the_lag_model_copes_with_little_history_and_unseen_values(spark, lags,
     columns = "distributor string, family string, category string, lag_days int"
     model = lag_model.fit(spark.createDataFrame([("1", "A", "B", lag) for lag in lags], columns))
 
-    assert lag_model.predict(model, spark.createDataFrame([("2", "?", "B", None)], columns)).first().predicted_days == prediction
+    assert lag_model.predict(
+        model, spark.createDataFrame([("2", "?", "B", None)], columns)
+    ).first().predicted_days == prediction
 
 
 def test_suggestions_recover_products_from_slips_they_have_not_seen(spark, sample_dir):
@@ -87,8 +91,12 @@ def test_suggestions_recover_products_from_slips_they_have_not_seen(spark, sampl
     for item_id, number in dice.sample(sorted(t.products.select("item_id", "item_number").collect()), 300):
         at = dice.randrange(len(number))
         truth[f"{number[:at]}j{number[at + 1:]}".replace("-", " ").lower()] = item_id
-    serial, serial_item = t.install_base.groupBy("serial_number").agg({"item_id": "min"}).dropna().orderBy("serial_number").first()
-    rows = spark.createDataFrame([*[(text, None) for text in truth], ("the box", serial)], "item_number string, serial_number string")
+    serial, serial_item = t.install_base.groupBy("serial_number").agg(
+        {"item_id": "min"}
+    ).dropna().orderBy("serial_number").first()
+    rows = spark.createDataFrame(
+        [*[(text, None) for text in truth], ("the box", serial)], "item_number string, serial_number string"
+    )
 
     suggested = suggestions.suggest_items(t, rows).collect()
     hits = [row.suggestion_rank for row in suggested if truth.get(row.item_text) == row.item_id]

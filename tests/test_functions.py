@@ -15,7 +15,9 @@ CASES = {
         "31-JAN-16": date(2016, 1, 31),
         "29-feb-24": date(2024, 2, 29),
         "01-Dec-99": date(2099, 12, 1),
-        **dict.fromkeys(["29-FEB-25", "00-JAN-25", "1-JAN-25", "01-JAN-2025", "01-ANF-25", " 01-JAN-25", "01-JAN-25\n", None]),
+        **dict.fromkeys(
+            ["29-FEB-25", "00-JAN-25", "1-JAN-25", "01-JAN-2025", "01-ANF-25", " 01-JAN-25", "01-JAN-25\n", None]
+        ),
     },
     dates.slash_date: {
         "01/31/2016": date(2016, 1, 31),
@@ -31,7 +33,11 @@ CASES = {
         "999999999999.995": Decimal("1000000000000.00"),
         **dict.fromkeys(["1234567890123", "1.", ".5", "1e3", "(5)", "$", "٣", None]),
     },
-    money.plain_amount: {"-3": Decimal(-3), "0.125": Decimal("0.13"), **dict.fromkeys(["1,000.00", "+1", "n/a", "9" * 40])},
+    money.plain_amount: {
+        "-3": Decimal(-3),
+        "0.125": Decimal("0.13"),
+        **dict.fromkeys(["1,000.00", "+1", "n/a", "9" * 40]),
+    },
     text.typed_quantity: {"+7": 7, "-000012": -12, **dict.fromkeys(["1234567", "1.0", "-", None])},
     text.id_from_text: {"0": 0, "-5": -5, "70": 70, **dict.fromkeys(["007", "+7", "7 ", "7.0", "-0", "9" * 19])},
     text.serial_tokens: {
@@ -51,7 +57,11 @@ CASES = {
 
 
 def evaluate(spark, function, values) -> dict:
-    return dict(spark.createDataFrame([(value,) for value in values], "value string").select("value", function("value")).collect())
+    return dict(
+        spark.createDataFrame([(value,) for value in values], "value string").select(
+            "value", function("value")
+        ).collect()
+    )
 
 
 @pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
@@ -61,7 +71,9 @@ def test_function_reads_its_format(spark, function):
 
 def test_fields_survive_a_round_trip_through_a_csv_writer(spark):
     dice = Random(0)
-    rows = [["".join(dice.choices('a,"\\ é', k=dice.randrange(4))) for _ in range(dice.randrange(2, 6))] for _ in range(200)]
+    rows = [
+        ["".join(dice.choices('a,"\\ é', k=dice.randrange(4))) for _ in range(dice.randrange(2, 6))] for _ in range(200)
+    ]
     rows += [["x"] * 50_000, ['"' * 50_000, "end"]]
     lines = {}
     for row in rows:
@@ -75,4 +87,7 @@ def test_fields_survive_a_round_trip_through_a_csv_writer(spark):
 
 def test_a_missing_replacement_leaves_its_segment_empty(spark):
     rows = spark.createDataFrame([("1.2.3.4.5.6.7", "X"), ("1.2.3.4.5.6.7", None)], "account string, value string")
-    assert [row[0] for row in rows.select(accounts.with_segment("account", 5, "value")).collect()] == ["1.2.3.4.X.6.7", "1.2.3.4..6.7"]
+    assert [row[0] for row in rows.select(accounts.with_segment("account", 5, "value")).collect()] == [
+        "1.2.3.4.X.6.7",
+        "1.2.3.4..6.7",
+    ]

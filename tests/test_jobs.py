@@ -50,8 +50,18 @@ def test_the_extract_survives_a_stop_at_every_step_and_a_second_run(spark, works
 
     db = connect(tangled_dir)
     replay.extract_orders(db)
-    values = "unit_row_id, batch_id, status, serial_number, contract_number, rule_end, cost_amount, invoice_id, billed_amount"
-    assert bag(ws.read(ORDER_UNITS).select(values.split(", "))) == bag(db.execute(f"SELECT {values} FROM order_units").fetchall())
+    units = ws.read(ORDER_UNITS).select(
+        "unit_row_id",
+        "batch_id",
+        "status",
+        "serial_number",
+        "contract_number",
+        "rule_end",
+        "cost_amount",
+        "invoice_id",
+        "billed_amount",
+    )
+    assert bag(units) == bag(db.execute(f"SELECT {', '.join(units.columns)} FROM order_units").fetchall())
 
 
 def test_the_upload_survives_a_stop_at_every_step_and_a_second_run(spark, workspace, tangled_dir, monkeypatch):
@@ -84,7 +94,11 @@ def test_events_are_delivered_once_despite_stops_and_later_cutoffs(spark, worksp
         return early
 
     def run_stopping():
-        run_with_stops(monkeypatch, "stopped", lambda: events.release_events(workspace(tangled_dir, "stopped"), cutoff=date(2025, 6, 15)))
+        run_with_stops(
+            monkeypatch,
+            "stopped",
+            lambda: events.release_events(workspace(tangled_dir, "stopped"), cutoff=date(2025, 6, 15)),
+        )
 
     early, _ = together(spark, run_in_parts, run_stopping)
     wanted = expected(tangled_dir, "released_event_details").total()
@@ -115,7 +129,9 @@ def test_the_registration_report_prints_one_line_per_row(workspace, tangled_dir)
     rows = reports.report_registrations(ws).collect()
 
     def printed(value) -> str:
-        return f"{value:%d-%b-%y}".upper() if isinstance(value, date) else str("" if value is None else value).replace("\n", "")
+        return f"{value:%d-%b-%y}".upper() if isinstance(value, date) else str(
+            "" if value is None else value
+        ).replace("\n", "")
 
     assert any("\n" in row.customer and "~" in row.customer for row in rows if row.customer)
     assert bag(row.values() for row in report_rows(ws, "registrations", "~")) == bag(map(printed, row) for row in rows)
@@ -128,31 +144,79 @@ def lookup(lookup_type: str, code: str, **values) -> dict:
 def small_business() -> dict[str, list[dict]]:
     """A made-up distributor who bought two routers with support on order 1, and has 300 more on order 2."""
     categories = {"product_line": "L", "product_family": "F", "product_class": "C", "product_group": "G"}
-    product = {**categories, "sales_account": "41", "cost_account": "51", "prices": [{"price_list": "STD", "price": Decimal(150)}]}
-    site = {"account_id": 1, "account_number": "A1", "party_id": 1, "party_name": "North", "sales_channel": "CHANNEL_PARTNER", "country": "US"}
+    product = {
+        **categories,
+        "sales_account": "41",
+        "cost_account": "51",
+        "prices": [{"price_list": "STD", "price": Decimal(150)}],
+    }
+    site = {
+        "account_id": 1,
+        "account_number": "A1",
+        "party_id": 1,
+        "party_name": "North",
+        "sales_channel": "CHANNEL_PARTNER",
+        "country": "US",
+    }
     line = {
         "order_number": 1, "order_type": "Standard", "order_source": "Direct", "booked_flag": "Y", "account_id": 1,
         "bill_site_id": 1, "ship_site_id": 2, "po_number": "PO1", "stocking_flag": "Y", "line_number": 1,
         "line_category": "ORDER", "line_kind": "STANDARD", "status": "CLOSED", "item_id": 1, "ordered_item": "RT-1",
-        "warehouse": "W", "quantity": 2, "unit_price": Decimal(100), "price_list": "STD", "pricing_date": date(2025, 5, 1),
+        "warehouse": "W",
+        "quantity": 2,
+        "unit_price": Decimal(100),
+        "price_list": "STD",
+        "pricing_date": date(2025, 5, 1),
     }
     support = {"item_id": 2, "ordered_item": "SV-1", "unit_price": Decimal(20), "service_start": date(2025, 5, 1)}
-    cover = {"item_id": 1, "service_line_id": 11, "contract_status": "ACTIVE", "cover_status": "ACTIVE", "start_date": date(2025, 5, 3)}
-    invoice = {"invoice_number": "N", "trx_type": "T", "line_type": "LINE", "invoice_date": date(2025, 5, 3), "item_id": 1}
+    cover = {
+        "item_id": 1,
+        "service_line_id": 11,
+        "contract_status": "ACTIVE",
+        "cover_status": "ACTIVE",
+        "start_date": date(2025, 5, 3),
+    }
+    invoice = {
+        "invoice_number": "N",
+        "trx_type": "T",
+        "line_type": "LINE",
+        "invoice_date": date(2025, 5, 3),
+        "item_id": 1,
+    }
     return {
         "products": [
             {**product, "item_id": 1, "item_number": "RT-1", "product_category": "HARDWARE", "serial_control": 5},
-            {**product, "item_id": 2, "item_number": "SV-1", "product_category": "SUPPORT", "contract_item_type": "SERVICE"},
+            {
+                **product,
+                "item_id": 2,
+                "item_number": "SV-1",
+                "product_category": "SUPPORT",
+                "contract_item_type": "SERVICE",
+            },
+        ],
+        "customer_sites": [
+            {**site, "site_use_id": 1, "site_use_code": "BILL_TO"},
+            {**site, "site_use_id": 2, "site_use_code": "SHIP_TO"},
         ],
-        "customer_sites": [{**site, "site_use_id": 1, "site_use_code": "BILL_TO"}, {**site, "site_use_id": 2, "site_use_code": "SHIP_TO"}],
         "order_lines": [
             {**line, "line_id": 10, "queue_flag": "R", "shipped_at": datetime(2025, 5, 2, 9)},
             {**line, **support, "line_id": 11, "service_ref_type": "ORDER", "service_ref_line_id": 10},
             {**line, "line_id": 20, "order_number": 2, "queue_flag": "R", "status": "BOOKED", "quantity": 300},
         ],
-        "install_base": [{**cover, "record_id": n, "instance_id": n, "serial_number": f"SN{n}", "contract_number": f"C{n}"} for n in (1, 2)],
+        "install_base": [
+            {**cover, "record_id": n, "instance_id": n, "serial_number": f"SN{n}", "contract_number": f"C{n}"}
+            for n in (1, 2)
+        ],
         "invoice_lines": [
-            {**invoice, "invoice_line_id": 1, "invoice_id": 70, "trx_class": "INV", "origin": "ORDER ENTRY", "order_line_id": 10, "amount": Decimal(200)}
+            {
+                **invoice,
+                "invoice_line_id": 1,
+                "invoice_id": 70,
+                "trx_class": "INV",
+                "origin": "ORDER ENTRY",
+                "order_line_id": 10,
+                "amount": Decimal(200),
+            }
         ],
         "lookup_values": [
             lookup("EXTRACT_TYPE", "STANDARD"),
@@ -161,7 +225,10 @@ def small_business() -> dict[str, list[dict]]:
             lookup("REGION", "US", meaning="AMERICAS", tag="110"),
             lookup("GL_PERIOD", "JUN", tag="O", start_date=date(2025, 6, 1), end_date=date(2025, 6, 30)),
             lookup("POS_PARTNER", "NORTH", meaning="SHORT", attribute1="A1"),
-            *[lookup("SHORT", field, number1=n) for n, field in enumerate(["DATE_INVOICED", "ITEM_NUMBER", "SERIAL_NUMBER", "QUANTITY"], 1)],
+            *[
+                lookup("SHORT", field, number1=n)
+                for n, field in enumerate(["DATE_INVOICED", "ITEM_NUMBER", "SERIAL_NUMBER", "QUANTITY"], 1)
+            ],
         ],
     }
 
@@ -172,26 +239,47 @@ def test_a_sale_goes_from_the_order_queue_to_the_feed_and_to_its_resale(workspac
     extract.extract_orders(ws, hour=9)
 
     feed = extract.publish_feed(ws)
-    columns = ["tran_type", "item_number", "ext_sell_price", "invoice_id", "attribute33", "attribute45", "attribute44", "rule_start_date"]
+    columns = [
+        "tran_type",
+        "item_number",
+        "ext_sell_price",
+        "invoice_id",
+        "attribute33",
+        "attribute45",
+        "attribute44",
+        "rule_start_date",
+    ]
     assert bag(feed.select(columns)) == bag(
         (kind, item, price, invoice, f"SN{n}", f"C{n}", *service)
         for kind, invoice in (("SO", None), ("INV", 70))
         for item, price, *service in (("RT-1", 100, None, None), ("SV-1", 20, "E_SUPPORT", date(2025, 5, 3)))
         for n in (1, 2)
     )
-    assert set(bag(feed.select("attribute1", "rev_acctg_seg3", "cogs_r_seg5", "def_acctg_seg5"))) == {("AMERICAS", "110", "51", None)}
+    assert set(bag(feed.select("attribute1", "rev_acctg_seg3", "cogs_r_seg5", "def_acctg_seg5"))) == {
+        ("AMERICAS", "110", "51", None)
+    }
 
     sent = tmp_path / "NORTH_june.csv"
-    sent.write_text('date,item,serial,quantity\n6/2/25,RT 1,"SN1, SN2",2\n6/3/25,"Gerät, ""groß""",,1\n6/4/25,5" disk,,1\n', "utf-8")
-    assert pos.upload(ws, str(sent)).select("data_lines", "rejected_lines", "error_rows", "outcome").first() == (3, 1, 1, "BLOCKED")
-    assert [(row["item_number"], row["reason"]) for row in report_rows(ws, "pos_exceptions", ",")] == [('Gerät, "groß"', "ITEM")]
+    sent.write_text(
+        'date,item,serial,quantity\n6/2/25,RT 1,"SN1, SN2",2\n6/3/25,"Gerät, ""groß""",,1\n6/4/25,5" disk,,1\n', "utf-8"
+    )
+    assert pos.upload(ws, str(sent)).select(
+        "data_lines", "rejected_lines", "error_rows", "outcome"
+    ).first() == (3, 1, 1, "BLOCKED")
+    assert [(row["item_number"], row["reason"]) for row in report_rows(ws, "pos_exceptions", ",")] == [
+        ('Gerät, "groß"', "ITEM")
+    ]
     assert bag(ws.read(pos.REJECTED_LINES).select("line_no", "reject_reason")) == bag([(4, "MALFORMED")])
 
-    tables["lookup_values"].append(lookup("ITEM_ALIAS", "1", attribute1="A1", attribute2='Gerät, "groß"', meaning="RT-1"))
+    tables["lookup_values"].append(
+        lookup("ITEM_ALIAS", "1", attribute1="A1", attribute2='Gerät, "groß"', meaning="RT-1")
+    )
     ws = workspace(write_tables(tmp_path / "with alias", **tables))
     pos.revalidate_file(ws, sent.name)
     assert pos.upload(ws, mode="VI").select("interfaced_rows", "linked_rows", "outcome").first() == (3, 2, "INTERFACED")
-    assert bag(ws.tables.resale_lines.select("serial_number", "link_ref")) == bag([("SN1", "1"), ("SN2", "2"), (None, None)])
+    assert bag(ws.tables.resale_lines.select("serial_number", "link_ref")) == bag(
+        [("SN1", "1"), ("SN2", "2"), (None, None)]
+    )
 
 
 def test_incomplete_batches_stay_out_of_the_feed_until_they_are_repaired(workspace, tmp_path):
@@ -210,7 +298,9 @@ def test_incomplete_batches_stay_out_of_the_feed_until_they_are_repaired(workspa
     assert extract.publish_feed(ws).isEmpty()
     ws = workspace(repaired)
     orders.hold_incomplete_batches(ws)
-    assert bag(extract.publish_feed(ws).select("tran_type", "ext_sell_price")) == bag([("SO", 100), ("SO", 100), ("CM", -8)])
+    assert bag(extract.publish_feed(ws).select("tran_type", "ext_sell_price")) == bag(
+        [("SO", 100), ("SO", 100), ("CM", -8)]
+    )
 
 
 def test_the_command_line_runs_jobs_and_reports_failure(spark, tangled_dir, tmp_path):

@@ -37,7 +37,9 @@ def test_numbers_and_totals_run_on_across_slices(spark, many_slices):
 
     assert bag(number_rows(table, ["key"], "id", after=10)) == bag((*row, n) for n, row in enumerate(rows, 11))
     totals = accumulate(weight or 0 for _, weight in rows)
-    assert bag(running_totals(table, ["key"], {"total": "weight"})) == bag((*row, total) for row, total in zip(rows, totals))
+    assert bag(running_totals(table, ["key"], {"total": "weight"})) == bag(
+        (*row, total) for row, total in zip(rows, totals)
+    )
 
 
 def test_a_hot_key_is_ranked_across_slices(spark, many_slices):
@@ -72,7 +74,12 @@ def test_text_ranges_hold_the_points_between_their_bounds(spark, many_slices):
         "point",
         ["key"],
     )
-    wanted = {(key, low, high, p) for key, low, high in spans for k, p in points if k == key and low is not None and low <= p <= high}
+    wanted = {
+        (key, low, high, p)
+        for key, low, high in spans
+        for k, p in points
+        if k == key and low is not None and low <= p <= high
+    }
     assert bag(joined.drop("ordinal")) == bag(wanted)
 
 
@@ -80,7 +87,12 @@ def test_patterns_find_every_text_they_match_once(spark):
     long = "ab" * 30
     patterns = [*words("ab%_", 4), "%aba%", "_ab%", ".", "\\%", "😀_", "a%\n", f"{long}%", f"%{long}%", f"%{long}"]
     texts = [*words("ab", 5), ".", "\\a", "%", "😀😀", "a\n\n", long, f"x{long}x", f"{long[:-1]}x"]
-    wanted = [(t, p) for p in patterns for t in texts if re.fullmatch(re.escape(p).replace("%", ".*").replace("_", "."), t, re.S)]
+    wanted = [
+        (t, p)
+        for p in patterns
+        for t in texts
+        if re.fullmatch(re.escape(p).replace("%", ".*").replace("_", "."), t, re.S)
+    ]
 
     joined = join_patterns(column(spark, "pattern", patterns * 2), column(spark, "text", texts), "text")
     assert bag(joined.select("text", "pattern")) == bag(set(wanted))
@@ -146,7 +158,9 @@ def test_crowded_groups_get_the_same_units_in_bounded_waves(spark, monkeypatch):
             free -= {unit} if takes else set()
 
     played, play = [], allocation._play
-    monkeypatch.setattr(allocation, "_play", lambda rows, **options: played.append(rows.count()) or play(rows, **options))
+    monkeypatch.setattr(
+        allocation, "_play", lambda rows, **options: played.append(rows.count()) or play(rows, **options)
+    )
     served = allocation.allocate(
         spark.createDataFrame(requests, "group string, turn int, request bigint, queues array<string>, takes boolean"),
         spark.createDataFrame(offers, "group string, queue string, unit string, place string, free boolean"),
@@ -158,11 +172,15 @@ def test_crowded_groups_get_the_same_units_in_bounded_waves(spark, monkeypatch):
 
 
 def test_picks_keep_nulls_and_refuse_ambiguity(spark):
-    rows = spark.createDataFrame([("a", 1, None), ("a", 2, "late"), ("b", 3, "alone")], "key string, id int, value string")
+    rows = spark.createDataFrame(
+        [("a", 1, None), ("a", 2, "late"), ("b", 3, "alone")], "key string, id int, value string"
+    )
 
     assert bag(first_row(rows, ["key"], "id", ["value"])) == bag([("a", None), ("b", "alone")])
     assert bag(only_row(rows, ["key"], ["value"])) == bag([("b", "alone")])
-    assert [where_given(rows, key=None, id=ids).count() for ids in (None, 1, [1, 3], [], rows.limit(1))] == [3, 1, 2, 0, 1]
+    assert [
+        where_given(rows, key=None, id=ids).count() for ids in (None, 1, [1, 3], [], rows.limit(1))
+    ] == [3, 1, 2, 0, 1]
 
 
 def test_an_update_can_set_null_and_leaves_other_rows(spark):

@@ -29,16 +29,19 @@ def _full_extract(db):
     (ready_before,) = db.execute(f"""
         SELECT count(*) FROM order_lines
         WHERE queue_flag IN ('R', 'E') AND status <> 'CANCELLED' AND upper(order_type) IN (
-            SELECT upper(lookup_code) FROM ({statement('live_lookups')}) WHERE lookup_type = 'EXTRACT_TYPE')""").fetchone()
+            SELECT upper(lookup_code) FROM ({statement('live_lookups')})
+            WHERE lookup_type = 'EXTRACT_TYPE')""").fetchone()
     claims, rebates = records(db, statement("capture_claim_credits")), records(db, statement("claim_rebates"))
     queue = replay.extract_orders(db)
     flags = [new for _, _, old, new, _, _ in queue if old != "P"]
     counts = [flags.count(flag) for flag in ("P", "E", "NR")]
-    return [(ready_before, *counts, sum(row[-1] for row in queue), len(claims), len(replay.extract_credits(db, rebates)))]
+    return [
+        (ready_before, *counts, sum(row[-1] for row in queue), len(claims), len(replay.extract_credits(db, rebates)))
+    ]
 
 
 def _backlog_extract(db):
-    """Taking all other orders off the queue and hiding their units from claims leaves the full extract the same work."""
+    """The full extract, with all other orders taken off the queue and their units hidden from claims."""
     db.execute("""
         CREATE TABLE requested AS SELECT order_number FROM order_lines
         WHERE queue_flag IN ('R', 'E', 'NR') AND queued_at::DATE BETWEEN '2025-04-01' AND '2025-06-30';

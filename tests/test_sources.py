@@ -78,7 +78,9 @@ def test_scratch_lies_in_the_checkpoint_folder_and_goes_with_its_scope(spark, tm
 
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch.shared_root(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -102,5 +104,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, settings,
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
 
     assert bag(files.read_numbered_lines(spark, str(tmp_path))) == bag(
-        (f"file:{tmp_path}/{name}", n, line or None) for name, lines in contents.items() for n, line in enumerate(lines, 1)
+        (
+            f"file:{tmp_path}/{name}", n, line or None
+        ) for name, lines in contents.items() for n, line in enumerate(lines, 1)
     )

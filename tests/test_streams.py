@@ -16,7 +16,9 @@ from unitledger.streaming import jobs
 from unitledger.streaming.runner import Arrivals
 
 STREAMS = {
-    "registration_release_stream": (lambda *args: jobs.release_registrations(*args, DEFAULT_CUTOFF), "inbound_feed", RELEASE_EVENTS),
+    "registration_release_stream": (
+        lambda *args: jobs.release_registrations(*args, DEFAULT_CUTOFF), "inbound_feed", RELEASE_EVENTS
+    ),
     "cash_receipt_stream": (jobs.release_receipts, "inbound_feed", jobs.RELEASED_RECEIPTS),
     "auto_start_latest_stream": (jobs.track_auto_starts, "inbound_feed", jobs.LATEST_AUTO_STARTS),
     "pos_file_stream": (jobs.take_in_files, "pos_rows", jobs.FILE_TOTALS),

@@ -7,23 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.operators.picks import summarize
+from unitledger.operators.picks import distinct_keys, summarize
 
 _GRAM_LENGTH = 3
 
 
 def join_hot(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to an aggregate over the same keys.
+    """Join ``rows``, in which one key may be very frequent, to an aggregate or join over the same keys.
 
     Adaptive execution splits a hot partition only when both sides come straight from a shuffle.
-    An aggregate is already partitioned by its keys, so Spark would join it in place and leave
+    Such a result is already partitioned by its keys, so Spark would join it in place and leave
     the hot key to one task. ``greatest(k, k)`` is the same key under a new identity, which makes
-    Spark shuffle the aggregated side, or broadcast it when it is small.
+    Spark shuffle that side again, or broadcast it when it is small.
     """
     reshuffled = summary.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
     return rows.join(reshuffled, list(keys), how)
 
 
+def occurring_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in ``others``, where a key may be hot on either side."""
+    return join_hot(rows, distinct_keys(others, *keys), keys, "left_semi")
+
+
 def flag_matches(rows: DataFrame, distinct: DataFrame, flag: str) -> DataFrame:
     """Add a boolean: does the row agree with a row of ``distinct`` in all of that table's columns?"""
     marked = join_hot(rows, distinct.selectExpr("*", f"true AS {flag}"), distinct.columns)

@@ -29,7 +29,9 @@ def running_totals(rows: DataFrame, order: Sequence[str], weights: Mapping[str,
     sliced = _range_slices(rows, order)
     carried = _carried_totals(sliced, weights)
     window = "PARTITION BY _slice ORDER BY _position ROWS UNBOUNDED PRECEDING"
-    totals = [f"{carried[name]} + coalesce(sum({weight}) OVER ({window}), 0) AS {name}" for name, weight in weights.items()]
+    totals = [
+        f"{carried[name]} + coalesce(sum({weight}) OVER ({window}), 0) AS {name}" for name, weight in weights.items()
+    ]
     return sliced.selectExpr("* EXCEPT (_slice, _position)", *totals)
 
 

@@ -22,14 +22,18 @@ def expand_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame
     chunks = rows.where(f"{first} <= {last}").selectExpr(
         "*", f"explode(sequence(bigint({first}), bigint({last}), {CHUNK_ROWS})) AS _chunk"
     )
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
-        chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        chunks.repartition(tasks)
         .selectExpr("*", f"explode(sequence(_chunk, least(_chunk + {CHUNK_ROWS - 1}, {last}))) AS {name}")
         .drop("_chunk")
     )
 
 
-def join_ranges(ranges: DataFrame, low: str, high: str, points: DataFrame, point: str, keys: Sequence[str]) -> DataFrame:
+def join_ranges(
+    ranges: DataFrame, low: str, high: str, points: DataFrame, point: str, keys: Sequence[str]
+) -> DataFrame:
     """Pair each distinct range with the points under the same keys that lie in it, bounds included.
 
     Repeated points count once. The values may be of any ordered type, also text, which cannot be
@@ -40,7 +44,9 @@ def join_ranges(ranges: DataFrame, low: str, high: str, points: DataFrame, point
     bounds = ranges.where(f"{low} <= {high}").selectExpr("*", f"stack(2, {low}, -1, {high}, 1) AS ({point}, _side)")
     merged = points.selectExpr(*keys, point, "0 AS _side").distinct().unionByName(bounds, allowMissingColumns=True)
     counted = materialize(running_totals(merged, [*keys, point, "_side"], {"ordinal": "int(_side = 0)"}))
-    spans = summarize(counted.where("_side <> 0"), ranges.columns, "min(ordinal) + 1 AS _first", "max(ordinal) AS _last")
+    spans = summarize(
+        counted.where("_side <> 0"), ranges.columns, "min(ordinal) + 1 AS _first", "max(ordinal) AS _last"
+    )
     return (
         expand_range(spans, "_first", "_last", "ordinal")
         .join(counted.where("_side = 0").select("ordinal", point), "ordinal")

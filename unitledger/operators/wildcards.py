@@ -24,7 +24,9 @@ def join_patterns(patterns: DataFrame, texts: DataFrame, text: str) -> DataFrame
     """
     is_wild = F.col("pattern").rlike("[%_]")
     patterns = patterns.select("pattern")
-    matches = join_hot(texts.withColumn("pattern", F.col(text)), patterns.where(~is_wild).distinct(), ["pattern"], "inner")
+    matches = join_hot(
+        texts.withColumn("pattern", F.col(text)), patterns.where(~is_wild).distinct(), ["pattern"], "inner"
+    )
 
     shapes = sorted(_with_probe(patterns.where(is_wild)).select("_head", "_tail", "_inner").distinct().collect())
     if shapes:

@@ -60,14 +60,24 @@ INVOICE_ROWS = SeededTable(
 def with_stored_credit_amounts(rows: DataFrame, t: Tables) -> DataFrame:
     """Complete the credit rows that ``stored_billing_rows`` seeded, from the memo line behind each."""
     key = ["kind", "invoice_id", "batch_id"]
-    claimed = t.claims.withColumn("batch_id", id_from_text("claim_unit_ref")).selectExpr("'REBATE' AS kind", "batch_id", *MEMO_DETAILS)
-    returned = (
-        t.invoice_lines.where("trx_class = 'CM' AND line_type = 'LINE'")
-        .join(t.order_lines.selectExpr("line_id AS order_line_id", "return_of_line_id AS line_id"), "order_line_id")
-        .join(t.order_units.selectExpr("line_id", "return_invoice_id AS invoice_id", "batch_id"), ["line_id", "invoice_id"])
-        .selectExpr("'RETURN' AS kind", "batch_id", *MEMO_DETAILS)
+    claimed = t.claims.withColumn("batch_id", id_from_text("claim_unit_ref")).selectExpr(
+        "'REBATE' AS kind", "batch_id", *MEMO_DETAILS
+    )
+    return_lines = t.order_lines.selectExpr("line_id AS order_line_id", "return_of_line_id AS line_id")
+    credited = t.invoice_lines.where("trx_class = 'CM' AND line_type = 'LINE'").join(return_lines, "order_line_id")
+    of_line = ["line_id", "invoice_id"]
+    returned = join_hot(
+        t.order_units.selectExpr("line_id", "return_invoice_id AS invoice_id", "batch_id"),
+        first_row(credited, of_line, "invoice_line_id", ["invoice_line_id", "amount", "quantity"]),
+        of_line,
+        "inner",
+    ).selectExpr("'RETURN' AS kind", "batch_id", *MEMO_DETAILS)
+    memos = first_row(
+        claimed.union(returned),
+        key,
+        "invoice_line_id",
+        ["invoice_line_id AS memo_line_id", "memo_amount", "memo_quantity"],
     )
-    memos = first_row(claimed.union(returned), key, "invoice_line_id", ["invoice_line_id AS memo_line_id", "memo_amount", "memo_quantity"])
     seeded = "kind <> 'INVOICE' AND invoice_line_id IS NULL"
     completed = (
         join_hot(rows.where(seeded), memos, key)
@@ -97,9 +107,13 @@ def invoice_rows(t: Tables, entries: DataFrame) -> DataFrame:
     invoiced = t.invoice_lines.where("trx_class = 'INV' AND origin = 'ORDER ENTRY' AND line_type = 'LINE'").selectExpr(
         "order_line_id AS line_id", "item_id", "invoice_line_id", "invoice_id AS billed_by"
     )
-    billed_lines = summarize(invoiced.join(billable, ["line_id", "item_id"], "left_semi"), ["line_id"], *_FIRST_INVOICE_LINE)
+    billed_lines = summarize(
+        invoiced.join(billable, ["line_id", "item_id"], "left_semi"), ["line_id"], *_FIRST_INVOICE_LINE
+    )
     shipped = t.order_units.where("status IS DISTINCT FROM 'BACKORDER'")
-    billed_batches = summarize(join_hot(shipped, billed_lines, ["line_id"], "inner"), ["batch_id"], *_FIRST_INVOICE_LINE)
+    billed_batches = summarize(
+        join_hot(shipped, billed_lines, ["line_id"], "inner"), ["batch_id"], *_FIRST_INVOICE_LINE
+    )
     return (
         join_hot(t.order_units, billed_batches, ["batch_id"], "inner")
         .selectExpr(

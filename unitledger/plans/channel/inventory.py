@@ -30,12 +30,20 @@ def ending_inventory(t: Tables) -> DataFrame:
 def inventory_report(t: Tables) -> DataFrame:
     """The ending inventory as channel accountants read it: by names and document numbers, with order details."""
     orders = with_end_customer(t.order_lines, t).selectExpr(
-        "line_id", "order_type", "IF(stocking_flag = 'Y', 'N', 'Y') AS drop_ship", "special_price_number", "end_customer_name"
+        "line_id",
+        "order_type",
+        "IF(stocking_flag = 'Y', 'N', 'Y') AS drop_ship",
+        "special_price_number",
+        "end_customer_name",
     )
     return (
         ending_inventory(t)
         .join(orders, "line_id", "left")
-        .join(masters.account(t, "account_id", "party_name AS customer", "account_number AS customer_number"), "account_id", "left")
+        .join(
+            masters.account(t, "account_id", "party_name AS customer", "account_number AS customer_number"),
+            "account_id",
+            "left",
+        )
         .join(masters.products(t, "item_id", "item_number"), "item_id", "left")
         .withColumn("ext_list_price", money("list_price * quantity"))
         .selectExpr(
@@ -85,11 +93,15 @@ def inventory_aging(t: Tables) -> DataFrame:
 def rollforward(t: Tables, first_month: date, last_day: date) -> DataFrame:
     """Per party and month: opening stock, units received, resold and taken back, and closing stock."""
     first = f"DATE '{first_month.replace(day=1)}'"
-    shipments = t.order_units.where(pool.IS_CHANNEL_UNIT).selectExpr("account_id", "ship_date AS day", "quantity AS received")
+    shipments = t.order_units.where(pool.IS_CHANNEL_UNIT).selectExpr(
+        "account_id", "ship_date AS day", "quantity AS received"
+    )
     resales = t.resale_lines.where(f"{pool.IS_ACCEPTED} AND item_number IS DISTINCT FROM 'COTERM'").selectExpr(
         "account_id", "sale_date AS day", "quantity AS sold"
     )
-    opening_stock = t.stock_moves.where("source_code = 'MA'").selectExpr("party_id", "date(moved_at) AS day", "quantity AS received")
+    opening_stock = t.stock_moves.where("source_code = 'MA'").selectExpr(
+        "party_id", "date(moved_at) AS day", "quantity AS received"
+    )
     movements = (
         shipments.unionByName(resales, allowMissingColumns=True)
         .join(masters.account(t, "account_id", "party_id"), "account_id")
@@ -101,7 +113,9 @@ def rollforward(t: Tables, first_month: date, last_day: date) -> DataFrame:
     monthly = summarize(
         movements.selectExpr("*", f"greatest(trunc(day, 'MM'), {earlier}) AS month"),
         ["party_id", "month"],
-        "struct(sum(received) AS received, sum(greatest(sold, 0)) AS resold, -sum(least(sold, 0)) AS taken_back) AS flows",
+        """struct(
+            sum(received) AS received, sum(greatest(sold, 0)) AS resold, -sum(least(sold, 0)) AS taken_back
+        ) AS flows""",
     )
     return (
         summarize(monthly, ["party_id"], "map_from_entries(collect_list(struct(month, flows))) AS months")
@@ -114,7 +128,9 @@ def rollforward(t: Tables, first_month: date, last_day: date) -> DataFrame:
         .selectExpr("*", "received + taken_back - resold AS change")
         .selectExpr("*", "sum(change) OVER (PARTITION BY party_id ORDER BY month_start) AS closing")
         .where(f"month_start >= {first}")
-        .selectExpr("party_id", "month_start", "closing - change AS opening", "received", "resold", "taken_back", "closing")
+        .selectExpr(
+            "party_id", "month_start", "closing - change AS opening", "received", "resold", "taken_back", "closing"
+        )
     )
 
 
@@ -165,7 +181,9 @@ def _unsold_stock(t: Tables, invoices: DataFrame) -> DataFrame:
         )
     )
     resold = distinct_keys(t.resale_lines.where("quantity > 0"), "link_ref AS unit_ref")
-    consumed = distinct_keys(t.resale_lines.where("item_number = 'COTERM' AND link_doc IS NULL"), "link_ref AS po_number")
+    consumed = distinct_keys(
+        t.resale_lines.where("item_number = 'COTERM' AND link_doc IS NULL"), "link_ref AS po_number"
+    )
     stock = join_hot(shipped.unionByName(opening, allowMissingColumns=True), resold, ["unit_ref"], "left_anti")
     return join_hot(stock, consumed, ["po_number"], "left_anti").withColumns(
         {"ext_net_price": money("net_price * quantity"), "ext_cost": money("cost_amount * quantity")}

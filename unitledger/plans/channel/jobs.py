@@ -45,7 +45,9 @@ def link_lines(ws: Workspace, batches: DataFrame | list[int] | None = None) -> D
 def delink_batches(ws: Workspace, batches: DataFrame | list[int]) -> DataFrame:
     """Undo the links of the batches' processed lines, so that they can be linked again. Returns the cleared lines."""
     linked = ws.tables.resale_lines.where(f"status = 'PROCESSED' AND coalesce({', '.join(LINK_COLUMNS)}) IS NOT NULL")
-    cleared = where_given(linked, resale_batch_id=batches).selectExpr("resale_line_id", *[f"string(NULL) AS {name}" for name in LINK_COLUMNS])
+    cleared = where_given(linked, resale_batch_id=batches).selectExpr(
+        "resale_line_id", *[f"string(NULL) AS {name}" for name in LINK_COLUMNS]
+    )
     return ws.update(RESALE_LINES, cleared)
 
 

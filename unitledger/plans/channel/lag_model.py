@@ -26,7 +26,9 @@ PRIOR_UNITS = 2.0
 def with_features(units: DataFrame, t: Tables) -> DataFrame:
     """Add the ``FEATURES``, all known at shipment, to units with an account and an item."""
     products = masters.products(t, "item_id", "product_family AS family", "product_category AS category")
-    return units.join(products, "item_id", "left").selectExpr("*", "string(account_id) AS distributor").fillna("?", FEATURES)
+    return units.join(products, "item_id", "left").selectExpr(
+        "*", "string(account_id) AS distributor"
+    ).fillna("?", FEATURES)
 
 
 def fit(history: DataFrame) -> PipelineModel:
@@ -58,11 +60,13 @@ def fit(history: DataFrame) -> PipelineModel:
 
 def predict(model: PipelineModel, units: DataFrame) -> DataFrame:
     """Add ``predicted_days`` to units with features."""
-    return model.transform(units).selectExpr(*units.columns, "round(greatest(expm1(prediction), 0), 2) AS predicted_days")
+    return model.transform(units).selectExpr(
+        *units.columns, "round(greatest(expm1(prediction), 0), 2) AS predicted_days"
+    )
 
 
 def errors(history: DataFrame, predicted: DataFrame) -> DataFrame:
-    """One row: the model's mean absolute error on resold units, beside that of always guessing the historical median."""
+    """The model's mean absolute error on resold units, beside that of always guessing the historical median."""
     median = history.selectExpr("coalesce(median(lag_days), 0)").first()[0]
     return predicted.selectExpr(
         "count(lag_days) AS resold_units",

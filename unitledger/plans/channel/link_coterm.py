@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.operators.joins import join_hot
+from unitledger.operators.joins import join_hot, occurring_in
 from unitledger.operators.merge import union_all
 from unitledger.operators.picks import distinct_keys, summarize
 from unitledger.plans import masters
@@ -36,7 +36,10 @@ def link_coterms(t: Tables, lines: DataFrame) -> DataFrame:
             "*", "get(IF(source = 'H', opening, shipped), 0) AS link_ref"
         )
         first_sales = summarize(
-            wishes.where("is_sale AND link_ref IS NOT NULL"), ["po_key"], "min(turn) AS sold_at", "min_by(link_ref, turn) AS consumed"
+            wishes.where("is_sale AND link_ref IS NOT NULL"),
+            ["po_key"],
+            "min(turn) AS sold_at",
+            "min_by(link_ref, turn) AS consumed",
         )
         judged = materialize(join_hot(wishes, first_sales, ["po_key"]))
         links.append(judged.where("link_ref IS NOT NULL AND (sold_at IS NULL OR turn <= sold_at)"))
@@ -53,8 +56,10 @@ def link_coterms(t: Tables, lines: DataFrame) -> DataFrame:
 def _open_spellings(t: Tables, lines: DataFrame) -> DataFrame:
     """Per holder and reported purchase order, its unconsumed spellings on unsold service units, in order."""
     service_items = masters.products(t, "item_id", "true AS service_item", where=_IS_SERVICE_ITEM)
-    units = pool.unit_pool(t).join(service_items, "item_id", "left").where("IF(source = 'H', service_item, coterm_flag = 'Y')")
-    units = join_hot(units, distinct_keys(lines, "po_key"), ["po_key"], "left_semi")
+    units = pool.unit_pool(t).join(service_items, "item_id", "left").where(
+        "IF(source = 'H', service_item, coterm_flag = 'Y')"
+    )
+    units = occurring_in(units, lines, "po_key")
     consumed = distinct_keys(t.resale_lines.where(f"{pool.IS_ACCEPTED} AND quantity > 0"), "link_ref AS po_number")
     available = join_hot(pool.with_resale_state(units, t).where("NOT sold"), consumed, ["po_number"], "left_anti")
     return materialize(summarize(available, ["holder", "po_key"], "sort_array(collect_set(po_number)) AS spellings"))

@@ -66,7 +66,11 @@ def _queue(holder: str, rule: str) -> str:
 def _requests(lines: DataFrame, fallback: str) -> DataFrame:
     queues = [_queue(holder, rule) for rule in ("is", fallback) for holder in ("opening_holder", "shipped_holder")]
     return lines.selectExpr(
-        "group", "turn", "resale_line_id AS request", f"array({', '.join(queues)}) AS queues", "is_sale OR is_return AS takes"
+        "group",
+        "turn",
+        "resale_line_id AS request",
+        f"array({', '.join(queues)}) AS queues",
+        "is_sale OR is_return AS takes",
     )
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from unitledger.operators.joins import join_hot
-from unitledger.operators.picks import distinct_keys, summarize
+from unitledger.operators.joins import join_hot, occurring_in
+from unitledger.operators.picks import summarize
 from unitledger.plans.channel import pool
 from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
@@ -20,8 +20,7 @@ _KEY = ["holder", "item_id", "serial_key"]
 
 def link_by_serial(t: Tables, lines: DataFrame) -> DataFrame:
     """Links for pending lines of serialized products. Lines that opening stock cannot serve try shipped units."""
-    reported = ["item_id", "serial_key"]
-    units = join_hot(pool.unit_pool(t), distinct_keys(lines, *reported), reported, "left_semi")
+    units = occurring_in(pool.unit_pool(t), lines, "item_id", "serial_key")
     units = pool.with_credited(pool.with_resale_state(units, t), t).selectExpr(
         *_KEY, "returned", "struct(unit_ref, doc, credited, NOT (sold OR credited) AS on_hand) AS unit"
     )

@@ -28,11 +28,17 @@ from unitledger.sources.tables import Tables
 METHODS = {"SERIAL": link_by_serial, "PO": link_by_po, "COTERM": link_coterms}
 
 _TURN = """struct(
-    resale_batch_id, serial_number IS NULL AS no_serial, serial_number, po_number IS NULL AS no_po, po_number, resale_line_id)"""
+    resale_batch_id,
+    serial_number IS NULL AS no_serial, serial_number,
+    po_number IS NULL AS no_po, po_number,
+    resale_line_id
+)"""
 
-_REJECTION = """CASE method
-    WHEN 'SERIAL' THEN 'No single available unit has this serial number'
-    WHEN 'PO' THEN 'No unit is available for this purchase order'
+_MESSAGE = """CASE
+    WHEN outcome = 'LINKED' THEN NULL
+    WHEN outcome = 'CLEARED' THEN 'The unit was returned'
+    WHEN method = 'SERIAL' THEN 'No single available unit has this serial number'
+    WHEN method = 'PO' THEN 'No unit is available for this purchase order'
     ELSE 'No unconsumed service units belong to this purchase order'
 END"""
 
@@ -73,7 +79,9 @@ def link_changes(t: Tables, resale_lines: DataFrame) -> DataFrame:
     A pending line is LINKED or REJECTED. A sale is CLEARED when a later return links to its unit.
     """
     lines = materialize(pending_lines(t, resale_lines))
-    links = together(t.spark, *[partial(link, t, lines.where(f"method = '{method}'")) for method, link in METHODS.items()])
+    links = together(
+        t.spark, *[partial(link, t, lines.where(f"method = '{method}'")) for method, link in METHODS.items()]
+    )
     tried = materialize(lines.join(union_all(links), "resale_line_id", "left"))
     returns = summarize(tried.where("is_return AND link_ref IS NOT NULL"), ["link_ref"], "max(turn) AS returned_at")
     outcome = """CASE
@@ -90,7 +98,7 @@ def link_changes(t: Tables, resale_lines: DataFrame) -> DataFrame:
         "resale_batch_id",
         "IF(outcome = 'LINKED', link_ref, NULL) AS link_ref",
         "IF(outcome = 'LINKED', link_doc, NULL) AS link_doc",
-        f"CASE outcome WHEN 'REJECTED' THEN {_REJECTION} WHEN 'CLEARED' THEN 'The unit was returned' END AS link_message",
+        f"{_MESSAGE} AS link_message",
         "outcome",
         "method IS NOT NULL AS was_pending",
     )

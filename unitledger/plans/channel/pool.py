@@ -70,8 +70,12 @@ def with_resale_state(units: DataFrame, t: Tables) -> DataFrame:
 
 def with_credited(units: DataFrame, t: Tables) -> DataFrame:
     """Add ``credited``: the distributor sent the unit back, as the reason on one of its credit memos says."""
-    goods_back = t.small(masters.lookups(t, "CREDIT_REASON").where("tag = 'Y'").selectExpr("lookup_code AS reason_code"))
-    memos = distinct_keys(t.invoice_lines.where("trx_class = 'CM'").join(goods_back, "reason_code", "left_semi"), "invoice_id")
+    goods_back = t.small(
+        masters.lookups(t, "CREDIT_REASON").where("tag = 'Y'").selectExpr("lookup_code AS reason_code")
+    )
+    memos = distinct_keys(
+        t.invoice_lines.where("trx_class = 'CM'").join(goods_back, "reason_code", "left_semi"), "invoice_id"
+    )
     credits = t.order_units.where("return_invoice_id IS NOT NULL OR rebate_invoice_id IS NOT NULL").selectExpr(
         "batch_id", "explode(array(return_invoice_id, rebate_invoice_id)) AS invoice_id"
     )

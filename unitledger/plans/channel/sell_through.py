@@ -40,11 +40,16 @@ def partner_reach(t: Tables) -> DataFrame:
     Only fixed-size HyperLogLog sketches are shuffled, never the names.
     """
     names = {"end_customers": "end_customer", "resellers": "reseller_name"}
-    sales = t.resale_lines.where(f"{pool.IS_ACCEPTED} AND quantity > 0 AND account_id IS NOT NULL AND sale_date IS NOT NULL")
+    sales = t.resale_lines.where(
+        f"{pool.IS_ACCEPTED} AND quantity > 0 AND account_id IS NOT NULL AND sale_date IS NOT NULL"
+    )
     sales = sales.selectExpr(
         "explode(array(account_id, NULL)) AS account_id",
         "trunc(sale_date, 'QUARTER') AS quarter_start",
-        *[f"nullif(translate(trim({name}), '{ascii_lowercase}', '{ascii_uppercase}'), '') AS {name}" for name in names.values()],
+        *[
+            f"nullif(translate(trim({name}), '{ascii_lowercase}', '{ascii_uppercase}'), '') AS {name}"
+            for name in names.values()
+        ],
     )
     return summarize(
         sales,
@@ -57,8 +62,15 @@ def partner_reach(t: Tables) -> DataFrame:
 def unit_lags(t: Tables) -> DataFrame:
     """The units shipped to a distributor, with ``lag_days`` from shipment to first resale; null if unsold."""
     units = t.order_units.where(f"{pool.IS_CHANNEL_UNIT} AND account_id IS NOT NULL AND ship_date IS NOT NULL")
-    return join_hot(units.selectExpr("*", f"{pool.SHIPPED_REF} AS unit_ref"), pool.first_resales(t), ["unit_ref"]).selectExpr(
-        "unit_row_id", "account_id", "item_id", "ship_date", "unit_price", "datediff(resale_date, ship_date) AS lag_days"
+    return join_hot(
+        units.selectExpr("*", f"{pool.SHIPPED_REF} AS unit_ref"), pool.first_resales(t), ["unit_ref"]
+    ).selectExpr(
+        "unit_row_id",
+        "account_id",
+        "item_id",
+        "ship_date",
+        "unit_price",
+        "datediff(resale_date, ship_date) AS lag_days",
     )
 
 
@@ -70,4 +82,6 @@ def lag_percentiles(t: Tables) -> DataFrame:
         ["account_id"],
         "count(*) AS unit_count",
         f"percentile_approx(lag_days, array({fractions}), 10000) AS lags",
-    ).selectExpr("account_id", "unit_count", *[f"lags[{n}] AS p{percent}_days" for n, percent in enumerate(LAG_PERCENTILES)])
+    ).selectExpr(
+        "account_id", "unit_count", *[f"lags[{n}] AS p{percent}_days" for n, percent in enumerate(LAG_PERCENTILES)]
+    )

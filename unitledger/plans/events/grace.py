@@ -18,7 +18,9 @@ def pending_updates(messages: DataFrame) -> DataFrame:
 
 def judge_updates(t: Tables, updates: DataFrame) -> DataFrame:
     """Per contract, the ``outcome`` of its latest update and, if CHANGED, the new grace days and revenue dates."""
-    latest = summarize(updates, ["contract_number"], "max(message_id) AS message_id", "max_by(event_at, message_id) AS new_start")
+    latest = summarize(
+        updates, ["contract_number"], "max(message_id) AS message_id", "max_by(event_at, message_id) AS new_start"
+    )
     contracts = first_row(
         t.install_base.where("contract_number IS NOT NULL"),
         ["contract_number"],
@@ -36,7 +38,9 @@ def judge_updates(t: Tables, updates: DataFrame) -> DataFrame:
         latest.join(contracts, "contract_number", "left")
         .withColumns({"registered": text_date("registered_text"), "auto_start": text_date("auto_start_text")})
         .selectExpr("*", f"{outcome} AS outcome")
-        .selectExpr("*", f"IF(outcome = 'CHANGED', int(round({elapsed} / {_MICROSECONDS_PER_DAY})), NULL) AS grace_days")
+        .selectExpr(
+            "*", f"IF(outcome = 'CHANGED', int(round({elapsed} / {_MICROSECONDS_PER_DAY})), NULL) AS grace_days"
+        )
         .selectExpr(
             "contract_number",
             "message_id",
@@ -56,4 +60,6 @@ def with_sales_order(changes: DataFrame, t: Tables) -> DataFrame:
         .selectExpr("contract_number", "service_line_id AS line_id")
         .join(t.order_lines.select("line_id", "order_number"), "line_id")
     )
-    return changes.join(summarize(sold, ["contract_number"], "min(order_number) AS order_number"), "contract_number", "left")
+    return changes.join(
+        summarize(sold, ["contract_number"], "min(order_number) AS order_number"), "contract_number", "left"
+    )

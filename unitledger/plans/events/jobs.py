@@ -43,7 +43,9 @@ def as_events(rows: DataFrame, event_type: str, data_source: str | None, *identi
         {
             "event_type": F.lit(event_type),
             "data_source": F.lit(data_source).cast("string"),
-            "event_key": F.expr(f"concat('{event_type}', to_json(array({', '.join(f'string({c})' for c in identity)})))"),
+            "event_key": F.expr(
+                f"concat('{event_type}', to_json(array({', '.join(f'string({c})' for c in identity)})))"
+            ),
             "processed_flag": F.lit("N"),
         }
     )
@@ -52,13 +54,23 @@ def as_events(rows: DataFrame, event_type: str, data_source: str | None, *identi
 def contract_events(ws: Workspace, holds: DataFrame, contracts: DataFrame) -> DataFrame:
     """The events of registered ``contracts`` that were sold on an order."""
     events = registrations.contract_events(ws.tables, holds, contracts)
-    identity = ["hold_id", "order_number", "service_class", "serial_number", "registration_date", "rule_start", "rule_end"]
+    identity = [
+        "hold_id",
+        "order_number",
+        "service_class",
+        "serial_number",
+        "registration_date",
+        "rule_start",
+        "rule_end",
+    ]
     return as_events(events, "REG", "ERP", *identity)
 
 
 def converted_contract_events(ws: Workspace, holds: DataFrame, contracts: DataFrame) -> DataFrame:
     """The events of registered ``contracts`` from before the order history."""
-    return as_events(registrations.converted_contract_events(ws.tables, holds, contracts), "REG", "HISTORY", "hold_id", "record_id")
+    return as_events(
+        registrations.converted_contract_events(ws.tables, holds, contracts), "REG", "HISTORY", "hold_id", "record_id"
+    )
 
 
 def release(ws: Workspace, events: DataFrame) -> DataFrame:
@@ -91,10 +103,14 @@ def stage_registrations(
 
 
 @step
-def stage_converted_registrations(ws: Workspace, contract_number: str | None = None, cutoff: date | None = None) -> DataFrame:
+def stage_converted_registrations(
+    ws: Workspace, contract_number: str | None = None, cutoff: date | None = None
+) -> DataFrame:
     """Stage the new events of registered contracts from before the order history, and return them."""
     holds = where_given(ws.source.release_holds, contract_number=contract_number)
-    return _stage(ws, converted_contract_events(ws, holds, registrations.registered_contracts(ws.source.inbound_feed, cutoff)))
+    return _stage(
+        ws, converted_contract_events(ws, holds, registrations.registered_contracts(ws.source.inbound_feed, cutoff))
+    )
 
 
 @step

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from unitledger.functions.dates import dated_between, text_date
 from unitledger.functions.text import support_package
-from unitledger.operators.joins import join_hot
+from unitledger.operators.joins import join_hot, occurring_in
 from unitledger.operators.picks import distinct_keys, summarize
 from unitledger.plans import masters
 from unitledger.plans.lines.service import NOT_TERMINATED, with_service_class
@@ -38,7 +38,9 @@ def with_cover_dates(covers: DataFrame) -> DataFrame:
 
 def registered_contracts(messages: DataFrame, cutoff: date | None) -> DataFrame:
     """The distinct contracts registered successfully up to the cutoff day. Also works on a stream."""
-    registered = messages.where(f"{IS_REGISTRATION} AND status = 'SUCCESS'").where(dated_between("event_at", None, cutoff))
+    registered = messages.where(f"{IS_REGISTRATION} AND status = 'SUCCESS'").where(
+        dated_between("event_at", None, cutoff)
+    )
     return distinct_keys(registered, "contract_number")
 
 
@@ -53,8 +55,7 @@ def contract_events(t: Tables, holds: DataFrame, contracts: DataFrame) -> DataFr
     covers = _registered_covers(t).selectExpr(
         "service_line_id AS line_id", "service_item_id AS item_id", "contract_number", "serial_number", *_EVENT_DATES
     )
-    extracted = ["line_id", "contract_number"]
-    covers = join_hot(covers, distinct_keys(t.order_units, *extracted), extracted, "left_semi").join(
+    covers = occurring_in(covers, t.order_units, "line_id", "contract_number").join(
         services.select("line_id", "item_id", "order_number", "service_class"), ["line_id", "item_id"]
     )
     event = ["order_number", "service_class", "serial_number", *_EVENT_DATES, "contract_number"]
@@ -80,7 +81,15 @@ def converted_contract_events(t: Tables, holds: DataFrame, contracts: DataFrame)
     return (
         _holds_on(holds, contracts, "HISTORY", "support_type")
         .join(covers, ["contract_number", "support_type"])
-        .selectExpr("hold_id", "record_id", "contract_number", "support_type", "serial_number", *_EVENT_DATES, "1L AS child_count")
+        .selectExpr(
+            "hold_id",
+            "record_id",
+            "contract_number",
+            "support_type",
+            "serial_number",
+            *_EVENT_DATES,
+            "1L AS child_count",
+        )
     )
 
 
@@ -91,7 +100,13 @@ def serial_events(t: Tables, holds: DataFrame) -> DataFrame:
     covers = (
         with_cover_dates(t.install_base)
         .where("registration_date IS NOT NULL")
-        .selectExpr("service_line_id AS line_id", "service_item_id AS item_id", "contract_number", "serial_number", *_EVENT_DATES)
+        .selectExpr(
+            "service_line_id AS line_id",
+            "service_item_id AS item_id",
+            "contract_number",
+            "serial_number",
+            *_EVENT_DATES,
+        )
         .join(t.order_lines, ["line_id", "item_id"], "left_semi")
     )
     return waiting.join(covers.select(event).distinct(), ["line_id", "serial_number"]).select("hold_id", *event)
@@ -117,7 +132,9 @@ def license_events(t: Tables, holds: DataFrame) -> DataFrame:
 
 
 def _holds_on(holds: DataFrame, contracts: DataFrame, data_source: str, detail: str) -> DataFrame:
-    waiting = holds.where(f"event_type = 'REG' AND data_source = '{data_source}'").select("hold_id", "contract_number", detail)
+    waiting = holds.where(f"event_type = 'REG' AND data_source = '{data_source}'").select(
+        "hold_id", "contract_number", detail
+    )
     return join_hot(waiting, contracts, ["contract_number"], "left_semi").distinct()
 
 

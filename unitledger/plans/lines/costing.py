@@ -53,7 +53,9 @@ def _stock_costs(t: Tables) -> DataFrame:
     shares = issues.join(t.order_lines.select(*shipment, "top_model_line_id"), shipment).selectExpr(
         "stack(2, line_id, cost, NULL, top_model_line_id, NULL, cost) AS (line_id, issue_cost, member_cost)"
     )
-    receipts = t.stock_moves.where("source_code = 'RMA'").selectExpr("line_id", "move_id", "unit_cost * quantity AS cost")
+    receipts = t.stock_moves.where("source_code = 'RMA'").selectExpr(
+        "line_id", "move_id", "unit_cost * quantity AS cost"
+    )
     return summarize(
         union_all([shares, receipts]),
         ["line_id"],

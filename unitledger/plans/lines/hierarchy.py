@@ -35,7 +35,9 @@ def children_of(t: Tables, parents: DataFrame) -> DataFrame:
     END"""
     pairs = (
         t.order_lines.where(CARRIES_REVENUE)
-        .selectExpr("order_number", "line_id", "top_model_line_id", "link_to_line_id", f"{SERVED_LINE} AS served_line_id")
+        .selectExpr(
+            "order_number", "line_id", "top_model_line_id", "link_to_line_id", f"{SERVED_LINE} AS served_line_id"
+        )
         .where("coalesce(top_model_line_id, link_to_line_id, served_line_id) IS NOT NULL")
         .join(served, ["order_number", "served_line_id"], "left")
         .selectExpr("*", f"explode(array_distinct({named})) AS parent_line_id")

@@ -19,7 +19,11 @@ LEDGER_ACCOUNTS = ("revenue_account", "cogs_account", "deferred_account", "defer
 def with_account_templates(lines: DataFrame, t: Tables) -> DataFrame:
     """The default accounts set up for the line's order type and warehouse."""
     order_types = masters.lookup(
-        t, "ORDER_TYPE", "lookup_code AS order_type", "attribute1 AS revenue_template", "attribute2 AS unearned_template"
+        t,
+        "ORDER_TYPE",
+        "lookup_code AS order_type",
+        "attribute1 AS revenue_template",
+        "attribute2 AS unearned_template",
     )
     warehouses = masters.lookup(t, "WAREHOUSE", "lookup_code AS warehouse", "attribute1 AS deferred_cogs_template")
     return lines.join(order_types, "order_type", "left").join(warehouses, "warehouse", "left")

@@ -47,7 +47,9 @@ _SITE_COLUMNS = (
 @attribute("item_number")
 def with_product(lines: DataFrame, t: Tables) -> DataFrame:
     """The product's number, type, categories and accounts. An unknown item has no ``item_number``."""
-    return lines.join(masters.products(t, "item_id", *_PRODUCT_COLUMNS, *PRODUCT_CATEGORIES.values()), "item_id", "left")
+    return lines.join(
+        masters.products(t, "item_id", *_PRODUCT_COLUMNS, *PRODUCT_CATEGORIES.values()), "item_id", "left"
+    )
 
 
 @attribute("customer_name")

@@ -111,7 +111,11 @@ def line_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id",
         *[f"customer_{detail}" for detail in ("name", "number", "class")],
         *[f"end_customer_{detail}" for detail in ("name", "number", "state", "postal_code")],
-        *[f"{site}_{detail}" for site in ("bill", "ship") for detail in ("country", "state", "territory", "sales_area")],
+        *[
+            f"{site}_{detail}"
+            for site in ("bill", "ship")
+            for detail in ("country", "state", "territory", "sales_area")
+        ],
         "region",
         "prepay_flag",
         "payment_days",

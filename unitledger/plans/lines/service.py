@@ -56,7 +56,9 @@ def with_revenue_period(lines: DataFrame, t: Tables) -> DataFrame:
 def with_service_class(lines: DataFrame, t: Tables) -> DataFrame:
     """For lines with a revenue period: ``E_`` (sold with hardware) or ``S_`` (stand-alone), then the category."""
     hardware = masters.products(t, "item_id", where="product_category = 'HARDWARE'")
-    hardware_positions = distinct_keys(t.order_lines.join(hardware, "item_id", "left_semi"), "order_number", "line_number")
+    hardware_positions = distinct_keys(
+        t.order_lines.join(hardware, "item_id", "left_semi"), "order_number", "line_number"
+    )
     service_class = "concat(IF(with_hardware, 'E_', 'S_'), coalesce(product_category, ''))"
     return (
         with_product(flag_matches(lines, hardware_positions, "with_hardware"), t)
@@ -111,16 +113,27 @@ def with_revenue_flags(lines: DataFrame, t: Tables) -> DataFrame:
     )
 
 
+def first_running_covers(t: Tables, *details: str) -> DataFrame:
+    """The first running cover per service line and item. Revenue dates entered on it go before its own."""
+    running = t.install_base.where(f"cover_status IN {IN_FORCE}").withColumns(
+        {"line_id": F.col("service_line_id"), "item_id": F.col("service_item_id")}
+    )
+    columns = [*details, "start_date", "end_date", "rule_start_text", "rule_end_text"]
+    return first_row(running, ["line_id", "item_id"], "record_id", columns).withColumns(
+        {
+            "rule_start": F.coalesce(text_date("rule_start_text"), "start_date"),
+            "rule_end": F.coalesce(text_date("rule_end_text"), "end_date"),
+        }
+    )
+
+
 def _fallback_periods(t: Tables) -> DataFrame:
     """Worked out apart from the other lines, because few need it and reading text dates is costly."""
-    undated = t.order_lines.where("line_kind = 'INCLUDED' AND uom <> 'EA' AND (service_start IS NULL OR service_end IS NULL)")
-    covered = ["line_id", "item_id"]
-    dates = ["rule_start_text", "rule_end_text", "start_date", "end_date"]
-    running = t.install_base.where(f"cover_status IN {IN_FORCE}").selectExpr(
-        "service_line_id AS line_id", "service_item_id AS item_id", "record_id", *dates
+    undated = t.order_lines.where(
+        "line_kind = 'INCLUDED' AND uom <> 'EA' AND (service_start IS NULL OR service_end IS NULL)"
     )
-    return undated.join(first_row(running, covered, "record_id", dates), covered, "left").select(
+    return undated.join(first_running_covers(t), ["line_id", "item_id"], "left").select(
         "line_id",
-        F.coalesce(text_date("alt_start_text"), text_date("rule_start_text"), "start_date").alias("fallback_start"),
-        F.coalesce(text_date("alt_end_text"), text_date("rule_end_text"), "end_date").alias("fallback_end"),
+        F.coalesce(text_date("alt_start_text"), "rule_start").alias("fallback_start"),
+        F.coalesce(text_date("alt_end_text"), "rule_end").alias("fallback_end"),
     )

@@ -62,7 +62,9 @@ def explode_lines(ws: Workspace, validated: DataFrame) -> DataFrame:
     """
     t = ws.tables
     passed = validated.where("queue_flag = 'R'")
-    parents, last_ids = together(ws.spark, lambda: materialize(explode.parent_lines(t, passed)), lambda: last_unit_ids(ws))
+    parents, last_ids = together(
+        ws.spark, lambda: materialize(explode.parent_lines(t, passed)), lambda: last_unit_ids(ws)
+    )
     still_open = passed.join(parents.where("status <> 'CLOSED'"), "line_id", "left_semi")
     units, _ = together(
         ws.spark,
@@ -87,7 +89,9 @@ def close_units(ws: Workspace, assessed: DataFrame) -> DataFrame:
     closed, _ = together(
         ws.spark,
         lambda: ws.update(ORDER_UNITS, refresh.closing_values(t, ready), refresh.CLOSING_COLUMNS),
-        lambda: write_queue(ws, ready.selectExpr("line_id", "order_number", "'P' AS queue_flag", "'R' AS invoice_flag")),
+        lambda: write_queue(
+            ws, ready.selectExpr("line_id", "order_number", "'P' AS queue_flag", "'R' AS invoice_flag")
+        ),
     )
     return closed
 
@@ -96,7 +100,9 @@ def close_units(ws: Workspace, assessed: DataFrame) -> DataFrame:
 def refresh_costs(ws: Workspace, order_number: int | None = None) -> DataFrame:
     """Reset the cost of the unit rows under finished lines to what was actually issued."""
     t = ws.tables
-    return ws.update(ORDER_UNITS, refresh.actual_costs(t, where_given(t.queue, order_number=order_number)), ["cost_amount"])
+    return ws.update(
+        ORDER_UNITS, refresh.actual_costs(t, where_given(t.queue, order_number=order_number)), ["cost_amount"]
+    )
 
 
 @step
@@ -109,10 +115,13 @@ def assign_licenses(ws: Workspace, order_number: int | None = None) -> DataFrame
 
 @step
 def hold_incomplete_batches(ws: Workspace) -> DataFrame:
-    """Keep the batches that cannot be posted out of the feed, and release those that were repaired. Returns the marks."""
+    """Keep batches that cannot be posted out of the feed, and let repaired ones back in. Returns the marks."""
     t = ws.tables
     if ws.is_written(ORDER_UNITS):
-        ws.update(ORDER_UNITS, t.order_units.where("hold_mark IS NOT NULL").selectExpr("unit_row_id", "string(NULL) AS hold_mark"))
+        ws.update(
+            ORDER_UNITS,
+            t.order_units.where("hold_mark IS NOT NULL").selectExpr("unit_row_id", "string(NULL) AS hold_mark"),
+        )
     return ws.update(ORDER_UNITS, refresh.incomplete_batches(t), ["hold_mark"])
 
 
@@ -131,5 +140,7 @@ def dispatch_backlog(
     Orders under way count against the limit, so that calls cannot pile up work.
     """
     under_way = ws.read(EXTRACT_REQUESTS).where("status IN ('PENDING', 'RUNNING')")
-    orders = queue.backlog_orders(ws.tables, size_limit, first_day, last_day).join(under_way, "order_number", "left_anti")
+    orders = queue.backlog_orders(ws.tables, size_limit, first_day, last_day).join(
+        under_way, "order_number", "left_anti"
+    )
     return ws.append(EXTRACT_REQUESTS, ws.stamp(orders.selectExpr("*", "'ALL' AS run_mode", "'PENDING' AS status")))

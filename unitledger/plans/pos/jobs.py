@@ -32,7 +32,9 @@ LOADED_LINES = Table(
     "pos_loaded_lines", f"{_LINE_DDL}, line_no int, line_text string, well_formed boolean, fields array<string>"
 )
 REJECTED_LINES = Table(
-    "pos_rejected_lines", f"{_LINE_DDL}, line_no int, line_text string, reject_reason string, message string", ("record_id",)
+    "pos_rejected_lines",
+    f"{_LINE_DDL}, line_no int, line_text string, reject_reason string, message string",
+    ("record_id",),
 )
 PARSED_LINES = Table("pos_parsed_lines", f"{_LINE_DDL}, {_FIELD_DDL}, reject_reason string", ("record_id",))
 UNIT_ROWS = Table(
@@ -44,7 +46,8 @@ UNIT_ROWS = Table(
 )
 FILE_COUNTS = Table(
     "pos_file_counts",
-    "run_id bigint, stage string, batch_number bigint, file_name string, accepted bigint, rejected bigint, total bigint",
+    """run_id bigint, stage string, batch_number bigint, file_name string, accepted bigint, rejected bigint,
+       total bigint""",
 )
 RESALE_BATCHES = Table(
     "resale_batches",
@@ -111,7 +114,9 @@ def parse_lines(ws: Workspace, loaded: DataFrame) -> DataFrame:
     parsed = ws.append(PARSED_LINES, parsing.parse_lines(ws.tables, new))
     together(
         ws.spark,
-        lambda: ws.upsert(REJECTED_LINES, parsed.where("reject_reason IS NOT NULL").select(REJECTED_LINES.schema.names)),
+        lambda: ws.upsert(
+            REJECTED_LINES, parsed.where("reject_reason IS NOT NULL").select(REJECTED_LINES.schema.names)
+        ),
         lambda: _report_counts(ws, "PARSE", parsed, "reject_reason IS NULL", "reject_reason IS NOT NULL"),
     )
     return parsed
@@ -173,12 +178,20 @@ def upload_summary(ws: Workspace) -> DataFrame:
         (ws.read(PARSED_LINES), {"data_lines": "1", "rejected_lines": "reject_reason IS NOT NULL"}),
         (
             units.where("split_no > 0"),
-            {"unit_rows": "1", "valid_rows": "status IN ('V', 'P')", "error_rows": "status = 'E'", "unchecked_rows": "status = 'N'"},
+            {
+                "unit_rows": "1",
+                "valid_rows": "status IN ('V', 'P')",
+                "error_rows": "status = 'E'",
+                "unchecked_rows": "status = 'N'",
+            },
         ),
         (batches, {"interfaced_rows": "line_count"}),
         (batches.join(ws.read(channel.LINK_COUNTS), "resale_batch_id"), {"linked_rows": "linked"}),
     ]
-    parts = [rows.selectExpr(*_FILE, *[f"bigint({term}) AS {name}" for name, term in terms.items()]) for rows, terms in tallies]
+    parts = [
+        rows.selectExpr(*_FILE, *[f"bigint({term}) AS {name}" for name, term in terms.items()])
+        for rows, terms in tallies
+    ]
     totals = summarize(
         union_all(parts),
         _FILE,
@@ -193,10 +206,14 @@ def upload_summary(ws: Workspace) -> DataFrame:
 def _read_files(ws: Workspace, path: str) -> DataFrame:
     """The files as rows like those of ``pos_rows``. Each is a new batch, even if it was sent before."""
     known = ws.read(LOADED_FILES).select("batch_number", "last_record_id")
-    last_batch, last_record = highest(known.union(ws.source.pos_rows.select("batch_number", "record_id")), *known.columns)
+    last_batch, last_record = highest(
+        known.union(ws.source.pos_rows.select("batch_number", "record_id")), *known.columns
+    )
     lines = files.read_numbered_lines(ws.spark, path)
     loads = running_totals(
-        summarize(lines, ["file_path"], "count(*) AS lines"), ["file_path"], {"files_so_far": "1", "lines_so_far": "lines"}
+        summarize(lines, ["file_path"], "count(*) AS lines"),
+        ["file_path"],
+        {"files_so_far": "1", "lines_so_far": "lines"},
     )
     return (
         lines.join(loads, "file_path")
@@ -210,5 +227,7 @@ def _read_files(ws: Workspace, path: str) -> DataFrame:
 
 
 def _report_counts(ws: Workspace, stage: str, rows: DataFrame, accepted: str, rejected: str) -> None:
-    counts = summarize(rows, _FILE, f"count_if({accepted}) AS accepted", f"count_if({rejected}) AS rejected", "count(*) AS total")
+    counts = summarize(
+        rows, _FILE, f"count_if({accepted}) AS accepted", f"count_if({rejected}) AS rejected", "count(*) AS total"
+    )
     ws.append(FILE_COUNTS, ws.stamp(counts.selectExpr("*", f"'{stage}' AS stage")))

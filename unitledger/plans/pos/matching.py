@@ -43,7 +43,9 @@ def match_serials(t: Tables, texts: DataFrame) -> DataFrame:
         "trim(from_serial) AS serial", "item_id", "false AS installed"
     )
     exact = summarize(
-        installed.join(texts.select("serial"), "serial", "left_semi"), ["serial"], f"{_sole('item_id', 'true')} AS exact"
+        installed.join(texts.select("serial"), "serial", "left_semi"),
+        ["serial"],
+        f"{_sole('item_id', 'true')} AS exact",
     )
     loose = summarize(
         join_patterns(texts, installed.union(opening), "serial"),
@@ -78,4 +80,6 @@ def _sole(value: str, condition: str) -> str:
 
 def _first_tier(candidates: DataFrame, *tiers: str) -> DataFrame:
     named = " ".join(f"WHEN {tier} IS NOT NULL THEN '{tier.upper()}'" for tier in tiers)
-    return candidates.selectExpr("*", f"coalesce({', '.join(tiers)}) AS item_id", f"CASE {named} END AS tier").drop(*tiers)
+    return candidates.selectExpr(
+        "*", f"coalesce({', '.join(tiers)}) AS item_id", f"CASE {named} END AS tier"
+    ).drop(*tiers)

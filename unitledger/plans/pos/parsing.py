@@ -65,7 +65,9 @@ def load_lines(raw: DataFrame) -> DataFrame:
 
 def malformed_lines(loaded: DataFrame) -> DataFrame:
     """The loaded lines that cannot be cut into fields, as rejects."""
-    rejects = loaded.where("NOT well_formed").selectExpr("*", "'MALFORMED' AS reject_reason", "string(NULL) AS bad_field")
+    rejects = loaded.where("NOT well_formed").selectExpr(
+        "*", "'MALFORMED' AS reject_reason", "string(NULL) AS bad_field"
+    )
     return rejects.withColumn("message", F.expr(_REJECT_MESSAGE))
 
 
@@ -99,7 +101,9 @@ def parse_fields(mapped: DataFrame) -> DataFrame:
     that could not be read. Only rejected lines keep their ``line_text``, and they have no typed values.
     """
     values = {f"_{field}": read(field) for field, (read, _) in TYPED_FIELDS.items()}
-    failures = [f"WHEN _{field} IS NULL AND {field} RLIKE '{due}' THEN '{field}'" for field, (_, due) in TYPED_FIELDS.items()]
+    failures = [
+        f"WHEN _{field} IS NULL AND {field} RLIKE '{due}' THEN '{field}'" for field, (_, due) in TYPED_FIELDS.items()
+    ]
     reason = """CASE
         WHEN NOT well_formed THEN 'MALFORMED'
         WHEN layout IS NULL THEN 'UNMAPPED'
@@ -139,7 +143,9 @@ def split_units(parsed: DataFrame) -> DataFrame:
     )
     return (
         parsed.where("reject_reason IS NULL")
-        .selectExpr("record_id", "batch_number", "file_name", "loaded_by", *FIELDS, "(abs(quantity) > 1) IS TRUE AS several")
+        .selectExpr(
+            "record_id", "batch_number", "file_name", "loaded_by", *FIELDS, "(abs(quantity) > 1) IS TRUE AS several"
+        )
         .select("*", F.posexplode(serials).alias("position", "unit_serial"))
         .withColumns(
             {

@@ -31,7 +31,9 @@ def pos_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the dates, amounts and quantities of mapped lines: status S, or E with the bad field."""
     ws = Workspace.trial(spark, data_dir)
     parsed = jobs.parse_lines(ws, parsing.load_lines(ws.source.pos_rows)).where("well_formed AND layout IS NOT NULL")
-    return parsed.selectExpr("record_id", "IF(bad_field IS NULL, 'S', 'E') AS status", "bad_field", *parsing.TYPED_FIELDS)
+    return parsed.selectExpr(
+        "record_id", "IF(bad_field IS NULL, 'S', 'E') AS status", "bad_field", *parsing.TYPED_FIELDS
+    )
 
 
 def pos_split(spark: SparkSession, data_dir: str) -> DataFrame:

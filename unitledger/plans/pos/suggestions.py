@@ -43,7 +43,9 @@ def suggest_items(t: Tables, rows: DataFrame) -> DataFrame:
     sent = rows.where("item_number IS NOT NULL").selectExpr("item_number AS item_text", "serial_number AS serial_text")
     sent = materialize(summarize(sent, sent.columns, "count(*) AS row_count"))
     texts = materialize(matching.match_items(t, summarize(sent, ["item_text"], "sum(row_count) AS row_count")))
-    matched, unmatched = texts.where("item_id IS NOT NULL"), texts.where("item_id IS NULL").select("item_text", "row_count")
+    matched, unmatched = texts.where("item_id IS NOT NULL"), texts.where("item_id IS NULL").select(
+        "item_text", "row_count"
+    )
 
     evidence = (
         _by_spelling(t, unmatched, matched)
@@ -72,7 +74,9 @@ def suggest_items(t: Tables, rows: DataFrame) -> DataFrame:
 def _by_spelling(t: Tables, unmatched: DataFrame, matched: DataFrame) -> DataFrame:
     """Two spellings meet when dropping at most one character from each makes them equal."""
     numbers = t.products.select("item_number", "item_id")
-    aliases = masters.lookup(t, "ITEM_ALIAS", "attribute2 AS item_text", "meaning AS item_number").join(numbers, "item_number")
+    aliases = masters.lookup(
+        t, "ITEM_ALIAS", "attribute2 AS item_text", "meaning AS item_number"
+    ).join(numbers, "item_number")
     known = (
         matched.select("item_text", "item_id")
         .union(numbers)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.operators.concurrency import together
-from unitledger.operators.joins import flag_matches, join_contained, join_hot
+from unitledger.operators.joins import flag_matches, join_contained, join_hot, occurring_in
 from unitledger.operators.picks import distinct_keys, only_row, summarize
 from unitledger.plans import masters
 from unitledger.plans.channel import pool
@@ -29,7 +29,11 @@ def with_partner(rows: DataFrame, t: Tables) -> DataFrame:
     senders = masters.lookup(t, "POS_PARTNER", "lookup_code", "attribute1 AS sender_number")
     files = join_contained(rows.select("file_name").distinct(), "file_name", senders, "lookup_code")
     return (
-        join_hot(rows.drop("account_number", *PARTNER_COLUMNS), only_row(files, ["file_name"], ["sender_number"]), ["file_name"])
+        join_hot(
+            rows.drop("account_number", *PARTNER_COLUMNS),
+            only_row(files, ["file_name"], ["sender_number"]),
+            ["file_name"],
+        )
         .selectExpr("*", f"contains(file_name, '{MASS_FILE_MARK}') AS mass_file")
         .selectExpr("* EXCEPT (sender_number)", "IF(mass_file, disti_cust_number, sender_number) AS account_number")
         .join(t.small(_partners(t)), ["mass_file", "account_number"], "left")
@@ -44,7 +48,12 @@ def validate(t: Tables, units: DataFrame) -> DataFrame:
     """
     checked = "(account_id IS NOT NULL AND quantity IN (1, -1)) IS TRUE"
     rows = with_partner(units, t).selectExpr("*", f"{checked} AS checked")
-    return _judge(t, _with_matches(rows, units, t), by_serial="item_number IS NOT NULL OR mass_file", by_alias="serial_number IS NOT NULL")
+    return _judge(
+        t,
+        _with_matches(rows, units, t),
+        by_serial="item_number IS NOT NULL OR mass_file",
+        by_alias="serial_number IS NOT NULL",
+    )
 
 
 def revalidate(t: Tables, failed: DataFrame) -> DataFrame:
@@ -55,7 +64,9 @@ def revalidate(t: Tables, failed: DataFrame) -> DataFrame:
 
 def check_against_shipments(t: Tables, valid: DataFrame) -> DataFrame:
     """Per valid row: was its serial reported before, and were that serial and purchase order shipped to the sender?"""
-    rows = pool.with_holders(valid, t).selectExpr("*", "upper(serial_number) AS serial_key", "upper(po_number) AS po_key")
+    rows = pool.with_holders(valid, t).selectExpr(
+        "*", "upper(serial_number) AS serial_key", "upper(po_number) AS po_key"
+    )
     labels = "stack(2, 'serial', serial_key, 'po', po_key) AS (label, value)"
     asked = (
         rows.selectExpr("record_id", "split_no", "item_id", "opening_holder", "shipped_holder", labels)
@@ -63,7 +74,7 @@ def check_against_shipments(t: Tables, valid: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(array(opening_holder, shipped_holder)) AS holder")
     )
     key = ["holder", "item_id", "label", "value"]
-    shipped = pool.unit_pool(t).selectExpr("source", "holder", "item_id", labels).join(asked, key, "left_semi").distinct()
+    shipped = occurring_in(pool.unit_pool(t).selectExpr("source", "holder", "item_id", labels), asked, *key).distinct()
     found = summarize(
         join_hot(asked, shipped, key, "inner"),
         ["record_id", "split_no"],
@@ -92,12 +103,10 @@ def _partners(t: Tables) -> DataFrame:
         .where("NOT mass_file OR sales_channel = 'CHANNEL_PARTNER'")
     )
     primary_sites = summarize(
-        t.customer_sites.where("primary_flag = 'Y'"),
+        only_row(t.customer_sites.where("primary_flag = 'Y'"), ["account_id", "site_use_code"], ["site_use_id"]),
         ["account_id"],
-        *[
-            f"IF(count_if(site_use_code = '{use}') = 1, min(site_use_id) FILTER (WHERE site_use_code = '{use}'), NULL) AS {name}"
-            for use, name in (("SHIP_TO", "ship_site_id"), ("BILL_TO", "bill_site_id"))
-        ],
+        "min(site_use_id) FILTER (WHERE site_use_code = 'SHIP_TO') AS ship_site_id",
+        "min(site_use_id) FILTER (WHERE site_use_code = 'BILL_TO') AS bill_site_id",
     )
     return (
         only_row(usable, ["mass_file", "account_number"], ["account_id", "party_id"])

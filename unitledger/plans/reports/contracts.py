@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.functions.dates import dated_between, text_date
-from unitledger.operators.joins import join_hot
-from unitledger.operators.picks import distinct_keys, first_row, summarize
+from unitledger.operators.joins import join_hot, occurring_in
+from unitledger.operators.picks import summarize
 from unitledger.plans import masters
 from unitledger.plans.events.registrations import IS_REGISTRATION, with_cover_dates
 from unitledger.plans.lines.classification import IS_COTERM
-from unitledger.plans.lines.service import IN_FORCE, with_service_class
+from unitledger.plans.lines.service import IN_FORCE, first_running_covers, with_service_class
 from unitledger.sources.tables import Tables
 
 # Service items whose number begins with this are left out of the registration report.
@@ -23,7 +23,9 @@ UNREPORTED_ITEMS = "SVX"
 REGISTRATION_CONTINGENCY = 10001
 
 # The service classes for which contracts are issued.
-CONTRACT_CLASSES = ("E_SUPPORT", "E_SUBSCRIPTION", "S_SUPPORT", "S_SUBSCRIPTION", "S_SOFTWARE", "S_PROFESSIONAL SERVICE")
+CONTRACT_CLASSES = (
+    "E_SUPPORT", "E_SUBSCRIPTION", "S_SUPPORT", "S_SUBSCRIPTION", "S_SOFTWARE", "S_PROFESSIONAL SERVICE"
+)
 
 # The columns of the registration report, with their headings in the file.
 REGISTRATION_HEADINGS = {
@@ -62,20 +64,15 @@ def service_line_dates(t: Tables) -> DataFrame:
 
     Revenue dates entered on the cover go before its own. An auto-registered line starts with its cover.
     """
-    covered = ["line_id", "item_id"]
-    details = ["contract_number", "start_date", "end_date", "rule_start_text", "rule_end_text", "auto_start_text"]
-    running = t.install_base.where(f"cover_status IN {IN_FORCE}").selectExpr(
-        "service_line_id AS line_id", "service_item_id AS item_id", "record_id", *details
-    )
     auto_start = F.when(F.expr("auto_register_flag = 'Y'"), F.col("start_date")).otherwise(text_date("auto_start_text"))
     return (
-        first_row(running, covered, "record_id", details)
-        .join(t.order_lines.select(*covered, "auto_register_flag"), covered)
+        first_running_covers(t, "contract_number", "auto_start_text")
+        .join(t.order_lines.select("line_id", "item_id", "auto_register_flag"), ["line_id", "item_id"])
         .select(
             "line_id",
             "contract_number",
-            F.coalesce(text_date("rule_start_text"), "start_date").alias("rule_start"),
-            F.coalesce(text_date("rule_end_text"), "end_date").alias("rule_end"),
+            "rule_start",
+            "rule_end",
             auto_start.alias("auto_start"),
         )
     )
@@ -88,8 +85,12 @@ def registrations(t: Tables, first_day: date | None, last_day: date | None) -> D
     times = summarize(
         messages.selectExpr("*", "date(event_at) AS registration_date"), confirmed, "count(DISTINCT event_at) AS times"
     )
-    covers = join_hot(t.install_base.withColumn("registration_date", text_date("registered_text")), times, confirmed, "inner")
-    reported_lines = t.order_lines.where(f"NOT startswith(ordered_item, '{UNREPORTED_ITEMS}') AND ({IS_COTERM}) IS NOT TRUE")
+    covers = join_hot(
+        t.install_base.withColumn("registration_date", text_date("registered_text")), times, confirmed, "inner"
+    )
+    reported_lines = t.order_lines.where(
+        f"NOT startswith(ordered_item, '{UNREPORTED_ITEMS}') AND ({IS_COTERM}) IS NOT TRUE"
+    )
     service_lines = with_service_class(reported_lines, t).selectExpr(
         "line_id AS service_line_id", "item_id AS service_item_id", "order_number", "service_class"
     )
@@ -97,7 +98,9 @@ def registrations(t: Tables, first_day: date | None, last_day: date | None) -> D
     rows = (
         covers.join(service_lines, ["service_line_id", "service_item_id"], "left")
         .join(service_items, "service_item_id", "left")
-        .where(f"IF(service_line_id IS NULL, NOT startswith(item_number, '{UNREPORTED_ITEMS}'), order_number IS NOT NULL)")
+        .where(
+            f"IF(service_line_id IS NULL, NOT startswith(item_number, '{UNREPORTED_ITEMS}'), order_number IS NOT NULL)"
+        )
         .join(masters.party_names(t), "party_id", "left")
         .withColumnRenamed("party_name", "customer")
     )
@@ -111,29 +114,31 @@ def contract_mismatches(t: Tables) -> DataFrame:
         f"""deferred_amount > 0 AND invoice_id IS NOT NULL
         AND contingency_code = {REGISTRATION_CONTINGENCY} AND contingency_flag = 'N'"""
     )
-    services = with_service_class(t.order_lines, t).where(f"service_class IN {CONTRACT_CLASSES}").select("line_id", "quantity")
-    suspect_rows = join_hot(t.order_units.select(*held, "line_id"), distinct_keys(holds, *held), held, "left_semi")
+    services = with_service_class(t.order_lines, t).where(
+        f"service_class IN {CONTRACT_CLASSES}"
+    ).select("line_id", "quantity")
+    suspect_rows = join_hot(
+        occurring_in(t.order_units.select(*held, "line_id"), holds, *held), services, ["line_id"], "inner"
+    )
     suspects = summarize(
-        suspect_rows.join(services, "line_id"), held, "min(line_id) AS service_line_id", "min_by(quantity, line_id) AS quantity"
+        suspect_rows, held, "min(line_id) AS service_line_id", "min_by(quantity, line_id) AS quantity"
     )
     running = t.install_base.where(f"contract_status IN {IN_FORCE} AND service_line_id IS NOT NULL")
     counts = summarize(running, ["service_line_id"], "count(*) AS contract_count")
     mismatched = join_hot(suspects, counts, ["service_line_id"], "inner").where("contract_count <> quantity")
-    return (
-        running.where(f"cover_status IN {IN_FORCE} AND registered_text IS NOT NULL")
-        .join(mismatched.withColumnRenamed("contract_number", "old_contract"), "service_line_id")
-        .selectExpr(
-            "order_number",
-            "old_contract",
-            "record_id",
-            "contract_number AS new_contract",
-            "service_line_id",
-            "quantity",
-            "contract_count",
-            "start_date",
-            "end_date",
-            "registered_text",
-            "rule_start_text",
-            "rule_end_text",
-        )
+    replacements = running.where(f"cover_status IN {IN_FORCE} AND registered_text IS NOT NULL")
+    mismatched = mismatched.withColumnRenamed("contract_number", "old_contract")
+    return join_hot(replacements, mismatched, ["service_line_id"], "inner").selectExpr(
+        "order_number",
+        "old_contract",
+        "record_id",
+        "contract_number AS new_contract",
+        "service_line_id",
+        "quantity",
+        "contract_count",
+        "start_date",
+        "end_date",
+        "registered_text",
+        "rule_start_text",
+        "rule_end_text",
     )

@@ -27,7 +27,9 @@ def report_registrations(ws: Workspace, first_day: date | None = None, last_day:
     rows = ws.save(contracts.registrations(ws.tables, first_day, last_day))
     as_text = {"date": format_text_date, "string": lambda name: F.translate(name, "\n", "")}
     printed = rows.withColumns({name: as_text[kind](name) for name, kind in rows.dtypes if kind in as_text})
-    files.write_report(printed.withColumnsRenamed(contracts.REGISTRATION_HEADINGS), ws.report_dir, "registrations", separator="~")
+    files.write_report(
+        printed.withColumnsRenamed(contracts.REGISTRATION_HEADINGS), ws.report_dir, "registrations", separator="~"
+    )
     return rows
 
 

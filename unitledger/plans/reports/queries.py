@@ -20,7 +20,7 @@ def registration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service lines with held revenue whose contract count differs from the quantity, with their registered contracts."""
+    """The registered contracts of held service lines whose contract count differs from their quantity."""
     return jobs.record_contract_mismatches(Workspace.trial(spark, data_dir)).drop("run_id")
 
 

@@ -69,9 +69,13 @@ def deferred_schedule(t: Tables) -> DataFrame:
             "IF(ext_price < 0, -units, units) AS signed_units",
             "datediff(rule_end, rule_start) + 1 AS days",
         )
-        .selectExpr("*", "explode(sequence(0, int(months_between(trunc(rule_end, 'MM'), trunc(rule_start, 'MM'))))) AS n")
+        .selectExpr(
+            "*", "explode(sequence(0, int(months_between(trunc(rule_end, 'MM'), trunc(rule_start, 'MM'))))) AS n"
+        )
         .selectExpr("*", "add_months(trunc(rule_start, 'MM'), n) AS month_start")
-        .selectExpr("*", f"{earned_cents('month_start - 1')} AS before", f"{earned_cents('last_day(month_start)')} AS after")
+        .selectExpr(
+            "*", f"{earned_cents('month_start - 1')} AS before", f"{earned_cents('last_day(month_start)')} AS after"
+        )
     )
     return summarize(
         months,
@@ -115,7 +119,9 @@ def reconcile_lines(t: Tables) -> DataFrame:
 
     Unit prices are rounded one by one, so amounts may differ by a cent per unit.
     """
-    extracted = t.order_units.where("status = 'CLOSED'").groupBy("line_id").agg(money_total("ext_price").alias("unit_amount"))
+    extracted = t.order_units.where("status = 'CLOSED'").groupBy("line_id").agg(
+        money_total("ext_price").alias("unit_amount")
+    )
     invoiced = _invoice_lines(t).groupBy("line_id").agg(money_total("amount").alias("invoiced_amount"))
     finding = """CASE
         WHEN unit_amount IS NULL THEN 'NOT_EXTRACTED'
@@ -150,7 +156,9 @@ def unit_stages(t: Tables) -> DataFrame:
     invoiced = summarize(_invoice_lines(t), ["line_id"], "min(invoice_date) AS invoice_date")
     successes = t.inbound_feed.where(f"{registrations.IS_REGISTRATION} AND status = 'SUCCESS'")
     registered = summarize(successes, ["contract_number"], "date(min(event_at)) AS registration_date")
-    units = t.order_units.where("status = 'CLOSED' AND parent_flag = 'Y'").selectExpr("*", f"{pool.SHIPPED_REF} AS unit_ref")
+    units = t.order_units.where("status = 'CLOSED' AND parent_flag = 'Y'").selectExpr(
+        "*", f"{pool.SHIPPED_REF} AS unit_ref"
+    )
     for facts, key in ((invoiced, "line_id"), (pool.first_resales(t), "unit_ref"), (registered, "contract_number")):
         units = join_hot(units, facts, [key])
     stage = """CASE
@@ -181,4 +189,6 @@ def quantity_changes(t: Tables) -> DataFrame:
 
 
 def _invoice_lines(t: Tables) -> DataFrame:
-    return t.invoice_lines.where("trx_class = 'INV' AND line_type = 'LINE'").withColumnRenamed("order_line_id", "line_id")
+    return t.invoice_lines.where("trx_class = 'INV' AND line_type = 'LINE'").withColumnRenamed(
+        "order_line_id", "line_id"
+    )

@@ -11,9 +11,15 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# These can only be chosen at the start. The steps of a run share much generated code, which the
-# default cache of 100 classes would have them compile again and again.
-START_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "5000"}
+# For sessions that the library starts itself. The steps of a run share much generated code, more
+# than the default cache holds, and streams never forget a key, so their state is kept off the heap.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:

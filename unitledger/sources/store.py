@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from copy import deepcopy
+from copy import copy, deepcopy
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -74,10 +74,16 @@ class Store:
         finally:
             self._in_transaction = False
 
+    def snapshot(self) -> Store:
+        """A view for reading that later writes do not change."""
+        frozen = copy(self)
+        frozen._manifest = deepcopy(self._manifest)
+        return frozen
+
     def read(self, table: Table, start: DataFrame | None = None) -> DataFrame:
         """The current rows: ``start``, or nothing, with every write applied in turn."""
         rows = None if start is None else _in_shape(start, table.schema)
-        for write in list(self._manifest["tables"].get(table.name, [])):
+        for write in self._manifest["tables"].get(table.name, []):
             folders = [f"{self.root}/{folder}" for folder in write["folders"]]
             written = self.spark.read.schema(table.ddl).parquet(*folders)
             if write["mode"] == "update":

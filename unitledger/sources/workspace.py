@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, wraps
 
@@ -72,8 +73,10 @@ class Workspace:
 
     @property
     def tables(self) -> Tables:
-        """The input tables with everything written so far applied."""
-        return _CurrentTables(self)
+        """The input tables with everything written so far applied, and nothing that is written later."""
+        frozen = copy(self)
+        frozen.store = self.store.snapshot()
+        return _CurrentTables(frozen)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a maintained table."""

@@ -41,7 +41,9 @@ FILE_TOTALS = Table(
     ("batch_number", "file_name"),
 )
 QUEUE_OUTCOMES = Table(
-    "queue_outcomes", "line_id bigint, outcome string, batches bigint, unit_rows bigint, amount decimal(28,2)", ("line_id",)
+    "queue_outcomes",
+    "line_id bigint, outcome string, batches bigint, unit_rows bigint, amount decimal(28,2)",
+    ("line_id",),
 )
 
 
@@ -105,7 +107,11 @@ def consume_order_queue(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
         validated = orders.validate_lines(ws, ws.tables.queue.join(arrived, "line_id", "left_semi"))
         units = orders.explode_lines(ws, validated).selectExpr("parent_line_id AS line_id", "batch_no", "ext_price")
         both = validated.select("line_id", "queue_flag").unionByName(units, allowMissingColumns=True)
-        outcome = "CASE WHEN bool_or(queue_flag = 'E') THEN 'FAILED' WHEN count(batch_no) > 0 THEN 'EXPLODED' ELSE 'SKIPPED' END"
+        outcome = """CASE
+            WHEN bool_or(queue_flag = 'E') THEN 'FAILED'
+            WHEN count(batch_no) > 0 THEN 'EXPLODED'
+            ELSE 'SKIPPED'
+        END"""
         outcomes = summarize(
             both,
             ["line_id"],
