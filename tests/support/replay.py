@@ -27,8 +27,9 @@ def link_lines(db: DuckDBPyConnection) -> list[dict]:
     ).fetchall()}
     held = defaultdict(list)
     for unit in records(db, f"""
-        SELECT p.*, CASE WHEN source = 'H' THEN item_number LIKE 'SV-1%' OR item_number LIKE 'SV%Z%'
-                         ELSE coterm_flag = 'Y' END AS service
+        SELECT p.*, sold AS sold_before_the_run,
+               CASE WHEN source = 'H' THEN item_number LIKE 'SV-1%' OR item_number LIKE 'SV%Z%'
+                    ELSE coterm_flag = 'Y' END AS service
         FROM ({statement('channel_unit_pool')}) p
         LEFT JOIN products USING (item_id)
         LEFT JOIN order_units ON source = 'R' AND unit_row_id = source_id
@@ -109,7 +110,7 @@ def _find_coterm(line: dict, units: dict[str, list[dict]], consumed: set[str]):
         orders = {
             u["po_number"]
             for u in units[source]
-            if u["service"] and not u["sold"] and _same(u["po_number"], line["po_number"])
+            if u["service"] and not u["sold_before_the_run"] and _same(u["po_number"], line["po_number"])
         }
         orders -= consumed
         if len(orders) == 1 or orders and source == "R":
