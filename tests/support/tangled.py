@@ -438,7 +438,7 @@ def _site(d: Dice, n: int) -> dict:
         "account_id": account,
         "account_number": f"A{3 if account == 4 else account}",
         "party_id": account // 2,
-        "party_name": d.choice(["Plain Ltd", 'Line\nFeed "Q" ~ Co', "Güter GmbH"]),
+        "party_name": ("Plain Ltd", 'Line\nFeed "Q" ~ Co', "Güter GmbH")[n % 3],
         "sales_channel": (
             "CHANNEL_PARTNER", "CHANNEL_PARTNER", "Channel_Partner", "CHANNEL_PARTNER", "DIRECT", None
         )[account],
