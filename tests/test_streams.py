@@ -1,13 +1,14 @@
 """Streams whose input arrives shuffled and in parts, with a crash in between."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.stops import Stop
-from tests.support.tables import bag, connect
+from tests.support.tables import bag, connect, expected
 from unitledger.plans.events.jobs import RELEASE_EVENTS
 from unitledger.plans.events.registrations import DEFAULT_CUTOFF
 from unitledger.sources import filesystem
@@ -51,3 +52,18 @@ def test_a_stream_that_crashes_just_after_a_commit_repeats_nothing(name, workspa
     wanted = connect(tangled_dir).execute(statement(name))
     assert bag(ws.read(table).select([column[0] for column in wanted.description])) == bag(wanted.fetchall())
     assert max(bag(ws.tables.order_units.select("unit_row_id")).values()) == 1
+
+
+def test_a_running_queue_stream_sees_order_lines_that_land_after_its_start(workspace, tangled_dir, tmp_path):
+    landing = tmp_path / "data" / "order_lines.parquet"
+    shutil.copytree(tangled_dir, landing.parent, ignore=shutil.ignore_patterns(landing.name))
+    landing.mkdir()
+    ws = workspace(str(landing.parent))
+    assert ws.tables.queue.isEmpty()
+
+    stream = jobs.consume_order_queue(ws, Arrivals(str(landing.parent), interval="1 second"))
+    os.link(f"{tangled_dir}/{landing.name}", landing / "new.parquet")
+    stream.processAllAvailable()
+    stream.stop()
+
+    assert bag(ws.read(jobs.QUEUE_OUTCOMES)) == expected(tangled_dir, "order_queue_stream")

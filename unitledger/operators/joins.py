@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from unitledger.operators.picks import distinct_keys, summarize
 
 _GRAM_LENGTH = 3
+_UNLIMITED_PARTITIONS = 2**31 - 1
 
 
 def join_hot(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -17,11 +18,10 @@ def join_hot(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
 
     Adaptive execution splits a hot partition only when both sides come straight from a shuffle.
     Such a result is already partitioned by its keys, so Spark would join it in place and leave
-    the hot key to one task. ``greatest(k, k)`` is the same key under a new identity, which makes
-    Spark shuffle that side again, or broadcast it when it is small.
+    the hot key to one task. A ``coalesce`` that merges nothing makes Spark forget that, and
+    shuffle that side again or broadcast it when it is small.
     """
-    reshuffled = summary.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
-    return rows.join(reshuffled, list(keys), how)
+    return rows.join(summary.coalesce(_UNLIMITED_PARTITIONS), list(keys), how)
 
 
 def occurring_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

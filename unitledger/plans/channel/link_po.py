@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from unitledger.operators.allocation import MAX_GROUP_ROWS, allocate
+from unitledger.operators.allocation import allocate
 from unitledger.operators.concurrency import together
-from unitledger.operators.joins import join_hot, join_prefixes
+from unitledger.operators.joins import join_hot, join_prefixes, occurring_in
 from unitledger.operators.picks import distinct_keys, summarize
 from unitledger.plans.channel import pool
 from unitledger.sources.scratch import materialize
@@ -22,7 +22,7 @@ SALE_TIERS = ("H_PO", "R_PO", "H_PREFIX", "R_PREFIX")
 RETURN_TIERS = ("H_PO", "R_PO", "H_ANY", "R_ANY")
 
 
-def link_by_po(t: Tables, lines: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def link_by_po(t: Tables, lines: DataFrame) -> DataFrame:
     """Links for pending lines, each with the ``tier`` that found its unit."""
     # The accounts of a party share its opening stock, so their lines for one product compete.
     lines = lines.selectExpr("*", "concat(coalesce(opening_holder, shipped_holder), ' item ', item_id) AS stock")
@@ -45,11 +45,11 @@ def link_by_po(t: Tables, lines: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
     )
     returns, groups = together(
         t.spark,
-        lambda: materialize(_allocate_returns(lines.where("NOT is_sale"), units, max_group_rows)),
+        lambda: materialize(_allocate_returns(lines.where("NOT is_sale"), units)),
         lambda: materialize(_sale_groups(lines.where("is_sale"))),
     )
     came_back = returns.join(lines.where("is_return").selectExpr("resale_line_id AS request", "turn"), "request")
-    sales = _allocate_sales(lines.where("is_sale"), groups, units, came_back, max_group_rows)
+    sales = _allocate_sales(lines.where("is_sale"), groups, units, came_back)
     return (
         sales.selectExpr("*", f"array{SALE_TIERS}[choice] AS tier")
         .union(returns.selectExpr("*", f"array{RETURN_TIERS}[choice] AS tier"))
@@ -74,17 +74,25 @@ def _requests(lines: DataFrame, fallback: str) -> DataFrame:
     )
 
 
-def _allocate_returns(lines: DataFrame, units: DataFrame, max_group_rows: int) -> DataFrame:
-    requests = _requests(lines.withColumnRenamed("stock", "group"), "any")
-    offers = units.where("NOT returned").selectExpr(
-        "stock AS group",
-        f"explode(array({_queue('holder', 'is')}, {_queue('holder', 'any')})) AS queue",
-        "unit",
-        "place",
-        "true AS free",
+def _allocate_returns(lines: DataFrame, units: DataFrame) -> DataFrame:
+    returnable = units.where("NOT returned")
+    named = occurring_in(returnable, lines, "stock", "po_key").selectExpr("*", f"{_queue('holder', 'is')} AS queue")
+    oldest = _oldest(returnable, lines).selectExpr("*", f"{_queue('holder', 'any')} AS queue")
+    offers = named.unionByName(oldest).selectExpr("stock AS group", "queue", "unit", "place", "true AS free")
+    return allocate(_requests(lines.withColumnRenamed("stock", "group"), "any"), offers)
+
+
+def _oldest(units: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each holder's units up to the day by which there is one for every line. No line gets as far as a younger one."""
+    held, day = ["stock", "holder"], "struct(place.undated, place.unit_date)"
+    per_day = summarize(units.selectExpr(*held, f"{day} AS day"), [*held, "day"], "count(*) AS units")
+    needed = (
+        per_day.join(summarize(lines, ["stock"], "count(*) AS lines"), "stock")
+        .selectExpr("*", "sum(units) OVER (PARTITION BY stock, holder ORDER BY day) - units AS older")
+        .where("older < lines")
     )
-    asked = distinct_keys(requests, "group", "explode(queues) AS queue")
-    return allocate(requests, join_hot(offers, asked, ["group", "queue"], "left_semi"), max_rows=max_group_rows)
+    last_days = summarize(needed, held, "max(day) AS last_day")
+    return join_hot(units, last_days, held, "inner").where(f"{day} <= last_day").drop("last_day")
 
 
 def _sale_groups(lines: DataFrame) -> DataFrame:
@@ -94,9 +102,7 @@ def _sale_groups(lines: DataFrame) -> DataFrame:
     return summarize(shorter, ["stock", "po_key"], "concat(stock, ' order ', min(prefix)) AS group")
 
 
-def _allocate_sales(
-    lines: DataFrame, groups: DataFrame, units: DataFrame, came_back: DataFrame, max_group_rows: int
-) -> DataFrame:
+def _allocate_sales(lines: DataFrame, groups: DataFrame, units: DataFrame, came_back: DataFrame) -> DataFrame:
     sellable = units.where("NOT credited").withColumnRenamed("po_key", "unit_po")
     offers = join_prefixes(sellable, "unit_po", groups, "po_key", ["stock"]).selectExpr(
         "group",
@@ -106,4 +112,4 @@ def _allocate_sales(
         "NOT sold AS free",
     )
     releases = offers.join(came_back, "unit").select("group", "turn", "unit").distinct()
-    return allocate(_requests(lines.join(groups, ["stock", "po_key"]), "begins"), offers, releases, max_group_rows)
+    return allocate(_requests(lines.join(groups, ["stock", "po_key"]), "begins"), offers, releases)

@@ -113,13 +113,14 @@ def with_revenue_flags(lines: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def first_running_covers(t: Tables, *details: str) -> DataFrame:
-    """The first running cover per service line and item. Revenue dates entered on it go before its own."""
+def join_first_cover(lines: DataFrame, t: Tables, *details: str) -> DataFrame:
+    """Add ``details`` of each line's first running cover, and its revenue period: as entered, else its own."""
     running = t.install_base.where(f"cover_status IN {IN_FORCE}").withColumns(
         {"line_id": F.col("service_line_id"), "item_id": F.col("service_item_id")}
     )
     columns = [*details, "start_date", "end_date", "rule_start_text", "rule_end_text"]
-    return first_row(running, ["line_id", "item_id"], "record_id", columns).withColumns(
+    covers = first_row(running, ["line_id", "item_id"], "record_id", columns)
+    return lines.join(covers, ["line_id", "item_id"], "left").withColumns(
         {
             "rule_start": F.coalesce(text_date("rule_start_text"), "start_date"),
             "rule_end": F.coalesce(text_date("rule_end_text"), "end_date"),
@@ -132,7 +133,7 @@ def _fallback_periods(t: Tables) -> DataFrame:
     undated = t.order_lines.where(
         "line_kind = 'INCLUDED' AND uom <> 'EA' AND (service_start IS NULL OR service_end IS NULL)"
     )
-    return undated.join(first_running_covers(t), ["line_id", "item_id"], "left").select(
+    return join_first_cover(undated, t).select(
         "line_id",
         F.coalesce(text_date("alt_start_text"), "rule_start").alias("fallback_start"),
         F.coalesce(text_date("alt_end_text"), "rule_end").alias("fallback_end"),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from unitledger.functions.text import loose_pattern
 from unitledger.operators.picks import distinct_keys, only_row, summarize
 from unitledger.operators.wildcards import join_patterns
+from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
 
 
@@ -16,17 +18,15 @@ def match_items(t: Tables, texts: DataFrame) -> DataFrame:
     The tiers are the EXACT item number, the text as a WILDCARD pattern for the item number without
     its dashes, and the item number with a country SUFFIX.
     """
-    texts = texts.join(products_by(t, "item_number", "item_text", "exact"), "item_text", "left").withColumn(
-        "pattern", loose_pattern("item_text")
-    )
-    undashed = t.products.selectExpr("replace(item_number, '-', '') AS undashed", "item_id AS wildcard")
-    loose = only_row(join_patterns(texts.where("exact IS NULL"), undashed, "undashed"), ["pattern"], ["wildcard"])
-    candidates = (
-        texts.join(loose, "pattern", "left")
-        .selectExpr("*", "upper(item_text) AS upper_text")
+    texts = materialize(
+        texts.withColumns({"pattern": loose_pattern("item_text"), "upper_text": F.upper("item_text")})
+        .join(products_by(t, "item_number", "item_text", "exact"), "item_text", "left")
         .join(products_by(t, "upper(concat(item_number, '-US'))", "upper_text", "suffix"), "upper_text", "left")
+        .drop("upper_text")
     )
-    return _first_tier(candidates, "exact", "wildcard", "suffix").drop("pattern", "upper_text")
+    loose = only_row(products_like(t, texts.where("exact IS NULL")), ["pattern"], ["item_id"])
+    candidates = texts.join(loose.withColumnRenamed("item_id", "wildcard"), "pattern", "left")
+    return _first_tier(candidates, "exact", "wildcard", "suffix").drop("pattern")
 
 
 def match_serials(t: Tables, texts: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def match_serials(t: Tables, texts: DataFrame) -> DataFrame:
     The tiers are an EXACT installed serial, the text as a WILDCARD pattern for installed serials,
     and that pattern among the serials of distributors' OPENING stock.
     """
-    texts = texts.selectExpr("*", "trim(serial_text) AS serial").withColumn("pattern", loose_pattern("serial_text"))
+    texts = materialize(texts.withColumns({"serial": F.trim("serial_text"), "pattern": loose_pattern("serial_text")}))
     installed = t.install_base.where("serial_number IS NOT NULL").selectExpr(
         "serial_number AS serial", "item_id", "true AS installed"
     )
@@ -62,6 +62,13 @@ def products_by(t: Tables, spelling: str, key: str, item: str) -> DataFrame:
     return t.small(only_row(t.products.selectExpr(f"{spelling} AS {key}", f"item_id AS {item}"), [key], [item]))
 
 
+def products_like(t: Tables, patterns: DataFrame) -> DataFrame:
+    """(pattern, undashed, item_id) for every product whose item number, without its dashes, matches a pattern."""
+    return join_patterns(
+        patterns, t.products.selectExpr("replace(item_number, '-') AS undashed", "item_id"), "undashed"
+    )
+
+
 def item_texts(rows: DataFrame) -> DataFrame:
     """The distinct item texts of distributor rows."""
     return distinct_keys(rows, "item_number AS item_text")
@@ -80,6 +87,5 @@ def _sole(value: str, condition: str) -> str:
 
 def _first_tier(candidates: DataFrame, *tiers: str) -> DataFrame:
     named = " ".join(f"WHEN {tier} IS NOT NULL THEN '{tier.upper()}'" for tier in tiers)
-    return candidates.selectExpr(
-        "*", f"coalesce({', '.join(tiers)}) AS item_id", f"CASE {named} END AS tier"
-    ).drop(*tiers)
+    found = f"coalesce({', '.join(tiers)})"
+    return candidates.selectExpr("*", f"{found} AS item_id", f"CASE {named} END AS tier").drop(*tiers)

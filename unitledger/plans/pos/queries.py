@@ -46,14 +46,14 @@ def pos_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the item texts of distributors to products: exactly, by wildcard or by country suffix."""
     t = Tables.load(spark, data_dir)
     sent = _mapped(t).selectExpr("item_number AS item_text")
-    texts = materialize(summarize(sent, ["item_text"], "count(*) AS row_count")).where("item_text IS NOT NULL")
+    texts = summarize(sent, ["item_text"], "count(item_text) AS row_count").where("row_count > 0")
     return matching.match_items(t, texts).select("item_text", "item_id", "tier", "row_count")
 
 
 def pos_serial_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the product behind each reported serial, among installed units and opening stock."""
     t = Tables.load(spark, data_dir)
-    return matching.match_serials(t, materialize(matching.serial_texts(_units(t))))
+    return matching.match_serials(t, matching.serial_texts(_units(t)))
 
 
 def pos_partner_resolve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from unitledger.functions.text import loose_pattern
 from unitledger.operators.joins import join_hot
 from unitledger.operators.picks import distinct_keys, summarize
-from unitledger.operators.wildcards import join_patterns
 from unitledger.plans import masters
 from unitledger.plans.pos import matching
 from unitledger.sources.scratch import materialize
@@ -43,9 +42,8 @@ def suggest_items(t: Tables, rows: DataFrame) -> DataFrame:
     sent = rows.where("item_number IS NOT NULL").selectExpr("item_number AS item_text", "serial_number AS serial_text")
     sent = materialize(summarize(sent, sent.columns, "count(*) AS row_count"))
     texts = materialize(matching.match_items(t, summarize(sent, ["item_text"], "sum(row_count) AS row_count")))
-    matched, unmatched = texts.where("item_id IS NOT NULL"), texts.where("item_id IS NULL").select(
-        "item_text", "row_count"
-    )
+    matched = texts.where("item_id IS NOT NULL")
+    unmatched = texts.where("item_id IS NULL").select("item_text", "row_count")
 
     evidence = (
         _by_spelling(t, unmatched, matched)
@@ -74,13 +72,11 @@ def suggest_items(t: Tables, rows: DataFrame) -> DataFrame:
 def _by_spelling(t: Tables, unmatched: DataFrame, matched: DataFrame) -> DataFrame:
     """Two spellings meet when dropping at most one character from each makes them equal."""
     numbers = t.products.select("item_number", "item_id")
-    aliases = masters.lookup(
-        t, "ITEM_ALIAS", "attribute2 AS item_text", "meaning AS item_number"
-    ).join(numbers, "item_number")
+    aliases = numbers.join(masters.lookup(t, "ITEM_ALIAS", "attribute2", "meaning AS item_number"), "item_number")
     known = (
         matched.select("item_text", "item_id")
         .union(numbers)
-        .union(aliases.select("item_text", "item_id"))
+        .union(aliases.select("attribute2", "item_id"))
         .selectExpr(f"{_SPELLING} AS known", "item_id")
         .distinct()
     )
@@ -105,10 +101,9 @@ def _by_serial(t: Tables, sent: DataFrame) -> DataFrame:
 def _by_pattern(t: Tables, unmatched: DataFrame) -> DataFrame:
     """The more of an item number a pattern spells out, the more it says."""
     patterns = unmatched.withColumn("pattern", loose_pattern("item_text")).where("pattern RLIKE '[^%_]'")
-    numbers = t.products.selectExpr("replace(item_number, '-', '') AS undashed", "item_id")
     spelled_out = "length(translate(pattern, '%_', '')) / length(undashed)"
     return (
-        join_patterns(patterns, numbers, "undashed")
+        matching.products_like(t, patterns)
         .join(patterns, "pattern")
         .selectExpr("item_text", "item_id", f"{PATTERN_CHANCE}D * {spelled_out} AS chance", "'PATTERN' AS kind")
     )

@@ -11,7 +11,6 @@ from unitledger.operators.picks import distinct_keys, only_row, summarize
 from unitledger.plans import masters
 from unitledger.plans.channel import pool
 from unitledger.plans.pos import matching
-from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
 
 # A file with this in its name holds the rows of several distributors.
@@ -120,12 +119,12 @@ def _with_matches(rows: DataFrame, sent: DataFrame, t: Tables) -> DataFrame:
     in_doubt = sent.join(matching.products_by(t, "item_number", "item_number", "item_id"), "item_number", "left_anti")
     items, serials = together(
         t.spark,
-        lambda: materialize(matching.match_items(t, matching.item_texts(sent))),
-        lambda: materialize(matching.match_serials(t, matching.serial_texts(in_doubt))),
-    )
-    return rows.join(items.selectExpr("item_text AS item_number", "item_id AS text_item"), "item_number", "left").join(
-        serials.selectExpr("serial_text AS serial_number", "item_id AS serial_item"), "serial_number", "left"
+        lambda: matching.match_items(t, matching.item_texts(sent)),
+        lambda: matching.match_serials(t, matching.serial_texts(in_doubt)),
     )
+    rows = rows.join(items.selectExpr("item_text AS item_number", "item_id AS text_item"), "item_number", "left")
+    by_serial = serials.selectExpr("serial_text AS serial_number", "item_id AS serial_item")
+    return rows.join(by_serial, "serial_number", "left")
 
 
 def _judge(t: Tables, rows: DataFrame, by_serial: str, by_alias: str) -> DataFrame:

@@ -13,7 +13,7 @@ from unitledger.operators.picks import summarize
 from unitledger.plans import masters
 from unitledger.plans.events.registrations import IS_REGISTRATION, with_cover_dates
 from unitledger.plans.lines.classification import IS_COTERM
-from unitledger.plans.lines.service import IN_FORCE, first_running_covers, with_service_class
+from unitledger.plans.lines.service import IN_FORCE, join_first_cover, with_service_class
 from unitledger.sources.tables import Tables
 
 # Service items whose number begins with this are left out of the registration report.
@@ -65,16 +65,11 @@ def service_line_dates(t: Tables) -> DataFrame:
     Revenue dates entered on the cover go before its own. An auto-registered line starts with its cover.
     """
     auto_start = F.when(F.expr("auto_register_flag = 'Y'"), F.col("start_date")).otherwise(text_date("auto_start_text"))
+    lines = t.order_lines.select("line_id", "item_id", "auto_register_flag")
     return (
-        first_running_covers(t, "contract_number", "auto_start_text")
-        .join(t.order_lines.select("line_id", "item_id", "auto_register_flag"), ["line_id", "item_id"])
-        .select(
-            "line_id",
-            "contract_number",
-            "rule_start",
-            "rule_end",
-            auto_start.alias("auto_start"),
-        )
+        join_first_cover(lines, t, "record_id", "contract_number", "auto_start_text")
+        .where("record_id IS NOT NULL")
+        .select("line_id", "contract_number", "rule_start", "rule_end", auto_start.alias("auto_start"))
     )
 
 

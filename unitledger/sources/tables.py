@@ -72,6 +72,10 @@ class Tables:
             masters_are_small=master_bytes <= BROADCAST_LIMIT_BYTES,
         )
 
+    def reopened(self) -> Tables:
+        """The same tables, including files that have arrived since they were first used."""
+        return Tables(self.spark, self.open_table, self.run_date, self.masters_are_small)
+
     def small(self, master_rows: DataFrame) -> DataFrame:
         """Broadcast rows that derive from master data alone, unless that is too large or unmeasured."""
         return F.broadcast(master_rows) if self.masters_are_small else master_rows

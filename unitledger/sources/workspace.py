@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ class Workspace:
         self.report_dir = f"{self.store.root}/reports"
         self.run_id = 0
         self._job: str | None = None
-        self._receipts: dict[DataFrame, dict] = {}
+        self._receipts: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
     @staticmethod
     def trial(spark: SparkSession, data_dir: str) -> Workspace:
@@ -142,7 +143,6 @@ class Workspace:
             results = notes["open_run"]["results"]
             if name in results:
                 return results[name] and self.store.reopen(results[name])
-            self._receipts.clear()
             with scratch.scope(self.spark):
                 result = work()
             results[name] = None if result is None else self._receipts[result]

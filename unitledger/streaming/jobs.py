@@ -3,6 +3,7 @@
 None of them has a watermark: a registration or receipt that is weeks late still releases
 revenue, so no key is ever forgotten. Their tables end up the same however the input is cut
 into micro-batches, in whatever order it arrives, and however often they are restarted.
+A message is matched against the holds known at the time; the batch event job catches later ones.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def release_registrations(ws: Workspace, arrivals: Arrivals, cutoff: date | None
 
 
 def release_receipts(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
-    """Keep one row per cash receipt, from the application that was received first."""
+    """Keep one row per cash receipt, from the application received first. Holds are read when the stream starts."""
     applications = settlements.cash_applications(read_arrivals(ws, arrivals, "inbound_feed"), ws.source.release_holds)
     earliest = summarize(
         applications.where("receipt_id IS NOT NULL"),

@@ -53,6 +53,7 @@ def start_stream(
                 # Stateful operators commit their state only if the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
                 return
+            ws.source = ws.source.reopened()
             with scratch.scope(ws.spark):
                 apply(batch)
             applied[name] = batch_id
