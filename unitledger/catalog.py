@@ -25,6 +25,7 @@ JOBS = {
     "dispatch-backlog": orders.dispatch_backlog,
     "extract-requested": extract.extract_requested,
     "publish-feed": extract.publish_feed,
+    "send-feed-changes": extract.send_feed_changes,
     "refresh-costs": orders.refresh_costs,
     "assign-licenses": orders.assign_licenses,
     "hold-incomplete": orders.hold_incomplete_batches,

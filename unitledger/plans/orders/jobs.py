@@ -65,11 +65,13 @@ def explode_lines(ws: Workspace, validated: DataFrame) -> DataFrame:
     parents, last_ids = together(
         ws.spark, lambda: materialize(explode.parent_lines(t, passed)), lambda: last_unit_ids(ws)
     )
-    still_open = passed.join(parents.where("status <> 'CLOSED'"), "line_id", "left_semi")
+    still_open = passed.join(parents.where("status <> 'CLOSED'"), "line_id", "left_semi").selectExpr(
+        "line_id", "order_number", "invoice_flag", "'P' AS queue_flag", "true AS until_closed"
+    )
     units, _ = together(
         ws.spark,
         lambda: ws.append(ORDER_UNITS, explode.unit_rows(t, parents, *last_ids)),
-        lambda: write_queue(ws, still_open.selectExpr("line_id", "order_number", "invoice_flag", "'P' AS queue_flag")),
+        lambda: write_queue(ws, still_open),
     )
     return units
 

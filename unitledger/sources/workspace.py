@@ -39,7 +39,8 @@ RESALE_LINES = SeededTable("resale_lines", SCHEMAS["resale_lines"], ("resale_lin
 # processing state that jobs gave them, and override the flags that the input carries.
 ORDER_QUEUE = Table(
     "order_queue",
-    "line_id bigint, order_number bigint, queue_flag string, invoice_flag string, message string, run_id bigint",
+    """line_id bigint, order_number bigint, queue_flag string, invoice_flag string, message string,
+       until_closed boolean, run_id bigint""",
     ("line_id",),
 )
 CLAIM_QUEUE = Table(
@@ -125,7 +126,8 @@ class Workspace:
         if self._job is not None:
             yield
             return
-        self._job = repr((job, *arguments, self.source.run_date))
+        given = [value.semanticHash() if isinstance(value, DataFrame) else value for value in arguments]
+        self._job = repr((job, *given, self.source.run_date))
         try:
             yield
             with self.store.transaction() as notes:
@@ -142,7 +144,7 @@ class Workspace:
             self.run_id = notes["run_id"]
             results = notes["open_run"]["results"]
             if name in results:
-                return results[name] and self.store.reopen(results[name])
+                return None if results[name] is None else self.store.reopen(results[name])
             with scratch.scope(self.spark):
                 result = work()
             results[name] = None if result is None else self._receipts[result]
@@ -188,7 +190,13 @@ class _CurrentTables(Tables):
 
     @cached_property
     def queue(self) -> DataFrame:
-        return self._with_state(self._ws.source.queue, ORDER_QUEUE, "queue_flag", "invoice_flag")
+        """A flag that was set only ``until_closed`` turns back to R once the line closes or is cancelled."""
+        if not self._ws.is_written(ORDER_QUEUE):
+            return self._ws.source.queue
+        entries = self._ws.source.queue.withColumn("until_closed", F.lit(False))
+        flag = "IF(until_closed AND status IN ('CLOSED', 'CANCELLED'), 'R', queue_flag)"
+        current = self._with_state(entries, ORDER_QUEUE, "queue_flag", "invoice_flag", "until_closed")
+        return current.withColumn("queue_flag", F.expr(flag)).drop("until_closed")
 
     @cached_property
     def claims(self) -> DataFrame:
