@@ -337,6 +337,20 @@ def test_incomplete_batches_stay_out_of_the_feed_until_they_are_repaired(workspa
     )
 
 
+def test_a_file_is_a_new_batch_only_if_it_was_sent_again(workspace, tmp_path):
+    ws = workspace(write_tables(tmp_path / "data", **small_business()))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def load_after_sending(*names: str):
+        for name in names:
+            (inbox / name).write_text("header\ndata\n")
+        return bag(pos.load_files(ws, str(inbox)).select("file_name", "batch_number", "record_id"))
+
+    assert load_after_sending("b.csv", "c.csv") == bag([("b.csv", 1, 2), ("c.csv", 2, 4)])
+    assert load_after_sending("a.csv", "c.csv") == bag([("b.csv", 1, 2), ("a.csv", 3, 6), ("c.csv", 4, 8)])
+
+
 def test_the_command_line_runs_jobs_and_reports_failure(spark, tangled_dir, tmp_path):
     stored = ["--data", tangled_dir, "--store", str(tmp_path / "store"), "--run-date", "2025-07-01"]
 

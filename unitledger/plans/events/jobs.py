@@ -11,6 +11,7 @@ from unitledger.operators.concurrency import together
 from unitledger.operators.numbering import highest, number_rows
 from unitledger.operators.picks import where_given
 from unitledger.plans.events import grace, registrations, settlements
+from unitledger.plans.events.registrations import EVENT_DATES
 from unitledger.sources.store import Table
 from unitledger.sources.workspace import MESSAGE_STATUS, Workspace, step
 
@@ -37,40 +38,16 @@ _OUTCOME_MESSAGES = """CASE outcome
 END"""
 
 
-def as_events(rows: DataFrame, event_type: str, data_source: str | None, *identity: str) -> DataFrame:
-    """Give rows their type and an ``event_key``: the ``identity`` by which a later run knows the event."""
-    return rows.withColumns(
-        {
-            "event_type": F.lit(event_type),
-            "data_source": F.lit(data_source).cast("string"),
-            "event_key": F.expr(
-                f"concat('{event_type}', to_json(array({', '.join(f'string({c})' for c in identity)})))"
-            ),
-            "processed_flag": F.lit("N"),
-        }
-    )
-
-
 def contract_events(ws: Workspace, holds: DataFrame, contracts: DataFrame) -> DataFrame:
     """The events of registered ``contracts`` that were sold on an order."""
     events = registrations.contract_events(ws.tables, holds, contracts)
-    identity = [
-        "hold_id",
-        "order_number",
-        "service_class",
-        "serial_number",
-        "registration_date",
-        "rule_start",
-        "rule_end",
-    ]
-    return as_events(events, "REG", "ERP", *identity)
+    return _as_events(events, "REG", "ERP", "hold_id", "order_number", "service_class", "serial_number", *EVENT_DATES)
 
 
 def converted_contract_events(ws: Workspace, holds: DataFrame, contracts: DataFrame) -> DataFrame:
     """The events of registered ``contracts`` from before the order history."""
-    return as_events(
-        registrations.converted_contract_events(ws.tables, holds, contracts), "REG", "HISTORY", "hold_id", "record_id"
-    )
+    events = registrations.converted_contract_events(ws.tables, holds, contracts)
+    return _as_events(events, "REG", "HISTORY", "hold_id", "record_id")
 
 
 def release(ws: Workspace, events: DataFrame) -> DataFrame:
@@ -99,7 +76,8 @@ def stage_registrations(
 ) -> DataFrame:
     """Stage the new events of registered contracts that were sold on an order, and return them."""
     holds = where_given(ws.source.release_holds, order_number=order_number, contract_number=contract_number)
-    return _stage(ws, contract_events(ws, holds, registrations.registered_contracts(ws.source.inbound_feed, cutoff)))
+    contracts = registrations.registered_contracts(ws.source.inbound_feed, cutoff)
+    return _stage(ws, contract_events(ws, holds, contracts))
 
 
 @step
@@ -108,9 +86,8 @@ def stage_converted_registrations(
 ) -> DataFrame:
     """Stage the new events of registered contracts from before the order history, and return them."""
     holds = where_given(ws.source.release_holds, contract_number=contract_number)
-    return _stage(
-        ws, converted_contract_events(ws, holds, registrations.registered_contracts(ws.source.inbound_feed, cutoff))
-    )
+    contracts = registrations.registered_contracts(ws.source.inbound_feed, cutoff)
+    return _stage(ws, converted_contract_events(ws, holds, contracts))
 
 
 @step
@@ -126,29 +103,28 @@ def release_staged(ws: Workspace) -> DataFrame:
 def release_cash(ws: Workspace, order_number: int | None = None) -> DataFrame:
     """Release the receipts that were never released before, and return their events."""
     events = where_given(settlements.cash_events(ws.tables, ws.source.release_holds), order_number=order_number)
-    return release(ws, as_events(events, "CASH", None, "receipt_id", "IF(receipt_id IS NULL, message_id, NULL)"))
+    return release(ws, _as_events(events, "CASH", None, "receipt_id", "IF(receipt_id IS NULL, message_id, NULL)"))
 
 
 @step
 def release_deliveries(ws: Workspace, order_number: int | None = None) -> DataFrame:
     """Release the revenue held for lines that have since closed, and return the new events."""
     events = where_given(settlements.delivery_events(ws.tables, ws.source.release_holds), order_number=order_number)
-    return release(ws, as_events(events, "DEL", None, "hold_id"))
+    return release(ws, _as_events(events, "DEL", None, "hold_id"))
 
 
 @step
 def release_licenses(ws: Workspace, order_number: int | None = None) -> DataFrame:
     """Release software revenue for registered licences, and return the new events."""
     events = registrations.license_events(ws.tables, where_given(ws.source.release_holds, order_number=order_number))
-    return release(ws, as_events(events, "REG", "ERP", "hold_id", "line_id", "registration_date", "rule_start"))
+    return release(ws, _as_events(events, "REG", "ERP", "hold_id", "line_id", "registration_date", "rule_start"))
 
 
 @step
 def release_by_serial(ws: Workspace, order_number: int | None = None) -> DataFrame:
     """Release support revenue by order line and serial instead of by contract, and return the new events."""
     events = registrations.serial_events(ws.tables, where_given(ws.source.release_holds, order_number=order_number))
-    identity = ["hold_id", "contract_number", "registration_date", "rule_start", "rule_end"]
-    return release(ws, as_events(events, "REG", "ERP", *identity))
+    return release(ws, _as_events(events, "REG", "ERP", "hold_id", "contract_number", *EVENT_DATES))
 
 
 @step
@@ -184,5 +160,18 @@ def send_grace_changes(ws: Workspace) -> DataFrame:
     return sent
 
 
+def _as_events(rows: DataFrame, event_type: str, data_source: str | None, *identity: str) -> DataFrame:
+    """Give rows their type and an ``event_key``: the ``identity`` by which a later run knows the event."""
+    as_text = ", ".join(f"string({part})" for part in identity)
+    return rows.withColumns(
+        {
+            "event_type": F.lit(event_type),
+            "data_source": F.lit(data_source).cast("string"),
+            "event_key": F.expr(f"concat('{event_type}', to_json(array({as_text})))"),
+            "processed_flag": F.lit("N"),
+        }
+    )
+
+
 def _stage(ws: Workspace, events: DataFrame) -> DataFrame:
     return ws.append(STAGED_EVENTS, events.join(ws.read(STAGED_EVENTS), "event_key", "left_anti"))

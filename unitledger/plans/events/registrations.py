@@ -22,7 +22,7 @@ IS_REGISTRATION = "kind IN ('REGISTRATION', 'WARRANTY')"
 # The last registration day that the named queries release.
 DEFAULT_CUTOFF = date(2025, 6, 15)
 
-_EVENT_DATES = ["registration_date", "rule_start", "rule_end"]
+EVENT_DATES = ("registration_date", "rule_start", "rule_end")
 
 
 def with_cover_dates(covers: DataFrame) -> DataFrame:
@@ -53,12 +53,12 @@ def contract_events(t: Tables, holds: DataFrame, contracts: DataFrame) -> DataFr
     waiting = _holds_on(holds, contracts, "ERP", "service_type")
     services = with_service_class(t.order_lines, t).where("service_class IS NOT NULL")
     covers = _registered_covers(t).selectExpr(
-        "service_line_id AS line_id", "service_item_id AS item_id", "contract_number", "serial_number", *_EVENT_DATES
+        "service_line_id AS line_id", "service_item_id AS item_id", "contract_number", "serial_number", *EVENT_DATES
     )
     covers = occurring_in(covers, t.order_units, "line_id", "contract_number").join(
         services.select("line_id", "item_id", "order_number", "service_class"), ["line_id", "item_id"]
     )
-    event = ["order_number", "service_class", "serial_number", *_EVENT_DATES, "contract_number"]
+    event = ["order_number", "service_class", "serial_number", *EVENT_DATES, "contract_number"]
     return (
         waiting.join(summarize(covers, event, "count(*) AS child_count"), "contract_number")
         .where("service_type IS NULL OR service_type = service_class")
@@ -87,7 +87,7 @@ def converted_contract_events(t: Tables, holds: DataFrame, contracts: DataFrame)
             "contract_number",
             "support_type",
             "serial_number",
-            *_EVENT_DATES,
+            *EVENT_DATES,
             "1L AS child_count",
         )
     )
@@ -96,7 +96,7 @@ def converted_contract_events(t: Tables, holds: DataFrame, contracts: DataFrame)
 def serial_events(t: Tables, holds: DataFrame) -> DataFrame:
     """Events found by the hold's order line and serial, for holds whose contract was issued anew."""
     waiting = distinct_keys(holds.where("event_type = 'REG'"), "hold_id", "line_id", "serial_number")
-    event = ["contract_number", *_EVENT_DATES, "line_id", "serial_number"]
+    event = ["contract_number", *EVENT_DATES, "line_id", "serial_number"]
     covers = (
         with_cover_dates(t.install_base)
         .where("registration_date IS NOT NULL")
@@ -105,7 +105,7 @@ def serial_events(t: Tables, holds: DataFrame) -> DataFrame:
             "service_item_id AS item_id",
             "contract_number",
             "serial_number",
-            *_EVENT_DATES,
+            *EVENT_DATES,
         )
         .join(t.order_lines, ["line_id", "item_id"], "left_semi")
     )

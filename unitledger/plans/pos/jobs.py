@@ -27,7 +27,11 @@ _FIELD_DDL = """date_invoiced date, date_shipped date, invoice_number string, di
     po_number string, item_number string, serial_number string, quantity int, selling_price decimal(18,2),
     ext_pos_amt decimal(18,2), reseller_name string, end_cust_name string"""
 
-LOADED_FILES = Table("pos_loaded_files", "batch_number bigint, file_name string, last_record_id bigint", tuple(_FILE))
+LOADED_FILES = Table(
+    "pos_loaded_files",
+    "batch_number bigint, file_name string, file_path string, loaded_at timestamp_ntz, last_record_id bigint",
+    tuple(_FILE),
+)
 LOADED_LINES = Table(
     "pos_loaded_lines", f"{_LINE_DDL}, line_no int, line_text string, well_formed boolean, fields array<string>"
 )
@@ -85,7 +89,8 @@ def upload(ws: Workspace, path: str | None = None, mode: str = "ALL") -> DataFra
         if mode in ("L", "ALL"):
             load_files(ws, path)
         if mode in ("AS", "ALL"):
-            split_lines(ws, parse_lines(ws, ws.read(LOADED_LINES)))
+            with ws.store.transaction():
+                split_lines(ws, parse_lines(ws, ws.read(LOADED_LINES)))
         if mode in ("V", "ALL"):
             validate_rows(ws)
         if mode in ("V", "VI", "ALL"):
@@ -99,7 +104,13 @@ def upload(ws: Workspace, path: str | None = None, mode: str = "ALL") -> DataFra
 def load_files(ws: Workspace, path: str | None = None) -> DataFrame:
     """Replace the staging table with the data lines of the files at ``path``, or of ``pos_rows``. Returns them."""
     raw = ws.source.pos_rows if path is None else materialize(_read_files(ws, path))
-    loads = summarize(raw.selectExpr("*", parsing.FILE_NAME), _FILE, "max(record_id) AS last_record_id")
+    loads = summarize(
+        raw.selectExpr("*", parsing.FILE_NAME),
+        _FILE,
+        "max(file_path) AS file_path",
+        "max(loaded_at) AS loaded_at",
+        "max(record_id) AS last_record_id",
+    )
     loaded, _ = together(
         ws.spark, lambda: ws.replace(LOADED_LINES, parsing.load_lines(raw)), lambda: ws.upsert(LOADED_FILES, loads)
     )
@@ -112,11 +123,10 @@ def parse_lines(ws: Workspace, loaded: DataFrame) -> DataFrame:
     """Type the ``loaded`` lines that were not parsed before, keep the rejects, and return all of them."""
     new = loaded.join(ws.read(PARSED_LINES), "record_id", "left_anti")
     parsed = ws.append(PARSED_LINES, parsing.parse_lines(ws.tables, new))
+    rejects = parsed.where("reject_reason IS NOT NULL").select(REJECTED_LINES.schema.names)
     together(
         ws.spark,
-        lambda: ws.upsert(
-            REJECTED_LINES, parsed.where("reject_reason IS NOT NULL").select(REJECTED_LINES.schema.names)
-        ),
+        lambda: ws.upsert(REJECTED_LINES, rejects),
         lambda: _report_counts(ws, "PARSE", parsed, "reject_reason IS NULL", "reject_reason IS NOT NULL"),
     )
     return parsed
@@ -204,25 +214,30 @@ def upload_summary(ws: Workspace) -> DataFrame:
 
 
 def _read_files(ws: Workspace, path: str) -> DataFrame:
-    """The files as rows like those of ``pos_rows``. Each is a new batch, even if it was sent before."""
-    known = ws.read(LOADED_FILES).select("batch_number", "last_record_id")
-    last_batch, last_record = highest(
-        known.union(ws.source.pos_rows.select("batch_number", "record_id")), *known.columns
+    """The files as rows like those of ``pos_rows``, each file a batch.
+
+    A file that still lies there unchanged from an earlier load keeps its ids, so it is not taken in
+    twice. One that was sent again has a new path or time, and is a new batch.
+    """
+    known = ws.read(LOADED_FILES)
+    used_ids = known.select("batch_number", "last_record_id").union(
+        ws.source.pos_rows.select("batch_number", "record_id")
     )
-    lines = files.read_numbered_lines(ws.spark, path)
+    last_batch, last_record = highest(used_ids, *used_ids.columns)
+
+    lines = files.read_numbered_lines(ws.spark, path).withColumnRenamed("modified_at", "loaded_at")
+    delivery = ["file_path", "loaded_at"]
     loads = running_totals(
-        summarize(lines, ["file_path"], "count(*) AS lines"),
+        summarize(lines, delivery, "count(*) AS lines").join(known, delivery, "left"),
         ["file_path"],
-        {"files_so_far": "1", "lines_so_far": "lines"},
+        {"new_files": "int(batch_number IS NULL)", "new_lines": "IF(batch_number IS NULL, lines, 0)"},
+    ).selectExpr(
+        "file_path",
+        f"coalesce(batch_number, {last_batch} + new_files) AS batch_number",
+        f"coalesce(last_record_id, {last_record} + new_lines) - lines AS records_before",
     )
-    return (
-        lines.join(loads, "file_path")
-        .selectExpr(
-            f"{last_record} + lines_so_far - lines + line_no AS record_id",
-            f"{last_batch} + files_so_far AS batch_number",
-            *lines.columns,
-        )
-        .withColumn("loaded_by", F.lit(ws.spark.sparkContext.sparkUser()))
+    return lines.join(loads, "file_path").withColumns(
+        {"record_id": F.expr("records_before + line_no"), "loaded_by": F.lit(ws.spark.sparkContext.sparkUser())}
     )
 
 

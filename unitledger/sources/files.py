@@ -10,18 +10,21 @@ from unitledger.operators.numbering import rank_within
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_path, line_no, line_text) for a text file, or for all files below a folder.
+    """(file_path, modified_at, line_no, line_text) for a text file, or for all files below a folder.
 
     A large file is read in blocks by several tasks; its lines are ordered by block, then as read.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS modified_at",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS position",
         "value AS line_text",
     )
     numbered = rank_within(lines, ["file_path"], ["block_start", "position"], "line_no")
-    return numbered.selectExpr("file_path", "int(line_no) AS line_no", "nullif(line_text, '') AS line_text")
+    return numbered.selectExpr(
+        "file_path", "modified_at", "int(line_no) AS line_no", "nullif(line_text, '') AS line_text"
+    )
 
 
 def write_report(rows: DataFrame, folder: str, name: str, separator: str = ",", quote_all: bool = False) -> str:

@@ -127,7 +127,7 @@ class Workspace:
             yield
             return
         given = [value.semanticHash() if isinstance(value, DataFrame) else value for value in arguments]
-        self._job = repr((job, *given, self.source.run_date))
+        self._job = repr((job, *given))
         try:
             yield
             with self.store.transaction() as notes:
