@@ -29,6 +29,7 @@ END AS {MONEY})"""
 RETURN_QUANTITY = "IF(non_serial_flag = 'Y', memo_quantity, -1)"
 
 _FIRST_INVOICE_LINE = ("min(invoice_line_id) AS invoice_line_id", "min_by(billed_by, invoice_line_id) AS billed_by")
+_CREDITED_BATCH = ["kind", "invoice_id", "batch_id"]
 
 
 def stored_billing_rows(t: Tables) -> DataFrame:
@@ -50,8 +51,8 @@ INVOICE_ROWS = SeededTable(
     """kind string, unit_row_id bigint, batch_id bigint, line_id bigint, return_line_id bigint,
        invoice_id bigint, invoice_line_id bigint, invoice_line_key string, original_invoice_id bigint,
        amount decimal(18,2), quantity int, cost decimal(18,4), serial_number string,
-       contract_number string, rule_start date, rule_end date, service_class string, action string,
-       sent_flag string""",
+       contract_number string, rule_start date, rule_end date, service_class string, invoice_date date,
+       list_price decimal(18,2), cogs_account string, action string, sent_flag string""",
     ("kind", "unit_row_id"),
     seed=stored_billing_rows,
 )
@@ -59,28 +60,9 @@ INVOICE_ROWS = SeededTable(
 
 def with_stored_credit_amounts(rows: DataFrame, t: Tables) -> DataFrame:
     """Complete the credit rows that ``stored_billing_rows`` seeded, from the memo line behind each."""
-    key = ["kind", "invoice_id", "batch_id"]
-    claimed = t.claims.withColumn("batch_id", id_from_text("claim_unit_ref")).selectExpr(
-        "'REBATE' AS kind", "batch_id", *MEMO_DETAILS
-    )
-    return_lines = t.order_lines.selectExpr("line_id AS order_line_id", "return_of_line_id AS line_id")
-    credited = t.invoice_lines.where("trx_class = 'CM' AND line_type = 'LINE'").join(return_lines, "order_line_id")
-    of_line = ["line_id", "invoice_id"]
-    returned = join_hot(
-        t.order_units.selectExpr("line_id", "return_invoice_id AS invoice_id", "batch_id"),
-        first_row(credited, of_line, "invoice_line_id", ["invoice_line_id", "amount", "quantity"]),
-        of_line,
-        "inner",
-    ).selectExpr("'RETURN' AS kind", "batch_id", *MEMO_DETAILS)
-    memos = first_row(
-        claimed.union(returned),
-        key,
-        "invoice_line_id",
-        ["invoice_line_id AS memo_line_id", "memo_amount", "memo_quantity"],
-    )
     seeded = "kind <> 'INVOICE' AND invoice_line_id IS NULL"
     completed = (
-        join_hot(rows.where(seeded), memos, key)
+        join_hot(rows.where(seeded), _memos_by_batch(t), _CREDITED_BATCH)
         .join(t.order_units.select("unit_row_id", "ext_price", "non_serial_flag"), "unit_row_id")
         .withColumns(
             {
@@ -128,3 +110,21 @@ def invoice_rows(t: Tables, entries: DataFrame) -> DataFrame:
         )
         .selectExpr("*", INVOICE_LINE_KEY)
     )
+
+
+def _memos_by_batch(t: Tables) -> DataFrame:
+    """The first line of each memo that claims a batch, or that credits a return of the batch's line."""
+    claimed = t.claims.withColumn("batch_id", id_from_text("claim_unit_ref"))
+
+    return_lines = t.order_lines.selectExpr("line_id AS order_line_id", "return_of_line_id AS line_id")
+    credits = t.invoice_lines.where("trx_class = 'CM' AND line_type = 'LINE'").join(return_lines, "order_line_id")
+    of_line = ["line_id", "invoice_id"]
+    first_credits = first_row(credits, of_line, "invoice_line_id", ["invoice_line_id", "amount", "quantity"])
+    returned_rows = t.order_units.selectExpr("line_id", "return_invoice_id AS invoice_id", "batch_id")
+    returned = join_hot(returned_rows, first_credits, of_line, "inner")
+
+    memos = claimed.selectExpr("'REBATE' AS kind", "batch_id", *MEMO_DETAILS).union(
+        returned.selectExpr("'RETURN' AS kind", "batch_id", *MEMO_DETAILS)
+    )
+    details = ["invoice_line_id AS memo_line_id", "memo_amount", "memo_quantity"]
+    return first_row(memos, _CREDITED_BATCH, "invoice_line_id", details)

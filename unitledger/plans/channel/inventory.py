@@ -36,14 +36,11 @@ def inventory_report(t: Tables) -> DataFrame:
         "special_price_number",
         "end_customer_name",
     )
+    customers = masters.account(t, "account_id", "party_name AS customer", "account_number AS customer_number")
     return (
         ending_inventory(t)
         .join(orders, "line_id", "left")
-        .join(
-            masters.account(t, "account_id", "party_name AS customer", "account_number AS customer_number"),
-            "account_id",
-            "left",
-        )
+        .join(customers, "account_id", "left")
         .join(masters.products(t, "item_id", "item_number"), "item_id", "left")
         .withColumn("ext_list_price", money("list_price * quantity"))
         .selectExpr(

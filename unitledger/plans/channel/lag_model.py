@@ -26,9 +26,8 @@ PRIOR_UNITS = 2.0
 def with_features(units: DataFrame, t: Tables) -> DataFrame:
     """Add the ``FEATURES``, all known at shipment, to units with an account and an item."""
     products = masters.products(t, "item_id", "product_family AS family", "product_category AS category")
-    return units.join(products, "item_id", "left").selectExpr(
-        "*", "string(account_id) AS distributor"
-    ).fillna("?", FEATURES)
+    known = units.join(products, "item_id", "left").selectExpr("*", "string(account_id) AS distributor")
+    return known.fillna("?", FEATURES)
 
 
 def fit(history: DataFrame) -> PipelineModel:

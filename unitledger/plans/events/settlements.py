@@ -10,7 +10,7 @@ from unitledger.sources.tables import Tables
 
 
 def cash_applications(messages: DataFrame, holds: DataFrame) -> DataFrame:
-    """The cash applied to invoices held for payment, with the invoice's first hold. Also works on a stream."""
+    """The cash applied to invoices held for payment, with the invoice's first hold."""
     held = summarize(
         holds.where("event_type = 'CASH'"),
         ["invoice_id"],

@@ -36,9 +36,8 @@ def lookup(t: Tables, lookup_type: str, *columns: str, live: bool = False) -> Da
 def flag_listed(rows: DataFrame, t: Tables, lookup_type: str, value: str, flag: str) -> DataFrame:
     """Add a boolean: is the SQL expression ``value`` a live code of the list?"""
     codes = lookup(t, lookup_type, "lookup_code AS _code", live=True)
-    return rows.join(
-        codes, F.expr(f"{value} = _code"), "left"
-    ).withColumn(flag, F.expr("_code IS NOT NULL")).drop("_code")
+    matched = rows.join(codes, F.expr(f"{value} = _code"), "left")
+    return matched.withColumn(flag, F.expr("_code IS NOT NULL")).drop("_code")
 
 
 def products(t: Tables, *columns: str, where: str | None = None) -> DataFrame:

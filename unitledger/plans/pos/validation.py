@@ -27,12 +27,9 @@ def with_partner(rows: DataFrame, t: Tables) -> DataFrame:
     """
     senders = masters.lookup(t, "POS_PARTNER", "lookup_code", "attribute1 AS sender_number")
     files = join_contained(rows.select("file_name").distinct(), "file_name", senders, "lookup_code")
+    files = only_row(files, ["file_name"], ["sender_number"])
     return (
-        join_hot(
-            rows.drop("account_number", *PARTNER_COLUMNS),
-            only_row(files, ["file_name"], ["sender_number"]),
-            ["file_name"],
-        )
+        join_hot(rows.drop("account_number", *PARTNER_COLUMNS), files, ["file_name"])
         .selectExpr("*", f"contains(file_name, '{MASS_FILE_MARK}') AS mass_file")
         .selectExpr("* EXCEPT (sender_number)", "IF(mass_file, disti_cust_number, sender_number) AS account_number")
         .join(t.small(_partners(t)), ["mass_file", "account_number"], "left")

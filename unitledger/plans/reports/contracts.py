@@ -109,12 +109,9 @@ def contract_mismatches(t: Tables) -> DataFrame:
         f"""deferred_amount > 0 AND invoice_id IS NOT NULL
         AND contingency_code = {REGISTRATION_CONTINGENCY} AND contingency_flag = 'N'"""
     )
-    services = with_service_class(t.order_lines, t).where(
-        f"service_class IN {CONTRACT_CLASSES}"
-    ).select("line_id", "quantity")
-    suspect_rows = join_hot(
-        occurring_in(t.order_units.select(*held, "line_id"), holds, *held), services, ["line_id"], "inner"
-    )
+    services = with_service_class(t.order_lines, t).where(f"service_class IN {CONTRACT_CLASSES}")
+    held_rows = occurring_in(t.order_units.select(*held, "line_id"), holds, *held)
+    suspect_rows = join_hot(held_rows, services.select("line_id", "quantity"), ["line_id"], "inner")
     suspects = summarize(
         suspect_rows, held, "min(line_id) AS service_line_id", "min_by(quantity, line_id) AS quantity"
     )

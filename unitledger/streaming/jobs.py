@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from unitledger.operators.picks import summarize
+from unitledger.operators.picks import first_row, summarize
 from unitledger.plans.events import grace, registrations, settlements
 from unitledger.plans.events import jobs as events
 from unitledger.plans.orders import jobs as orders
@@ -62,15 +62,21 @@ def release_registrations(ws: Workspace, arrivals: Arrivals, cutoff: date | None
 
 
 def release_receipts(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
-    """Keep one row per cash receipt, from the application received first. Holds are read when the stream starts."""
-    applications = settlements.cash_applications(read_arrivals(ws, arrivals, "inbound_feed"), ws.source.release_holds)
-    earliest = summarize(
-        applications.where("receipt_id IS NOT NULL"),
-        ["receipt_id"],
-        "min(struct(received_at, message_id, invoice_id, hold_id, release_amount)) AS first",
-    )
-    receipts = earliest.selectExpr("receipt_id", "first.*")
-    return start_stream(ws, arrivals, "receipts", receipts, lambda changed: ws.upsert(RELEASED_RECEIPTS, changed))
+    """Keep one row per cash receipt, from the application that was received first.
+
+    The table itself is the state: a micro-batch writes a receipt only if it is new or came earlier.
+    """
+    details = ["received_at", "message_id", "invoice_id", "hold_id", "release_amount"]
+
+    def release(messages: DataFrame) -> None:
+        applications = settlements.cash_applications(messages, ws.source.release_holds)
+        earliest = first_row(applications, ["receipt_id"], "struct(received_at, message_id)", details)
+        released = ws.read(RELEASED_RECEIPTS).selectExpr("receipt_id", "struct(received_at, message_id) AS released")
+        is_first = "released IS NULL OR struct(received_at, message_id) < released"
+        ws.upsert(RELEASED_RECEIPTS, earliest.join(released, "receipt_id", "left").where(is_first).drop("released"))
+
+    receipts = read_arrivals(ws, arrivals, "inbound_feed").where("kind = 'CASH' AND receipt_id IS NOT NULL")
+    return start_stream(ws, arrivals, "receipts", receipts, release)
 
 
 def track_auto_starts(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
