@@ -32,6 +32,14 @@ def test_writes_apply_in_order_and_outlast_the_workspace(spark, workspace, tangl
     assert bag(workspace(tangled_dir).read(STOCK)) == bag([(1, "a", None), (2, None, 2), (3, "C", 30), (4, "D", 40)])
 
 
+def test_an_update_costs_nothing_to_readers_of_other_columns(spark, workspace, tangled_dir):
+    ws = workspace(tangled_dir)
+    ws.append(STOCK, rows(spark, (1, "a", 1)))
+    ws.update(STOCK, rows(spark, (1, "b", 2)), ["units"])
+
+    assert "Join" not in ws.read(STOCK).select("name")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_failed_transaction_changes_no_table(spark, workspace, tangled_dir):
     ws = workspace(tangled_dir)
     ws.append(STOCK, rows(spark, (1, "a", 1)))

@@ -19,7 +19,7 @@ from unitledger.streaming.runner import Arrivals
 
 # How each job parameter is given on the command line. A job offers those that its function takes.
 _OPTIONS = {
-    "mode": {},
+    "mode": {"help": "which stages to run; by default ALL"},
     "path": {"help": "a distributor file or a folder of them; by default the pos_rows table"},
     "file_name": {"help": "only this distributor file"},
     "status": {"help": "only rows with this status"},
@@ -64,8 +64,8 @@ def _parser() -> ArgumentParser:
     table.add_argument("name", choices=sorted(maintained_tables()), metavar="name", help="one of %(choices)s")
     table.set_defaults(run=lambda options: _workspace(options).read(maintained_tables()[options.name]))
     for name, job in JOBS.items():
-        summary = getdoc(job).split("\n")[0]
-        _add_job_options(commands.add_parser(name, parents=[stored], help=summary, description=getdoc(job)), job)
+        about = getdoc(job).replace("``", "")
+        _add_job_options(commands.add_parser(name, parents=[stored], help=about.split("\n")[0], description=about), job)
     return parser
 
 

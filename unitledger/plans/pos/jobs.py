@@ -17,8 +17,6 @@ from unitledger.sources.scratch import materialize
 from unitledger.sources.store import Table
 from unitledger.sources.workspace import RESALE_LINES, Workspace, step
 
-# L loads, AS parses and splits, V validates, interfaces, links and reports, VI only interfaces
-# and links, and R only reports.
 MODES = ("L", "AS", "V", "VI", "R", "ALL")
 
 _FILE = ["batch_number", "file_name"]
@@ -79,9 +77,11 @@ EXCEPTION_COLUMNS = (
 
 
 def upload(ws: Workspace, path: str | None = None, mode: str = "ALL") -> DataFrame:
-    """Take the files at ``path``, or else the ``pos_rows`` table, through the stages of one of the ``MODES``.
+    """Take distributor files, or else the ``pos_rows`` table, from raw lines to linked resale lines.
 
-    Returns the ``upload_summary``. After a stop, the same call resumes the run.
+    Mode L only loads, and AS parses and splits. V validates, interfaces, links and reports; VI only
+    interfaces and links; R only reports. Returns how far each file has come. After a stop, the
+    same call resumes the run.
     """
     if mode not in MODES:
         raise ValueError(f"Unknown upload mode {mode!r}; expected one of {MODES}")

@@ -87,7 +87,9 @@ class Store:
             folders = [f"{self.root}/{folder}" for folder in write["folders"]]
             written = self.spark.read.schema(table.ddl).parquet(*folders)
             if write["mode"] == "update":
-                rows = None if rows is None else update_by_key(rows, written, table.key, write["columns"])
+                # Once Spark knows the keys to be unique, it drops the join for readers of other columns.
+                changes = written.dropDuplicates(list(table.key))
+                rows = None if rows is None else update_by_key(rows, changes, table.key, write["columns"])
             elif write["mode"] == "replace" or rows is None:
                 rows = written
             elif write["mode"] == "upsert":
