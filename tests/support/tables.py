@@ -50,6 +50,11 @@ def bag(rows) -> Counter:
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as it stands: before an action the initial one, afterwards the adapted one."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def expected(data_dir: str, name: str) -> Counter:
     """The rows of a named SQL statement."""
     return bag(connect(data_dir).execute(statement(name)).fetchall())

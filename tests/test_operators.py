@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tests.support.tables import bag
+from tests.support.tables import bag, physical_plan
 from unitledger.operators import allocation, ranges
 from unitledger.operators.concurrency import together
 from unitledger.operators.graphs import connected_groups, follow_pointers
@@ -81,6 +81,7 @@ def test_text_ranges_hold_the_points_between_their_bounds(spark, many_slices):
         if k == key and low is not None and low <= p <= high
     }
     assert bag(joined.drop("ordinal")) == bag(wanted)
+    assert "Broadcast" not in physical_plan(joined)
 
 
 def test_patterns_find_every_text_they_match_once(spark):
@@ -121,7 +122,7 @@ def test_a_join_to_an_aggregate_splits_the_hot_key(spark, settings):
     joined = join_hot(rows, summarize(rows, ["key"], "count(*) AS n"), ["key"]).selectExpr("count(n)", "sum(id)")
 
     assert joined.collect()[0][0] == 200_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(joined)
 
 
 def test_pointers_are_followed_to_any_depth_and_circles_are_found(spark):

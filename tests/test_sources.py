@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support.tables import bag
+from tests.support.tables import bag, physical_plan
 from unitledger import Tables
 from unitledger.plans.lines.parties import with_product
 from unitledger.sources import files, scratch, tables
@@ -37,7 +37,7 @@ def test_an_update_costs_nothing_to_readers_of_other_columns(spark, workspace, t
     ws.append(STOCK, rows(spark, (1, "a", 1)))
     ws.update(STOCK, rows(spark, (1, "b", 2)), ["units"])
 
-    assert "Join" not in ws.read(STOCK).select("name")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in physical_plan(ws.read(STOCK).select("name"))
 
 
 def test_a_failed_transaction_changes_no_table(spark, workspace, tangled_dir):
@@ -101,7 +101,7 @@ def test_master_data_is_broadcast_only_below_the_limit(spark, settings, tangled_
     monkeypatch.setattr(tables, "BROADCAST_LIMIT_BYTES", limit)
     t = Tables.load(spark, tangled_dir)
 
-    assert ("Broadcast" in with_product(t.order_lines, t)._jdf.queryExecution().executedPlan().toString()) == broadcast
+    assert ("Broadcast" in physical_plan(with_product(t.order_lines, t))) == broadcast
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, settings, tmp_path: Path):

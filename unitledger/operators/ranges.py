@@ -47,8 +47,10 @@ def join_ranges(
     spans = summarize(
         counted.where("_side <> 0"), ranges.columns, "min(ordinal) + 1 AS _first", "max(ordinal) AS _last"
     )
+    # Spark sizes the expanded side as it was before expanding, and might try to broadcast it.
     return (
         expand_range(spans, "_first", "_last", "ordinal")
+        .hint("merge")
         .join(counted.where("_side = 0").select("ordinal", point), "ordinal")
         .select(*ranges.columns, point, "ordinal")
     )

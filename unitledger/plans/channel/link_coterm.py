@@ -56,10 +56,8 @@ def link_coterms(t: Tables, lines: DataFrame) -> DataFrame:
 def _open_spellings(t: Tables, lines: DataFrame) -> DataFrame:
     """Per holder and reported purchase order, its unconsumed spellings on unsold service units, in order."""
     service_items = masters.products(t, "item_id", "true AS service_item", where=_IS_SERVICE_ITEM)
-    units = pool.unit_pool(t).join(service_items, "item_id", "left").where(
-        "IF(source = 'H', service_item, coterm_flag = 'Y')"
-    )
-    units = occurring_in(units, lines, "po_key")
+    units = pool.unit_pool(t).join(service_items, "item_id", "left")
+    units = occurring_in(units.where("IF(source = 'H', service_item, coterm_flag = 'Y')"), lines, "po_key")
     consumed = distinct_keys(t.resale_lines.where(f"{pool.IS_ACCEPTED} AND quantity > 0"), "link_ref AS po_number")
     available = join_hot(pool.with_resale_state(units, t).where("NOT sold"), consumed, ["po_number"], "left_anti")
     return materialize(summarize(available, ["holder", "po_key"], "sort_array(collect_set(po_number)) AS spellings"))

@@ -77,22 +77,22 @@ def _requests(lines: DataFrame, fallback: str) -> DataFrame:
 def _allocate_returns(lines: DataFrame, units: DataFrame) -> DataFrame:
     returnable = units.where("NOT returned")
     named = occurring_in(returnable, lines, "stock", "po_key").selectExpr("*", f"{_queue('holder', 'is')} AS queue")
-    oldest = _oldest(returnable, lines).selectExpr("*", f"{_queue('holder', 'any')} AS queue")
-    offers = named.unionByName(oldest).selectExpr("stock AS group", "queue", "unit", "place", "true AS free")
+    queued = named.unionByName(returnable.selectExpr("*", f"{_queue('holder', 'any')} AS queue"))
+    offers = _oldest(queued, lines).selectExpr("stock AS group", "queue", "unit", "place", "true AS free")
     return allocate(_requests(lines.withColumnRenamed("stock", "group"), "any"), offers)
 
 
 def _oldest(units: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each holder's units up to the day by which there is one for every line. No line gets as far as a younger one."""
-    held, day = ["stock", "holder"], "struct(place.undated, place.unit_date)"
-    per_day = summarize(units.selectExpr(*held, f"{day} AS day"), [*held, "day"], "count(*) AS units")
+    """Each queue's units up to the day by which there is one for every line. No line gets as far as a younger one."""
+    queue, day = ["stock", "queue"], "struct(place.undated, place.unit_date)"
+    per_day = summarize(units.selectExpr(*queue, f"{day} AS day"), [*queue, "day"], "count(*) AS units")
     needed = (
-        per_day.join(summarize(lines, ["stock"], "count(*) AS lines"), "stock")
-        .selectExpr("*", "sum(units) OVER (PARTITION BY stock, holder ORDER BY day) - units AS older")
+        join_hot(per_day, summarize(lines, ["stock"], "count(*) AS lines"), ["stock"], "inner")
+        .selectExpr("*", "sum(units) OVER (PARTITION BY stock, queue ORDER BY day) - units AS older")
         .where("older < lines")
     )
-    last_days = summarize(needed, held, "max(day) AS last_day")
-    return join_hot(units, last_days, held, "inner").where(f"{day} <= last_day").drop("last_day")
+    last_days = summarize(needed, queue, "max(day) AS last_day")
+    return join_hot(units, last_days, queue, "inner").where(f"{day} <= last_day")
 
 
 def _sale_groups(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def pending_updates(messages: DataFrame) -> DataFrame:
     return messages.where("kind = 'AUTOSTART' AND coalesce(status, 'N') = 'N' AND contract_number IS NOT NULL")
 
 
-def judge_updates(t: Tables, updates: DataFrame) -> DataFrame:
+def update_outcomes(t: Tables, updates: DataFrame) -> DataFrame:
     """Per contract, the ``outcome`` of its latest update and, if CHANGED, the new grace days and revenue dates."""
     latest = summarize(
         updates, ["contract_number"], "max(message_id) AS message_id", "max_by(event_at, message_id) AS new_start"

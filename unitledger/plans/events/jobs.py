@@ -129,13 +129,13 @@ def release_by_serial(ws: Workspace, order_number: int | None = None) -> DataFra
 
 @step
 def apply_auto_starts(ws: Workspace, contract_number: str | None = None) -> DataFrame:
-    """Judge the latest automatic-start update of each contract, record real changes, and return all outcomes.
+    """Weigh the latest automatic-start update of each contract, record real changes, and return all outcomes.
 
     The earlier pending updates of a contract are superseded, and get the same flag.
     """
     t = ws.tables
     pending = where_given(grace.pending_updates(t.auto_start_messages), contract_number=contract_number)
-    outcomes = ws.save(grace.judge_updates(t, pending))
+    outcomes = ws.save(grace.update_outcomes(t, pending))
     ws.append(GRACE_CHANGES, outcomes.where("outcome = 'CHANGED'").selectExpr("*", "'N' AS processed_flag"))
     verdicts = outcomes.selectExpr("contract_number", "process_flag AS status", f"{_OUTCOME_MESSAGES} AS message")
     messages = pending.select("message_id", "contract_number").distinct()

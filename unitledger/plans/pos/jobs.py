@@ -149,7 +149,7 @@ def validate_rows(ws: Workspace) -> DataFrame:
 
 @step
 def revalidate_file(ws: Workspace, file_name: str | None = None) -> DataFrame:
-    """Judge the failed rows of a file, or of all files, again after set-up was corrected. Returns them."""
+    """Validate the failed rows of a file, or of all files, again after set-up was corrected. Returns them."""
     failed = where_given(ws.read(UNIT_ROWS), status="E", file_name=file_name)
     rows = ws.upsert(UNIT_ROWS, validation.revalidate(ws.tables, materialize(failed)))
     _report_counts(ws, "REVALIDATE", rows, "status = 'V'", "status = 'E'")

@@ -71,7 +71,7 @@ def pos_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pos_revalidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge failed rows again with the wider item search, and tell which files are then clear."""
+    """Validate failed rows again with the wider item search, and tell which files are then clear."""
     rows = jobs.revalidate_file(_validated(spark, data_dir))
     return flag_matches(rows, interface.blocked_files(rows), "blocked").selectExpr(
         "record_id", "split_no", "file_name", "item_id", "status", "NOT blocked AS file_clear"

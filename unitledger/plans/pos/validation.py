@@ -44,7 +44,7 @@ def validate(t: Tables, units: DataFrame) -> DataFrame:
     """
     checked = "(account_id IS NOT NULL AND quantity IN (1, -1)) IS TRUE"
     rows = with_partner(units, t).selectExpr("*", f"{checked} AS checked")
-    return _judge(
+    return _with_verdict(
         t,
         _with_matches(rows, units, t),
         by_serial="item_number IS NOT NULL OR mass_file",
@@ -53,9 +53,9 @@ def validate(t: Tables, units: DataFrame) -> DataFrame:
 
 
 def revalidate(t: Tables, failed: DataFrame) -> DataFrame:
-    """Judge failed rows again. The item text is required this time, but aliases count without a serial too."""
+    """Validate failed rows again. The item text is required this time, but aliases count without a serial too."""
     rows = _with_matches(failed.selectExpr("*", "true AS checked"), failed, t)
-    return _judge(t, rows, by_serial="item_number IS NOT NULL", by_alias="true")
+    return _with_verdict(t, rows, by_serial="item_number IS NOT NULL", by_alias="true")
 
 
 def check_against_shipments(t: Tables, valid: DataFrame) -> DataFrame:
@@ -124,8 +124,8 @@ def _with_matches(rows: DataFrame, sent: DataFrame, t: Tables) -> DataFrame:
     return rows.join(by_serial, "serial_number", "left")
 
 
-def _judge(t: Tables, rows: DataFrame, by_serial: str, by_alias: str) -> DataFrame:
-    """Judge the ``checked`` rows. The two SQL conditions say which of them may use each fallback."""
+def _with_verdict(t: Tables, rows: DataFrame, by_serial: str, by_alias: str) -> DataFrame:
+    """Decide on the ``checked`` rows. The two SQL conditions say which of them may use each fallback."""
     rows = rows.drop(*VERDICT_COLUMNS).join(t.small(_aliases(t)), ["account_number", "item_number"], "left")
     rows = _with_period_open(rows, t)
     item = f"coalesce(text_item, IF({by_serial}, serial_item, NULL), IF({by_alias}, alias_item, NULL))"

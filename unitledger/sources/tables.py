@@ -13,7 +13,7 @@ from unitledger.session import configure
 from unitledger.sources import filesystem
 from unitledger.sources.schemas import MASTER_TABLES, SCHEMAS
 
-# The day on which the named queries judge effective dates and ages, so that their results repeat.
+# The day from which the named queries reckon effective dates and ages, so that their results repeat.
 DEFAULT_RUN_DATE = date(2025, 7, 1)
 
 # Master data is broadcast only while all of its files together stay below this size.
