@@ -43,17 +43,38 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
 
 
-def connected_groups(members: DataFrame, node: str, link: str) -> DataFrame:
-    """Add ``group``: the lowest ``node`` that can be reached through rows sharing a ``link``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From undirected edges (one, other) find (node, component), the lowest node within reach.
 
-    Groups that share a link merge into the lowest of them until no link is shared.
+    Only nodes with an edge to another node get a row. In each pass every node points at its lowest
+    neighbour, and the trees that form are contracted to their roots. That at least halves the
+    nodes every second pass, however long the chains are.
     """
-    grouped = members.selectExpr("*", f"{node} AS group")
-    while True:
-        shared = summarize(grouped, [link], "min(group) AS lowest", "max(group) AS highest").where("lowest < highest")
-        if shared.isEmpty():
-            return grouped
-        merges = summarize(join_hot(grouped, shared, [link], "inner"), ["group"], "min(lowest) AS merged")
-        grouped = materialize(
-            join_hot(grouped, merges, ["group"]).selectExpr(*members.columns, "coalesce(merged, group) AS group")
+    edges = materialize(_downhill(edges))
+    components = edges.selectExpr("low AS node", "low AS component").limit(0)
+    passes = []
+    while not edges.isEmpty():
+        ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, parent)")
+        roots = follow_pointers(summarize(ends, ["node"], "min(parent) AS parent"))
+        passes.append(roots)
+        contracted = edges.join(roots.selectExpr("node AS high", "root AS one"), "high").join(
+            roots.selectExpr("node AS low", "root AS other"), "low"
+        )
+        edges = materialize(_downhill(contracted))
+    for roots in reversed(passes):
+        components = roots.join(components.withColumnRenamed("node", "root"), "root", "left").selectExpr(
+            "node", "coalesce(component, root) AS component"
         )
+    return components
+
+
+def connected_groups(members: DataFrame, node: str, link: str) -> DataFrame:
+    """Add ``group``: the lowest ``node`` that can be reached through rows sharing a ``link``."""
+    shared = summarize(members, [link], f"min({node}) AS lowest", f"max({node}) AS highest").where("lowest < highest")
+    edges = join_hot(members, shared, [link], "inner").selectExpr(f"{node} AS one", "lowest AS other")
+    groups = connected_components(edges).selectExpr(f"node AS {node}", "component AS group")
+    return join_hot(members, groups, [node]).selectExpr(*members.columns, f"coalesce(group, {node}) AS group")
+
+
+def _downhill(edges: DataFrame) -> DataFrame:
+    return edges.where("one <> other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct()

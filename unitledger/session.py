@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Hot join keys are split by adaptive execution, even where that costs one more shuffle.
+# Hot join keys are split by adaptive execution, even where that costs one more shuffle, and Python
+# tasks get their rows in batches of bounded size, however long the rows are.
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # For sessions that the library starts itself. The steps of a run share much generated code, more

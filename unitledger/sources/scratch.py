@@ -9,9 +9,14 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from unitledger.sources import filesystem
 
+# An intermediate result is broadcast only below both limits, since Parquet can pack very many rows into few bytes.
+SMALL_BYTES = 8 * 1024 * 1024
+SMALL_ROWS = 250_000
+
 _APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
 _SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -21,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
@@ -47,10 +52,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later plans get column pruning and the true size of the data.
     """
+    return written_to(rows, new_folder(rows.sparkSession))
+
+
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Materialize one side of a join. It is broadcast if it then measures small, and shuffled otherwise."""
     spark = rows.sparkSession
     path = new_folder(spark)
+    written = written_to(rows, path)
+    small = filesystem.size_in_bytes(spark, path) <= SMALL_BYTES and written.count() <= SMALL_ROWS
+    return F.broadcast(written) if small else written
+
+
+def written_to(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and read them from there."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _application_folder(spark: SparkSession) -> str:
