@@ -5,7 +5,8 @@
 2. A mixer adds up their logits. Its weights are gated: they are chosen by the bit's place in the byte and by how
    well the longest context is known.
 3. An adaptive probability map refines the mixed logit, given the bits of the current byte.
-4. While a text is read, a second mixer keeps learning from it, and corrects the first for this text.
+4. While a text is read, a second mixer keeps learning from it. It starts from the refined logit, and shifts
+   weight to or from a short and a long context as this text turns out to need.
 
 The first mixer and the map are learned by online gradient descent in parallel shards, which are then averaged.
 A training bit is taken out of the counts that predict it, so they are trusted only as far as they hold for unseen
@@ -43,13 +44,13 @@ BLOCK_BYTES = 128
 END = 0xFF
 
 _CONTEXT = max(ORDERS)
-_INPUTS = len(ORDERS) + 1
+_SECOND_OPINIONS = [ORDERS.index(2), ORDERS.index(5)]
 _CONFIDENCE_LEVELS = 8
 _KNOTS = 25
 _PRIOR_COUNT = np.float32(0.2)
-_TRAINING_RATE, _TEXT_RATE, _LARGEST_TEXT_STEP = 0.03, 0.0002, 0.02
+_TRAINING_RATE, _TEXT_RATE, _LARGEST_TEXT_STEP = 0.1, 0.001, 0.02
 _WINDOWS_PER_STEP, _WINDOWS_PER_SHARD = 1 << 10, 1 << 19
-_CHUNK_BYTES, _TEXTS_AT_ONCE = 1 << 22, 64
+_WINDOWS_AT_ONCE, _TEXTS_AT_ONCE = 1 << 21, 48
 _PLACES = np.arange(8)
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -126,36 +127,38 @@ def code_lengths(texts: pa.Array, counts: np.ndarray, parameters: np.ndarray) ->
     windows, offsets = byte_windows(texts)
     encoded = pa.array(windows).dictionary_encode()
     distinct = encoded.dictionary.to_numpy()
+    if len(distinct) > _WINDOWS_AT_ONCE and (half := len(texts) // 2):
+        del windows, encoded, distinct
+        return np.concatenate([code_lengths(some, counts, parameters) for some in (texts[:half], texts[half:])])
     # The last row stays zero and fills up the last block of each text.
-    logits = np.zeros((len(distinct) + 1, _INPUTS, 8), np.float32)
+    logits = np.zeros((1 + len(_SECOND_OPINIONS), len(distinct) + 1, 8), np.float32)
     for first in range(0, len(distinct), _WINDOWS_PER_STEP):
         prediction = _Prediction(distinct[first : first + _WINDOWS_PER_STEP], counts, parameters)
-        rows = logits[first : first + len(prediction.logits)]
-        rows[:, 0], rows[:, 1:] = prediction.logits, prediction.inputs.swapaxes(0, 1)
+        logits[:, first : first + len(prediction.logits)] = prediction.logits, *prediction.inputs[_SECOND_OPINIONS]
     row_of = np.append(encoded.indices.to_numpy(), np.int32(len(distinct)))
 
     lengths, nats = np.diff(offsets), np.empty(len(texts))
     longest_first = np.argsort(-lengths)
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         some = longest_first[first : first + _TEXTS_AT_ONCE]
-        nats[some] = _read_online(logits.reshape(len(logits), -1), row_of, offsets[some], lengths[some])
+        nats[some] = _read_online(logits, row_of, offsets[some], lengths[some])
     return nats / log(2)
 
 
 def _read_online(logits: np.ndarray, row_of: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Step 4 for texts of falling length, side by side. A block is scored before anything is learned from it."""
-    same_place = np.tile(np.eye(8, dtype=np.float32), (_INPUTS, 1))
-    weights = np.tile(np.eye(8 * _INPUTS, 8, dtype=np.float32), (len(starts), 1, 1))
+    weights = np.tile(np.eye(1, len(logits), dtype=np.float32), (len(starts), 1, 1))
     nats = -8 * log(2) * (-lengths % BLOCK_BYTES)
     for done in range(0, lengths[0], BLOCK_BYTES):
         live = np.count_nonzero(lengths > done)
         positions = np.arange(done, done + BLOCK_BYTES)
-        inputs = logits.take(row_of[np.where(positions < lengths[:live, None], starts[:live, None] + positions, -1)], 0)
-        odds_against = np.exp(-(inputs @ weights[:live]).clip(-30, 30))
+        rows = row_of.take(np.where(positions < lengths[:live, None], starts[:live, None] + positions, -1))
+        inputs = logits.take(rows, axis=1).reshape(len(logits), live, -1).swapaxes(0, 1)
+        odds_against = np.exp((-weights[:live] @ inputs).clip(-30, 30))
         surprise = 1 + odds_against
-        nats[:live] += np.log(surprise).reshape(live, -1).sum(axis=1, dtype=np.float64)
-        gradient = inputs.swapaxes(1, 2) @ (odds_against / surprise)
-        weights[:live] += (_TEXT_RATE * gradient).clip(-_LARGEST_TEXT_STEP, _LARGEST_TEXT_STEP) * same_place
+        nats[:live] += np.log(surprise).sum(axis=(1, 2))
+        gradient = (odds_against / surprise) @ inputs.swapaxes(1, 2)
+        weights[:live] += (_TEXT_RATE * gradient).clip(-_LARGEST_TEXT_STEP, _LARGEST_TEXT_STEP)
     return nats
 
 
@@ -186,7 +189,7 @@ def with_mixing_score(docs: DataFrame, model: MixingModel, text_col: str = "text
     its own. A model that was trained on no rows needs 8 bits for every byte.
     """
     counts, parameters, text = model.counts, model.parameters, text_of(text_col)
-    bits = map_texts(text, lambda: lambda texts: code_lengths(texts, counts.value, parameters), "double", _CHUNK_BYTES)
+    bits = map_texts(text, lambda: lambda texts: code_lengths(texts, counts.value, parameters), "double")
     scored = docs.withColumn("score", bits * -log10(2))
     return scored.withColumn("bits_per_byte", F.col("score") / -log10(2) / (F.octet_length(text) + 1))
 
@@ -194,7 +197,8 @@ def with_mixing_score(docs: DataFrame, model: MixingModel, text_col: str = "text
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in chunks(batch["text"]):
-            yield pa.record_batch(pa.array(byte_windows(texts)[0]).value_counts().flatten(), ["window", "n"])
+            windows, occurrences = np.unique(byte_windows(texts)[0], return_counts=True)
+            yield pa.record_batch({"window": windows, "n": occurrences})
 
 
 def _bit_counts(windows: DataFrame, table_size: int) -> np.ndarray:
