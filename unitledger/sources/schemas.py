@@ -88,7 +88,24 @@ SCHEMAS = {
         attribute2 string, number1 int, rate decimal(18,6), enabled_flag string, start_date date,
         end_date date
     """,
+    "line_details": """
+        line_id bigint, sales_rep_id bigint, salesrep_name string, business_unit string,
+        shipping_terms string, order_status string, sort_order string,
+        adjustments array<struct<context: string, opportunity: string>>
+    """,
+    "stored_credits": """
+        credit_row_id bigint, credit_kind string, invoice_line_id bigint, unit_row_id bigint,
+        line_id bigint, invoice_id bigint, amount decimal(18,2)
+    """,
+    "opening_details": "move_id bigint, order_ref string, contract_number string, end_customer string",
+    "feed_settings": """
+        setting_type string, setting_code string, account string, priority int, element_type string,
+        small_office_type string, reporting_family string
+    """,
 }
 
 # Master data: the only tables that do not grow with the number of orders.
-MASTER_TABLES = ("products", "customer_sites", "lookup_values")
+MASTER_TABLES = ("products", "customer_sites", "lookup_values", "feed_settings")
+
+# These only add detail to the feed and to reports. A folder without one of them reads as if it were empty.
+OPTIONAL_TABLES = ("line_details", "stored_credits", "opening_details", "feed_settings")

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from unitledger.operators.merge import update_by_key, upsert_by_key
 from unitledger.sources import filesystem
+from unitledger.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,7 @@ class Store:
                 rows = upsert_by_key(rows, written, table.key)
             else:
                 rows = rows.unionByName(written)
-        return _in_shape(self.spark.range(1).where("false").select(), table.schema) if rows is None else rows
+        return no_rows(self.spark, table.schema) if rows is None else rows
 
     def write(self, table: Table, rows: DataFrame, mode: str, columns: Sequence[str] = ()) -> dict:
         """Append, upsert, update or replace, and return a receipt that ``reopen`` takes.
@@ -115,6 +116,11 @@ class Store:
                 writes.append({"mode": mode, "folders": [receipt["folder"]], "columns": list(columns)})
         return receipt
 
+    def clear(self, table: Table) -> None:
+        """Forget all writes to a table. Their files stay where they are."""
+        with self.transaction():
+            self._manifest["tables"].pop(table.name, None)
+
     def save(self, rows: DataFrame, name: str) -> dict:
         """Write rows to a new folder that belongs to no table, and return a receipt."""
         folder = f"{name}/{uuid4().hex}"

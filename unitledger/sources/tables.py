@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from unitledger.session import configure
 from unitledger.sources import filesystem
-from unitledger.sources.schemas import MASTER_TABLES, SCHEMAS
+from unitledger.sources.schemas import MASTER_TABLES, OPTIONAL_TABLES, SCHEMAS
+from unitledger.sources.scratch import materialize
 
 # The day from which the named queries reckon effective dates and ages, so that their results repeat.
 DEFAULT_RUN_DATE = date(2025, 7, 1)
@@ -25,6 +28,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).where("false").selectExpr(
+        *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+    )
+
+
 def _input_table(name: str) -> cached_property:
     return cached_property(lambda tables: tables.open_table(name))
 
@@ -48,6 +58,10 @@ class Tables:
     products = _input_table("products")
     customer_sites = _input_table("customer_sites")
     lookup_values = _input_table("lookup_values")
+    line_details = _input_table("line_details")
+    stored_credits = _input_table("stored_credits")
+    opening_details = _input_table("opening_details")
+    feed_settings = _input_table("feed_settings")
 
     def __init__(
         self,
@@ -64,18 +78,31 @@ class Tables:
     @staticmethod
     def load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Tables:
         """Open a folder of Parquet tables, and measure whether its master data may be broadcast."""
+
+        def open_table(name: str) -> DataFrame:
+            if name in OPTIONAL_TABLES and not filesystem.exists(spark, table_path(data_dir, name)):
+                return no_rows(spark, StructType.fromDDL(SCHEMAS[name]))
+            return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
         master_bytes = sum(filesystem.size_in_bytes(spark, table_path(data_dir, name)) for name in MASTER_TABLES)
-        return Tables(
-            spark,
-            lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)),
-            run_date,
-            masters_are_small=master_bytes <= BROADCAST_LIMIT_BYTES,
-        )
+        return Tables(spark, open_table, run_date, masters_are_small=master_bytes <= BROADCAST_LIMIT_BYTES)
 
     def reopened(self) -> Tables:
         """The same tables, including files that have arrived since they were first used."""
         return Tables(self.spark, self.open_table, self.run_date, self.masters_are_small)
 
+    def around(self, lines: DataFrame) -> Tables:
+        """The same tables with only the lines, and the covers, of the orders that ``lines`` belong to.
+
+        Families, service classes and revenue periods never reach beyond their order. A step that needs them
+        for a day's lines thus reads the history once, instead of once for each of these look-ups.
+        """
+        narrowed = copy(self)
+        narrowed.order_lines = materialize(self.order_lines.join(lines, "order_number", "left_semi"))
+        service_lines = narrowed.order_lines.selectExpr("line_id AS service_line_id")
+        narrowed.install_base = self.install_base.join(service_lines, "service_line_id", "left_semi")
+        return narrowed
+
     def small(self, master_rows: DataFrame) -> DataFrame:
         """Broadcast rows that derive from master data alone, unless that is too large or unmeasured."""
         return F.broadcast(master_rows) if self.masters_are_small else master_rows

@@ -30,8 +30,13 @@ class SeededTable(Table):
     seed: Callable[[Tables], DataFrame]
 
 
+# The closing columns hold what a row's line finally shipped and cost, where that supersedes what was booked.
 ORDER_UNITS = SeededTable(
-    "order_units", SCHEMAS["order_units"] + ", hold_mark string", ("unit_row_id",), seed=lambda t: t.order_units
+    "order_units",
+    f"""{SCHEMAS["order_units"]}, ext_list_price decimal(18,2), closing_quantity int, closing_price decimal(18,2),
+        closing_list_price decimal(18,2), hold_mark string""",
+    ("unit_row_id",),
+    seed=lambda t: t.order_units.selectExpr("*", "try_cast(list_price * quantity AS decimal(18,2)) AS ext_list_price"),
 )
 RESALE_LINES = SeededTable("resale_lines", SCHEMAS["resale_lines"], ("resale_line_id",), seed=lambda t: t.resale_lines)
 
@@ -108,6 +113,10 @@ class Workspace:
         """Make ``rows`` the whole table."""
         return self._write(table, rows, "replace")
 
+    def clear(self, table: Table) -> None:
+        """Put the table back to how it started."""
+        self.store.clear(table)
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Keep the result of a step that is not itself a change to a table."""
         return self._reopen(self.store.save(rows, "_results"))
