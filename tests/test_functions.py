@@ -51,8 +51,7 @@ CASES = {
     text.loose_pattern: {" AB - 10 ": "AB%10", "A_B%%": "A_B%", "  ": ""},
     text.support_package: {"SV-10-AB-201-12": "201", "SV-10-AB-2-12": "2-1", "205-SV": "205", "A-B-C-": ""},
     text.is_csv_line: {"a,,": True, '"a ""b"", c",d\\': True, '5" disk': False, '"open': False, '"a" ,b': False},
-    accounts.full_account: {"1.2.3.4.5.6.7.8": "1.2.3.4.5.6.7", "1..3": "1..3....", None: "......"},
-    accounts.is_complete: {"1.2.3.4.5.6.7": True, ".2.3.4.5.6.7": False, "1.2..4.5.6.7": False, "1.2.3.4.5.6.": False},
+    accounts.account_segments: {"1.2.3.4.5.6.7.8": [*"1234567"], "1..3": ["1", "", "3", *[""] * 4], None: [""] * 7},
 }
 
 
@@ -85,9 +84,10 @@ def test_fields_survive_a_round_trip_through_a_csv_writer(spark):
     assert evaluate(spark, text.csv_fields, lines) == lines
 
 
-def test_a_missing_replacement_leaves_its_segment_empty(spark):
-    rows = spark.createDataFrame([("1.2.3.4.5.6.7", "X"), ("1.2.3.4.5.6.7", None)], "account string, value string")
-    assert [row[0] for row in rows.select(accounts.with_segment("account", 5, "value")).collect()] == [
-        "1.2.3.4.X.6.7",
-        "1.2.3.4..6.7",
+def test_a_replacement_is_one_segment_whether_it_is_missing_or_holds_dots(spark):
+    rows = spark.createDataFrame(
+        [("1.2.3.4.5.6.7", value) for value in ("X", None, "A..B")], "account string, value string"
+    )
+    assert [row[0] for row in rows.select(accounts.account_segments("account", {5: "value"})).collect()] == [
+        [*"1234", value, *"67"] for value in ("X", "", "A..B")
     ]

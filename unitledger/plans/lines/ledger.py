@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.functions.accounts import NATURAL_SEGMENT, REGION_SEGMENT, full_account, is_complete, with_segment
+from unitledger.functions.accounts import NATURAL_SEGMENT, REGION_SEGMENT, account_segments
 from unitledger.operators.picks import first_row
 from unitledger.plans import masters
 from unitledger.plans.lines.attributes import attribute
@@ -33,30 +33,28 @@ def with_account_templates(lines: DataFrame, t: Tables) -> DataFrame:
 def with_ledger_accounts(lines: DataFrame, t: Tables) -> DataFrame:
     """The four accounts, with region and product filled into the defaults, and ``accounts_complete``.
 
-    Of the deferred revenue account, only the company segment is required.
+    Each also comes as an array, such as ``revenue_account_segments``. Of the deferred revenue
+    account, only the company segment is required.
     """
     by_category = masters.lookups(t, "DEFERRED_ACCOUNT").selectExpr(
         "upper(lookup_code) AS deferred_category", "lookup_code", "tag AS deferred_segment"
     )
     deferred = first_row(by_category, ["deferred_category"], "lookup_code", ["deferred_segment"])
-    complete = is_complete("revenue_account", "cogs_account", "deferred_cogs_account")
+    regional = {REGION_SEGMENT: "region_segment"}
+    accounts = {
+        "revenue_account": account_segments("revenue_template", regional | {NATURAL_SEGMENT: "sales_account"}),
+        "cogs_account": account_segments("revenue_template", regional | {NATURAL_SEGMENT: "cost_account"}),
+        "deferred_account": account_segments("unearned_template", {NATURAL_SEGMENT: "deferred_segment"}),
+        "deferred_cogs_account": account_segments("deferred_cogs_template"),
+    }
+    required = """concat(revenue_account_segments, cogs_account_segments, deferred_cogs_account_segments,
+        slice(deferred_account_segments, 1, 1))"""
     return (
         lines.join(t.small(deferred), F.expr("upper(product_category) = deferred_category"), "left")
-        .withColumns(
-            {
-                "revenue_account": full_account("revenue_template"),
-                "deferred_account": full_account("unearned_template"),
-                "deferred_cogs_account": full_account("deferred_cogs_template"),
-            }
+        .withColumns({f"{name}_segments": segments for name, segments in accounts.items()})
+        .selectExpr(
+            "* EXCEPT (deferred_category, deferred_segment)",
+            *[f"array_join({name}_segments, '.') AS {name}" for name in accounts],
+            f"NOT array_contains({required}, '') AS accounts_complete",
         )
-        .withColumn("revenue_account", with_segment("revenue_account", REGION_SEGMENT, "region_segment"))
-        .withColumns(
-            {
-                "revenue_account": with_segment("revenue_account", NATURAL_SEGMENT, "sales_account"),
-                "cogs_account": with_segment("revenue_account", NATURAL_SEGMENT, "cost_account"),
-                "deferred_account": with_segment("deferred_account", NATURAL_SEGMENT, "deferred_segment"),
-            }
-        )
-        .withColumn("accounts_complete", complete & F.expr("NOT startswith(deferred_account, '.')"))
-        .drop("deferred_category", "deferred_segment")
     )

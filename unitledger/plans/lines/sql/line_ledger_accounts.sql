@@ -16,6 +16,6 @@ SELECT line_id,
        concat(r[1], '.', r[2], '.', region, '.', r[4], '.', cost_account, '.', r[6], '.', r[7]) AS cogs_account,
        concat(u[1], '.', u[2], '.', u[3], '.', u[4], '.', deferred, '.', u[6], '.', u[7]) AS deferred_account,
        concat(w[1], '.', w[2], '.', w[3], '.', w[4], '.', w[5], '.', w[6], '.', w[7]) AS deferred_cogs_account,
-       NOT list_contains(string_split(concat_ws('.', revenue_account, cogs_account, deferred_cogs_account), '.'), '')
-           AND deferred_account NOT LIKE '.%' AS complete
+       len(list_filter(r[1:2] || [region, r[4], sales_account, cost_account] || r[6:7] || w[1:7] || [u[1]],
+                       lambda part: part <> '')) IS NOT DISTINCT FROM 16 AS complete
 FROM parts
