@@ -68,6 +68,29 @@ def test_sales_stay_within_their_purchase_order_while_returns_take_any_unit(run)
     ]
 
 
+def test_a_link_marks_every_unit_with_its_reference_whatever_the_product(run):
+    units = channel_units(1, {"serial_number": "SN1", "batch_id": 7}, {"item_id": 2, "po_number": "PO1", "batch_id": 7})
+    by_serial, by_order = {"serial_number": "SN1"}, {"item_id": 2, "po_number": "PO1", "quantity": 1}
+    lines = resales(1, {**by_serial, "quantity": 1}, by_order, {**by_serial, "quantity": -1}, by_order)
+
+    assert run(
+        "pos_link_by_po", "resale_line_id link_ref", resale_lines=lines, order_units=units
+    ) == [(2, None), (4, "7")]
+
+
+def test_a_coterm_needs_a_unit_that_is_unsold_at_its_turn(run):
+    units = channel_units(2, {"po_number": "PO1", "coterm_flag": "Y"})
+    sale = {"po_number": "po1", "quantity": 1}
+    coterm = {**sale, "item_number": "COTERM"}
+    lines = resales(2, sale, coterm, {**sale, "quantity": -1}, coterm, coterm)
+
+    assert run("pos_link_coterm", "resale_line_id link_ref", resale_lines=lines, order_units=units) == [
+        (2, None),
+        (4, "PO1"),
+        (5, None),
+    ]
+
+
 def test_returns_take_named_units_or_else_the_lowest_that_are_left(run):
     units = channel_units(
         1, *[{"line_id": 10, "serial_number": f"SN{n}", "contract_number": f"C{n}"} for n in range(1, 5)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.functions.money import money, money_total, plain_amount
-from unitledger.operators.joins import join_hot
+from unitledger.operators.joins import flag_matches, join_hot
 from unitledger.operators.picks import distinct_keys, summarize
 from unitledger.plans import masters
 from unitledger.plans.channel import pool
@@ -37,9 +37,11 @@ def inventory_report(t: Tables) -> DataFrame:
         "end_customer_name",
     )
     customers = masters.account(t, "account_id", "party_name AS customer", "account_number AS customer_number")
+    opening = t.opening_details.selectExpr("'H' AS source", "move_id AS source_id", "struct(*) AS opening")
     return (
         ending_inventory(t)
         .join(orders, "line_id", "left")
+        .join(opening, ["source", "source_id"], "left")
         .join(customers, "account_id", "left")
         .join(masters.products(t, "item_id", "item_number"), "item_id", "left")
         .withColumn("ext_list_price", money("list_price * quantity"))
@@ -49,6 +51,7 @@ def inventory_report(t: Tables) -> DataFrame:
             "order_type",
             "drop_ship",
             "order_number",
+            "opening.order_ref AS former_order",
             "ship_date",
             "po_number",
             "invoice_number",
@@ -56,7 +59,7 @@ def inventory_report(t: Tables) -> DataFrame:
             "item_number",
             "quantity",
             "serial_number",
-            "contract_number",
+            "coalesce(contract_number, opening.contract_number) AS contract_number",
             "net_price",
             "ext_net_price",
             "list_price",
@@ -64,7 +67,7 @@ def inventory_report(t: Tables) -> DataFrame:
             "cost_amount AS unit_cost",
             "ext_cost",
             "special_price_number",
-            "end_customer_name",
+            "coalesce(end_customer_name, opening.end_customer) AS end_customer_name",
             "unit_ref",
         )
     )
@@ -181,7 +184,11 @@ def _unsold_stock(t: Tables, invoices: DataFrame) -> DataFrame:
     consumed = distinct_keys(
         t.resale_lines.where("item_number = 'COTERM' AND link_doc IS NULL"), "link_ref AS po_number"
     )
-    stock = join_hot(shipped.unionByName(opening, allowMissingColumns=True), resold, ["unit_ref"], "left_anti")
-    return join_hot(stock, consumed, ["po_number"], "left_anti").withColumns(
-        {"ext_net_price": money("net_price * quantity"), "ext_cost": money("cost_amount * quantity")}
+    # Spark would push anti joins into both branches of the union, and compute their keys twice.
+    stock = flag_matches(shipped.unionByName(opening, allowMissingColumns=True), resold, "resold")
+    return (
+        flag_matches(stock.where("NOT resold"), consumed, "consumed")
+        .where("NOT consumed")
+        .drop("resold", "consumed")
+        .withColumns({"ext_net_price": money("net_price * quantity"), "ext_cost": money("cost_amount * quantity")})
     )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from unitledger.operators.joins import join_hot, occurring_in
 from unitledger.operators.merge import union_all
+from unitledger.operators.numbering import running_totals
 from unitledger.operators.picks import distinct_keys, summarize
 from unitledger.plans import masters
-from unitledger.plans.channel import pool
+from unitledger.plans.channel.pool import IS_ACCEPTED
 from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
 
@@ -17,19 +18,15 @@ from unitledger.sources.tables import Tables
 _IS_SERVICE_ITEM = "startswith(item_number, 'SV-1') OR startswith(item_number, 'SV') AND contains(item_number, 'Z')"
 
 
-def link_coterms(t: Tables, lines: DataFrame) -> DataFrame:
+def link_coterms(t: Tables, lines: DataFrame, pool: DataFrame, unit_links: DataFrame) -> DataFrame:
     """Links for pending co-term lines. ``link_ref`` is the purchase order as the units of ``source`` spell it.
 
-    A sale consumes that spelling for everybody. Each pass settles, for every purchase order, the
-    lines up to the first sale that links; so there are as many passes as spellings, usually one.
+    The order must still have a service unit that the earlier ``unit_links`` have left unsold. A sale consumes
+    its spelling for everybody. Each pass settles, for every purchase order, the lines up to the first sale
+    that links; so there are as many passes as spellings, usually one.
     """
-    spellings = _open_spellings(t, lines)
-    for source in ("opening", "shipped"):
-        options = spellings.selectExpr(f"holder AS {source}_holder", "po_key", f"spellings AS {source}")
-        lines = lines.join(options, [f"{source}_holder", "po_key"], "left")
     has_options = "cardinality(opening) > 0 OR cardinality(shipped) > 0"
-    waiting = lines.select("resale_line_id", "po_key", "turn", "is_sale", "opening", "shipped").where(has_options)
-
+    waiting = _with_open_spellings(t, lines, pool, unit_links)
     links = []
     while True:
         wishes = waiting.selectExpr("*", "IF(cardinality(opening) = 1, 'H', 'R') AS source").selectExpr(
@@ -53,11 +50,67 @@ def link_coterms(t: Tables, lines: DataFrame) -> DataFrame:
             return union_all(links).selectExpr("resale_line_id", "source", "link_ref", "string(NULL) AS link_doc")
 
 
-def _open_spellings(t: Tables, lines: DataFrame) -> DataFrame:
-    """Per holder and reported purchase order, its unconsumed spellings on unsold service units, in order."""
+def _with_open_spellings(t: Tables, lines: DataFrame, pool: DataFrame, unit_links: DataFrame) -> DataFrame:
+    """The lines that have any, with the spellings of their order that are in stock at their turn, per source.
+
+    Lines are sorted in among the changes to the stock of each spelling. Those of a spelling add up to nothing,
+    so one running total over all of them gives every line its own stock.
+    """
+    spelling = ["holder", "po_key", "po_number"]
+    changes = materialize(_stock_changes(_service_units(t, lines, pool), unit_links))
+    asks = lines.selectExpr(
+        "resale_line_id",
+        "po_key",
+        "turn",
+        "is_sale",
+        "stack(2, 'H', opening_holder, 'R', shipped_holder) AS (source, holder)",
+    )
+    asks = join_hot(asks, distinct_keys(changes, *spelling), ["holder", "po_key"], "inner").selectExpr("*", "1 AS era")
+    stocked = running_totals(union_all([changes, asks]), [*spelling, "era", "turn"], {"unsold": "change"})
+
+    # A purchase order may read like the reference of a unit, and is then consumed when that unit is sold.
+    sales = unit_links.where("is_sale").withColumnRenamed("link_ref", "po_number")
+    options = join_hot(
+        stocked.where("resale_line_id IS NOT NULL AND unsold > 0"),
+        summarize(sales, ["po_number"], "min(turn) AS consumed_at"),
+        ["po_number"],
+    ).where("(consumed_at < turn) IS NOT TRUE")
+    return summarize(
+        options,
+        ["resale_line_id", "po_key", "turn", "is_sale"],
+        "sort_array(collect_set(po_number) FILTER (WHERE source = 'H')) AS opening",
+        "sort_array(collect_set(po_number) FILTER (WHERE source = 'R')) AS shipped",
+    )
+
+
+def _service_units(t: Tables, lines: DataFrame, pool: DataFrame) -> DataFrame:
+    """The service units on the reported purchase orders, unless an earlier run has consumed their spelling."""
     service_items = masters.products(t, "item_id", "true AS service_item", where=_IS_SERVICE_ITEM)
-    units = pool.unit_pool(t).join(service_items, "item_id", "left")
-    units = occurring_in(units.where("IF(source = 'H', service_item, coterm_flag = 'Y')"), lines, "po_key")
-    consumed = distinct_keys(t.resale_lines.where(f"{pool.IS_ACCEPTED} AND quantity > 0"), "link_ref AS po_number")
-    available = join_hot(pool.with_resale_state(units, t).where("NOT sold"), consumed, ["po_number"], "left_anti")
-    return materialize(summarize(available, ["holder", "po_key"], "sort_array(collect_set(po_number)) AS spellings"))
+    units = pool.join(service_items, "item_id", "left").where("IF(source = 'H', service_item, coterm_flag = 'Y')")
+    consumed = distinct_keys(t.resale_lines.where(f"{IS_ACCEPTED} AND quantity > 0"), "link_ref AS po_number")
+    return join_hot(occurring_in(units, lines, "po_key"), consumed, ["po_number"], "left_anti")
+
+
+def _stock_changes(units: DataFrame, unit_links: DataFrame) -> DataFrame:
+    """When each unit starts and stops being unsold. Era 0 is before all turns, 1 among them and 2 after them.
+
+    A unit is returned at most once. So it is unsold at most twice: until its first sale, and from its return on.
+    """
+    moves = summarize(
+        unit_links.withColumnRenamed("link_ref", "unit_ref"),
+        ["unit_ref"],
+        "min(turn) FILTER (WHERE is_sale) AS first_sale",
+        "max(turn) FILTER (WHERE is_sale) AS last_sale",
+        "min(turn) FILTER (WHERE is_return) AS returned_at",
+    )
+    periods = """stack(2,
+        NOT sold, NULL, first_sale,
+        returned_at IS NOT NULL, returned_at, IF(last_sale > returned_at, last_sale, NULL)
+    ) AS (happens, since, until)"""
+    ends = "stack(2, IF(since IS NULL, 0, 1), since, 1, IF(until IS NULL, 2, 1), until, -1) AS (era, turn, change)"
+    return (
+        join_hot(units, moves, ["unit_ref"])
+        .selectExpr("*", periods)
+        .where("happens")
+        .selectExpr("holder", "po_key", "po_number", ends)
+    )

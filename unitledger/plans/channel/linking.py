@@ -7,26 +7,18 @@ for a unit as a return does, but changes nothing. Opening stock goes before ship
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from unitledger.operators.concurrency import together
-from unitledger.operators.joins import join_hot
-from unitledger.operators.merge import union_all
+from unitledger.operators.joins import join_hot, occurring_in
 from unitledger.operators.picks import summarize
 from unitledger.plans import masters
 from unitledger.plans.channel import pool
 from unitledger.plans.channel.link_coterm import link_coterms
-from unitledger.plans.channel.link_po import link_by_po
-from unitledger.plans.channel.link_serial import link_by_serial
+from unitledger.plans.channel.link_units import link_units
 from unitledger.plans.lines.costing import TOKEN_KIT
 from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
 
-# Per method, the plan that gives (resale_line_id, link_ref, link_doc, ...) for the lines that find a unit.
-METHODS = {"SERIAL": link_by_serial, "PO": link_by_po, "COTERM": link_coterms}
-
 _TURN = """struct(
     resale_batch_id,
     serial_number IS NULL AS no_serial, serial_number,
@@ -68,9 +60,8 @@ def pending_lines(t: Tables, resale_lines: DataFrame) -> DataFrame:
 
 
 def link_by_method(t: Tables, resale_lines: DataFrame, method: str) -> DataFrame:
-    """Every pending line of one of the ``METHODS`` with its link, which is null if it finds no unit."""
-    lines = materialize(pending_lines(t, resale_lines).where(f"method = '{method}'"))
-    return lines.join(METHODS[method](t, lines), "resale_line_id", "left")
+    """Every pending line of one method with its link, which is null if it finds no unit. All lines take their turns."""
+    return _tried_lines(t, resale_lines, coterms=method == "COTERM").where(f"method = '{method}'")
 
 
 def link_changes(t: Tables, resale_lines: DataFrame) -> DataFrame:
@@ -78,12 +69,12 @@ def link_changes(t: Tables, resale_lines: DataFrame) -> DataFrame:
 
     A pending line is LINKED or REJECTED. A sale is CLEARED when a later return links to its unit.
     """
-    lines = materialize(pending_lines(t, resale_lines))
-    links = together(
-        t.spark, *[partial(link, t, lines.where(f"method = '{method}'")) for method, link in METHODS.items()]
+    tried = materialize(_tried_lines(t, resale_lines))
+    returns = summarize(
+        tried.where(
+            "is_return AND link_ref IS NOT NULL AND method <> 'COTERM'"
+        ), ["link_ref"], "max(turn) AS returned_at"
     )
-    tried = materialize(lines.join(union_all(links), "resale_line_id", "left"))
-    returns = summarize(tried.where("is_return AND link_ref IS NOT NULL"), ["link_ref"], "max(turn) AS returned_at")
     outcome = """CASE
         WHEN link_ref IS NULL THEN 'REJECTED'
         WHEN is_sale AND turn < returned_at THEN 'CLEARED'
@@ -102,3 +93,18 @@ def link_changes(t: Tables, resale_lines: DataFrame) -> DataFrame:
         "outcome",
         "method IS NOT NULL AS was_pending",
     )
+
+
+def _tried_lines(t: Tables, resale_lines: DataFrame, coterms: bool = True) -> DataFrame:
+    """The pending lines with their links. Co-terms come last, since no other line depends on them."""
+    lines = materialize(pending_lines(t, resale_lines))
+    holders = lines.selectExpr("explode(array(opening_holder, shipped_holder)) AS holder")
+    units = materialize(
+        pool.with_credited(pool.with_resale_state(occurring_in(pool.unit_pool(t), holders, "holder"), t), t)
+    )
+    links = link_units(lines, units)
+    if coterms:
+        links = links.unionByName(
+            link_coterms(t, lines.where("method = 'COTERM'"), units, links), allowMissingColumns=True
+        )
+    return lines.join(links.drop("turn", "is_sale", "is_return"), "resale_line_id", "left")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.operators.picks import summarize
-from unitledger.plans.channel import inventory, jobs, linking, pool, sell_through
+from unitledger.plans.channel import audits, inventory, jobs, linking, pool, sell_through
 from unitledger.sources.tables import Tables
 from unitledger.sources.workspace import Workspace
 
@@ -112,6 +112,16 @@ def pos_repeated_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     return sell_through.repeated_serials(Tables.load(spark, data_dir))
 
 
+def sell_through_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel revenue and cost that resales release each month, and what stays deferred or came back."""
+    return audits.channel_revenue(Tables.load(spark, data_dir))
+
+
+def claim_resale_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each special-price claim against its resale, to find rebates paid twice or for units never resold."""
+    return audits.claim_findings(Tables.load(spark, data_dir))
+
+
 def partner_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many end customers and resellers each distributor, and the channel, reaches per quarter."""
     return sell_through.partner_reach(Tables.load(spark, data_dir))
