@@ -94,12 +94,19 @@ def test_suggestions_recover_products_from_slips_they_have_not_seen(spark, sampl
     serial, serial_item = t.install_base.groupBy("serial_number").agg(
         {"item_id": "min"}
     ).dropna().orderBy("serial_number").first()
+    item_id, number = max(t.products.select("item_id", "item_number").collect(), key=lambda row: (len(row[1]), row))
+    two_slips = f"{number[0]}jj{number[1:]}"
     rows = spark.createDataFrame(
-        [*[(text, None) for text in truth], ("the box", serial)], "item_number string, serial_number string"
+        [*[(text, None) for text in (*truth, two_slips, "?")], ("the box", serial)],
+        "item_number string, serial_number string",
     )
 
     suggested = suggestions.suggest_items(t, rows).collect()
     hits = [row.suggestion_rank for row in suggested if truth.get(row.item_text) == row.item_id]
     assert len(hits) > 0.9 * len(truth)
     assert hits.count(1) > 0.7 * len(truth)
-    assert [(row.item_id, row.evidence) for row in suggested if row.item_text == "the box"] == [(serial_item, "SERIAL")]
+    best = {row.item_text: (row.item_id, row.evidence) for row in suggested if row.suggestion_rank in (1, None)}
+    assert [best[text] for text in ("the box", two_slips, "?")] == [
+        (serial_item, "SERIAL"), (item_id, "LIKENESS"), (None, None)
+    ]
+    assert max(row.suggestion_rank or 0 for row in suggested) > 3

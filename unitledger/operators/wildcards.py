@@ -1,8 +1,9 @@
 """Join wildcard patterns to the texts they match, where both sides may be large.
 
 A text can only match if it shares the pattern's literal pieces: its head and tail, and every
-run between two wildcards. Each pattern joins on one probe, made of its two ends or of a longer
-piece in between, and only the texts that answer it are tested in full. No match is lost.
+run between two wildcards. So a pattern has several probes: its two ends, and each piece in between.
+The texts that answer each probe are counted, the pattern joins on its rarest one, and only the
+texts that answer that are tested in full. No match is lost.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.operators.joins import join_hot
+from unitledger.operators.joins import join_hot, occurring_in
+from unitledger.operators.picks import summarize
+from unitledger.sources.scratch import materialize
 
 # A probe uses at most this many characters of a piece. That bounds the number of probe shapes,
 # which are collected, at 25 * 25 + 24 whatever the data holds.
@@ -27,39 +30,43 @@ def join_patterns(patterns: DataFrame, texts: DataFrame, text: str) -> DataFrame
     matches = join_hot(
         texts.withColumn("pattern", F.col(text)), patterns.where(~is_wild).distinct(), ["pattern"], "inner"
     )
+    candidates = candidate_pairs(patterns.where(is_wild).distinct(), texts, text)
+    return matches.unionByName(candidates.where(F.regexp_like(text, _as_regex("pattern"))))
 
-    shapes = sorted(_with_probe(patterns.where(is_wild)).select("_head", "_tail", "_inner").distinct().collect())
-    if shapes:
-        probes = _with_probe(patterns.where(is_wild).distinct()).select("_probe", "pattern")
-        candidates = _answered_probes(texts, text, shapes).join(probes, "_probe").drop("_probe")
-        matches = matches.unionByName(candidates.where(F.regexp_like(text, _as_regex("pattern"))))
-    return matches
+
+def candidate_pairs(patterns: DataFrame, texts: DataFrame, text: str) -> DataFrame:
+    """The rows of ``texts``, each with those of the distinct wildcard ``patterns`` whose rarest probe it answers."""
+    probes = materialize(_probes(patterns))
+    shapes = sorted(probes.select("_head", "_tail", "_inner").distinct().collect())
+    if not shapes:
+        return texts.withColumn("pattern", F.col(text)).where("false")
+    answers = materialize(occurring_in(_answered_probes(texts, text, shapes), probes, "_probe"))
+    counted = join_hot(probes, summarize(answers, ["_probe"], "count(*) AS _texts"), ["_probe"])
+    rarest = summarize(counted, ["pattern"], "min_by(_probe, struct(coalesce(_texts, 0), _probe)) AS _probe")
+    return answers.join(rarest, "_probe").drop("_probe")
 
 
 def _probe(text: str, piece: str) -> str:
     return f"xxhash64(_head, _tail, left({text}, _head), right({text}, _tail), left({piece}, _inner)) AS _probe"
 
 
-def _with_probe(patterns: DataFrame) -> DataFrame:
-    """Add each pattern's probe and its shape: the lengths of the head and tail, or of the inner piece."""
-    longest_inner = "array_max(transform(slice(_pieces, 2, size(_pieces) - 2), piece -> (length(piece), piece))).piece"
+def _probes(patterns: DataFrame) -> DataFrame:
+    """Each pattern once per probe, with its shape: the lengths of the head and tail, or of the inner piece."""
+
+    def used(piece: str) -> str:
+        return f"least(length({piece}), {PIECE_LENGTH})"
+
     return (
         patterns.selectExpr("pattern", "split(pattern, '[%_]+') AS _pieces")
-        .selectExpr(
-            "pattern",
-            "length(element_at(_pieces, 1)) AS _head",
-            "length(element_at(_pieces, -1)) AS _tail",
-            f"coalesce({longest_inner}, '') AS _piece",
-        )
-        .selectExpr("*", "length(_piece) > _head + _tail AS _inside")
+        .selectExpr("*", "explode(array_append(slice(_pieces, 2, size(_pieces) - 2), '')) AS _piece")
         .selectExpr(
             "pattern",
             "_piece",
-            f"IF(_inside, 0, least(_head, {PIECE_LENGTH})) AS _head",
-            f"IF(_inside, 0, least(_tail, {PIECE_LENGTH})) AS _tail",
-            f"IF(_inside, least(length(_piece), {PIECE_LENGTH}), 0) AS _inner",
+            f"IF(_piece = '', {used('element_at(_pieces, 1)')}, 0) AS _head",
+            f"IF(_piece = '', {used('element_at(_pieces, -1)')}, 0) AS _tail",
+            f"{used('_piece')} AS _inner",
         )
-        .selectExpr("*", _probe("pattern", "_piece"))
+        .selectExpr("* EXCEPT (_piece)", _probe("pattern", "_piece"))
     )
 
 

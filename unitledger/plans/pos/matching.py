@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.functions.text import loose_pattern
+from unitledger.functions.text import loose_pattern, yes_no
+from unitledger.operators.joins import flag_matches
 from unitledger.operators.picks import distinct_keys, only_row, summarize
 from unitledger.operators.wildcards import join_patterns
 from unitledger.sources.scratch import materialize
@@ -35,26 +36,27 @@ def match_serials(t: Tables, texts: DataFrame) -> DataFrame:
     The tiers are an EXACT installed serial, the text as a WILDCARD pattern for installed serials,
     and that pattern among the serials of distributors' OPENING stock.
     """
-    texts = materialize(texts.withColumns({"serial": F.trim("serial_text"), "pattern": loose_pattern("serial_text")}))
-    installed = t.install_base.where("serial_number IS NOT NULL").selectExpr(
-        "serial_number AS serial", "item_id", "true AS installed"
-    )
+    texts = _with_exact_serials(t, texts)
     opening = t.stock_moves.where("source_code = 'MA' AND from_serial IS NOT NULL").selectExpr(
         "trim(from_serial) AS serial", "item_id", "false AS installed"
     )
-    exact = summarize(
-        installed.join(texts.select("serial"), "serial", "left_semi"),
-        ["serial"],
-        f"{_sole('item_id', 'true')} AS exact",
-    )
     loose = summarize(
-        join_patterns(texts, installed.union(opening), "serial"),
+        join_patterns(texts.where("exact IS NULL"), _installed(t).union(opening).distinct(), "serial"),
         ["pattern"],
         f"IF({_sole('serial', 'installed')} IS NULL, NULL, {_sole('item_id', 'installed')}) AS wildcard",
         f"{_sole('item_id', 'NOT installed')} AS opening",
     )
-    candidates = texts.join(exact, "serial", "left").join(loose, "pattern", "left")
-    return _first_tier(candidates, "exact", "wildcard", "opening").drop("serial", "pattern")
+    candidates = texts.join(loose, "pattern", "left")
+    return _first_tier(candidates, "exact", "wildcard", "opening").drop("serial", "pattern", "known")
+
+
+def flag_known_serials(t: Tables, texts: DataFrame) -> DataFrame:
+    """Per distinct ``serial_text``, ``serial_exists``: Y if it equals or matches any installed serial."""
+    texts = _with_exact_serials(t, texts)
+    matches = join_patterns(texts.where("known IS NULL"), distinct_keys(_installed(t), "serial"), "serial")
+    return flag_matches(texts, distinct_keys(matches, "pattern"), "matched").select(
+        "serial_text", yes_no("serial <> '' AND (known OR matched)").alias("serial_exists")
+    )
 
 
 def products_by(t: Tables, spelling: str, key: str, item: str) -> DataFrame:
@@ -79,6 +81,20 @@ def serial_texts(rows: DataFrame) -> DataFrame:
     return distinct_keys(rows, "serial_number AS serial_text")
 
 
+def _installed(t: Tables) -> DataFrame:
+    return t.install_base.where("serial_number IS NOT NULL").selectExpr(
+        "serial_number AS serial", "item_id", "true AS installed"
+    )
+
+
+def _with_exact_serials(t: Tables, texts: DataFrame) -> DataFrame:
+    """Add each text's ``pattern``, whether it is a ``known`` serial as it stands, and that serial's only item."""
+    texts = materialize(texts.withColumns({"serial": F.trim("serial_text"), "pattern": loose_pattern("serial_text")}))
+    reported = _installed(t).join(texts.select("serial"), "serial", "left_semi")
+    exact = summarize(reported, ["serial"], "true AS known", f"{_sole('item_id', 'true')} AS exact")
+    return materialize(texts.join(exact, "serial", "left"))
+
+
 def _sole(value: str, condition: str) -> str:
     """SQL aggregate: the one distinct value among the rows that meet the condition, else null."""
     lowest, highest = (f"{pick}({value}) FILTER (WHERE {condition})" for pick in ("min", "max"))

@@ -1,9 +1,10 @@
 """Likely products for the item texts that no rule matches.
 
-Three kinds of evidence each give a product a chance between 0 and 1:
+Four kinds of evidence each give a product a chance between 0 and 1:
 
 * SPELLING: the text is, or is a slip away from, a known way of writing the product. Known ways are
   its item number, its aliases and every text that the rules have matched to it.
+* LIKENESS: for a text with no such spelling, the pairs of characters that it shares with the item number.
 * SERIAL: rows with this text carry serials of the product.
 * PATTERN: read as a wildcard pattern, the text fits the product among others.
 
@@ -22,11 +23,9 @@ from unitledger.plans.pos import matching
 from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
 
-SUGGESTIONS_PER_TEXT = 3
-
 # The chance that each kind of evidence gives at its strongest. A serial is weaker than a spelling,
 # because the serial of a bundle belongs to the device in it.
-SPELLING_CHANCE, SERIAL_CHANCE, PATTERN_CHANCE = 0.95, 0.8, 0.4
+SPELLING_CHANCE, SERIAL_CHANCE, LIKENESS_CHANCE, PATTERN_CHANCE = 0.95, 0.8, 0.7, 0.4
 
 # Each edit between two spellings multiplies their chance by this.
 EDIT_PENALTY = 0.9
@@ -38,15 +37,20 @@ _SPELLING = "regexp_replace(upper(item_text), '[^A-Z0-9]', '')"
 
 
 def suggest_items(t: Tables, rows: DataFrame) -> DataFrame:
-    """Per unmatched item text of distributor ``rows``, the best products by ``score``, with their ``evidence``."""
+    """Per unmatched item text of distributor ``rows``, every product with any ``evidence``, ranked by ``score``.
+
+    Equal scores share a rank, and nothing is cut; filter on the rank for a short list. A text for which
+    nothing speaks at all has one row without a product.
+    """
     sent = rows.where("item_number IS NOT NULL").selectExpr("item_number AS item_text", "serial_number AS serial_text")
     sent = materialize(summarize(sent, sent.columns, "count(*) AS row_count"))
     texts = materialize(matching.match_items(t, summarize(sent, ["item_text"], "sum(row_count) AS row_count")))
     matched = texts.where("item_id IS NOT NULL")
     unmatched = texts.where("item_id IS NULL").select("item_text", "row_count")
 
+    spelled = materialize(_by_spelling(t, unmatched, matched))
     evidence = (
-        _by_spelling(t, unmatched, matched)
+        spelled.unionByName(_by_likeness(t, unmatched.join(spelled, "item_text", "left_anti")))
         .unionByName(_by_serial(t, sent.join(unmatched, "item_text", "left_semi")))
         .unionByName(_by_pattern(t, unmatched))
     )
@@ -58,14 +62,14 @@ def suggest_items(t: Tables, rows: DataFrame) -> DataFrame:
     )
     popularity = t.small(summarize(matched, ["item_id"], "sum(row_count) / (sum(row_count) + 5) AS popularity"))
     score = f"round(chance * (1 - {POPULARITY_SHARE} * (1 - coalesce(popularity, 0))), 4)"
-    return (
+    ranked = (
         candidates.join(popularity, "item_id", "left")
         .join(masters.products(t, "item_id", "item_number"), "item_id")
         .selectExpr("*", f"{score} AS score")
-        .selectExpr("*", "row_number() OVER (PARTITION BY item_text ORDER BY score DESC, item_id) AS suggestion_rank")
-        .where(f"suggestion_rank <= {SUGGESTIONS_PER_TEXT}")
-        .join(unmatched, "item_text")
-        .select("item_text", "row_count", "suggestion_rank", "item_id", "item_number", "score", "evidence")
+        .selectExpr("*", "rank() OVER (PARTITION BY item_text ORDER BY score DESC) AS suggestion_rank")
+    )
+    return unmatched.join(ranked, "item_text", "left").select(
+        "item_text", "row_count", "suggestion_rank", "item_id", "item_number", "score", "evidence"
     )
 
 
@@ -91,6 +95,25 @@ def _with_variants(rows: DataFrame, spelling: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array_distinct({shortened})) AS variant")
 
 
+def _by_likeness(t: Tables, texts: DataFrame) -> DataFrame:
+    """Shared pairs of characters bring a text and an item number together; they and the edits between them score."""
+    typed = _with_pairs(texts.selectExpr("item_text", f"{_SPELLING} AS typed"), "typed")
+    known = t.products.selectExpr("item_id", "item_number AS item_text").selectExpr("item_id", f"{_SPELLING} AS known")
+    alike = summarize(
+        typed.join(_with_pairs(known, "known"), "pair"),
+        ["item_text", "typed", "item_id", "known"],
+        "count(*) AS shared",
+    )
+    overlap = "2 * shared / (length(typed) + length(known) - 2)"
+    closeness = "1 - levenshtein(typed, known) / greatest(length(typed), length(known))"
+    chance = f"{LIKENESS_CHANCE} * pow(({overlap} + {closeness}) / 2, 2)"
+    return alike.selectExpr("item_text", "item_id", f"{chance} AS chance", "'LIKENESS' AS kind")
+
+
+def _with_pairs(rows: DataFrame, spelling: str) -> DataFrame:
+    return rows.selectExpr("*", f"explode(array_distinct(regexp_extract_all({spelling}, '(?=(..))'))) AS pair")
+
+
 def _by_serial(t: Tables, sent: DataFrame) -> DataFrame:
     serials = matching.match_serials(t, distinct_keys(sent, "serial_text")).where("item_id IS NOT NULL")
     votes = summarize(join_hot(sent, serials, ["serial_text"], "inner"), ["item_text", "item_id"], "count(*) AS votes")
