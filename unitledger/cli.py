@@ -21,6 +21,7 @@ from unitledger.streaming.runner import Arrivals
 _OPTIONS = {
     "mode": {"help": "which stages to run; by default ALL"},
     "path": {"help": "a distributor file or a folder of them; by default the pos_rows table"},
+    "one_by_one": {"action": "store_true", "help": "judge each load of a file by its own rows alone"},
     "file_name": {"help": "only this distributor file"},
     "status": {"help": "only rows with this status"},
     "order_number": {"type": int, "help": "only this order"},

@@ -19,9 +19,8 @@ def expand_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame
     Long ranges are cut into chunks that are dealt out over the cluster before they are expanded,
     so a single row can yield any number of rows. An empty or unknown range yields none.
     """
-    chunks = rows.where(f"{first} <= {last}").selectExpr(
-        "*", f"explode(sequence(bigint({first}), bigint({last}), {CHUNK_ROWS})) AS _chunk"
-    )
+    starts = f"IF({first} <= {last}, sequence(bigint({first}), bigint({last}), {CHUNK_ROWS}), NULL)"
+    chunks = rows.selectExpr("*", f"explode({starts}) AS _chunk")
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,18 @@ from unitledger.sources.tables import Tables
 
 BATCH_KEY = ["batch_number", "file_name", "account_id"]
 
+# How far a failed row blocks: all staged loads of its file's name, or only its own load.
+WHOLE_FILE = ("file_name",)
+OWN_LOAD = ("batch_number", "file_name")
+
 
-def blocked_files(units: DataFrame) -> DataFrame:
-    """The names of files with a failed row in any of their batches."""
-    return distinct_keys(units.where("status = 'E'"), "file_name")
+def blocked_files(units: DataFrame, reach: Sequence[str] = WHOLE_FILE) -> DataFrame:
+    """The file names, or the single loads, that have a failed row."""
+    return distinct_keys(units.where("status = 'E'"), *reach)
 
 
-def batch_headers(units: DataFrame) -> DataFrame:
-    """One resale batch per load, file and distributor with valid rows, unless the file is blocked."""
+def batch_headers(units: DataFrame, reach: Sequence[str] = WHOLE_FILE) -> DataFrame:
+    """One resale batch per load, file and distributor with valid rows, unless it is blocked."""
     headers = (
         units.where("status = 'V'")
         .groupBy(BATCH_KEY)
@@ -32,7 +38,7 @@ def batch_headers(units: DataFrame) -> DataFrame:
             F.expr("coalesce(max(date_invoiced), max(date_shipped)) AS end_date"),
         )
     )
-    return join_hot(headers, blocked_files(units), ["file_name"], "left_anti").select(headers.columns)
+    return join_hot(headers, blocked_files(units, reach), reach, "left_anti").select(headers.columns)
 
 
 def resale_lines(t: Tables, units: DataFrame, headers: DataFrame) -> DataFrame:

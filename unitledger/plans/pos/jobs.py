@@ -1,7 +1,13 @@
-"""The distributor upload and its steps."""
+"""The distributor upload and its steps.
+
+A load is one delivery of one file. The staging tables hold only the loads of the latest upload, so that old
+failures cannot block a corrected file. What became of each load is kept in ``LOAD_LOG``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +36,15 @@ LOADED_FILES = Table(
     "batch_number bigint, file_name string, file_path string, loaded_at timestamp_ntz, last_record_id bigint",
     tuple(_FILE),
 )
+_LOAD_COUNTS = (
+    "data_lines", "rejected_lines", "unit_rows", "valid_rows", "error_rows", "unchecked_rows", "interfaced_rows"
+)
+LOAD_LOG = Table(
+    "pos_load_log",
+    f"batch_number bigint, file_name string, {', '.join(f'{name} bigint' for name in _LOAD_COUNTS)}, outcome string",
+    tuple(_FILE),
+)
+STAGED_LOADS = Table("pos_staged_loads", "batch_number bigint, file_name string")
 LOADED_LINES = Table(
     "pos_loaded_lines", f"{_LINE_DDL}, line_no int, line_text string, well_formed boolean, fields array<string>"
 )
@@ -76,16 +91,18 @@ EXCEPTION_COLUMNS = (
 )
 
 
-def upload(ws: Workspace, path: str | None = None, mode: str = "ALL") -> DataFrame:
+def upload(ws: Workspace, path: str | None = None, mode: str = "ALL", one_by_one: bool = False) -> DataFrame:
     """Take distributor files, or else the ``pos_rows`` table, from raw lines to linked resale lines.
 
     Mode L only loads, and AS parses and splits. V validates, interfaces, links and reports; VI only
-    interfaces and links; R only reports. Returns how far each file has come. After a stop, the
-    same call resumes the run.
+    interfaces and links; R only reports. A failed row blocks all loads of its file's name in this upload.
+    With ``one_by_one`` it blocks only its own, as if each load were uploaded alone. Returns how far
+    every load so far has come. After a stop, the same call resumes the run.
     """
     if mode not in MODES:
         raise ValueError(f"Unknown upload mode {mode!r}; expected one of {MODES}")
-    with ws.run("upload", path, mode):
+    reach = interface.OWN_LOAD if one_by_one else interface.WHOLE_FILE
+    with ws.run("upload", path, mode, one_by_one):
         if mode in ("L", "ALL"):
             load_files(ws, path)
         if mode in ("AS", "ALL"):
@@ -93,8 +110,14 @@ def upload(ws: Workspace, path: str | None = None, mode: str = "ALL") -> DataFra
                 split_lines(ws, parse_lines(ws, ws.read(LOADED_LINES)))
         if mode in ("V", "ALL"):
             validate_rows(ws)
+        with ws.store.transaction():
+            if mode in ("V", "VI", "ALL"):
+                interface_files(ws, reach)
+            if mode != "R":
+                _log_loads(ws, reach)
         if mode in ("V", "VI", "ALL"):
-            channel.link_lines(ws, interface_files(ws))
+            untried = ws.read(RESALE_BATCHES).join(ws.read(channel.LINK_COUNTS), "resale_batch_id", "left_anti")
+            channel.link_lines(ws, untried)
         if mode in ("V", "R", "ALL"):
             report_exceptions(ws)
     return upload_summary(ws)
@@ -102,7 +125,11 @@ def upload(ws: Workspace, path: str | None = None, mode: str = "ALL") -> DataFra
 
 @step
 def load_files(ws: Workspace, path: str | None = None) -> DataFrame:
-    """Replace the staging table with the data lines of the files at ``path``, or of ``pos_rows``. Returns them."""
+    """Clear all staging, and fill it with the data lines of the files at ``path``, or of ``pos_rows``. Returns them.
+
+    Loads that are presented again are left out if they are settled. Rows that a stream has staged are cleared
+    too, so those must be taken through mode V first.
+    """
     raw = ws.source.pos_rows if path is None else materialize(_read_files(ws, path))
     loads = summarize(
         raw.selectExpr("*", parsing.FILE_NAME),
@@ -111,8 +138,13 @@ def load_files(ws: Workspace, path: str | None = None) -> DataFrame:
         "max(loaded_at) AS loaded_at",
         "max(record_id) AS last_record_id",
     )
+    settled = _settled_loads(ws, loads)
+    ws.clear(PARSED_LINES)
+    ws.clear(UNIT_ROWS)
     loaded, _ = together(
-        ws.spark, lambda: ws.replace(LOADED_LINES, parsing.load_lines(raw)), lambda: ws.upsert(LOADED_FILES, loads)
+        ws.spark,
+        lambda: ws.replace(LOADED_LINES, _without(parsing.load_lines(raw), settled)),
+        lambda: ws.replace(STAGED_LOADS, ws.upsert(LOADED_FILES, _without(loads, settled))),
     )
     ws.upsert(REJECTED_LINES, parsing.malformed_lines(loaded))
     return loaded
@@ -157,13 +189,13 @@ def revalidate_file(ws: Workspace, file_name: str | None = None) -> DataFrame:
 
 
 @step
-def interface_files(ws: Workspace) -> DataFrame:
+def interface_files(ws: Workspace, reach: Sequence[str] = interface.WHOLE_FILE) -> DataFrame:
     """Append resale batches and lines for the valid rows of unblocked files, mark those P, and return the batches."""
     t = ws.tables
     units = ws.read(UNIT_ROWS)
     last_batch_id, last_line_id = highest(t.resale_lines, "resale_batch_id", "resale_line_id")
-    headers = number_rows(interface.batch_headers(units), interface.BATCH_KEY, "resale_batch_id", after=last_batch_id)
-    headers = ws.append(RESALE_BATCHES, headers)
+    headers = interface.batch_headers(units, reach)
+    headers = ws.append(RESALE_BATCHES, number_rows(headers, interface.BATCH_KEY, "resale_batch_id", last_batch_id))
     lines = number_rows(interface.resale_lines(t, units, headers), UNIT_ROWS.key, "resale_line_id", after=last_line_id)
     lines = ws.append(RESALE_LINES, lines)
     ws.update(UNIT_ROWS, lines.selectExpr(*UNIT_ROWS.key, "'P' AS status"))
@@ -180,11 +212,46 @@ def report_exceptions(ws: Workspace, file_name: str | None = None, status: str |
 
 
 def upload_summary(ws: Workspace) -> DataFrame:
-    """Per loaded batch and file, how far its lines have come, and whether it is INTERFACED, BLOCKED or EMPTY."""
+    """Per load, how far its lines have come, whether it is INTERFACED, BLOCKED or EMPTY, and how many were linked."""
+    tried = ws.read(RESALE_BATCHES).join(ws.read(channel.LINK_COUNTS), "resale_batch_id")
+    links = summarize(tried, _FILE, "sum(linked) AS linked_rows")
+    return ws.read(LOAD_LOG).join(links, _FILE, "left").fillna({"linked_rows": 0})
+
+
+def load_history(ws: Workspace) -> DataFrame:
+    """The loads of each file name in turn: whether one corrects a blocked load, and whether one went through before."""
+    earlier = "PARTITION BY file_name ORDER BY batch_number"
+    through = "outcome = 'INTERFACED'"
+    return ws.read(LOAD_LOG).selectExpr(
+        *_FILE,
+        f"row_number() OVER ({earlier}) AS attempt",
+        "valid_rows",
+        "error_rows",
+        "outcome",
+        "interfaced_rows",
+        f"{through} AND lag(outcome) OVER ({earlier}) <=> 'BLOCKED' AS corrected",
+        f"count_if({through}) OVER ({earlier}) > int({through}) AS interfaced_before",
+    )
+
+
+def _settled_loads(ws: Workspace, presented: DataFrame) -> DataFrame:
+    """The loads that were interfaced, and the blocked ones that a new or interfaced load of their name follows."""
+    log, interfaced = ws.read(LOAD_LOG), ws.read(RESALE_BATCHES).select(_FILE)
+    successors = interfaced.union(_without(presented, log).select(_FILE))
+    latest = summarize(successors, ["file_name"], "max(batch_number) AS latest")
+    replaced = log.where("outcome = 'BLOCKED'").join(latest, "file_name").where("batch_number < latest")
+    return interfaced.union(replaced.select(_FILE))
+
+
+def _without(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    return rows.join(loads, _FILE, "left_anti").select(rows.columns)
+
+
+@step
+def _log_loads(ws: Workspace, reach: Sequence[str]) -> None:
     units = ws.read(UNIT_ROWS)
-    batches = ws.read(RESALE_BATCHES)
     tallies = [
-        (ws.read(LOADED_FILES), {}),
+        (ws.read(STAGED_LOADS), {}),
         (ws.read(PARSED_LINES), {"data_lines": "1", "rejected_lines": "reject_reason IS NOT NULL"}),
         (
             units.where("split_no > 0"),
@@ -193,24 +260,18 @@ def upload_summary(ws: Workspace) -> DataFrame:
                 "valid_rows": "status IN ('V', 'P')",
                 "error_rows": "status = 'E'",
                 "unchecked_rows": "status = 'N'",
+                "interfaced_rows": "status = 'P'",
             },
         ),
-        (batches, {"interfaced_rows": "line_count"}),
-        (batches.join(ws.read(channel.LINK_COUNTS), "resale_batch_id"), {"linked_rows": "linked"}),
     ]
     parts = [
         rows.selectExpr(*_FILE, *[f"bigint({term}) AS {name}" for name, term in terms.items()])
         for rows, terms in tallies
     ]
-    totals = summarize(
-        union_all(parts),
-        _FILE,
-        *[f"coalesce(sum({name}), 0) AS {name}" for _, terms in tallies for name in terms],
-    )
+    totals = summarize(union_all(parts), _FILE, *[f"coalesce(sum({name}), 0) AS {name}" for name in _LOAD_COUNTS])
     outcome = "CASE WHEN interfaced_rows > 0 THEN 'INTERFACED' WHEN blocked THEN 'BLOCKED' ELSE 'EMPTY' END"
-    return flag_matches(totals, interface.blocked_files(units), "blocked").selectExpr(
-        *totals.columns[:-1], f"{outcome} AS outcome", "linked_rows"
-    )
+    judged = flag_matches(totals, interface.blocked_files(units, reach), "blocked")
+    ws.upsert(LOAD_LOG, judged.selectExpr(*totals.columns, f"{outcome} AS outcome"))
 
 
 def _read_files(ws: Workspace, path: str) -> DataFrame:

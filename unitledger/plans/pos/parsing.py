@@ -10,6 +10,7 @@ from unitledger.functions.money import typed_amount
 from unitledger.functions.text import csv_fields, is_csv_line, serial_tokens, typed_quantity
 from unitledger.operators.joins import join_contained, join_hot
 from unitledger.operators.picks import summarize
+from unitledger.operators.ranges import expand_range
 from unitledger.plans import masters
 from unitledger.sources.tables import Tables
 
@@ -136,26 +137,25 @@ def split_units(parsed: DataFrame) -> DataFrame:
     A line for several units gives one row per listed serial or, without serials, per unit.
     The line itself stays beside them as ``split_no`` 0 with status S.
     """
-    serials = (
-        F.when(F.expr("NOT several"), F.array("serial_number"))
-        .when(F.expr("serial_number IS NULL"), F.expr("array_repeat(serial_number, abs(quantity) + 1)"))
-        .otherwise(F.concat(F.array("serial_number"), serial_tokens("serial_number")))
-    )
-    return (
+    lines = (
         parsed.where("reject_reason IS NULL")
         .selectExpr(
             "record_id", "batch_number", "file_name", "loaded_by", *FIELDS, "(abs(quantity) > 1) IS TRUE AS several"
         )
-        .select("*", F.posexplode(serials).alias("position", "unit_serial"))
+        .withColumn("serials", F.when(F.col("several"), serial_tokens("serial_number")))
+    )
+    last_split = "IF(several, coalesce(array_size(serials), abs(quantity)), 1)"
+    return (
+        expand_range(lines, "IF(several, 0, 1)", last_split, "split_no")
         .withColumns(
             {
-                "split_no": F.expr("IF(several, position, 1)"),
-                "status": F.expr("IF(several AND position = 0, 'S', 'N')"),
-                "quantity": F.expr("IF(several AND position > 0, IF(quantity < 0, -1, 1), quantity)"),
-                "serial_number": F.col("unit_serial"),
+                "split_no": F.expr("int(split_no)"),
+                "status": F.expr("IF(split_no = 0, 'S', 'N')"),
+                "quantity": F.expr("IF(several AND split_no > 0, IF(quantity < 0, -1, 1), quantity)"),
+                "serial_number": F.expr("IF(several AND split_no > 0, serials[int(split_no) - 1], serial_number)"),
             }
         )
-        .drop("several", "position", "unit_serial")
+        .drop("several", "serials")
     )
 
 

@@ -17,6 +17,13 @@ def pos_upload_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.upload(Workspace.trial(spark, data_dir))
 
 
+def pos_reload_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload every load on its own merits, so that a corrected file goes through. Returns each file's history."""
+    ws = Workspace.trial(spark, data_dir)
+    jobs.upload(ws, one_by_one=True)
+    return jobs.load_history(ws)
+
+
 def pos_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines of distributor files into staging as text fields, stamped with file name and batch."""
     return jobs.load_files(Workspace.trial(spark, data_dir)).drop("loaded_by", "line_text")
@@ -56,6 +63,12 @@ def pos_serial_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_serials(t, matching.serial_texts(_units(t)))
 
 
+def pos_serial_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each reported serial is installed at all, which tells unknown serials from ambiguous ones."""
+    t = Tables.load(spark, data_dir)
+    return matching.flag_known_serials(t, matching.serial_texts(_units(t)))
+
+
 def pos_partner_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account, party and primary sites of the distributor behind each accepted line."""
     t = Tables.load(spark, data_dir)
@@ -96,7 +109,7 @@ def pos_shipment_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pos_item_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest products for each item text that no rule matches, so that clerks can add aliases."""
+    """The likely products, ranked, for each item text that no rule matches, so that clerks can add aliases."""
     t = Tables.load(spark, data_dir)
     return suggestions.suggest_items(t, _units(t))
 
