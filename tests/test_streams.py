@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.stops import Stop
 from tests.support.tables import bag, connect, expected
-from unitledger.plans.events.jobs import RELEASE_EVENTS
+from unitledger.plans.events.jobs import RELEASE_EVENTS, release_events
 from unitledger.plans.events.registrations import DEFAULT_CUTOFF
 from unitledger.sources import filesystem
 from unitledger.statements import statement
@@ -20,7 +20,7 @@ STREAMS = {
     "registration_release_stream": (
         lambda *args: jobs.release_registrations(*args, DEFAULT_CUTOFF), "inbound_feed", RELEASE_EVENTS
     ),
-    "cash_receipt_stream": (jobs.release_receipts, "inbound_feed", jobs.RELEASED_RECEIPTS),
+    "cash_receipt_stream": (jobs.release_receipts, "inbound_feed", RELEASE_EVENTS),
     "auto_start_latest_stream": (jobs.track_auto_starts, "inbound_feed", jobs.LATEST_AUTO_STARTS),
     "pos_file_stream": (jobs.take_in_files, "pos_rows", jobs.FILE_TOTALS),
     "order_queue_stream": (jobs.consume_order_queue, "order_lines", jobs.QUEUE_OUTCOMES),
@@ -67,3 +67,13 @@ def test_a_running_queue_stream_sees_order_lines_that_land_after_its_start(works
     stream.stop()
 
     assert bag(ws.read(jobs.QUEUE_OUTCOMES)) == expected(tangled_dir, "order_queue_stream")
+
+
+def test_the_streams_add_nothing_after_the_batch_job(workspace, tangled_dir):
+    ws = workspace(tangled_dir)
+    release_events(ws, cutoff=DEFAULT_CUTOFF)
+    released = bag(ws.read(RELEASE_EVENTS))
+
+    jobs.release_receipts(ws, Arrivals(tangled_dir)).awaitTermination()
+    jobs.release_registrations(ws, Arrivals(tangled_dir), DEFAULT_CUTOFF).awaitTermination()
+    assert bag(ws.read(RELEASE_EVENTS)) == released

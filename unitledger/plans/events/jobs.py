@@ -19,7 +19,7 @@ _EVENT_DDL = """event_id bigint, event_key string, event_type string, data_sourc
     order_number bigint, line_id bigint, unit_row_id bigint, contract_number string, serial_number string,
     service_class string, support_type string, registration_date date, rule_start date, rule_end date,
     child_count bigint, invoice_id bigint, receipt_id bigint, release_amount decimal(18,2),
-    release_percent int, processed_flag string"""
+    release_percent int, processed_flag string, message_id bigint, received_at timestamp_ntz, released_by string"""
 
 STAGED_EVENTS = Table("staged_events", _EVENT_DDL, ("event_key",))
 RELEASE_EVENTS = Table("release_events", _EVENT_DDL, ("event_id",))
@@ -50,11 +50,19 @@ def converted_contract_events(ws: Workspace, holds: DataFrame, contracts: DataFr
     return _as_events(events, "REG", "HISTORY", "hold_id", "record_id")
 
 
-def release(ws: Workspace, events: DataFrame) -> DataFrame:
-    """Append the events that the release table does not hold yet, with fresh ids, and return them."""
+def receipt_events(applications: DataFrame) -> DataFrame:
+    """The events of cash ``applications``. A receipt is one event, whichever of its applications stands for it."""
+    return _as_events(applications, "CASH", None, "receipt_id", "IF(receipt_id IS NULL, message_id, NULL)")
+
+
+def release(ws: Workspace, events: DataFrame, released_by: str = "BATCH") -> DataFrame:
+    """Append the events that the release table does not hold yet, with fresh ids, and return them.
+
+    Batch jobs and streams all release through here, so neither repeats what the other has done.
+    """
     released = ws.read(RELEASE_EVENTS)
     (last_id,) = highest(released, "event_id") if ws.is_written(RELEASE_EVENTS) else (0,)
-    new = events.join(released, "event_key", "left_anti")
+    new = events.join(released, "event_key", "left_anti").withColumn("released_by", F.lit(released_by))
     return ws.append(RELEASE_EVENTS, number_rows(new, ["event_key"], "event_id", after=last_id))
 
 
@@ -103,7 +111,7 @@ def release_staged(ws: Workspace) -> DataFrame:
 def release_cash(ws: Workspace, order_number: int | None = None) -> DataFrame:
     """Release the receipts that were never released before, and return their events."""
     events = where_given(settlements.cash_events(ws.tables, ws.source.release_holds), order_number=order_number)
-    return release(ws, _as_events(events, "CASH", None, "receipt_id", "IF(receipt_id IS NULL, message_id, NULL)"))
+    return release(ws, receipt_events(events))
 
 
 @step

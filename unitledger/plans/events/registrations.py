@@ -51,16 +51,9 @@ def contract_events(t: Tables, holds: DataFrame, contracts: DataFrame) -> DataFr
     have been extracted with this contract, and be of the hold's service type if it has one.
     """
     waiting = _holds_on(holds, contracts, "ERP", "service_type")
-    services = with_service_class(t.order_lines, t).where("service_class IS NOT NULL")
-    covers = _registered_covers(t).selectExpr(
-        "service_line_id AS line_id", "service_item_id AS item_id", "contract_number", "serial_number", *EVENT_DATES
-    )
-    covers = occurring_in(covers, t.order_units, "line_id", "contract_number").join(
-        services.select("line_id", "item_id", "order_number", "service_class"), ["line_id", "item_id"]
-    )
     event = ["order_number", "service_class", "serial_number", *EVENT_DATES, "contract_number"]
     return (
-        waiting.join(summarize(covers, event, "count(*) AS child_count"), "contract_number")
+        waiting.join(summarize(sold_covers(t), event, "count(*) AS child_count"), "contract_number")
         .where("service_type IS NULL OR service_type = service_class")
         .select("hold_id", *event, "child_count")
     )
@@ -71,16 +64,9 @@ def converted_contract_events(t: Tables, holds: DataFrame, contracts: DataFrame)
 
     Without an order line to go by, a cover must be of the support package that the hold names.
     """
-    packages = masters.lookups(t, "SUPPORT_PACKAGE").selectExpr("lookup_code AS package", "meaning AS support_type")
-    support_types = (
-        t.products.withColumn("package", support_package("item_number"))
-        .join(t.small(packages), "package")
-        .selectExpr("item_id AS service_item_id", "support_type")
-    )
-    covers = _registered_covers(t).join(t.small(support_types), "service_item_id")
     return (
         _holds_on(holds, contracts, "HISTORY", "support_type")
-        .join(covers, ["contract_number", "support_type"])
+        .join(packaged_covers(t), ["contract_number", "support_type"])
         .selectExpr(
             "hold_id",
             "record_id",
@@ -117,20 +103,43 @@ def license_events(t: Tables, holds: DataFrame) -> DataFrame:
     waiting = holds.where("event_type = 'REG' AND module_code = 'IB'").selectExpr(
         "hold_id", "order_number", "line_id AS held_line_id"
     )
-    licenses = (
-        with_cover_dates(t.install_base.where("license_number IS NOT NULL"))
-        .where("registration_date IS NOT NULL")
-        .withColumnRenamed("sold_line_id", "line_id")
-    )
     event = ["line_id", "registration_date", "rule_start"]
     return (
-        summarize(licenses, event, "count(DISTINCT instance_id) AS license_count")
+        summarize(registered_licenses(t), event, "count(DISTINCT instance_id) AS license_count")
         .join(t.order_lines.select("line_id", "order_number"), "line_id")
         .join(waiting.distinct(), "order_number")
         .selectExpr("hold_id", *event, "order_number", "license_count", "line_id <=> held_line_id AS own_line")
     )
 
 
+def sold_covers(t: Tables) -> DataFrame:
+    """The registered covers whose service line was extracted with their contract, with its order and service class."""
+    services = with_service_class(t.order_lines, t).where("service_class IS NOT NULL")
+    covers = _registered_covers(t).selectExpr(
+        "service_line_id AS line_id", "service_item_id AS item_id", "contract_number", "serial_number", *EVENT_DATES
+    )
+    return occurring_in(covers, t.order_units, "line_id", "contract_number").join(
+        services.select("line_id", "item_id", "order_number", "service_class"), ["line_id", "item_id"]
+    )
+
+
+def packaged_covers(t: Tables) -> DataFrame:
+    """The registered covers whose service item encodes a support package, with that ``support_type``."""
+    packages = masters.lookups(t, "SUPPORT_PACKAGE").selectExpr("lookup_code AS package", "meaning AS support_type")
+    support_types = (
+        t.products.withColumn("package", support_package("item_number"))
+        .join(t.small(packages), "package")
+        .selectExpr("item_id AS service_item_id", "support_type")
+    )
+    return _registered_covers(t).join(t.small(support_types), "service_item_id")
+
+
+def registered_licenses(t: Tables) -> DataFrame:
+    """The installed licences that were registered, with the ``line_id`` that sold them."""
+    licenses = with_cover_dates(t.install_base.where("license_number IS NOT NULL"))
+    return licenses.where("registration_date IS NOT NULL").withColumnRenamed("sold_line_id", "line_id")
+
+
 def _holds_on(holds: DataFrame, contracts: DataFrame, data_source: str, detail: str) -> DataFrame:
     waiting = holds.where(f"event_type = 'REG' AND data_source = '{data_source}'").select(
         "hold_id", "contract_number", detail

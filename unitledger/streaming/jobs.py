@@ -4,6 +4,7 @@ None of them has a watermark: a registration or receipt that is weeks late still
 revenue, so no key is ever forgotten. Their tables end up the same however the input is cut
 into micro-batches, in whatever order it arrives, and however often they are restarted.
 A message is matched against the holds known at the time; the batch event job catches later ones.
+Both write to one release table, so they may take turns on a store in any order.
 """
 
 from __future__ import annotations
@@ -24,12 +25,6 @@ from unitledger.sources.store import Table
 from unitledger.sources.workspace import Workspace
 from unitledger.streaming.runner import Arrivals, read_arrivals, start_stream
 
-RELEASED_RECEIPTS = Table(
-    "released_receipts",
-    """receipt_id bigint, message_id bigint, received_at timestamp_ntz, invoice_id bigint, hold_id bigint,
-       release_amount decimal(18,2)""",
-    ("receipt_id",),
-)
 LATEST_AUTO_STARTS = Table(
     "latest_auto_starts",
     "contract_number string, message_id bigint, auto_start_at timestamp_ntz, update_count bigint",
@@ -55,25 +50,30 @@ def release_registrations(ws: Workspace, arrivals: Arrivals, cutoff: date | None
         holds, contracts = ws.source.release_holds, materialize(new_contracts)
         sold = events.contract_events(ws, holds, contracts)
         converted = events.converted_contract_events(ws, holds, contracts)
-        events.release(ws, sold.unionByName(converted, allowMissingColumns=True))
+        events.release(ws, sold.unionByName(converted, allowMissingColumns=True), "STREAM")
 
     first_registrations = registrations.registered_contracts(read_arrivals(ws, arrivals, "inbound_feed"), cutoff)
     return start_stream(ws, arrivals, "registrations", first_registrations, release)
 
 
 def release_receipts(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
-    """Keep one row per cash receipt, from the application that was received first.
+    """Keep one event per cash receipt in the release table, from the application that was received first.
 
-    The table itself is the state: a micro-batch writes a receipt only if it is new or came earlier.
+    The table itself is the state. Should an earlier application arrive late, the stream corrects its own event
+    under the same id. An event of the batch job is left as it is.
     """
-    details = ["received_at", "message_id", "invoice_id", "hold_id", "release_amount"]
+    details = ["received_at", "message_id", "invoice_id", "hold_id", "order_number", "release_amount"]
+    arrival = "struct(received_at, message_id)"
 
     def release(messages: DataFrame) -> None:
         applications = settlements.cash_applications(messages, ws.source.release_holds)
-        earliest = first_row(applications, ["receipt_id"], "struct(received_at, message_id)", details)
-        released = ws.read(RELEASED_RECEIPTS).selectExpr("receipt_id", "struct(received_at, message_id) AS released")
-        is_first = "released IS NULL OR struct(received_at, message_id) < released"
-        ws.upsert(RELEASED_RECEIPTS, earliest.join(released, "receipt_id", "left").where(is_first).drop("released"))
+        earliest = materialize(events.receipt_events(first_row(applications, ["receipt_id"], arrival, details)))
+        streamed = ws.read(events.RELEASE_EVENTS).where("released_by = 'STREAM'")
+        known = earliest.join(streamed.selectExpr("event_key", "event_id", f"{arrival} AS released"), "event_key")
+        overtaken = known.where(f"{arrival} < released").select("event_id", *details)
+        if not overtaken.isEmpty():
+            ws.update(events.RELEASE_EVENTS, overtaken)
+        events.release(ws, earliest, "STREAM")
 
     receipts = read_arrivals(ws, arrivals, "inbound_feed").where("kind = 'CASH' AND receipt_id IS NOT NULL")
     return start_stream(ws, arrivals, "receipts", receipts, release)

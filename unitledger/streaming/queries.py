@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unitledger.plans.events.jobs import RELEASE_EVENTS
+from unitledger.plans.events.jobs import RELEASE_EVENTS, release_events
 from unitledger.plans.events.registrations import DEFAULT_CUTOFF
 from unitledger.sources.workspace import Workspace
 from unitledger.streaming import jobs
@@ -32,7 +32,34 @@ def cash_receipt_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release each cash receipt once as its applications arrive. Returns one row per receipt."""
     ws = Workspace.trial(spark, data_dir)
     jobs.release_receipts(ws, Arrivals(data_dir)).awaitTermination()
-    return ws.read(jobs.RELEASED_RECEIPTS)
+    return ws.read(RELEASE_EVENTS).select(
+        "receipt_id", "message_id", "received_at", "invoice_id", "hold_id", "release_amount"
+    )
+
+
+def release_handover_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both event streams and then the batch event job on one release table. Returns it, with who released what."""
+    ws = Workspace.trial(spark, data_dir)
+    jobs.release_registrations(ws, Arrivals(data_dir), DEFAULT_CUTOFF).awaitTermination()
+    jobs.release_receipts(ws, Arrivals(data_dir)).awaitTermination()
+    release_events(ws, cutoff=DEFAULT_CUTOFF)
+    return ws.read(RELEASE_EVENTS).select(
+        "event_id",
+        "released_by",
+        "event_type",
+        "data_source",
+        "hold_id",
+        "contract_number",
+        "serial_number",
+        "registration_date",
+        "rule_start",
+        "rule_end",
+        "child_count",
+        "receipt_id",
+        "message_id",
+        "invoice_id",
+        "release_amount",
+    )
 
 
 def auto_start_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
