@@ -7,14 +7,14 @@ from random import Random
 import pytest
 
 from tests.support.tables import bag, physical_plan
-from unitledger.operators import allocation, ranges
+from unitledger.operators import allocation, graphs, ranges
 from unitledger.operators.concurrency import together
-from unitledger.operators.graphs import connected_groups, follow_pointers
+from unitledger.operators.graphs import connected_components, connected_groups, follow_pointers
 from unitledger.operators.joins import join_contained, join_hot, join_prefixes
 from unitledger.operators.merge import update_by_key
-from unitledger.operators.numbering import number_rows, rank_by_id, rank_within, running_totals
+from unitledger.operators.numbering import first_gap, number_rows, rank_by_id, rank_within, running_totals
 from unitledger.operators.picks import first_row, only_row, summarize, where_given
-from unitledger.operators.wildcards import join_patterns
+from unitledger.operators.wildcards import candidate_pairs, join_patterns
 
 
 @pytest.fixture
@@ -99,6 +99,20 @@ def test_patterns_find_every_text_they_match_once(spark):
     assert bag(joined.select("text", "pattern")) == bag(set(wanted))
 
 
+def test_patterns_with_a_common_head_meet_only_the_texts_of_their_rarest_piece(spark):
+    texts = column(spark, "text", [f"FG100D-0000-K{n:04}Z-7" for n in range(5000)])
+    patterns = column(spark, "pattern", [f"FG100D%0000%K{n:04}%" for n in range(500)])
+
+    assert candidate_pairs(patterns, texts, "text").count() == 500
+
+
+def test_fresh_numbers_start_in_the_first_gap_that_has_room(spark):
+    base = 3 * 10**18
+    taken = spark.createDataFrame([(base + n,) for n in (-5, 2, 2, 5, 6, 10, 13)] + [(2**63 - 1,), (None,)], "n long")
+
+    assert [first_gap(taken, base, count) - base for count in (0, 1, 2, 3, 4)] == [0, 0, 2, 6, 13]
+
+
 def test_prefixes_and_needles_match_literally(spark):
     texts, parts = words("a_%", 4), [*words("a_%", 2), "a_%a", "aaaaa"]
     rows = column(spark, "text", [*texts, None]).selectExpr("1 AS key", "text")
@@ -140,35 +154,95 @@ def test_groups_merge_through_shared_links(spark):
     assert dict(grouped.select("node", "group").collect()) == {1: 1, 2: 1, 5: 1, 9: 1, 7: 7, 8: 7, 3: 3}
 
 
-def test_crowded_groups_get_the_same_units_in_bounded_waves(spark, monkeypatch):
+def test_a_long_chain_is_one_component_after_a_few_passes(spark, monkeypatch):
+    chain = Random(0).sample(range(1, 200), 199)
+    edges = spark.createDataFrame([*zip(chain, chain[1:]), (-3, -4), (-4, -3), (0, 0)], "one long, other long")
+    passes = []
+    monkeypatch.setattr(graphs, "follow_pointers", lambda pointers: passes.append(1) or follow_pointers(pointers))
+
+    assert bag(connected_components(edges)) == bag([*[(node, 1) for node in chain], (-3, -4), (-4, -4)])
+    assert len(passes) <= 7
+
+
+def allocate_in_turn(offers: list[tuple], requests: list[tuple], releases: list[tuple]) -> list[tuple]:
+    free, served = {unit for _, _, unit, _, is_free, _ in offers if is_free}, []
+    for _, unit, *request in sorted([*releases, *[(turn, None, *rest) for _, turn, *rest in requests]]):
+        free |= {unit}
+        number, queues, takes = request or (None, [], False)
+        for choice, queue in enumerate(queues):
+            found = sorted((place, u, alike) for _, q, u, place, _, alike in offers if q == queue and u in free)
+            if found and sum(alike for *_, alike in found) <= 1:
+                served.append((number, choice, queue, found[0][1]))
+                free -= {found[0][1]} if takes else set()
+                break
+    return served
+
+
+@pytest.fixture
+def allocate(spark, monkeypatch):
+    """Checks an allocation against playing it turn by turn, and returns the rows that each Python pass got."""
+
+    def checked(offers: list[tuple], requests: list[tuple], releases: list[tuple], **options) -> list[int]:
+        played, play = [], allocation._play
+        monkeypatch.setattr(allocation, "_play", lambda rows, **step: played.append(rows.count()) or play(rows, **step))
+        served = allocation.Allocation(
+            spark.createDataFrame(
+                requests, "group string, turn int, request bigint, queues array<string>, takes boolean"
+            ),
+            spark.createDataFrame(
+                offers, "group string, queue string, unit string, place int, free boolean, lookalikes int"
+            ),
+            **options,
+        ).serve(spark.createDataFrame(releases, "turn int, unit string"))
+        assert bag(served) == bag(allocate_in_turn(offers, requests, releases))
+        return played
+
+    return checked
+
+
+def test_many_small_groups_get_their_units_as_if_all_took_turns(allocate):
+    dice = Random(3)
+    offers, requests, releases, turns = [], [], [], iter(dice.sample(range(9000), 9000))
+    for group in range(600):
+        queues, alike = [f"{group}{name}" for name in "abc"], dice.choice([[0], [0], [1, 1, 1, 2]])
+        for queue in queues:
+            for unit in dice.sample(range(group * 8, group * 8 + 9), dice.randrange(4)):
+                offers.append((str(group), queue, str(unit), next(turns), unit % 5 > 0, dice.choice(alike)))
+        for _ in range(dice.randrange(5)):
+            requests.append(
+                (str(group), next(turns), len(requests), dice.sample([*queues, None], 2), dice.random() < 0.8)
+            )
+        if dice.random() < 0.1:
+            releases.append((next(turns), str(group * 8 + dice.randrange(8))))
+
+    (played,) = allocate(offers, requests, releases)
+    assert 0 < played < len(offers)
+
+
+def test_a_crowded_group_without_overlap_is_served_by_rank_alone(allocate):
+    offers = [("hot", "ab"[n % 2], str(n), -n, n % 7 > 0, 0) for n in range(400)]
+    requests = [("hot", -n, n, [None, "a", "b"], n % 9 > 0) for n in range(450)]
+
+    assert allocate(offers, requests, [], max_rows=100) == [0]
+
+
+def test_a_crowded_group_with_overlap_is_played_in_bounded_parts(allocate):
     dice = Random(4)
-    offers, requests, releases, wanted = [], [], [], []
-    for group, size in (("crowded", 60), ("small", 6)):
-        queues_of = {f"u{n:02}": ["any", *dice.sample("abcd", dice.randrange(3))] for n in range(4 * size)}
-        free = {unit for unit in queues_of if dice.random() < 0.7}
-        offers += [(group, queue, unit, unit, unit in free) for unit, queues in queues_of.items() for queue in queues]
-        for turn in range(size):
-            if dice.random() < 0.25:
-                releases.append((group, turn, f"u{dice.randrange(size):02}"))
-                free.add(releases[-1][2])
-                continue
-            queues, takes = [dice.choice(["a", "b", "c", "none", None]), "any"], dice.random() < 0.9
-            requests.append((group, turn, 2**60 + len(requests), queues, takes))
-            choice, unit = min((n, unit) for n, queue in enumerate(queues) for unit in free if queue in queues_of[unit])
-            wanted.append((requests[-1][2], choice, unit))
-            free -= {unit} if takes else set()
-
-    played, play = [], allocation._play
-    monkeypatch.setattr(
-        allocation, "_play", lambda rows, **options: played.append(rows.count()) or play(rows, **options)
-    )
-    served = allocation.allocate(
-        spark.createDataFrame(requests, "group string, turn int, request bigint, queues array<string>, takes boolean"),
-        spark.createDataFrame(offers, "group string, queue string, unit string, place string, free boolean"),
-        spark.createDataFrame(releases, "group string, turn int, unit string"),
-        max_rows=160,
-    )
-    assert bag(served) == bag(wanted)
+    offers, requests, releases = [], [], []
+    for unit in range(240):
+        free = dice.random() < 0.7
+        offers += [
+            ("hot", queue, str(unit), unit, free, 0) for queue in ["any", *dice.sample("abcd", dice.randrange(3))]
+        ]
+        offers += [("hot", "only", str(unit), unit, free, 1)] * (unit in (3, 9, 239))
+    for turn in range(60):
+        if dice.random() < 0.25:
+            releases.append((turn, str(dice.randrange(60))))
+        else:
+            queues = [dice.choice(["a", "b", "c", "only", "none", None]), "any"]
+            requests.append(("hot", turn, 2**60 + turn, queues, dice.random() < 0.9))
+
+    played = allocate(offers, requests, releases, max_rows=160)
     assert len(played) > 2 and max(played) <= 160
 
 

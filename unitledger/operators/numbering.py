@@ -24,6 +24,22 @@ def highest(rows: DataFrame, *columns: str) -> list[int]:
     return list(rows.selectExpr(*[f"greatest(max({name}), 0)" for name in columns]).first())
 
 
+def first_gap(taken: DataFrame, after: int, count: int) -> int:
+    """The lowest number from ``after`` on that is followed by ``count`` numbers missing from the one column ``taken``.
+
+    Numbers are grouped into spans of that length. No such gap fits within a span, so only their ends are compared.
+    """
+    above = taken.toDF("id").where(f"id > {after}L")
+    if above.where(f"id <= {after + count}L").isEmpty():
+        return after
+    spans = summarize(
+        above.selectExpr("id", f"id DIV {count} AS span"), ["span"], "min(id) AS first_id", "max(id) AS last_id"
+    )
+    following = spans.selectExpr("span - 1 AS span", "first_id AS next_id")
+    roomy = spans.join(following, "span", "left").where(f"next_id IS NULL OR next_id - last_id > {count}")
+    return roomy.selectExpr("min(last_id)").first()[0]
+
+
 def running_totals(rows: DataFrame, order: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
     """Add, for each named SQL expression, its sum over all rows up to and including this one."""
     sliced = _range_slices(rows, order)

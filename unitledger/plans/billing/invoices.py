@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from unitledger.functions.money import MONEY
-from unitledger.functions.text import id_from_text
 from unitledger.operators.joins import join_hot
-from unitledger.operators.picks import first_row, summarize
+from unitledger.operators.picks import summarize
 from unitledger.sources.tables import Tables
 from unitledger.sources.workspace import SeededTable
 
@@ -20,16 +18,17 @@ INVOICE_LINE_KEY = "concat(invoice_id, '-', unit_row_id) AS invoice_line_key"
 # What a credit memo line gives each row of a batch. A row without a price of its own gets nothing.
 MEMO_DETAILS = ("invoice_line_id", "invoice_id", "amount AS memo_amount", "quantity AS memo_quantity")
 REBATE_AMOUNT = "IF(ext_price = 0, 0, memo_amount)"
-REBATE_QUANTITY = "IF(non_serial_flag = 'Y', memo_quantity, 1)"
 RETURN_AMOUNT = f"""CAST(CASE
     WHEN ext_price = 0 THEN 0
     WHEN non_serial_flag = 'Y' THEN memo_amount
     ELSE try_divide(memo_amount, abs(decimal(memo_quantity)))
 END AS {MONEY})"""
-RETURN_QUANTITY = "IF(non_serial_flag = 'Y', memo_quantity, -1)"
+
+# The revenue system takes the sign of a credit from its amount, and expects a single unit as 1.
+CREDIT_QUANTITY = "IF(non_serial_flag = 'Y', memo_quantity, 1)"
 
 _FIRST_INVOICE_LINE = ("min(invoice_line_id) AS invoice_line_id", "min_by(billed_by, invoice_line_id) AS billed_by")
-_CREDITED_BATCH = ["kind", "invoice_id", "batch_id"]
+_BILLED_VALUES = "struct(invoice_id, amount, quantity, serial_number, contract_number, rule_start, rule_end)"
 
 
 def stored_billing_rows(t: Tables) -> DataFrame:
@@ -58,21 +57,35 @@ INVOICE_ROWS = SeededTable(
 )
 
 
-def with_stored_credit_amounts(rows: DataFrame, t: Tables) -> DataFrame:
-    """Complete the credit rows that ``stored_billing_rows`` seeded, from the memo line behind each."""
-    seeded = "kind <> 'INVOICE' AND invoice_line_id IS NULL"
-    completed = (
-        join_hot(rows.where(seeded), _memos_by_batch(t), _CREDITED_BATCH)
-        .join(t.order_units.select("unit_row_id", "ext_price", "non_serial_flag"), "unit_row_id")
-        .withColumns(
-            {
-                "invoice_line_id": F.col("memo_line_id"),
-                "amount": F.expr(f"IF(kind = 'REBATE', {REBATE_AMOUNT}, {RETURN_AMOUNT})"),
-                "quantity": F.expr(f"IF(kind = 'REBATE', {REBATE_QUANTITY}, {RETURN_QUANTITY})"),
-            }
+def with_stored_credits(rows: DataFrame, t: Tables) -> DataFrame:
+    """The invoice table with the credits of earlier runs in full, where it has only the traces of some."""
+    memos = t.invoice_lines.selectExpr("invoice_line_id", "quantity AS memo_quantity")
+    stored = (
+        t.stored_credits.join(memos, "invoice_line_id", "left")
+        .join(t.order_units.select("unit_row_id", "batch_id", "non_serial_flag"), "unit_row_id", "left")
+        .selectExpr(
+            "credit_kind AS kind",
+            "unit_row_id",
+            "batch_id",
+            "line_id",
+            "invoice_id",
+            "invoice_line_id",
+            "concat_ws('-', invoice_id, unit_row_id) AS invoice_line_key",
+            "amount",
+            f"IF(unit_row_id IS NULL, memo_quantity, {CREDIT_QUANTITY}) AS quantity",
+            "'P' AS sent_flag",
         )
     )
-    return rows.where(f"NOT ({seeded})").unionByName(completed.select(rows.columns))
+    traces = t.stored_credits.selectExpr("credit_kind AS kind", "unit_row_id", "invoice_id", "true AS is_trace")
+    others = rows.selectExpr("*", "invoice_line_id IS NULL AS is_trace").join(traces, traces.columns, "left_anti")
+    return others.drop("is_trace").unionByName(stored, allowMissingColumns=True)
+
+
+def differing_from(rows: DataFrame, written: DataFrame) -> DataFrame:
+    """The invoice ``rows`` that are not among the ``written`` ones with the same values."""
+    known = written.where("kind = 'INVOICE'").selectExpr("unit_row_id", f"{_BILLED_VALUES} AS billed_values")
+    compared = rows.selectExpr("*", f"{_BILLED_VALUES} AS billed_values")
+    return compared.join(known, known.columns, "left_anti").select(rows.columns)
 
 
 def invoice_rows(t: Tables, entries: DataFrame) -> DataFrame:
@@ -105,26 +118,8 @@ def invoice_rows(t: Tables, entries: DataFrame) -> DataFrame:
             "IF(invoice_id <> billed_by, NULL, invoice_line_id) AS invoice_line_id",
             "coalesce(invoice_id, billed_by) AS invoice_id",
             "ext_price AS amount",
-            "quantity",
+            "coalesce(closing_quantity, quantity) AS quantity",
             "'N' AS sent_flag",
         )
         .selectExpr("*", INVOICE_LINE_KEY)
     )
-
-
-def _memos_by_batch(t: Tables) -> DataFrame:
-    """The first line of each memo that claims a batch, or that credits a return of the batch's line."""
-    claimed = t.claims.withColumn("batch_id", id_from_text("claim_unit_ref"))
-
-    return_lines = t.order_lines.selectExpr("line_id AS order_line_id", "return_of_line_id AS line_id")
-    credits = t.invoice_lines.where("trx_class = 'CM' AND line_type = 'LINE'").join(return_lines, "order_line_id")
-    of_line = ["line_id", "invoice_id"]
-    first_credits = first_row(credits, of_line, "invoice_line_id", ["invoice_line_id", "amount", "quantity"])
-    returned_rows = t.order_units.selectExpr("line_id", "return_invoice_id AS invoice_id", "batch_id")
-    returned = join_hot(returned_rows, first_credits, of_line, "inner")
-
-    memos = claimed.selectExpr("'REBATE' AS kind", "batch_id", *MEMO_DETAILS).union(
-        returned.selectExpr("'RETURN' AS kind", "batch_id", *MEMO_DETAILS)
-    )
-    details = ["invoice_line_id AS memo_line_id", "memo_amount", "memo_quantity"]
-    return first_row(memos, _CREDITED_BATCH, "invoice_line_id", details)

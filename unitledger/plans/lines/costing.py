@@ -10,11 +10,14 @@ from unitledger.operators.merge import union_all
 from unitledger.operators.picks import summarize
 from unitledger.plans.lines.attributes import attribute
 from unitledger.plans.lines.parties import with_product
+from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
 
 # Item numbers of token kits begin with this. A kit is stocked as its members but sold as one item.
 TOKEN_KIT = "TKN"
 
+_SHIPMENT = ["line_id", "item_id", "warehouse"]
+
 
 @attribute("cost_basis")
 def with_cost(lines: DataFrame, t: Tables) -> DataFrame:
@@ -23,6 +26,18 @@ def with_cost(lines: DataFrame, t: Tables) -> DataFrame:
     A return costs what its first receipt was worth, a token kit what its members were issued at,
     an assembled item its FIFO cost, and anything else what it was issued at.
     """
+    return _with_cost(lines, t, _stock_costs(t.order_lines, t.stock_moves))
+
+
+def with_cost_among(lines: DataFrame, t: Tables, line_ids: DataFrame) -> DataFrame:
+    """``with_cost`` for lines that are all among a few ``line_ids``. Other lines' stock moves are not added up."""
+    issued = t.order_lines.selectExpr(*_SHIPMENT, "top_model_line_id")
+    members = issued.join(line_ids.selectExpr("line_id AS top_model_line_id"), "top_model_line_id", "left_semi")
+    related = materialize(issued.join(line_ids, "line_id", "left_semi").unionByName(members).distinct())
+    return _with_cost(lines, t, _stock_costs(related, t.stock_moves.join(related, "line_id", "left_semi")))
+
+
+def _with_cost(lines: DataFrame, t: Tables, stock_costs: DataFrame) -> DataFrame:
     basis = f"""CASE
         WHEN line_category = 'RETURN' THEN 'RETURN'
         WHEN item_type = 'PTO' AND startswith(item_number, '{TOKEN_KIT}') THEN 'KIT'
@@ -36,7 +51,7 @@ def with_cost(lines: DataFrame, t: Tables) -> DataFrame:
         ELSE issue_cost
     END AS decimal(18,4))"""
     return (
-        with_product(lines.join(_stock_costs(t), "line_id", "left"), t)
+        with_product(lines.join(stock_costs, "line_id", "left"), t)
         .withColumn("cost_basis", F.expr(basis))
         .withColumn("total_cost", F.expr(total))
         .withColumn("unit_cost", money("try_divide(total_cost, quantity)"))
@@ -44,18 +59,15 @@ def with_cost(lines: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def _stock_costs(t: Tables) -> DataFrame:
+def _stock_costs(lines: DataFrame, moves: DataFrame) -> DataFrame:
     """Per line: the cost of its issues from its own warehouse, of those of its bundle, and of its first receipt."""
-    shipment = ["line_id", "item_id", "warehouse"]
     issues = summarize(
-        t.stock_moves.where("source_code = 'ORDER ENTRY'"), shipment, "sum(unit_cost * abs(bigint(quantity))) AS cost"
+        moves.where("source_code = 'ORDER ENTRY'"), _SHIPMENT, "sum(unit_cost * abs(bigint(quantity))) AS cost"
     )
-    shares = issues.join(t.order_lines.select(*shipment, "top_model_line_id"), shipment).selectExpr(
+    shares = issues.join(lines.select(*_SHIPMENT, "top_model_line_id"), _SHIPMENT).selectExpr(
         "stack(2, line_id, cost, NULL, top_model_line_id, NULL, cost) AS (line_id, issue_cost, member_cost)"
     )
-    receipts = t.stock_moves.where("source_code = 'RMA'").selectExpr(
-        "line_id", "move_id", "unit_cost * quantity AS cost"
-    )
+    receipts = moves.where("source_code = 'RMA'").selectExpr("line_id", "move_id", "unit_cost * quantity AS cost")
     return summarize(
         union_all([shares, receipts]),
         ["line_id"],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from unitledger.functions.text import id_from_text
 from unitledger.operators.concurrency import together
-from unitledger.operators.numbering import highest
+from unitledger.operators.numbering import first_gap, highest
 from unitledger.operators.picks import where_given
 from unitledger.plans.billing.invoices import INVOICE_ROWS
 from unitledger.plans.orders import explode, queue, readiness, refresh, serials
@@ -26,7 +26,7 @@ EXTRACT_REQUESTS = Table(
     ("order_number", "run_id"),
 )
 
-_UNREACHABLE_ID = 10**18
+_UNIT_IDS = ["unit_row_id", "batch_id"]
 
 
 def write_queue(ws: Workspace, entries: DataFrame) -> DataFrame:
@@ -34,17 +34,25 @@ def write_queue(ws: Workspace, entries: DataFrame) -> DataFrame:
     return ws.upsert(ORDER_QUEUE, ws.stamp(entries))
 
 
-def last_unit_ids(ws: Workspace) -> list[int]:
-    """The highest unit row id and batch id in use in the unit table and the invoice table.
+def free_unit_ids(ws: Workspace, batches: int) -> tuple[int, int]:
+    """The unit row id and the batch id after which the ids of so many new ``batches`` may start.
 
-    A batch that a claim names counts as used even if it does not exist, or the claim would later
-    be paid on whichever new unit happened to get that id.
+    Batch ids step over those that claims name, or such a claim would later be paid on whichever new unit
+    happened to get its id. The unit table is searched only until ``note_unit_ids`` has been called once.
     """
     t = ws.tables
-    ids = ["unit_row_id", "batch_id"]
-    claimed = t.claims.select(id_from_text("claim_unit_ref").alias("batch_id")).where(f"batch_id < {_UNREACHABLE_ID}")
-    used = t.order_units.select(ids).union(ws.written(INVOICE_ROWS).select(ids))
-    return highest(used.unionByName(claimed, allowMissingColumns=True), *ids)
+    with ws.store.transaction() as notes:
+        noted = notes.get("last_unit_ids")
+    last_row_id, last_batch_id = noted or highest(
+        t.order_units.select(_UNIT_IDS).union(ws.written(INVOICE_ROWS).select(_UNIT_IDS)), *_UNIT_IDS
+    )
+    return last_row_id, first_gap(t.claims.select(id_from_text("claim_unit_ref")), last_batch_id, batches)
+
+
+def note_unit_ids(ws: Workspace, free_ids: tuple[int, int], new_rows: DataFrame) -> None:
+    """Remember how far ``new_rows`` have used up the ``free_unit_ids``, in the transaction that wrote them."""
+    with ws.store.transaction() as notes:
+        notes["last_unit_ids"] = list(map(max, free_ids, highest(new_rows, *_UNIT_IDS)))
 
 
 @step
@@ -62,17 +70,18 @@ def explode_lines(ws: Workspace, validated: DataFrame) -> DataFrame:
     """
     t = ws.tables
     passed = validated.where("queue_flag = 'R'")
-    parents, last_ids = together(
-        ws.spark, lambda: materialize(explode.parent_lines(t, passed)), lambda: last_unit_ids(ws)
-    )
+    parents = materialize(explode.parent_lines(t, passed))
     still_open = passed.join(parents.where("status <> 'CLOSED'"), "line_id", "left_semi").selectExpr(
         "line_id", "order_number", "invoice_flag", "'P' AS queue_flag", "true AS until_closed"
     )
-    units, _ = together(
+    templates, free_ids, _ = together(
         ws.spark,
-        lambda: ws.append(ORDER_UNITS, explode.unit_rows(t, parents, *last_ids)),
+        lambda: explode.batch_templates(t, parents),
+        lambda: free_unit_ids(ws, parents.selectExpr("coalesce(sum(greatest(batches, 0)), 0)").first()[0]),
         lambda: write_queue(ws, still_open),
     )
+    units = ws.append(ORDER_UNITS, explode.unit_rows(templates, *free_ids))
+    note_unit_ids(ws, free_ids, units)
     return units
 
 
@@ -100,37 +109,38 @@ def close_units(ws: Workspace, assessed: DataFrame) -> DataFrame:
 
 @step
 def refresh_costs(ws: Workspace, order_number: int | None = None) -> DataFrame:
-    """Reset the cost of the unit rows under finished lines to what was actually issued."""
+    """Reset the cost of the unit rows under finished lines to what was actually issued. Returns those that changed."""
     t = ws.tables
-    return ws.update(
-        ORDER_UNITS, refresh.actual_costs(t, where_given(t.queue, order_number=order_number)), ["cost_amount"]
-    )
+    costs = refresh.actual_costs(t, where_given(t.queue, order_number=order_number))
+    return ws.update(ORDER_UNITS, costs.where("changed"), ["cost_amount"])
 
 
 @step
 def assign_licenses(ws: Workspace, order_number: int | None = None) -> DataFrame:
-    """Store the licence number of each software unit as its contract number."""
+    """Store the licence number of each software unit as its contract number. Returns all pairs, new or not."""
     t = ws.tables
-    assigned = serials.license_assignments(t, where_given(t.order_lines, order_number=order_number))
-    return ws.update(ORDER_UNITS, assigned.withColumnRenamed("license_number", "contract_number"), ["contract_number"])
+    assigned = ws.save(serials.license_assignments(t, where_given(t.order_lines, order_number=order_number)))
+    stored = assigned.join(t.order_units.select("unit_row_id", "contract_number"), "unit_row_id")
+    changed = stored.where("license_number IS DISTINCT FROM contract_number")
+    ws.update(ORDER_UNITS, changed.selectExpr("unit_row_id", "license_number AS contract_number"))
+    return assigned
 
 
 @step
 def hold_incomplete_batches(ws: Workspace) -> DataFrame:
-    """Keep batches that cannot be posted out of the feed, and let repaired ones back in. Returns the marks."""
+    """Keep the batches that cannot be posted from being sent, and let repaired ones go. Returns all marks."""
     t = ws.tables
-    if ws.is_written(ORDER_UNITS):
-        ws.update(
-            ORDER_UNITS,
-            t.order_units.where("hold_mark IS NOT NULL").selectExpr("unit_row_id", "string(NULL) AS hold_mark"),
-        )
-    return ws.update(ORDER_UNITS, refresh.incomplete_batches(t), ["hold_mark"])
+    marks = ws.save(refresh.incomplete_batches(t))
+    marked = t.order_units.where("hold_mark IS NOT NULL").selectExpr("unit_row_id", "hold_mark AS old_mark")
+    changed = marks.join(marked, "unit_row_id", "full").where("hold_mark IS DISTINCT FROM old_mark")
+    ws.update(ORDER_UNITS, changed.select("unit_row_id", "hold_mark"))
+    return marks
 
 
 @step
 def backfill_classes(ws: Workspace) -> DataFrame:
-    """Fill in missing order classes and line sources, and correct what follows from them."""
-    return ws.update(ORDER_UNITS, refresh.backfilled_classes(ws.tables), refresh.CLASS_COLUMNS)
+    """Fill in missing order classes and line sources, and what follows from them. Returns the rows that changed."""
+    return ws.update(ORDER_UNITS, refresh.backfilled_classes(ws.tables).where("changed"), refresh.CLASS_COLUMNS)
 
 
 @step

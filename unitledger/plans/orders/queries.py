@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.functions.money import MONEY
-from unitledger.plans.orders import jobs, queue, readiness, serials
+from unitledger.operators.merge import upsert_by_key
+from unitledger.plans.orders import jobs, queue, readiness, refresh, serials
 from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
 from unitledger.sources.workspace import Workspace
@@ -78,23 +79,24 @@ def refresh_order_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the unit rows of closed and cancelled lines their final serials, dates, prices and costs."""
     ws = Workspace.trial(spark, data_dir)
     closed = jobs.close_units(ws, jobs.check_readiness(ws))
-    return closed.selectExpr("* EXCEPT (cost_amount, sent_flag)", f"CAST(cost_amount AS {MONEY}) AS cost")
+    return closed.selectExpr(
+        "* EXCEPT (cost_amount, sent_flag, closing_quantity, closing_price, closing_list_price)",
+        f"CAST(cost_amount AS {MONEY}) AS cost",
+    )
 
 
 def refresh_unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset the stored cost of the unit rows under finished lines, showing old and new."""
-    return jobs.refresh_costs(Workspace.trial(spark, data_dir)).selectExpr(
-        "unit_row_id",
-        "line_id",
-        "old_cost",
-        f"CAST(cost_amount AS {MONEY}) AS new_cost",
-        "old_cost IS DISTINCT FROM cost_amount AS changed",
+    ws = Workspace.trial(spark, data_dir)
+    jobs.refresh_costs(ws)
+    return refresh.actual_costs(ws.source, ws.source.queue).selectExpr(
+        "unit_row_id", "line_id", "old_cost", f"CAST(cost_amount AS {MONEY}) AS new_cost", "changed"
     )
 
 
 def assign_license_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the licences installed from each software line to its unit rows, one each."""
-    return jobs.assign_licenses(Workspace.trial(spark, data_dir)).withColumnRenamed("contract_number", "license_number")
+    return jobs.assign_licenses(Workspace.trial(spark, data_dir))
 
 
 def incomplete_batch_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +106,6 @@ def incomplete_batch_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_ship_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill order class and line source on unit rows, and correct channel flag and grace days."""
-    return jobs.backfill_classes(Workspace.trial(spark, data_dir))
+    ws = Workspace.trial(spark, data_dir)
+    stored = ws.source.order_units.selectExpr("unit_row_id", *refresh.CLASS_COLUMNS, "false AS changed")
+    return upsert_by_key(stored, jobs.backfill_classes(ws), ["unit_row_id"])

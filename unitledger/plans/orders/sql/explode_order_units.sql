@@ -8,11 +8,16 @@ WITH members AS (
     SELECT *, unnest(generate_series(1, CASE WHEN non_serial THEN 1 ELSE quantity END))::INTEGER AS batch_no,
            CASE WHEN non_serial THEN quantity ELSE 1 END AS batch_quantity
     FROM exploded_parents
-), used_batch_ids AS (
-    SELECT batch_id FROM order_units
-    UNION ALL
-    SELECT try_cast(claim_unit_ref AS BIGINT) FROM invoice_lines
-    WHERE claim_program = 'SPR' AND regexp_full_match(claim_unit_ref, '[1-9][0-9]{0,17}')
+), last_stored AS (
+    SELECT greatest(max(batch_id), 0) AS batch_id FROM order_units
+), taken AS (
+    SELECT batch_id FROM last_stored
+    UNION
+    SELECT try_cast(claim_unit_ref AS BIGINT) AS claimed FROM invoice_lines
+    WHERE claim_program = 'SPR' AND regexp_full_match(claim_unit_ref, '[1-9][0-9]*') AND claimed > (FROM last_stored)
+), gaps AS (
+    SELECT batch_id FROM taken
+    QUALIFY coalesce(lead(batch_id) OVER (ORDER BY batch_id) - batch_id > (SELECT count(*) FROM batches), true)
 )
 SELECT m.parent_line_id, b.batch_no, m.line_id, m.parent_flag, b.batch_quantity AS quantity,
        (e.sell_price * b.batch_quantity)::DECIMAL(18,2) AS ext_price,
@@ -20,7 +25,7 @@ SELECT m.parent_line_id, b.batch_no, m.line_id, m.parent_flag, b.batch_quantity
        END::DECIMAL(18,2) AS ext_list_price,
        (SELECT greatest(max(unit_row_id), 0) FROM order_units)
            + row_number() OVER (ORDER BY m.parent_line_id, m.parent_flag DESC, m.line_id, b.batch_no) AS unit_row_id,
-       (SELECT greatest(max(batch_id), 0) FROM used_batch_ids)
+       (SELECT min(batch_id) FROM gaps)
            + dense_rank() OVER (ORDER BY m.parent_line_id, b.batch_no) AS batch_id
 FROM members m
 JOIN batches b ON b.line_id = m.parent_line_id

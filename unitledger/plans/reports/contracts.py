@@ -14,6 +14,7 @@ from unitledger.plans import masters
 from unitledger.plans.events.registrations import IS_REGISTRATION, with_cover_dates
 from unitledger.plans.lines.classification import IS_COTERM
 from unitledger.plans.lines.service import IN_FORCE, join_first_cover, with_service_class
+from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
 
 # Service items whose number begins with this are left out of the registration report.
@@ -80,12 +81,14 @@ def registrations(t: Tables, first_day: date | None, last_day: date | None) -> D
     times = summarize(
         messages.selectExpr("*", "date(event_at) AS registration_date"), confirmed, "count(DISTINCT event_at) AS times"
     )
-    covers = join_hot(
-        t.install_base.withColumn("registration_date", text_date("registered_text")), times, confirmed, "inner"
+    # Compared as a difference, the date is no join key, and so is read only for the contracts of the window.
+    covers = join_hot(t.install_base, times, ["contract_number"], "inner").where(
+        F.datediff(text_date("registered_text"), "registration_date") == 0
     )
+    covers = materialize(covers)
     reported_lines = t.order_lines.where(
         f"NOT startswith(ordered_item, '{UNREPORTED_ITEMS}') AND ({IS_COTERM}) IS NOT TRUE"
-    )
+    ).join(covers.selectExpr("service_line_id AS line_id"), "line_id", "left_semi")
     service_lines = with_service_class(reported_lines, t).selectExpr(
         "line_id AS service_line_id", "item_id AS service_item_id", "order_number", "service_class"
     )

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.functions.money import MONEY_TOTAL, money_total
-from unitledger.operators.joins import join_hot
-from unitledger.operators.merge import union_all
-from unitledger.operators.picks import summarize
+from unitledger.operators.joins import flag_matches, join_hot
+from unitledger.operators.picks import distinct_keys, summarize
 from unitledger.plans import masters
 from unitledger.plans.channel import pool
 from unitledger.plans.events import registrations, settlements
@@ -87,27 +86,42 @@ def deferred_schedule(t: Tables) -> DataFrame:
 
 
 def held_revenue(t: Tables, cutoff: date | None) -> DataFrame:
-    """Per kind of hold and currency, how much the events known by the cutoff release, and how much stays held."""
-    holds = t.release_holds
-    contracts = registrations.registered_contracts(t.inbound_feed, cutoff)
-    events = [
-        registrations.contract_events(t, holds, contracts),
-        registrations.converted_contract_events(t, holds, contracts),
-        registrations.license_events(t, holds).where("own_line"),
-        settlements.cash_events(t, holds),
-        settlements.delivery_events(t, holds),
-    ]
-    released = union_all(rows.select("hold_id") for rows in events).distinct()
+    """Per kind of hold and currency, how much the events known by the cutoff release, and how much stays held.
+
+    No event is built. Each hold waits for one thing, which is sought among the distinct things that have happened.
+    """
+    sold = registrations.sold_covers(t).selectExpr(
+        "'ERP' AS source", "contract_number", "explode(array(service_class, NULL)) AS detail"
+    )
+    converted = registrations.packaged_covers(t).selectExpr("'HISTORY'", "contract_number", "support_type").dropna()
+    covers = join_hot(
+        sold.union(converted).distinct(),
+        registrations.registered_contracts(t.inbound_feed, cutoff),
+        ["contract_number"],
+        "inner",
+    )
+    happened = covers.selectExpr("array('REG', source, contract_number, detail) AS awaited").union(
+        distinct_keys(settlements.cash_events(t, t.release_holds), "array('CASH', string(hold_id)) AS awaited")
+    )
+    awaited = """IF(event_type = 'REG',
+        array('REG', data_source, contract_number, IF(data_source = 'ERP', service_type, support_type)),
+        array(event_type, string(hold_id)))"""
+    lines = flag_matches(t.order_lines, distinct_keys(registrations.registered_licenses(t), "line_id"), "licensed")
+    lines = lines.selectExpr("line_id", "currency", "status", "IF(licensed, order_number, NULL) AS licensed_order")
+    released = """(has_happened OR event_type = 'DEL' AND status = 'CLOSED'
+        OR event_type = 'REG' AND module_code = 'IB' AND order_number = licensed_order) IS TRUE"""
     kind = ["event_type", "module_code", "data_source"]
+    holds = t.release_holds.selectExpr(
+        "hold_id", "line_id", "order_number", "deferred_amount", *kind, f"{awaited} AS awaited"
+    ).distinct()
     return (
-        holds.select("hold_id", "line_id", "deferred_amount", *kind)
-        .distinct()
-        .join(released.selectExpr("hold_id", "true AS released"), "hold_id", "left")
-        .join(t.order_lines.select("line_id", "currency"), "line_id", "left")
+        flag_matches(holds, happened, "has_happened")
+        .join(lines, "line_id", "left")
+        .withColumn("released", F.expr(released))
         .groupBy(*kind, "currency")
         .agg(
             F.expr("count(*) AS holds"),
-            F.expr("count(released) AS released_holds"),
+            F.expr("count_if(released) AS released_holds"),
             money_total("IF(released, deferred_amount, NULL)").alias("released_amount"),
             money_total("IF(released, NULL, deferred_amount)").alias("held_amount"),
         )
