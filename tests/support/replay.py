@@ -25,15 +25,16 @@ def link_lines(db: DuckDBPyConnection) -> list[dict]:
     serialized = {item for (item,) in db.execute(
         "SELECT item_id FROM products WHERE item_type = 'PTO' AND item_number NOT LIKE 'TKN%' OR serial_control <> 1"
     ).fetchall()}
-    held = defaultdict(list)
+    held, sharing = defaultdict(list), defaultdict(list)
     for unit in records(db, f"""
-        SELECT p.*, sold AS sold_before_the_run,
+        SELECT p.*,
                CASE WHEN source = 'H' THEN item_number LIKE 'SV-1%' OR item_number LIKE 'SV%Z%'
                     ELSE coterm_flag = 'Y' END AS service
         FROM ({statement('channel_unit_pool')}) p
         LEFT JOIN products USING (item_id)
         LEFT JOIN order_units ON source = 'R' AND unit_row_id = source_id
         ORDER BY unit_date NULLS LAST, source_id"""):
+        sharing[unit["unit_ref"]].append(unit)
         owner = unit["party_id"] if unit["source"] == "H" else unit["account_id"]
         if owner is not None:
             held[unit["source"], owner].append(unit)
@@ -58,22 +59,23 @@ def link_lines(db: DuckDBPyConnection) -> list[dict]:
         if line["item_number"] == "COTERM":
             tier, link_ref = _find_coterm(line, units, consumed)
             line.update(method="COTERM", tier=tier, found=(link_ref, None))
-            if link_ref is not None and line["quantity"] > 0:
-                consumed.add(link_ref)
         else:
             method, find = ("SERIAL", _find_by_serial) if line["item_id"] in serialized else ("PO", _find_by_po)
             tier, unit = find(line, {source: _available(line, units[source]) for source in "HR"})
             line.update(method=method, tier=tier, found=(unit["unit_ref"], unit["doc"]) if unit else (None, None))
             if unit and line["quantity"] > 0:
-                unit["sold"] = True
+                for twin in sharing[unit["unit_ref"]]:
+                    twin["sold"] = True
             if unit and line["quantity"] < 0:
-                unit.update(sold=False, returned=True)
+                for twin in sharing[unit["unit_ref"]]:
+                    twin.update(sold=False, returned=True)
                 for sale in sales_of.pop(unit["unit_ref"], []):
                     sale.update(link_ref=None, link_doc=None, outcome="CLEARED")
         line["link_ref"], line["link_doc"] = line["found"]
         line["outcome"] = "REJECTED" if line["link_ref"] is None else "LINKED"
         if line["link_ref"] is not None and line["quantity"] > 0:
             sales_of[line["link_ref"]].append(line)
+            consumed.add(line["link_ref"])
     return lines
 
 
@@ -110,7 +112,7 @@ def _find_coterm(line: dict, units: dict[str, list[dict]], consumed: set[str]):
         orders = {
             u["po_number"]
             for u in units[source]
-            if u["service"] and not u["sold_before_the_run"] and _same(u["po_number"], line["po_number"])
+            if u["service"] and not u["sold"] and _same(u["po_number"], line["po_number"])
         }
         orders -= consumed
         if len(orders) == 1 or orders and source == "R":
@@ -175,27 +177,42 @@ def extract_orders(db: DuckDBPyConnection) -> list[tuple]:
 
         CREATE TABLE parents AS {statement('exploded_parents')};
         CREATE TABLE added AS {statement('explode_order_units')};
+        ALTER TABLE order_units ADD COLUMN ext_list_price DECIMAL(18,2);
+        UPDATE order_units SET ext_list_price = list_price * quantity;
         INSERT INTO order_units BY NAME
         SELECT unit_row_id, batch_id, a.line_id, l.order_number, l.item_id, parent_flag, a.quantity, ext_price,
-               'BOOKED' AS status, CASE WHEN non_serial THEN 'Y' ELSE 'N' END AS non_serial_flag, rule_start, rule_end,
-               unit_cost AS cost_amount
+               ext_list_price, p.status, IF(p.non_serial, 'Y', 'N') AS non_serial_flag, rule_start, rule_end,
+               unit_cost AS cost_amount, sell_price AS unit_price, list_price, ship_date, e.order_class, e.line_source,
+               IF(order_source = 'Co-Term with Quote', 'Y', 'N') AS coterm_flag, channel_flag, grace_days,
+               'N' AS sent_flag
         FROM added a
         JOIN order_lines l ON l.line_id = a.line_id
         JOIN ({statement('order_line_enriched')}) e ON e.line_id = a.line_id
+        JOIN ({statement('line_classification')}) c ON c.line_id = a.line_id
+        JOIN ({statement('line_grace_days')}) g ON g.line_id = a.line_id
         JOIN parents p ON p.line_id = parent_line_id;
         UPDATE order_lines SET queue_flag = 'P' WHERE line_id IN (SELECT line_id FROM parents WHERE status <> 'CLOSED');
 
         CREATE TABLE assessed AS {statement('line_readiness')};
+        CREATE TABLE refreshed AS {statement('refresh_order_units')};
+        UPDATE order_units u
+        SET unit_price = coalesce(l.unit_price * IF(non_serial_flag = 'Y', l.quantity, 1), u.unit_price),
+            quantity = coalesce(IF(non_serial_flag = 'Y', l.quantity, NULL), u.quantity),
+            ext_list_price = coalesce(IF(non_serial_flag = 'Y', l.quantity * p.list_price, NULL), ext_list_price)
+        FROM refreshed r, order_lines l JOIN ({statement('line_list_price')}) p USING (line_id)
+        WHERE r.unit_row_id = u.unit_row_id AND r.status = 'CLOSED' AND l.line_id = u.line_id;
         UPDATE order_units u
         SET status = r.status, serial_number = r.serial_number, contract_number = r.contract_number,
-            rule_start = r.rule_start, rule_end = r.rule_end, ext_price = r.ext_price, cost_amount = r.cost
-        FROM ({statement('refresh_order_units')}) r WHERE r.unit_row_id = u.unit_row_id;
+            rule_start = r.rule_start, rule_end = r.rule_end, ext_price = r.ext_price, cost_amount = r.cost,
+            ship_date = r.ship_date, sent_flag = 'N'
+        FROM refreshed r WHERE r.unit_row_id = u.unit_row_id;
         UPDATE order_lines SET queue_flag = 'NR' WHERE line_id IN (SELECT line_id FROM assessed WHERE new_flag = 'NR');
         UPDATE order_lines SET queue_flag = 'P', invoice_flag = 'R'
         WHERE line_id IN (SELECT line_id FROM assessed WHERE new_flag = 'R');
 
+        CREATE TABLE billed AS {statement('invoice_unit_upsert')};
         UPDATE order_units u SET invoice_id = b.invoice_id, billed_amount = b.amount
-        FROM ({statement('invoice_unit_upsert')}) b WHERE b.unit_row_id = u.unit_row_id;
+        FROM billed b WHERE b.unit_row_id = u.unit_row_id;
     """)
     return db.execute("""
         SELECT line_id, order_number, old_flag, queue_flag, invoice_flag,
@@ -221,3 +238,50 @@ def extract_credits(db: DuckDBPyConnection, rebates: list[dict]) -> list[tuple]:
             for r in records(db, statement("unreferenced_returns"))
         ],
     ]
+
+
+def final_unit_values(db: DuckDBPyConnection) -> list[tuple]:
+    """The unit rows after ``extract_orders``, with what the feed adds from their own line and their batch's first."""
+    extract_orders(db)
+    return db.execute("""
+        SELECT u.unit_row_id, u.batch_id, u.line_id, u.parent_flag, u.status, u.ship_date, u.quantity, u.unit_price,
+               u.list_price, u.ext_price, u.cost_amount, u.rule_start, u.rule_end, u.coterm_flag, u.serial_number,
+               u.channel_flag, u.contract_number, u.order_class, u.line_source, u.non_serial_flag, u.grace_days,
+               u.sent_flag, u.ext_list_price, IF(u.status = 'CLOSED', u.quantity, NULL),
+               IF(u.status = 'CLOSED', l.unit_price, NULL),
+               CASE WHEN item_type = 'PTO' AND item_number LIKE '%NFR%' THEN NULL
+                    WHEN l.top_model_line_id = l.line_id THEN '1'
+                    ELSE nullif(replace(sort_order, '0', ''), '')
+               END,
+               top.special_price_number
+        FROM (SELECT *, min(line_id) FILTER (parent_flag = 'Y') OVER (PARTITION BY batch_id) AS top_id
+              FROM order_units) u
+        LEFT JOIN order_lines l ON l.line_id = u.line_id
+        LEFT JOIN line_details d ON d.line_id = l.line_id
+        LEFT JOIN order_lines top ON top.line_id = top_id
+        LEFT JOIN products p ON p.item_id = top.item_id""").fetchall()
+
+
+def feed_totals(db: DuckDBPyConnection) -> list[tuple]:
+    """Per order, type and currency, the rows that are sent and held after a full extract, and their amounts."""
+    extract_orders(db)
+    rebates = records(db, statement("claim_rebates"))
+    due = db.execute("""
+        SELECT 'SO', unit_row_id, line_id, ext_price FROM order_units WHERE sent_flag = 'N'
+        UNION ALL
+        SELECT 'INV', unit_row_id, line_id, amount FROM billed JOIN order_units USING (unit_row_id)
+        WHERE action <> 'KEEP'""").fetchall()
+    due += [("CM", unit, line, amount) for _, _, unit, line, _, amount in extract_credits(db, rebates)]
+    held = {row["unit_row_id"] for row in records(db, statement("incomplete_batch_marks"))}
+    order_of = dict(db.execute("SELECT unit_row_id, order_number FROM order_units").fetchall())
+    lines = {
+        line: rest for line, *rest in db.execute("SELECT line_id, order_number, currency FROM order_lines").fetchall()
+    }
+
+    totals = defaultdict(lambda: [0, 0, 0, 0])
+    for kind, unit, line, amount in due:
+        order, currency = lines.get(line, (None, None))
+        total = totals[order_of.get(unit, order), kind, currency]
+        total[unit in held] += 1
+        total[2 + (unit in held)] += amount or 0
+    return [(*key, *total) for key, total in totals.items()]

@@ -129,7 +129,41 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
-    return tables
+    return tables | _side_tables(dice, tables["order_units"])
+
+
+def _side_tables(d: Dice, units: list[dict]) -> dict[str, list[dict]]:
+    offer, discount = {"context": "SPR", "opportunity": "OP1"}, {"context": "VOLUME", "opportunity": "OP2"}
+    returned = [unit for unit in units if unit["return_invoice_id"] is not None]
+    return {
+        "line_details": [
+            {
+                "line_id": n,
+                "sort_order": d.pick("0001", "00010020", "0000"),
+                "adjustments": d.pick([], [offer], [offer, offer], [discount, offer]),
+            }
+            for n in range(0, LINES, 4)
+        ],
+        "stored_credits": [
+            {
+                **unit,
+                "credit_row_id": n,
+                "credit_kind": "RETURN",
+                "invoice_line_id": n,
+                "invoice_id": unit["return_invoice_id"],
+            }
+            for n, unit in enumerate(returned[::2])
+        ],
+        "opening_details": [
+            {
+                "move_id": n * 9000,
+                "order_ref": d.pick("OLD1"),
+                "contract_number": d.pick("K1"),
+                "end_customer": d.pick("X"),
+            }
+            for n in range(0, 1200, 2)
+        ],
+    }
 
 
 def _order_of(line: int) -> int:

@@ -2,7 +2,6 @@
 
 import csv
 from datetime import date
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -117,7 +116,8 @@ def test_a_second_call_finds_nothing_left_to_do(workspace, tangled_dir):
         events.apply_auto_starts,
         events.send_grace_changes,
         lambda ws: orders.dispatch_backlog(ws, size_limit=5),
-        lambda ws: orders.backfill_classes(ws).where("changed"),
+        orders.backfill_classes,
+        orders.refresh_costs,
         lambda ws: channel.delink_batches(ws, [1, 2]),
     ):
         assert not job(ws).isEmpty()
@@ -187,61 +187,6 @@ def test_a_sale_goes_from_the_order_queue_to_the_feed_and_to_its_resale(workspac
     )
 
 
-def test_an_open_line_is_finished_when_it_closes_and_only_changes_are_sent(workspace, tmp_path):
-    tables = small_business()
-    ws = workspace(write_tables(tmp_path / "booked", **tables))
-    orders.explode_lines(ws, orders.validate_lines(ws))
-    assert extract.send_feed_changes(ws).count() == 304
-    assert bag(ws.tables.queue.select("line_id", "queue_flag")) == bag([(10, "R"), (20, "P")])
-
-    tables["order_lines"][2].update(status="CLOSED", quantity=280)
-    tables["invoice_lines"][0].update(order_line_id=20)
-    ws = workspace(write_tables(tmp_path / "shipped short", **tables))
-    orders.close_units(ws, orders.check_readiness(ws))
-    assert bag(ws.tables.queue.select("line_id", "queue_flag")) == bag([(10, "NR"), (20, "P")])
-    assert bag(extract.send_feed_changes(ws).select("order_line_status")) == {("CLOSED",): 280, ("BACKORDER",): 20}
-
-
-def test_the_feed_holds_every_row_once_and_sends_it_once(workspace, tangled_dir):
-    ws = workspace(tangled_dir)
-    billed = billing.bill_units(ws).count()
-    units = ws.tables.order_units
-    manual = expected(tangled_dir, "manual_invoices").total()
-
-    unsent = {("ORDER",): units.where("sent_flag = 'N'").count(), ("INVOICE",): billed, ("MANUAL",): manual}
-    assert bag(extract.send_feed_changes(ws).select("row_kind")) == unsent
-    assert extract.send_feed_changes(ws).isEmpty()
-    recorded = {
-        "ORDER": "unit_row_id",
-        "INVOICE": "invoice_id",
-        "REBATE": "rebate_invoice_id",
-        "RETURN": "return_invoice_id",
-    }
-    everything = {(kind,): units.where(f"{column} IS NOT NULL").count() for kind, column in recorded.items()}
-    assert bag(extract.publish_feed(ws).select("row_kind")) == everything | {("MANUAL",): manual}
-
-
-def test_incomplete_batches_stay_out_of_the_feed_until_they_are_repaired(workspace, tmp_path):
-    tables = small_business()
-    unit = {"batch_id": 5, "order_number": 1, "parent_flag": "Y", "ext_price": Decimal(100)}
-    tables["order_units"] = [
-        {**unit, "unit_row_id": 1, "line_id": 10, "item_id": 1, "rebate_invoice_id": 70},
-        {**unit, "unit_row_id": 2, "line_id": 11, "item_id": 2},
-    ]
-    tables["invoice_lines"][0].update(claim_program="SPR", claim_unit_ref="5", amount=Decimal(-8))
-    repaired = write_tables(tmp_path / "repaired", **tables)
-    tables["products"][1]["product_group"] = None
-
-    ws = workspace(write_tables(tmp_path / "incomplete", **tables))
-    orders.hold_incomplete_batches(ws)
-    assert extract.publish_feed(ws).isEmpty()
-    ws = workspace(repaired)
-    orders.hold_incomplete_batches(ws)
-    assert bag(extract.publish_feed(ws).select("tran_type", "ext_sell_price")) == bag(
-        [("SO", 100), ("SO", 100), ("CM", -8)]
-    )
-
-
 def test_a_file_is_a_new_batch_only_if_it_was_sent_again(workspace, tmp_path):
     ws = workspace(write_tables(tmp_path / "data", **small_business()))
     inbox = tmp_path / "inbox"

@@ -41,12 +41,15 @@ def _full_extract(db):
 
 
 def _backlog_extract(db):
-    """The full extract, with all other orders taken off the queue and their units hidden from claims."""
+    """The full extract, with all other orders taken off the queue and only the claims on its own units."""
     db.execute("""
         CREATE TABLE requested AS SELECT order_number FROM order_lines
         WHERE queue_flag IN ('R', 'E', 'NR') AND queued_at::DATE BETWEEN '2025-04-01' AND '2025-06-30';
         UPDATE order_lines SET queue_flag = NULL WHERE order_number NOT IN (FROM requested);
-        UPDATE order_units SET rebate_invoice_id = 0 WHERE order_number NOT IN (FROM requested)""")
+        UPDATE order_units SET rebate_invoice_id = 0 WHERE order_number NOT IN (FROM requested);
+        UPDATE invoice_lines SET claim_program = NULL
+        WHERE claim_unit_ref NOT IN (
+            SELECT batch_id::VARCHAR FROM order_units SEMI JOIN requested USING (order_number))""")
     return _full_extract(db)
 
 
@@ -60,11 +63,14 @@ REPLAYS = {
     "invoice_extract_run": lambda db: replay.extract_credits(db, records(db, statement("claim_rebates"))),
     "extract_all_run": _full_extract,
     "backlog_extract_run": _backlog_extract,
+    "unit_final_values": replay.final_unit_values,
+    "revenue_feed_send": replay.feed_totals,
 }
 
 # Queries that a statement covers but for one column, which has a test of its own.
 PARTLY_STATED = {
     "release_events_run": ("released_event_details", "event_id"),
+    "release_handover_run": ("handed_over_events", "event_id"),
     "pos_upload_run": ("pos_upload_counts", "linked_rows"),
 }
 

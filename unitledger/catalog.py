@@ -26,6 +26,7 @@ JOBS = {
     "extract-requested": extract.extract_requested,
     "publish-feed": extract.publish_feed,
     "send-feed-changes": extract.send_feed_changes,
+    "send-manual-invoices": extract.send_manual_invoices,
     "refresh-costs": orders.refresh_costs,
     "assign-licenses": orders.assign_licenses,
     "hold-incomplete": orders.hold_incomplete_batches,

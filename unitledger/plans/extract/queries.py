@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.operators.picks import summarize
-from unitledger.plans.extract import jobs
-from unitledger.plans.orders.jobs import dispatch_backlog
+from unitledger.plans.billing.invoices import INVOICE_ROWS
+from unitledger.plans.extract import feed, jobs
+from unitledger.plans.orders.jobs import dispatch_backlog, hold_incomplete_batches
 from unitledger.plans.orders.queries import BACKLOG_WINDOW
 from unitledger.sources.workspace import ORDER_QUEUE, Workspace
 
@@ -57,4 +58,43 @@ def backlog_extract_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_feed_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all order, invoice and credit rows extracted so far in the revenue system's staging layout."""
-    return jobs.publish_feed(Workspace.trial(spark, data_dir))
+    ws = Workspace.trial(spark, data_dir)
+    hold_incomplete_batches(ws)
+    return jobs.publish_feed(ws)
+
+
+def revenue_feed_send(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract everything, then send what is new or changed. Returns the totals of the rows sent and held back."""
+    ws = Workspace.trial(spark, data_dir)
+    jobs.extract(ws, "ALL")
+    return jobs.send_feed_changes(ws).drop("run_id")
+
+
+def unit_final_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit row after the order extract as the feed shows it, with its final quantities, prices and dates."""
+    ws = Workspace.trial(spark, data_dir)
+    jobs.extract_orders(ws)
+    t = ws.tables
+    return feed.unit_level_rows(t, t.order_units, ws.read(INVOICE_ROWS).where("false")).selectExpr(
+        "sales_order_new_line_id",
+        "sales_order_line_batch_id",
+        "sales_order_line_id",
+        "parent_line",
+        "order_line_status",
+        "ship_date",
+        "quantity_ordered",
+        "unit_sell_price",
+        "unit_list_price",
+        "ext_sell_price",
+        "cost_amount",
+        "rule_start_date",
+        "rule_end_date",
+        *[f"attribute{slot}" for slot in (28, 33, 37, 45, 47, 52, 60)],
+        "number3",
+        "processed_flag AS sent_flag",
+        "ext_list_price",
+        "quantity_shipped",
+        "final_unit_price",
+        "attribute24",
+        "attribute34",
+    )
