@@ -3,7 +3,7 @@ import re
 from tests.llm.support import database, documents, odd_texts, prose, with_clashing_columns
 from tests.support.tables import bag, physical_plan
 from unitledger.llm import queries
-from unitledger.llm.exact_dedup import build_index, drop_exact_copies, exact_copies
+from unitledger.llm.exact_dedup import HashIndex, build_index, drop_exact_copies, exact_copies
 from unitledger.llm.statements import EXACT_COPIES
 
 
@@ -44,6 +44,14 @@ def test_the_directory_doubles_only_around_a_hot_text_which_overflows_into_pages
     assert max(bag(index.entries.select("bucket", "page")).values()) < 100
 
 
+def test_new_documents_are_looked_up_in_an_index_that_an_earlier_job_wrote(spark, tmp_path):
+    indexed = documents(spark, [None, "a b", "a\tb", *map(prose, range(20))], [None, *range(1, 23)])
+    build_index(indexed, str(tmp_path), hash_bits=2)
+    new = documents(spark, ["", "a\n b", "a\n b", "a c", prose(5), prose(99)], [50, 51, 51, 52, 53, 54])
+
+    assert bag(HashIndex.open(spark, str(tmp_path)).look_up(new, indexed)) == {(50, None): 1, (51, 1): 2, (53, 8): 1}
+
+
 def test_one_row_stays_of_repeated_rows_and_null_ids_come_last(spark):
     docs = documents(spark, ["a", "a", "a", "b", "b", "c", None, ""], [None, 4, 4, None, None, 4, 9, 7])
     docs = with_clashing_columns(docs)

@@ -13,19 +13,20 @@ The index is three Parquet tables:
     One row per distinct text and page. Texts that share a hash but differ in their bytes are separate links of
     the hash's chain. The pages of a bucket are reconciled here, by comparing one text from each.
 
-Texts are read twice and shuffled once.
+Texts are read twice and shuffled once. A later job can open the index and look new documents up in it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unitledger.llm.corpus import keep_representatives, keyed_texts, text_of
+from unitledger.operators.joins import join_hot, occurring_in
 from unitledger.session import configure
-from unitledger.sources.scratch import new_folder, written_to
+from unitledger.sources.scratch import lookup_side, new_folder, written_to
 
 # The directory is broadcast, so it never grows beyond 2**20 slots. Overflow pages take the rest.
 MAX_DEPTH = 20
@@ -37,7 +38,7 @@ _ENTRY_BYTES = 64
 
 # Every run of white space but the lone blank, which needs no replacing.
 _UNUSUAL_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
-_LINK = ["key_hash", "page", "link"]
+_LINK = ["bucket", "key_hash", "page", "link"]
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,37 @@ class HashIndex:
     entries: DataFrame
     chains: DataFrame
 
+    @staticmethod
+    def open(spark: SparkSession, index_dir: str) -> HashIndex:
+        """The index that ``build_index`` wrote to a folder."""
+        return HashIndex(*[spark.read.parquet(f"{index_dir}/{table.name}") for table in fields(HashIndex)])
+
     def copies(self) -> DataFrame:
         """Per document: doc_id, keep_id, group_size, kept and text_sha256."""
         return self.entries.join(self.chains, _LINK).selectExpr(
-            "doc_id", "keep_id", "group_size", "heads_link AND holds_keeper AS kept", "lower(hex(digest)) AS text_sha256"
+            "doc_id",
+            "keep_id",
+            "group_size",
+            "heads_link AND holds_keeper AS kept",
+            "lower(hex(digest)) AS text_sha256",
         )
 
+    def look_up(self, new: DataFrame, indexed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """(doc_id, keep_id) for the ``new`` documents that are copies of ``indexed`` ones, from which this was built.
+
+        Only the keepers on the chains that new hashes lead to are fetched, and compared by their bytes.
+        """
+        depth, hash_bits = self.directory.agg(F.max("local_depth"), F.max("hash_bits")).first()
+        sought = _placed(_hashed_texts(new, id_col, text_col, hash_bits), self.directory, hash_bits - depth)
+        chains = occurring_in(self.chains, sought, "bucket", "key_hash")
+        keepers = (
+            _hashed_texts(indexed, id_col, text_col, hash_bits)
+            .selectExpr("struct(key_hash, doc_id AS keep_id) AS keeper", "text")
+            .join(lookup_side(chains.selectExpr("struct(key_hash, keep_id) AS keeper")), "keeper", "left_semi")
+        )
+        found = join_hot(sought, keepers.select("keeper.*", "text").distinct(), ["key_hash", "text"], "inner")
+        return found.select("doc_id", "keep_id")
+
 
 def build_index(
     docs: DataFrame,
@@ -69,22 +95,13 @@ def build_index(
     the session's shuffle partitions. Neither it nor the length of the hash changes any result.
     """
     spark = configure(docs.sparkSession)
-    texts = docs.select(
-        F.col(id_col).alias("doc_id"), F.regexp_replace(text_of(text_col), _UNUSUAL_SPACE, " ").alias("text")
-    ).withColumn("key_hash", F.shiftrightunsigned(F.xxhash64("text"), 64 - hash_bits))
-
+    texts = _hashed_texts(docs, id_col, text_col, hash_bits)
     wanted_buckets = _BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     depth_limit = min(wanted_buckets.bit_length() + _SPARE_DEPTH, MAX_DEPTH, hash_bits)
     capacity = F.lit(bucket_bytes) if bucket_bytes else F.ceil(_load(F.col("cells")) / wanted_buckets)
     directory = written_to(_directory(texts, capacity, depth_limit, hash_bits), f"{index_dir}/directory")
     depth = directory.agg(F.max("local_depth")).first()[0]
-
-    placed = (
-        texts.withColumn("slot", F.shiftright("key_hash", hash_bits - depth))
-        .join(F.broadcast(directory), "slot", "left")
-        .withColumn("page", F.pmod(F.xxhash64("doc_id"), F.col("pages")))
-    )
-    entries = written_to(_entries(placed), f"{index_dir}/entries")
+    entries = written_to(_entries(_placed(texts, directory, hash_bits - depth)), f"{index_dir}/entries")
     return HashIndex(directory, entries, written_to(_chains(entries), f"{index_dir}/chains"))
 
 
@@ -103,17 +120,35 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return keep_representatives(docs, exact_copies(keyed_texts(docs, id_col, text_col)), id_col, text_col)
 
 
+def _hashed_texts(docs: DataFrame, id_col: str, text_col: str, hash_bits: int) -> DataFrame:
+    text = F.regexp_replace(text_of(text_col), _UNUSUAL_SPACE, " ")
+    texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
+    return texts.withColumn("key_hash", F.shiftrightunsigned(F.xxhash64("text"), 64 - hash_bits))
+
+
+def _placed(texts: DataFrame, directory: DataFrame, unused_bits: int) -> DataFrame:
+    """Add the bucket that the directory gives each text, and its page within it."""
+    return (
+        texts.withColumn("slot", F.shiftright("key_hash", unused_bits))
+        .join(F.broadcast(directory), "slot", "left")
+        .withColumn("page", F.pmod(F.xxhash64("doc_id"), F.col("pages")))
+    )
+
+
 def _load(cells: Column) -> Column:
     return F.aggregate(cells, F.lit(0).cast("long"), lambda total, cell: total + cell.load)
 
 
 def _directory(texts: DataFrame, capacity: Column, depth_limit: int, hash_bits: int) -> DataFrame:
-    """(slot, bucket, local_depth, pages), grown from a histogram with a cell for each slot that may come to be."""
+    """The slots with their buckets, grown from a histogram with a cell for each slot that may come to be."""
     cells = texts.groupBy(F.shiftright("key_hash", hash_bits - depth_limit).alias("bits")).agg(
         F.sum(F.octet_length("text").cast("long") + _ENTRY_BYTES).alias("load")
     )
     buckets = cells.agg(F.collect_list(F.struct("bits", "load")).alias("cells")).select(
-        F.greatest(capacity, F.lit(1)).alias("capacity"), F.lit(0).alias("local_depth"), F.lit(0).alias("prefix"), "cells"
+        F.greatest(capacity, F.lit(1)).alias("capacity"),
+        F.lit(0).alias("local_depth"),
+        F.lit(0).alias("prefix"),
+        "cells",
     )
     for bit in reversed(range(depth_limit)):
         buckets = _split_overfull(buckets, bit)
@@ -128,6 +163,7 @@ def _directory(texts: DataFrame, capacity: Column, depth_limit: int, hash_bits:
             "prefix * slots AS bucket",
             "local_depth",
             "greatest(pages, 1) AS pages",
+            f"{hash_bits} AS hash_bits",
         )
     )
 
@@ -156,7 +192,6 @@ def _entries(placed: DataFrame) -> DataFrame:
         .withColumn("heads_link", ~previous.eqNullSafe(F.col("text")))
         .withColumn("link", F.dense_rank().over(chain))
         .selectExpr(
-            "bucket",
             *_LINK,
             "doc_id",
             "heads_link",
