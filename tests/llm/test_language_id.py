@@ -73,8 +73,11 @@ def test_odd_rows_are_learned_from_and_judged_by_their_whole_text(spark):
 
 
 def test_without_labels_no_language_is_determined(spark):
-    docs = spark.createDataFrame([(prose(1), None)], "text string, lang string")
-    assert with_language(docs, train_languages(docs)).first()[2:] == ("und", 0)
+    docs = spark.createDataFrame([(prose(1), None), ("1 + 1", None)], "text string, lang string")
+    model = train_languages(docs)
+
+    assert with_language(docs, model).first()[2:] == ("und", 0)
+    assert keep_identified(docs, model).collect() == docs.take(1)
 
 
 def test_languages_that_tie_share_the_score_and_the_first_wins(spark):

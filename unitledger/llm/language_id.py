@@ -35,6 +35,7 @@ MAX_LANGUAGES = 500
 # A longer run without a break counts as several words of this many bytes.
 WORD_BYTES = 256
 
+_LETTER = r"\p{L}"
 _UNSEEN_SHARE = 1e-3
 _LATTICE_CELLS = 1 << 20
 
@@ -138,7 +139,9 @@ class LanguageModel:
         ]
         per_word = np.concatenate([np.empty((0, len(self.languages))), *per_word])
         uses = words.indices.to_numpy()
-        scores = self.log_priors + np.transpose([np.bincount(text_of_word, own[uses], len(texts)) for own in per_word.T])
+        scores = self.log_priors + np.transpose(
+            [np.bincount(text_of_word, own[uses], len(texts)) for own in per_word.T]
+        )
         posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
         best = pa.array(self.languages).take(scores.argmax(axis=1))
         return pa.StructArray.from_arrays([best, pa.array(posterior)], ["language", "posterior"])
@@ -161,7 +164,9 @@ def train_languages(
     log_probabilities = _smoothed(np.zeros((len(trie.pieces), len(sizes))))
     if sizes:
         number = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-        counts = labelled.select(number.alias("lang"), "text").mapInArrow(_count_words, "lang long, word string, n long")
+        counts = labelled.select(number.alias("lang"), "text").mapInArrow(
+            _count_words, "lang long, word string, n long"
+        )
         counts = materialize(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")))
         for _ in range(iterations):
             log_probabilities = _smoothed(_expected_counts(counts, trie, log_probabilities))
@@ -180,13 +185,18 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     if model.languages:
         chunk_bytes = 32 * _LATTICE_CELLS // max(len(model.languages), 4)
         predicted = map_texts(text, lambda: model.predict, "struct<language: string, posterior: double>", chunk_bytes)
-        best = F.when(text.rlike(r"\p{L}"), predicted).otherwise(undetermined)
+        best = F.when(text.rlike(_LETTER), predicted).otherwise(undetermined)
     rows = boxed(docs, best=best).selectExpr("row", "best.language AS lang_pred", "best.posterior AS score")
     return unboxed(rows, "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows whose language is determined with at least ``min_score``, with all their columns unchanged."""
+    """The rows whose language is determined with at least ``min_score``, with all their columns unchanged.
+
+    A model that knows no language can reject only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(text_of(text_col).rlike(_LETTER))
     judged = with_language(boxed(docs, text=F.col(text_col)), model)
     return unboxed(judged.where((F.col("score") > 0) & (F.col("score") >= min_score)))
 
