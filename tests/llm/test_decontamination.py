@@ -64,7 +64,9 @@ def test_a_match_never_spans_two_documents():
 
 def test_the_query_flags_just_the_documents_that_hold_an_item(spark, sample_dir):
     db = database(sample_dir, "documents", "benchmark")
-    holding = db.execute("SELECT doc_id FROM documents d SEMI JOIN benchmark b ON contains(upper(d.text), upper(b.text))")
+    holding = db.execute(
+        "SELECT doc_id FROM documents d SEMI JOIN benchmark b ON contains(upper(d.text), upper(b.text))"
+    )
     holding = bag(holding.fetchall())
     rows = queries.decontamination(spark, sample_dir).collect()
 

@@ -63,7 +63,10 @@ def test_a_marked_article_loses_only_what_nearly_all_pages_repeat():
     [
         ("<title>T</title><script>a='</p>'</script><style>p{}</style><p> a \n<b>b</b>c<!-- d --></p>", "a bc"),
         ("<p>&lt;&amp;amp;&#233;&#x1F600;&nbsp;&bogus;<br>next<li>one<li>two", "<&amp;é😀 &bogus;\nnext\none\ntwo"),
-        ("<header>h</header><nav>n</nav><div class='x cookie-bar'>c</div><p>kept<form>f</form><aside>a</aside>", "kept"),
+        (
+            "<header>h</header><nav>n</nav><div class='x cookie-bar'>c</div><p>kept<form>f</form><aside>a</aside>",
+            "kept",
+        ),
         ("<p>out</p><article><header><h1>Title</h1>by me</header>body<div id=comments><p>Nice!</div>", "Title\nbody"),
         ("<main><p>in</main><section class=comments><article>First!</article></section><p>out", "in"),
         ("<div class='has-sidebar'><p>see <a href=x>this</a> page</p><p><a href=y>Next</a></p></div>", "see this page"),

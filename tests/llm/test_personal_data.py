@@ -36,10 +36,14 @@ def scanned_spans(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (shape, valid) in rules.items() for m in re.finditer(shape, text) if valid(m[0])]
+    return [
+        (kind, *m.span()) for kind, (shape, valid) in rules.items() for m in re.finditer(shape, text) if valid(m[0])
+    ]
 
 
-FRAGMENTS = [*"@.+- ()aZ_é0159İ٣\n", "a@b.c", "255.", "256.", "007.", "4111 1111 ", "4111111111111111", "+1 555", "..", "--"]
+FRAGMENTS = [
+    *"@.+- ()aZ_é0159İ٣\n", "a@b.c", "255.", "256.", "007.", "4111 1111 ", "4111111111111111", "+1 555", "..", "--"
+]
 
 
 @settings(max_examples=1500, deadline=None, database=None)

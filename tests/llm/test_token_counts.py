@@ -49,7 +49,9 @@ def test_an_edit_encodes_only_its_surroundings(count, inserted_words):
 
 
 def test_the_query_equals_encoding_whole_texts(spark, sample_dir, count):
-    docs = mask_personal_data(read_table(spark, sample_dir, "documents").withColumn("original", F.col("text"))).collect()
+    docs = mask_personal_data(
+        read_table(spark, sample_dir, "documents").withColumn("original", F.col("text"))
+    ).collect()
     rows = queries.token_counts(spark, sample_dir).collect()
 
     assert sorted(row[:3] for row in rows) == sorted((doc.doc_id, count(doc.original), count(doc.text)) for doc in docs)
@@ -60,11 +62,14 @@ def test_stored_trees_take_odd_edits_on_odd_rows(spark, tmp_path, count):
     texts = [*odd_texts(), "twice the same", "twice the same"]
     with_token_trees(with_clashing_columns(documents(spark, texts))).write.parquet(str(tmp_path / "trees"))
     listed = """CAST(array(
-        struct(3, 8, 'B'), struct(-2, 5, 'A'), NULL, struct(NULL, 2, 'x'), struct(9999999, NULL, ' Z'), struct(9, 10, NULL)
+        struct(3, 8, 'B'), struct(-2, 5, 'A'), NULL, struct(NULL, 2, 'x'),
+        struct(9999999, NULL, ' Z'), struct(9, 10, NULL)
     ) AS array<struct<start: int, end: int, replacement: string>>)"""
     stored = spark.read.parquet(str(tmp_path / "trees")).withColumn("edits", F.expr(f"IF(doc_id = 4, NULL, {listed})"))
 
     wanted = [text if n == 4 else f"AB{(text or '')[8:9]}{(text or '')[10:]} Z" for n, text in enumerate(texts)]
     edited = apply_edits(stored).orderBy("doc_id").collect()
-    assert [(row.text, row.n_tokens, row.edited) for row in edited] == [(text, count(text), "theirs") for text in wanted]
+    assert [
+        (row.text, row.n_tokens, row.edited) for row in edited
+    ] == [(text, count(text), "theirs") for text in wanted]
     assert apply_edits(with_token_trees(stored.limit(0))).collect() == []

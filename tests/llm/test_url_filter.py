@@ -33,7 +33,9 @@ def test_the_query_applies_the_rules_as_stated(spark, sample_dir):
 def test_the_longest_rule_wins_on_odd_urls(spark):
     cases = {
         "https://WWW.Example.com/en/a?b=/c#d": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
-        "http://a.b.example.com/en/" + "x" * 99_999: ("a.b.example.com", "/en/" + "x" * 99_999, "example.com/en/", "block"),
+        "http://a.b.example.com/en/" + "x" * 99_999: (
+            "a.b.example.com", "/en/" + "x" * 99_999, "example.com/en/", "block"
+        ),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?next=http://a.net/es/": ("example.com", "", None, "allow"),

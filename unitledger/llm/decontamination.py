@@ -273,6 +273,8 @@ def _search_block(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFra
                     yield from leaks.set_column(1, "item_id", block.value["item_id"].take(leaks["item"])).to_batches()
 
     measures = StructType.fromDDL("start long, end long, edits long, coverage double")
-    found = materialize(texts.mapInArrow(search, StructType([texts.schema["doc_id"], items.schema["item_id"], *measures])))
+    found = materialize(
+        texts.mapInArrow(search, StructType([texts.schema["doc_id"], items.schema["item_id"], *measures]))
+    )
     block.destroy()
     return found

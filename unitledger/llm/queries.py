@@ -57,10 +57,18 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its tokens as it is and once personal data is masked, and what the masks made encode again."""
     counted = with_token_trees(with_personal_data(read_table(spark, data_dir, "documents"))).select(
-        "doc_id", "text", "token_tree", F.col("n_tokens").alias("unmasked"), masking_edits(F.col("spans")).alias("edits")
+        "doc_id",
+        "text",
+        "token_tree",
+        F.col("n_tokens").alias("unmasked"),
+        masking_edits(F.col("spans")).alias("edits"),
     )
     return apply_edits(counted).selectExpr(
-        "doc_id", "unmasked AS n_tokens", "n_tokens AS n_tokens_masked", "bigint(size(edits)) AS n_edits", "encoded_chars"
+        "doc_id",
+        "unmasked AS n_tokens",
+        "n_tokens AS n_tokens_masked",
+        "bigint(size(edits)) AS n_edits",
+        "encoded_chars",
     )
 
 

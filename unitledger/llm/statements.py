@@ -27,7 +27,8 @@ SELECT doc_id,
        count(*) AS n_tokens,
        count(n) AS n_known,
        (SELECT coalesce(sum(n), 0) FROM counts)::BIGINT AS train_tokens,
-       sum(log10((coalesce(n, 0) + 0.5) / (SELECT coalesce(sum(n), 0) + 0.5 * (count(*) + 1) FROM counts))) AS base_score
+       sum(log10((coalesce(n, 0) + 0.5)
+           / (SELECT coalesce(sum(n), 0) + 0.5 * (count(*) + 1) FROM counts))) AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id
 """

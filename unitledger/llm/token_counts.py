@@ -176,7 +176,9 @@ def _edit_document(row: dict, count: TokenCounter, leaf_chars: int) -> tuple[str
     text, tree, length = row["text"], TokenTree(**row["token_tree"]), len(row["text"])
     edits = [edit for edit in row["edits"] if edit and edit["start"] is not None]
     reached = encoded = 0
-    for start, end, replacement in sorted((edit["start"], edit["end"] or 0, edit["replacement"] or "") for edit in edits):
+    for start, end, replacement in sorted(
+        (edit["start"], edit["end"] or 0, edit["replacement"] or "") for edit in edits
+    ):
         start = min(max(start, reached), length)
         reached, shift = min(max(end, start), length), len(text) - length
         text, region = tree.edit(text, start + shift, reached + shift, replacement, count, leaf_chars)

@@ -138,7 +138,11 @@ def judge_urls(
     share = F.expr("alpha / (alpha + beta)")
     bound = F.greatest(share - deviations * F.sqrt(share * (1 - share) / F.expr("alpha + beta + 1")), F.lit(0.0))
     reputation = host_reputation(located, outcomes, compound_suffixes).select(
-        "host", "domain", F.col("judged").alias("judged_pages"), share.alias("bad_share"), bound.alias("bad_share_bound")
+        "host",
+        "domain",
+        F.col("judged").alias("judged_pages"),
+        share.alias("bad_share"),
+        bound.alias("bad_share_bound"),
     )
     by_reputation = F.when(F.col("bad_share_bound") > max_bad_share, "block").otherwise("allow")
     return (
@@ -159,7 +163,9 @@ def _with_ancestors(hosts: DataFrame, compound_suffixes: Collection[str]) -> Dat
     is_compound = F.substring_index(site, ".", -2).isin(*compound_suffixes)
 
     def last_labels(count: int) -> Column:
-        return F.when(is_compound, F.substring_index(site, ".", -count - 1)).otherwise(F.substring_index(site, ".", -count))
+        return F.when(
+            is_compound, F.substring_index(site, ".", -count - 1)
+        ).otherwise(F.substring_index(site, ".", -count))
 
     return hosts.withColumns(
         {
