@@ -50,6 +50,16 @@ def test_repeats_alone_remove_a_template_and_spare_copied_articles(numbers):
     assert extracted(*map(unmarked_page, numbers)) == ["\n".join(story(number)) for number in numbers]
 
 
+def test_unique_adverts_and_comments_go_if_they_lie_outside_the_hosts_main_container():
+    stories = [story(n) + [prose(-5, 12)] * (n % 2) for n in range(12)] + [["Short", "Very short"]]
+    pages = [
+        f"<div class=q1>{prose(n + 3000, 8)}</div><div class=q2><h1>{title}</h1></div>"
+        f"<div class=q3><p>{'<p>'.join(body)}</div><div class=q4><div><p>{prose(n + 4000, 30)}</div></div>"
+        for n, (title, *body) in enumerate(stories)
+    ]
+    assert extracted(*pages) == ["\n".join(blocks) for blocks in stories]
+
+
 def test_a_marked_article_loses_only_what_nearly_all_pages_repeat():
     quote, plea = prose(-5, 12), "Please pass this story on to your friends and family"
     stories = [story(n) + [quote] * (n % 2) for n in range(10)]

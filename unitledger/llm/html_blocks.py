@@ -26,9 +26,13 @@ _FURNITURE_NAMES = frozenset(
     "replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 _LAYOUT_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
+# The elements that lay a page out. Those nested deeper than this count as part of the one around them.
+_CONTAINERS = frozenset("div section td".split())
+_CONTAINER_DEPTH = 40
+
 
 class Zone(IntEnum):
     """Where a block stands. Within an element the zone can only rise, except that ``main`` starts afresh."""
@@ -42,11 +46,15 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, with references decoded and white space reduced to single blanks."""
+    """Text between two block boundaries, with references decoded and white space reduced to single blanks.
+
+    ``container`` names the layout elements around it, from the outside in, by their tags and classes.
+    """
 
     text: str
     tag: str
     zone: Zone
+    container: tuple[str, ...]
     mostly_links: bool
 
 
@@ -78,9 +86,9 @@ def _zone_within(outer: Zone, tag: str, attributes: list[tuple[str, str | None]]
         return Zone.MAIN
     if tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(names):
         return Zone.FURNITURE
-    if outer is Zone.ARTICLE_HEADER and tag in _HEADINGS:
+    if outer is Zone.ARTICLE_HEADER and tag in HEADINGS:
         return Zone.ARTICLE
-    if tag == "header" or ("header" in names and tag not in _HEADINGS):
+    if tag == "header" or ("header" in names and tag not in HEADINGS):
         return Zone.ARTICLE_HEADER if outer in (Zone.ARTICLE, Zone.ARTICLE_HEADER) else Zone.FURNITURE
     return max(outer, Zone.ARTICLE) if tag == "article" else outer
 
@@ -89,7 +97,7 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self.stack = [("", Zone.UNMARKED)]
+        self.stack = [("", Zone.UNMARKED, ())]
         self.open = Counter()
         self.pieces: list[str] = []
         self.block_start = self.stack[0]
@@ -103,7 +111,10 @@ class _BlockParser(HTMLParser):
             if tag in _ENDED_BY_SIBLING and self.stack[-1][0] == tag:
                 self.handle_endtag(tag)
         if tag not in _VOID:
-            self.stack.append((tag, _zone_within(self.stack[-1][1], tag, attrs)))
+            _, zone, container = self.stack[-1]
+            if tag in _CONTAINERS and len(container) < _CONTAINER_DEPTH:
+                container += (f"{tag}.{dict(attrs).get('class')}",)
+            self.stack.append((tag, _zone_within(zone, tag, attrs), container))
             self.open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -111,7 +122,7 @@ class _BlockParser(HTMLParser):
             self.end_block()
         closed = None
         while self.open[tag] and closed != tag:
-            closed, _ = self.stack.pop()
+            closed = self.stack.pop()[0]
             self.open[closed] -= 1
 
     def handle_data(self, data):

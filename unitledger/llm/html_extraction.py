@@ -5,8 +5,9 @@ begin alike stand together, which shows every long substring that occurs on seve
 such repeats cover are the host's template and are removed, and the unique runs between them are kept.
 
 Repetition cannot tell everything: reader comments and rotating adverts are unique, and articles quote each other.
-So the markup has a say afterwards. Unique blocks go if it marks them as page furniture, and within an element that
-it marks as the article only what nearly all pages repeat counts as template.
+So the markup has a say afterwards. Unique blocks go if it marks them as page furniture, or if they lie outside the
+article. That is the element marked as such, or else the container in which the host has most of its unique text.
+Within the article, only what nearly all pages repeat counts as template.
 
 A large host is dealt at random into shards of bounded size. Thresholds are shares of the pages, so each shard finds
 the template that the whole host has. Pages are shuffled once.
@@ -17,7 +18,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from unitledger.llm.corpus import text_of
-from unitledger.llm.html_blocks import Block, Zone, parse_blocks
+from unitledger.llm.html_blocks import HEADINGS, Block, Zone, parse_blocks
 from unitledger.llm.url_filter import host_of
 from unitledger.session import configure
 from unitledger.sources.scratch import lookup_side
@@ -43,8 +45,8 @@ _PAGE_BYTES = 256
 class TemplateRule:
     """A block is template if repeats of at least ``repeat_tokens`` cover ``covered_share`` of its tokens.
 
-    A repeat must stand on ``page_share`` of the host's distinct pages, and on at least two. Within a marked
-    article it must stand on ``article_page_share`` of them, and on at least ``article_pages``.
+    A repeat must stand on ``page_share`` of the host's distinct pages, and on at least two. Within the article it
+    must stand on ``article_page_share`` of them. A marked article loses nothing on a host of under ``article_pages``.
     """
 
     repeat_tokens: int = 6
@@ -54,6 +56,17 @@ class TemplateRule:
     article_pages: int = 5
 
 
+class _Judged(NamedTuple):
+    """A block, whether repeats cover it, and whether even those on nearly all pages do."""
+
+    block: Block
+    repeated: bool
+    everywhere: bool
+
+    def is_unique_prose(self) -> bool:
+        return self.block.zone <= Zone.ARTICLE and not self.repeated and not self.block.mostly_links
+
+
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in order of their first ``depth`` tokens and then of position, and the rank of each suffix.
 
@@ -83,12 +96,24 @@ def repeat_spread(tokens: np.ndarray, page_of: np.ndarray, length: int) -> np.nd
 
 
 def main_texts(pages: Sequence[list[Block]], rule: TemplateRule) -> list[tuple[str, int]]:
-    """For the pages of one host: the main text of each, and the number of its blocks that are template."""
+    """For the pages of one host: the main text of each, and the number of its blocks that repeats cover."""
     stories = _story_numbers(pages)
     order = np.argsort(stories, kind="stable")
-    flags = iter(_template_flags([pages[page] for page in order], stories[order], rule))
-    template = {page: list(islice(flags, len(pages[page]))) for page in order}
-    return [(_main_text(blocks, template[page]), sum(template[page])) for page, blocks in enumerate(pages)]
+    in_order = iter(_judge_blocks([pages[page] for page in order], stories[order], rule))
+    judged = {page: list(islice(in_order, len(pages[page]))) for page in order}
+    unique_chars = Counter()
+    for block, *_ in filter(_Judged.is_unique_prose, chain.from_iterable(judged.values())):
+        unique_chars[block.container] += len(block.text)
+    enough_pages = stories.max() + 1 >= rule.article_pages
+
+    def main_text(page: list[_Judged]) -> str:
+        zones = [block.zone for block, *_ in page if block.zone <= Zone.ARTICLE and not block.mostly_links]
+        zone = max(zones, default=Zone.ARTICLE)
+        best = [entry for entry in page if entry.block.zone is zone]
+        kept = _marked_article(best, enough_pages) if zone is Zone.ARTICLE else _unmarked_article(best, unique_chars)
+        return "\n".join(entry.block.text for entry in kept)
+
+    return [(main_text(judged[page]), sum(entry.repeated for entry in judged[page])) for page in range(len(pages))]
 
 
 def _story_numbers(pages: Sequence[list[Block]]) -> np.ndarray:
@@ -103,11 +128,11 @@ def _story_numbers(pages: Sequence[list[Block]]) -> np.ndarray:
     return pa.array(leads, pa.large_string()).dictionary_encode().indices.to_numpy()
 
 
-def _template_flags(pages: Sequence[list[Block]], stories: np.ndarray, rule: TemplateRule) -> list[bool]:
-    """For all blocks of the pages in order, whether repeats cover them."""
+def _judge_blocks(pages: Sequence[list[Block]], stories: np.ndarray, rule: TemplateRule) -> list[_Judged]:
+    """All blocks of the pages in order, with what the suffix array of their tokens says about them."""
     blocks = [block for page in pages for block in page]
     if not blocks or stories[-1] == 0:
-        return [False] * len(blocks)
+        return [_Judged(block, False, False) for block in blocks]
     streams = pc.split_pattern(pa.array([f"<{block.tag}> {block.text}" for block in blocks], pa.large_string()), " ")
     tokens, offsets = streams.flatten().dictionary_encode().indices.to_numpy(), streams.offsets.to_numpy()
     page_ends = offsets[np.cumsum([len(page) for page in pages])]
@@ -115,26 +140,38 @@ def _template_flags(pages: Sequence[list[Block]], stories: np.ndarray, rule: Tem
     separators = np.arange(len(pages))
     separated = np.insert(tokens, page_ends, tokens.max() + 1 + separators)
     spread = repeat_spread(separated, np.repeat(stories, np.diff(page_ends, prepend=0) + 1), rule.repeat_tokens)
-
-    distinct, sizes = stories[-1] + 1, np.diff(offsets)
-    needed = np.where(
-        [block.zone is Zone.ARTICLE for block in blocks],
-        max(rule.article_page_share * distinct, rule.article_pages),
-        max(rule.page_share * distinct, 2),
-    )
-    covered = np.delete(spread, page_ends + separators) >= np.repeat(needed, sizes)
-    return (np.add.reduceat(covered, offsets[:-1], dtype=np.int64) >= rule.covered_share * sizes).tolist()
-
-
-def _main_text(blocks: list[Block], template: list[bool]) -> str:
-    """Join the unique blocks of the page's best-marked zone. An article that is mostly repeats is a copy, and stays."""
-    prose = [block.zone for block in blocks if block.zone <= Zone.ARTICLE and not block.mostly_links]
-    zone = max(prose, default=Zone.ARTICLE)
-    within = [(block, repeated) for block, repeated in zip(blocks, template) if block.zone is zone]
-    if zone is not Zone.ARTICLE:
-        return "\n".join(block.text for block, repeated in within if not repeated and not block.mostly_links)
-    is_copy = sum(len(block.text) if repeated else -len(block.text) for block, repeated in within) > 0
-    return "\n".join(block.text for block, repeated in within if is_copy or not repeated)
+    spread = np.delete(spread, page_ends + separators)
+
+    def covered(page_share: float) -> list[bool]:
+        repeated = spread >= max(page_share * (stories[-1] + 1), 2)
+        return (np.add.reduceat(repeated, offsets[:-1], dtype=int) >= rule.covered_share * np.diff(offsets)).tolist()
+
+    return list(map(_Judged, blocks, covered(rule.page_share), covered(rule.article_page_share)))
+
+
+def _marked_article(blocks: list[_Judged], enough_pages: bool) -> list[_Judged]:
+    """Leave out what stands everywhere. If that is most of the article, the pages are near copies, and it stays."""
+    is_copy = sum(len(block.text) if everywhere else -len(block.text) for block, _, everywhere in blocks) > 0
+    return [entry for entry in blocks if not entry.everywhere] if enough_pages and not is_copy else blocks
+
+
+def _unmarked_article(blocks: list[_Judged], unique_chars: Counter) -> list[_Judged]:
+    """The blocks of the container with most unique text, and before its end any headings and comparable containers."""
+    containers = [entry.block.container for entry in blocks if not entry.everywhere]
+    main = max(containers, key=unique_chars.__getitem__, default=())
+    kept, before_main = [], []
+    for entry in blocks:
+        block = entry.block
+        if block.container[: len(main)] == main:
+            is_template = entry.everywhere if block.container == main else entry.repeated
+            if not is_template and not block.mostly_links:
+                kept += [*before_main, entry]
+                before_main = []
+        elif entry.is_unique_prose() and (
+            block.tag in HEADINGS or 4 * unique_chars[block.container] > unique_chars[main]
+        ):
+            before_main.append(entry)
+    return kept
 
 
 def extract_main_text(
