@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.support import database, documents, odd_texts, prose, with_clashing_columns
 from tests.support.tables import bag
-from unitledger.llm import queries
+from unitledger.llm import queries, simhash
 from unitledger.llm.simhash import drop_near_copies, fingerprint, fingerprint_links, near_copies
 
 
@@ -63,6 +63,16 @@ def test_no_link_is_lost_when_long_lists_are_intersected_and_tiled(spark, distan
     assert lowest_reachable(values, found) == lowest_reachable(values, all_links({v: v for v in values}, distance))
 
 
+def test_a_dense_crowd_is_connected_without_comparing_all_its_blocks(spark, monkeypatch):
+    crowd = [n << 32 for n in range(1024)]
+    gathered, compare = [], simhash._links_within
+    monkeypatch.setattr(simhash, "_links_within", lambda lists, bits: gathered.append(lists) or compare(lists, bits))
+
+    found = fingerprint_links(spark.createDataFrame([(n,) for n in crowd], "fingerprint long"), 7, 64).collect()
+    assert set(lowest_reachable(crowd, found).values()) == {0}
+    assert max(len(row.members) for row in gathered[0].collect()) < 2 * 64 and gathered[1].isEmpty()
+
+
 def test_one_row_of_each_group_stays_whatever_the_rows_are_like(spark):
     long = prose(1, 60_000)
     texts, ids = [long, long + " more", None, " ", "a b", "A B", "a b", prose(2)], [5, 3, 2, 1, None, 8, 8, None]

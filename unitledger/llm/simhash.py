@@ -6,8 +6,9 @@ bytes are tallied; pairs that reach the minimum are retained, and their bit dist
 
 A byte has only 256 values, so the list of one entry holds a fixed share of the corpus. Lists are therefore
 intersected before any pair is formed: always two of them, and further ones while a list is long. A list that is
-still long when the minimum is reached is a crowd of near copies. It is compared in tiles of bounded size, and
-tasks emit only a spanning forest of the links they find. No link is lost by any of this.
+still long when the minimum is reached is a crowd of near copies. Comparing within blocks of bounded size already
+connects most of a crowd, and only the strays that this leaves out are compared with all of it. Tasks emit just
+a spanning forest of the links they find. The components are exactly those of all links.
 """
 
 from __future__ import annotations
@@ -27,13 +28,14 @@ from unitledger.llm.corpus import keep_representatives, keyed_texts, text_of
 from unitledger.operators.graphs import connected_components
 from unitledger.operators.joins import join_hot
 from unitledger.operators.merge import union_all
+from unitledger.operators.picks import summarize
 from unitledger.session import configure
 from unitledger.sources.scratch import lookup_side, materialize
 
 HASH_SEED = 42
 FINGERPRINT_BYTES = 8
 
-# A longer list is intersected further, or else tiled. This bounds the work per task and changes no result.
+# A longer list is intersected further, or else dealt into blocks. This bounds the work per task and changes no result.
 LIST_LIMIT = 1024
 
 _SHINGLES_PER_VOTE = 1 << 16
@@ -101,11 +103,12 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 4, list_limit: in
         long_lists = lookup_side(postings.groupBy("mask", "bytes").count().where(F.col("count") > list_limit))
         lists.append(_gather(postings.join(long_lists, ["mask", "bytes"], "left_anti")))
         if long_lists.isEmpty():
-            break
+            return _links_within(union_all(lists), max_distance)
         postings = materialize(postings.join(long_lists, ["mask", "bytes"]))
-    else:
-        lists.append(_tiles(postings, list_limit))
-    return union_all(lists).mapInArrow(partial(_link_batches, max_distance=max_distance), "one long, other long")
+
+    crowds = postings.withColumn("block", _block_among("count", list_limit))
+    links = materialize(_links_within(union_all([*lists, _gather(crowds, "block")]), max_distance))
+    return links.union(_links_within(_stray_tiles(crowds, connected_components(links), list_limit), max_distance))
 
 
 def _intersect_next_byte(postings: DataFrame, last_position: int) -> DataFrame:
@@ -117,18 +120,35 @@ def _intersect_next_byte(postings: DataFrame, last_position: int) -> DataFrame:
     )
 
 
-def _gather(postings: DataFrame, *tile: Column) -> DataFrame:
-    lists = postings.groupBy("mask", "bytes", *tile).agg(F.collect_list("fingerprint").alias("members"))
+def _gather(postings: DataFrame, *part: str) -> DataFrame:
+    lists = postings.groupBy("mask", "bytes", *part).agg(F.collect_list("fingerprint").alias("members"))
     return lists.where("size(members) > 1").select("members")
 
 
-def _tiles(postings: DataFrame, block_size: int) -> DataFrame:
-    """Deal each list into blocks, and bring every two blocks together once."""
-    blocks = F.ceil(F.col("count") / block_size)
-    dealt = postings.select(
-        "*", F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1))
+def _block_among(members: str, block_size: int) -> Column:
+    return F.expr(f"pmod(xxhash64(fingerprint, mask), ceil({members} / {block_size}))")
+
+
+def _stray_tiles(crowds: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+    """Each block of a crowd together with each block of its strays, the members outside its largest component."""
+    members = crowds.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
+    sizes = summarize(members, ["mask", "bytes", "component"], "count(*) AS size")
+    largest = summarize(
+        sizes, ["mask", "bytes"], "max(struct(size, component)).component AS core", "sum(size) - max(size) AS strays"
     )
-    return _gather(dealt.where("own <> col"), F.least("own", "col"), F.greatest("own", "col"))
+    members = join_hot(members, largest.where("strays > 0"), ["mask", "bytes"], "inner").repartition("fingerprint")
+
+    def every_block(among: str) -> Column:
+        return F.explode(F.expr(f"sequence(0, ceil({among} / {block_size}) - 1)"))
+
+    everyone = members.withColumn("stray_block", every_block("strays"))
+    strays = members.where("component <> core").withColumn("stray_block", _block_among("strays", block_size))
+    return _gather(everyone.unionByName(strays.withColumn("block", every_block("count"))), "block", "stray_block")
+
+
+def _links_within(lists: DataFrame, max_distance: int) -> DataFrame:
+    return lists.mapInArrow(partial(_link_batches, max_distance=max_distance), "one long, other long")
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
