@@ -8,16 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unitledger.session import configure
+from unitledger.sources import filesystem
 from unitledger.sources.scratch import lookup_side
 from unitledger.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 
+_BYTES_WORTH_A_TASK, _ROW_GROUP_BYTES = 2 << 20, 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a corpus folder."""
-    return configure(spark).read.parquet(table_path(data_dir, name))
+    """One Parquet table of a corpus folder.
+
+    A single small file is usually one row group, which would keep all cores but one idle, so its rows are dealt out.
+    """
+    path = table_path(data_dir, name)
+    rows = configure(spark).read.parquet(path)
+    size = filesystem.size_in_bytes(spark, path)
+    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size < _ROW_GROUP_BYTES and len(rows.inputFiles()) == 1 else rows
 
 
 def text_of(name: str) -> Column:
