@@ -88,7 +88,8 @@ def registrations(t: Tables, first_day: date | None, last_day: date | None) -> D
     covers = materialize(covers)
     reported_lines = t.order_lines.where(
         f"NOT startswith(ordered_item, '{UNREPORTED_ITEMS}') AND ({IS_COTERM}) IS NOT TRUE"
-    ).join(covers.selectExpr("service_line_id AS line_id"), "line_id", "left_semi")
+    )
+    reported_lines = occurring_in(reported_lines, covers.selectExpr("service_line_id AS line_id"), "line_id")
     service_lines = with_service_class(reported_lines, t).selectExpr(
         "line_id AS service_line_id", "item_id AS service_item_id", "order_number", "service_class"
     )

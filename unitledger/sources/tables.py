@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from unitledger.operators.joins import occurring_in
 from unitledger.session import configure
 from unitledger.sources import filesystem
 from unitledger.sources.schemas import MASTER_TABLES, OPTIONAL_TABLES, SCHEMAS
@@ -30,9 +31,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).where("false").selectExpr(
-        *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-    )
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(1).where("false").selectExpr(*nulls)
 
 
 def _input_table(name: str) -> cached_property:
@@ -98,7 +98,7 @@ class Tables:
         for a day's lines thus reads the history once, instead of once for each of these look-ups.
         """
         narrowed = copy(self)
-        narrowed.order_lines = materialize(self.order_lines.join(lines, "order_number", "left_semi"))
+        narrowed.order_lines = materialize(occurring_in(self.order_lines, lines, "order_number"))
         service_lines = narrowed.order_lines.selectExpr("line_id AS service_line_id")
         narrowed.install_base = self.install_base.join(service_lines, "service_line_id", "left_semi")
         return narrowed
