@@ -163,9 +163,8 @@ def _with_ancestors(hosts: DataFrame, compound_suffixes: Collection[str]) -> Dat
     is_compound = F.substring_index(site, ".", -2).isin(*compound_suffixes)
 
     def last_labels(count: int) -> Column:
-        return F.when(
-            is_compound, F.substring_index(site, ".", -count - 1)
-        ).otherwise(F.substring_index(site, ".", -count))
+        plain, compound = (F.substring_index(site, ".", -labels) for labels in (count, count + 1))
+        return F.when(is_compound, compound).otherwise(plain)
 
     return hosts.withColumns(
         {
