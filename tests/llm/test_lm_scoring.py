@@ -1,6 +1,8 @@
+from dataclasses import replace
 from math import log10
 from random import Random
 from statistics import mean
+from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +24,11 @@ def model(spark):
 
 
 def bits(model, *texts: str) -> np.ndarray:
-    return code_lengths(pa.array(texts), model.counts.value, model.parameters)
+    return code_lengths(pa.array(texts), model)
+
+
+def computing_every_window(model):
+    return replace(model, frequent=SimpleNamespace(value=(np.full(2, -1), np.zeros((2, 2, 8), np.float32))))
 
 
 def assert_equals_statement(rows, db, training_ids) -> None:
@@ -65,13 +71,16 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, length, monkey
     assert sum(2 ** (before - np.array(after))) == pytest.approx(1, abs=1e-3)
 
 
-@pytest.mark.parametrize("windows_at_once", [1 << 21, 500])
-def test_a_score_does_not_depend_on_the_other_texts_in_its_batch(model, windows_at_once, monkeypatch):
-    monkeypatch.setattr(context_mixing, "_WINDOWS_AT_ONCE", windows_at_once)
+def test_a_score_does_not_depend_on_the_other_texts_in_its_batch(model):
     texts = [prose(n, n * 7 % 90) for n in range(500, 600)] + ["", "a"]
     assert bits(model, *texts) == pytest.approx([bits(model, text)[0] for text in texts], rel=1e-6)
 
 
+def test_working_out_frequent_windows_in_advance_changes_no_score(model):
+    texts = [prose(600), prose(601, 60, "de"), "\x00" * 9]
+    assert bits(model, *texts) == pytest.approx(bits(computing_every_window(model), *texts), rel=1e-6)
+
+
 def test_every_training_bit_is_counted_by_every_predictor(model):
     assert model.counts.value.sum(dtype=float) == sum(len(text) + 1 for text in TRAINING_TEXTS) * 8 * 5
 
@@ -83,7 +92,9 @@ def test_familiar_text_is_cheaper_than_shuffled_or_foreign_text(model):
     familiar, scrambled, foreign = bits(model, text, shuffled, prose(777, 500, "de")[: len(text)])
 
     assert familiar < 1.8 * len(text) and 2 * familiar < min(scrambled, foreign)
-    assert familiar < code_lengths(pa.array([text]), model.counts.value, context_mixing._untrained_parameters())[0]
+    assert familiar < bits(
+        replace(computing_every_window(model), parameters=context_mixing._untrained_parameters()), text
+    )
 
 
 def test_the_mixer_gains_from_learning_while_it_reads(model, monkeypatch):

@@ -6,20 +6,21 @@
    well the longest context is known.
 3. An adaptive probability map refines the mixed logit, given the bits of the current byte.
 4. While a text is read, a second mixer keeps learning from it. It starts from the refined logit, and shifts
-   weight to or from a short and a long context as this text turns out to need.
+   weight to or from a short context as this text turns out to need.
 
 The first mixer and the map are learned by online gradient descent in parallel shards, which are then averaged.
 A training bit is taken out of the counts that predict it, so they are trusted only as far as they hold for unseen
 text. What is learned within a text is forgotten after it, so no score depends on the order of the rows.
 
 Steps 1 to 3 see only a window of six bytes. Training therefore gathers the exact counts of all distinct windows,
-and scoring works each distinct window out once per chunk.
+and the most frequent windows are worked out once in advance. Scoring works out the others once per chunk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, log, log10
 
 import numpy as np
@@ -44,13 +45,13 @@ BLOCK_BYTES = 128
 END = 0xFF
 
 _CONTEXT = max(ORDERS)
-_SECOND_OPINIONS = [ORDERS.index(2), ORDERS.index(5)]
+_SHORT_CONTEXT = ORDERS.index(2)
 _CONFIDENCE_LEVELS = 8
 _KNOTS = 25
 _PRIOR_COUNT = np.float32(0.2)
 _TRAINING_RATE, _TEXT_RATE, _LARGEST_TEXT_STEP = 0.1, 0.001, 0.02
 _WINDOWS_PER_STEP, _WINDOWS_PER_SHARD = 1 << 10, 1 << 19
-_WINDOWS_AT_ONCE, _TEXTS_AT_ONCE = 1 << 21, 48
+_CHUNK_BYTES, _TEXTS_AT_ONCE = 1 << 22, 48
 _PLACES = np.arange(8)
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,11 +77,14 @@ def _scramble(numbers: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(32)) * _HASH_FACTOR
 
 
+def _slots(numbers: np.ndarray, table_size: int) -> np.ndarray:
+    return (_scramble(numbers) >> np.uint64(65 - table_size.bit_length())).view(np.int64)
+
+
 def _cells(windows: np.ndarray, table_size: int) -> np.ndarray:
     """Per order, window and place, the cell that counts the bit that is there. Its neighbour counts the other bit."""
     contexts = [windows >> 8 * (_CONTEXT - order) & (1 << 8 * order) - 1 | 1 << 8 * order for order in ORDERS]
-    slots = (_scramble(np.array(contexts)) >> np.uint64(65 - table_size.bit_length())).view(np.int64)
-    return slots[:, :, None] ^ (2 * _PARTIAL_BYTES + _BITS)[windows >> 8 * _CONTEXT]
+    return _slots(np.array(contexts), table_size)[:, :, None] ^ (2 * _PARTIAL_BYTES + _BITS)[windows >> 8 * _CONTEXT]
 
 
 class _Prediction:
@@ -122,20 +126,27 @@ def _untrained_parameters() -> np.ndarray:
     return np.append(weights, np.zeros(255 * _KNOTS)).astype(np.float32)
 
 
-def code_lengths(texts: pa.Array, counts: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+def window_logits(windows: np.ndarray, counts: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """The two inputs of the second mixer, for each window and place."""
+    logits = np.empty((2, len(windows), 8), np.float32)
+    for first in range(0, len(windows), _WINDOWS_PER_STEP):
+        prediction = _Prediction(windows[first : first + _WINDOWS_PER_STEP], counts, parameters)
+        logits[:, first : first + _WINDOWS_PER_STEP] = prediction.logits, prediction.inputs[_SHORT_CONTEXT]
+    return logits
+
+
+def code_lengths(texts: pa.Array, model: MixingModel) -> np.ndarray:
     """The bits that the model needs for each text and its end."""
     windows, offsets = byte_windows(texts)
-    encoded = pa.array(windows).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    if len(distinct) > _WINDOWS_AT_ONCE and (half := len(texts) // 2):
-        del windows, encoded, distinct
-        return np.concatenate([code_lengths(some, counts, parameters) for some in (texts[:half], texts[half:])])
-    # The last row stays zero and fills up the last block of each text.
-    logits = np.zeros((1 + len(_SECOND_OPINIONS), len(distinct) + 1, 8), np.float32)
-    for first in range(0, len(distinct), _WINDOWS_PER_STEP):
-        prediction = _Prediction(distinct[first : first + _WINDOWS_PER_STEP], counts, parameters)
-        logits[:, first : first + len(prediction.logits)] = prediction.logits, *prediction.inputs[_SECOND_OPINIONS]
-    row_of = np.append(encoded.indices.to_numpy(), np.int32(len(distinct)))
+    frequent, frequent_logits = model.frequent.value
+    row_of = _slots(windows, len(frequent))
+    missed = np.flatnonzero(frequent[row_of] != windows)
+    others, other_rows = np.unique(windows[missed], return_inverse=True)
+    row_of[missed] = len(frequent) + other_rows
+    # The last row is zero, and fills up the last block of each text.
+    other_logits = window_logits(others, model.counts.value, model.parameters)
+    logits = np.concatenate([frequent_logits, other_logits, np.zeros((2, 1, 8), np.float32)], axis=1)
+    row_of = np.append(row_of, -1)
 
     lengths, nats = np.diff(offsets), np.empty(len(texts))
     longest_first = np.argsort(-lengths)
@@ -156,7 +167,8 @@ def _read_online(logits: np.ndarray, row_of: np.ndarray, starts: np.ndarray, len
         inputs = logits.take(rows, axis=1).reshape(len(logits), live, -1).swapaxes(0, 1)
         odds_against = np.exp((-weights[:live] @ inputs).clip(-30, 30))
         surprise = 1 + odds_against
-        nats[:live] += np.log(surprise).sum(axis=(1, 2))
+        # Sixteen factors cannot overflow, and need only one logarithm.
+        nats[:live] += np.log(surprise.reshape(live, 16, -1).prod(axis=1, dtype=np.float64)).sum(axis=1)
         gradient = (odds_against / surprise) @ inputs.swapaxes(1, 2)
         weights[:live] += (_TEXT_RATE * gradient).clip(-_LARGEST_TEXT_STEP, _LARGEST_TEXT_STEP)
     return nats
@@ -164,22 +176,25 @@ def _read_online(logits: np.ndarray, row_of: np.ndarray, starts: np.ndarray, len
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The broadcast table of bit counts, and the parameters of the first mixer and the map."""
+    """The bit counts, the parameters of the first mixer and the map, and frequent windows with their logits."""
 
     counts: Broadcast
     parameters: np.ndarray
+    frequent: Broadcast
 
 
 def train_mixing_model(docs: DataFrame, text_col: str = "text", table_bits: int = TABLE_BITS) -> MixingModel:
     """Learn from every byte of every text, with A to Z lower-cased. Null counts as empty, repeated rows each time.
 
-    The table takes ``8 * 2**table_bits`` bytes whatever the corpus. A larger one has fewer collisions.
+    The model takes ``17 * 2**table_bits`` bytes whatever the corpus. A larger table has fewer collisions.
     """
     spark = configure(docs.sparkSession)
     windows = docs.select(text_of(text_col).alias("text")).mapInArrow(_count_windows, "window long, n long")
     windows = materialize(windows.groupBy("window").agg(F.sum("n").alias("n")))
     counts = spark.sparkContext.broadcast(_bit_counts(windows, 2 << max(table_bits, 8)))
-    return MixingModel(counts, _fit_parameters(windows, counts))
+    parameters, frequent = _fit_parameters(windows, counts), _frequent_windows(windows, len(counts.value) // 16)
+    logits = window_logits(frequent, counts.value, parameters)
+    return MixingModel(counts, parameters, spark.sparkContext.broadcast((frequent, logits)))
 
 
 def with_mixing_score(docs: DataFrame, model: MixingModel, text_col: str = "text") -> DataFrame:
@@ -188,8 +203,8 @@ def with_mixing_score(docs: DataFrame, model: MixingModel, text_col: str = "text
     The end counts as a byte, so both are defined for an empty text; null counts as empty. Each row is scored on
     its own. A model that was trained on no rows needs 8 bits for every byte.
     """
-    counts, parameters, text = model.counts, model.parameters, text_of(text_col)
-    bits = map_texts(text, lambda: lambda texts: code_lengths(texts, counts.value, parameters), "double")
+    text = text_of(text_col)
+    bits = map_texts(text, lambda: partial(code_lengths, model=model), "double", _CHUNK_BYTES)
     scored = docs.withColumn("score", bits * -log10(2))
     return scored.withColumn("bits_per_byte", F.col("score") / -log10(2) / (F.octet_length(text) + 1))
 
@@ -218,6 +233,20 @@ def _bit_counts(windows: DataFrame, table_size: int) -> np.ndarray:
     return counts
 
 
+def _frequent_windows(windows: DataFrame, table_size: int) -> np.ndarray:
+    """A hash table of windows, with the most frequent one of each slot."""
+
+    def with_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("slot", pa.array(_slots(batch["window"].to_numpy(), table_size)))
+
+    slotted = windows.mapInArrow(with_slots, "window long, n long, slot long")
+    slots, winners = slotted.groupBy("slot").agg(F.max_by("window", "n")).toArrow()
+    frequent = np.zeros(table_size, np.int64)
+    frequent[slots.to_numpy()] = winners.to_numpy()
+    return frequent
+
+
 def _fit_parameters(windows: DataFrame, counts: Broadcast) -> np.ndarray:
     """One online pass over each shard of the windows, in scrambled order, with steps that adapt per parameter."""
 
