@@ -18,15 +18,23 @@ from unitledger.sources.tables import Tables
 _IS_SERVICE_ITEM = "startswith(item_number, 'SV-1') OR startswith(item_number, 'SV') AND contains(item_number, 'Z')"
 
 
-def link_coterms(t: Tables, lines: DataFrame, pool: DataFrame, unit_links: DataFrame) -> DataFrame:
+def service_units(t: Tables, lines: DataFrame, pool: DataFrame) -> DataFrame:
+    """The service units on the reported purchase orders, unless an earlier run has consumed their spelling."""
+    service_items = masters.products(t, "item_id", "true AS service_item", where=_IS_SERVICE_ITEM)
+    units = pool.join(service_items, "item_id", "left").where("IF(source = 'H', service_item, coterm_flag = 'Y')")
+    consumed = distinct_keys(t.resale_lines.where(f"{IS_ACCEPTED} AND quantity > 0"), "link_ref AS po_number")
+    return join_hot(occurring_in(units, lines, "po_key"), consumed, ["po_number"], "left_anti")
+
+
+def link_coterms(lines: DataFrame, services: DataFrame, unit_links: DataFrame) -> DataFrame:
     """Links for pending co-term lines. ``link_ref`` is the purchase order as the units of ``source`` spell it.
 
-    The order must still have a service unit that the earlier ``unit_links`` have left unsold. A sale consumes
-    its spelling for everybody. Each pass settles, for every purchase order, the lines up to the first sale
-    that links; so there are as many passes as spellings, usually one.
+    The order must still have one of the ``service_units`` that the earlier ``unit_links`` have left unsold.
+    A sale consumes its spelling for everybody. Each pass settles, for every purchase order, the lines up to the
+    first sale that links; so there are as many passes as spellings, usually one.
     """
     has_options = "cardinality(opening) > 0 OR cardinality(shipped) > 0"
-    waiting = _with_open_spellings(t, lines, pool, unit_links)
+    waiting = _with_open_spellings(lines, services, unit_links)
     links = []
     while True:
         wishes = waiting.selectExpr("*", "IF(cardinality(opening) = 1, 'H', 'R') AS source").selectExpr(
@@ -50,14 +58,14 @@ def link_coterms(t: Tables, lines: DataFrame, pool: DataFrame, unit_links: DataF
             return union_all(links).selectExpr("resale_line_id", "source", "link_ref", "string(NULL) AS link_doc")
 
 
-def _with_open_spellings(t: Tables, lines: DataFrame, pool: DataFrame, unit_links: DataFrame) -> DataFrame:
+def _with_open_spellings(lines: DataFrame, services: DataFrame, unit_links: DataFrame) -> DataFrame:
     """The lines that have any, with the spellings of their order that are in stock at their turn, per source.
 
     Lines are sorted in among the changes to the stock of each spelling. Those of a spelling add up to nothing,
     so one running total over all of them gives every line its own stock.
     """
     spelling = ["holder", "po_key", "po_number"]
-    changes = materialize(_stock_changes(_service_units(t, lines, pool), unit_links))
+    changes = _stock_changes(services, unit_links)
     asks = lines.selectExpr(
         "resale_line_id",
         "po_key",
@@ -65,7 +73,7 @@ def _with_open_spellings(t: Tables, lines: DataFrame, pool: DataFrame, unit_link
         "is_sale",
         "stack(2, 'H', opening_holder, 'R', shipped_holder) AS (source, holder)",
     )
-    asks = join_hot(asks, distinct_keys(changes, *spelling), ["holder", "po_key"], "inner").selectExpr("*", "1 AS era")
+    asks = join_hot(asks, distinct_keys(services, *spelling), ["holder", "po_key"], "inner").selectExpr("*", "1 AS era")
     stocked = running_totals(union_all([changes, asks]), [*spelling, "era", "turn"], {"unsold": "change"})
 
     # A purchase order may read like the reference of a unit, and is then consumed when that unit is sold.
@@ -83,14 +91,6 @@ def _with_open_spellings(t: Tables, lines: DataFrame, pool: DataFrame, unit_link
     )
 
 
-def _service_units(t: Tables, lines: DataFrame, pool: DataFrame) -> DataFrame:
-    """The service units on the reported purchase orders, unless an earlier run has consumed their spelling."""
-    service_items = masters.products(t, "item_id", "true AS service_item", where=_IS_SERVICE_ITEM)
-    units = pool.join(service_items, "item_id", "left").where("IF(source = 'H', service_item, coterm_flag = 'Y')")
-    consumed = distinct_keys(t.resale_lines.where(f"{IS_ACCEPTED} AND quantity > 0"), "link_ref AS po_number")
-    return join_hot(occurring_in(units, lines, "po_key"), consumed, ["po_number"], "left_anti")
-
-
 def _stock_changes(units: DataFrame, unit_links: DataFrame) -> DataFrame:
     """When each unit starts and stops being unsold. Era 0 is before all turns, 1 among them and 2 after them.
 

@@ -42,17 +42,16 @@ def link_units(lines: DataFrame, pool: DataFrame) -> DataFrame:
     )
 
     def settle_returns() -> DataFrame:
-        offers = _return_offers(returns, units)
         requests = _requests(returns.selectExpr("*", "stock AS group"), "any")
-        return _links(returns, Allocation(requests, offers).serve(), offers, RETURN_TIERS)
+        return _links(returns, Allocation(requests, _return_offers(returns, units)), RETURN_TIERS)
 
-    def prepare_sales() -> tuple[DataFrame, Allocation]:
-        offers = _sale_offers(sales, groups, units)
-        return offers, Allocation(_requests(sales.join(groups, ["stock", "po_key"], "left"), "begins"), offers)
+    def prepare_sales() -> Allocation:
+        requests = _requests(sales.join(groups, ["stock", "po_key"], "left"), "begins")
+        return Allocation(requests, _sale_offers(sales, groups, units))
 
-    returned, (for_sale, selling) = together(lines.sparkSession, settle_returns, prepare_sales)
+    returned, selling = together(lines.sparkSession, settle_returns, prepare_sales)
     came_back = returned.where("is_return").selectExpr("turn", "link_ref AS unit")
-    return returned.union(_links(sales, selling.serve(came_back), for_sale, SALE_TIERS))
+    return returned.union(_links(sales, selling, SALE_TIERS, came_back))
 
 
 def _queue(holder: str, rule: str) -> str:
@@ -110,17 +109,17 @@ def _with_reported_serial(units: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _offers(*queued: DataFrame) -> DataFrame:
     """Each unit once per queue, at the place of its oldest pool row. A serial must be that of a single row."""
-    offers = summarize(
+    return summarize(
         union_all(queued).withColumnRenamed("unit_ref", "unit"),
         ["group", "queue", "unit", "free"],
         "min(struct(unit_date IS NULL AS undated, unit_date, source_id, doc)) AS place",
         "count_if(method = 'SERIAL') AS lookalikes",
     )
-    return materialize(offers)
 
 
-def _links(lines: DataFrame, served: DataFrame, offers: DataFrame, tiers: tuple[str, ...]) -> DataFrame:
-    found = served.join(offers, ["queue", "unit"]).withColumnRenamed("request", "resale_line_id")
+def _links(lines: DataFrame, allocation: Allocation, tiers: tuple, releases: DataFrame | None = None) -> DataFrame:
+    served = allocation.serve(releases).withColumnRenamed("request", "resale_line_id")
+    found = served.join(allocation.offers, ["queue", "unit"])
     return materialize(
         lines.join(found, "resale_line_id").selectExpr(
             "resale_line_id",

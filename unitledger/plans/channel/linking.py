@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from unitledger.operators.concurrency import together
 from unitledger.operators.joins import join_hot, occurring_in
 from unitledger.operators.picks import summarize
 from unitledger.plans import masters
 from unitledger.plans.channel import pool
-from unitledger.plans.channel.link_coterm import link_coterms
+from unitledger.plans.channel.link_coterm import link_coterms, service_units
 from unitledger.plans.channel.link_units import link_units
 from unitledger.plans.lines.costing import TOKEN_KIT
 from unitledger.sources.scratch import materialize
@@ -97,14 +98,16 @@ def link_changes(t: Tables, resale_lines: DataFrame) -> DataFrame:
 
 def _tried_lines(t: Tables, resale_lines: DataFrame, coterms: bool = True) -> DataFrame:
     """The pending lines with their links. Co-terms come last, since no other line depends on them."""
-    lines = materialize(pending_lines(t, resale_lines))
-    holders = lines.selectExpr("explode(array(opening_holder, shipped_holder)) AS holder")
-    units = materialize(
-        pool.with_credited(pool.with_resale_state(occurring_in(pool.unit_pool(t), holders, "holder"), t), t)
-    )
-    links = link_units(lines, units)
+    pending = pending_lines(t, resale_lines)
+    holders = pending.selectExpr("explode(array(opening_holder, shipped_holder)) AS holder")
+    held = pool.with_credited(pool.with_resale_state(occurring_in(pool.unit_pool(t), holders, "holder"), t), t)
+    lines, units = together(t.spark, lambda: materialize(pending), lambda: materialize(held))
     if coterms:
-        links = links.unionByName(
-            link_coterms(t, lines.where("method = 'COTERM'"), units, links), allowMissingColumns=True
+        coterm_lines = lines.where("method = 'COTERM'")
+        links, services = together(
+            t.spark, lambda: link_units(lines, units), lambda: materialize(service_units(t, coterm_lines, units))
         )
+        links = links.unionByName(link_coterms(coterm_lines, services, links), allowMissingColumns=True)
+    else:
+        links = link_units(lines, units)
     return lines.join(links.drop("turn", "is_sale", "is_return"), "resale_line_id", "left")
