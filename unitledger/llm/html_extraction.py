@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, islice
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -32,10 +33,13 @@ from unitledger.llm.corpus import text_of
 from unitledger.llm.html_blocks import HEADINGS, Block, Zone, parse_blocks
 from unitledger.llm.url_filter import host_of
 from unitledger.session import configure
-from unitledger.sources.scratch import lookup_side
+from unitledger.sources.scratch import lookup_side, materialize
 
 SHARD_BYTES = 1 << 20
 
+# Parsing costs far more per byte than Spark assumes when it sizes tasks, so they are sized by their html.
+TASK_BYTES = 6 << 20
+
 # Shares mean little in fewer pages, so a shard gets about this many even if they exceed its bytes.
 _SHARD_PAGES = 50
 _PAGE_BYTES = 256
@@ -198,7 +202,9 @@ def extract_main_text(
     )
     size = F.sum(F.octet_length("html") + _PAGE_BYTES)
     shards = F.least(F.ceil(size / shard_bytes), F.floor(F.count("*") / _SHARD_PAGES))
-    large_hosts = lookup_side(hosted.groupBy("host").agg(shards.alias("shards")).where("shards > 1"))
+    hosts = materialize(hosted.groupBy("host").agg(size.alias("size"), shards.alias("shards")))
+    large_hosts = lookup_side(hosts.where("shards > 1").drop("size"))
+    tasks = ceil((hosts.agg(F.sum("size")).first()[0] or 1) / TASK_BYTES)
 
     def extract(shard: pa.Table) -> pa.Table:
         texts, template_blocks = zip(*main_texts([parse_blocks(html) for html in shard["html"].to_pylist()], rule))
@@ -209,6 +215,7 @@ def extract_main_text(
     return (
         hosted.join(large_hosts, "host", "left")
         .withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.col("shards")))
+        .repartition(max(tasks, pages.sparkSession.sparkContext.defaultParallelism), "host", "shard")
         .groupBy("host", "shard")
         .applyInArrow(extract, StructType([*hosted.schema[:2], *found_fields]))
     )
