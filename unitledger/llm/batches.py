@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,21 +15,16 @@ from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 8 * 1024 * 1024
 
-ChunkFunction = Callable[[pa.Array], pa.Array | list]
 
-
-def map_texts(texts: Column, prepare: Callable[[], ChunkFunction], returns: str, chunk_bytes: int = CHUNK_BYTES):
-    """A column with one value of type ``returns`` per text.
-
-    ``prepare`` runs once per task and gives the function that is applied to each chunk of texts.
-    """
+def map_texts(
+    texts: Column, compute: Callable[[pa.Array], pa.Array | Sequence], returns: str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
+    """A column with one value of type ``returns`` per text, which ``compute`` gives for a chunk of texts at a time."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = prepare()
-        for batch in batches:
-            for _, chunk in chunks(batch, chunk_bytes):
-                yield pa.array(compute(chunk), arrow_type)
+    def mapped(batch: pa.Array) -> pa.Array:
+        results = [compute(chunk) for _, chunk in chunks(batch, chunk_bytes)]
+        return pa.concat_arrays([pa.array(result, arrow_type) for result in results or [[]]])
 
     return F.arrow_udf(mapped, returns)(texts)
 
@@ -38,6 +33,8 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[in
     """Consecutive runs of whole texts of about ``chunk_bytes``, each with the index of its first text."""
     for first, stop in weighted_runs(pc.binary_length(texts).to_numpy(), chunk_bytes):
         yield first, texts.slice(first, stop - first)
+    # Workers outlive their tasks, and would otherwise sit on the most that any chunk has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def weighted_runs(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -191,9 +191,11 @@ def train_mixing_model(docs: DataFrame, text_col: str = "text", table_bits: int
     spark = configure(docs.sparkSession)
     windows = docs.select(text_of(text_col).alias("text")).mapInArrow(_count_windows, "window long, n long")
     windows = materialize(windows.groupBy("window").agg(F.sum("n").alias("n")))
-    counts = spark.sparkContext.broadcast(_bit_counts(windows, 2 << max(table_bits, 8)))
-    parameters, frequent = _fit_parameters(windows, counts), _frequent_windows(windows, len(counts.value) // 16)
-    logits = window_logits(frequent, counts.value, parameters)
+    table = _bit_counts(windows, 2 << max(table_bits, 8))
+    counts = spark.sparkContext.broadcast(table)
+    parameters, frequent = _fit_parameters(windows, counts), _frequent_windows(windows, len(table) // 16)
+    pa.default_memory_pool().release_unused()
+    logits = window_logits(frequent, table, parameters)
     return MixingModel(counts, parameters, spark.sparkContext.broadcast((frequent, logits)))
 
 
@@ -204,7 +206,7 @@ def with_mixing_score(docs: DataFrame, model: MixingModel, text_col: str = "text
     its own. A model that was trained on no rows needs 8 bits for every byte.
     """
     text = text_of(text_col)
-    bits = map_texts(text, lambda: partial(code_lengths, model=model), "double", _CHUNK_BYTES)
+    bits = map_texts(text, partial(code_lengths, model=model), "double", _CHUNK_BYTES)
     scored = docs.withColumn("score", bits * -log10(2))
     return scored.withColumn("bits_per_byte", F.col("score") / -log10(2) / (F.octet_length(text) + 1))
 

@@ -184,7 +184,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     best = undetermined
     if model.languages:
         chunk_bytes = 32 * _LATTICE_CELLS // max(len(model.languages), 4)
-        predicted = map_texts(text, lambda: model.predict, "struct<language: string, posterior: double>", chunk_bytes)
+        predicted = map_texts(text, model.predict, "struct<language: string, posterior: double>", chunk_bytes)
         best = F.when(text.rlike(_LETTER), predicted).otherwise(undetermined)
     rows = boxed(docs, best=best).selectExpr("row", "best.language AS lang_pred", "best.posterior AS score")
     return unboxed(rows, "lang_pred", "score")

@@ -14,6 +14,7 @@ from ipaddress import IPv6Address
 from string import ascii_letters, digits, hexdigits
 
 import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -191,12 +192,12 @@ def with_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     different kinds may. A null or empty text has no spans. Every row, repeated or not, is read on its own
     and in full, in time linear in its length. Nothing is shuffled.
     """
+    automaton = anchor_automaton()
 
-    def prepare():
-        automaton = anchor_automaton()
-        return lambda texts: [find_spans(text, automaton) for text in texts.to_pylist()]
+    def find_all(texts: pa.Array) -> list:
+        return [find_spans(text, automaton) for text in texts.to_pylist()]
 
-    spans = map_texts(text_of(text_col), prepare, "array<struct<kind: string, start: int, end: int>>")
+    spans = map_texts(text_of(text_col), find_all, "array<struct<kind: string, start: int, end: int>>")
     return docs.withColumn("spans", spans)
 
 

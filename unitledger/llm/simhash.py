@@ -67,7 +67,7 @@ def near_copies(
     def fingerprints(texts: pa.Array) -> list[int]:
         return [fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
 
-    hashed = map_texts(text_of(text_col), lambda: fingerprints, "long")
+    hashed = map_texts(text_of(text_col), fingerprints, "long")
     prints = materialize(docs.select(F.col(id_col).alias("doc_id"), hashed.alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(fingerprint_links(distinct, max_distance))

@@ -123,11 +123,11 @@ def with_token_trees(
     """
     new_counter = _shipped_counter(docs.sparkSession, vocabulary)
 
-    def prepare():
+    def build_trees(texts: pa.Array) -> list[dict]:
         count = new_counter()
-        return lambda texts: [vars(TokenTree.of(text, count, leaf_chars)) for text in texts.to_pylist()]
+        return [vars(TokenTree.of(text, count, leaf_chars)) for text in texts.to_pylist()]
 
-    trees = docs.withColumn("token_tree", map_texts(text_of(text_col), prepare, _TREE))
+    trees = docs.withColumn("token_tree", map_texts(text_of(text_col), build_trees, _TREE))
     return trees.withColumn("n_tokens", F.col("token_tree.tokens")[1].cast("long"))
 
 

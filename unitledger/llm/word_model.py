@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
 from math import log10
 
@@ -64,7 +63,7 @@ def word_scores(docs: DataFrame, model: WordModel, keep: Sequence[str], text_col
     from its count, all tokens and the distinct ones in training. Null counts as empty, and repeated rows stay.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
-    head = map_texts(text_of(text_col), lambda: partial(_score_frequent, frequent=frequent.value), _HEAD)
+    head = map_texts(text_of(text_col), lambda texts: _score_frequent(texts, frequent.value), _HEAD)
     rows = docs.select(F.struct(*keep).alias("row"), head.alias("head"))
     rows = materialize(rows.select("row", "head.*", F.monotonically_increasing_id().alias("row_id")))
     rare = (
