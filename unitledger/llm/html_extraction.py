@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from unitledger.llm.corpus import text_of
-from unitledger.llm.html_blocks import HEADINGS, Block, Zone, parse_blocks
+from unitledger.llm.html_blocks import Block, Zone, parse_blocks
 from unitledger.llm.url_filter import host_of
 from unitledger.session import configure
 from unitledger.sources.scratch import lookup_side, materialize
@@ -55,7 +55,7 @@ class TemplateRule:
 
     repeat_tokens: int = 6
     covered_share: float = 0.6
-    page_share: float = 0.1
+    page_share: float = 0.01
     article_page_share: float = 0.9
     article_pages: int = 5
 
@@ -160,7 +160,7 @@ def _marked_article(blocks: list[_Judged], enough_pages: bool) -> list[_Judged]:
 
 
 def _unmarked_article(blocks: list[_Judged], unique_chars: Counter) -> list[_Judged]:
-    """The blocks of the container with most unique text, and before its end any headings and comparable containers."""
+    """The blocks of the container with most unique text, and before its end the title and comparable containers."""
     containers = [entry.block.container for entry in blocks if not entry.everywhere]
     main = max(containers, key=unique_chars.__getitem__, default=())
     kept, before_main = [], []
@@ -171,9 +171,9 @@ def _unmarked_article(blocks: list[_Judged], unique_chars: Counter) -> list[_Jud
             if not is_template and not block.mostly_links:
                 kept += [*before_main, entry]
                 before_main = []
-        elif entry.is_unique_prose() and (
-            block.tag in HEADINGS or 4 * unique_chars[block.container] > unique_chars[main]
-        ):
+        elif block.tag == "h1" and not entry.everywhere:
+            before_main.append(entry)
+        elif entry.is_unique_prose() and 4 * unique_chars[block.container] > unique_chars[main]:
             before_main.append(entry)
     return kept
 
