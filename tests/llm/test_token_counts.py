@@ -13,6 +13,7 @@ from unitledger.llm.token_counts import (
     TokenTree,
     apply_edits,
     token_counter,
+    tree_sums,
     with_token_trees,
 )
 from unitledger.llm.vocabulary import read_ranks
@@ -29,23 +30,23 @@ def count():
 @settings(max_examples=500, deadline=None, database=None)
 @given(TEXTS, st.lists(st.tuples(st.integers(0, 60), st.integers(0, 30), TEXTS), max_size=6), st.integers(1, 9))
 def test_any_series_of_edits_leaves_the_count_of_the_whole_text(count, text, edits, leaf_chars):
-    tree = TokenTree.of(text, count, leaf_chars)
+    tree = TokenTree(text, *tree_sums(text, count, leaf_chars))
     assert tree.tokens[1] == count(text)
     for start, length, replacement in edits:
         start, end = min(start, len(text)), min(start + length, len(text))
-        wanted = text[:start] + replacement + text[end:]
-        text, _ = tree.edit(text, start, end, replacement, count, leaf_chars)
-        assert (text, tree.chars[1], tree.tokens[1]) == (wanted, len(wanted), count(wanted))
+        text = text[:start] + replacement + text[end:]
+        tree.edit(start, end, replacement, count, leaf_chars)
+        assert (tree.text, tree.chars[1], tree.tokens[1]) == (text, len(text), count(text))
 
 
 @pytest.mark.parametrize("inserted_words", [1, 2000])
 def test_an_edit_encodes_only_its_surroundings(count, inserted_words):
     text, insertion, encoded = prose(1, 50_000), prose(2, inserted_words), []
-    tree = TokenTree.of(text, count)
+    tree = TokenTree(text, *tree_sums(text, count))
 
-    text, reported = tree.edit(text, 100_000, 100_020, insertion, lambda leaf: encoded.append(leaf) or count(leaf))
+    reported = tree.edit(100_000, 100_020, insertion, lambda leaf: encoded.append(leaf) or count(leaf))
     assert reported == sum(map(len, encoded)) < len(insertion) + 3 * LEAF_CHARS
-    assert tree.tokens[1] == count(text)
+    assert tree.tokens[1] == count(text[:100_000] + insertion + text[100_020:])
 
 
 def test_the_query_equals_encoding_whole_texts(spark, sample_dir, count):

@@ -185,44 +185,52 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
     return [span for kind in KINDS if kind in found for span in found[kind]]
 
 
+def masking_edits(spans: list[tuple[str, int, int]]) -> list[tuple[int, int, str]]:
+    """The edits (start, end, replacement) that put ``<kind>`` for each span. Overlapping spans share one edit."""
+    edits = []
+    for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
+        if edits and start < edits[-1][1]:
+            first, last, mask = edits.pop()
+            edits.append((first, max(last, end), mask))
+        else:
+            edits.append((start, end, f"<{kind}>"))
+    return edits
+
+
 def with_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``spans``, an array of (kind, start, end), ordered by kind as in ``KINDS`` and then by start.
 
     Positions count code points from 0, and the end is exclusive. Spans of one kind never overlap; those of
     different kinds may. A null or empty text has no spans. Every row, repeated or not, is read on its own
-    and in full, in time linear in its length. Nothing is shuffled.
+    and in full, in time linear in its length. An empty table gives no rows. Nothing is shuffled.
     """
-    automaton = anchor_automaton()
+    spans = _from_spans(text_col, lambda _, spans: spans, "array<struct<kind: string, start: int, end: int>>")
+    return docs.withColumn("spans", spans)
 
-    def find_all(texts: pa.Array) -> list:
-        return [find_spans(text, automaton) for text in texts.to_pylist()]
 
-    spans = map_texts(text_of(text_col), find_all, "array<struct<kind: string, start: int, end: int>>")
-    return docs.withColumn("spans", spans)
+def with_masking_edits(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``edits``, the ``masking_edits`` for the spans of ``with_personal_data``."""
+    edit = "struct<start: int, end: int, replacement: string>"
+    return docs.withColumn("edits", _from_spans(text_col, lambda _, spans: masking_edits(spans), f"array<{edit}>"))
 
 
-def masking_edits(spans: Column) -> Column:
-    """The edits (start, end, replacement) that put ``<kind>`` for each span. Overlapping spans share one edit."""
+def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Replace each span of ``with_personal_data`` by ``<kind>``. A null text stays null."""
+    return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), _from_spans(text_col, _masked, "string")))
 
-    def edit(start: Column, end: Column, replacement: Column) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"), replacement.alias("replacement"))
 
-    def merge(edits: Column, new: Column) -> Column:
-        last = F.try_element_at(edits, F.lit(-1))
-        widened = edit(last.start, F.greatest(last.end, new.end), last.replacement)
-        merged = F.array_append(F.slice(edits, 1, F.size(edits) - 1), widened)
-        return F.when(new.start < last.end, merged).otherwise(F.array_append(edits, new))
+def _masked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    pieces, reached = [], 0
+    for start, end, mask in masking_edits(spans):
+        pieces += [text[reached:start], mask]
+        reached = end
+    return "".join([*pieces, text[reached:]])
 
-    singles = F.transform(spans, lambda span: edit(span.start, span.end, F.concat(F.lit("<"), span.kind, F.lit(">"))))
-    nothing = F.array().cast("array<struct<start: int, end: int, replacement: string>>")
-    return F.aggregate(F.sort_array(singles), nothing, merge)
 
+def _from_spans(text_col: str, derive: Callable[[str, list], object], returns: str) -> Column:
+    automaton = anchor_automaton()
 
-def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``with_personal_data``, and each span of the text replaced by ``<kind>``. A null text stays null."""
-    masked = F.aggregate(
-        F.reverse(masking_edits(F.col("spans"))),
-        F.when(F.col(text_col).isNotNull(), text_of(text_col)),
-        lambda text, edit: F.overlay(text, edit.replacement, edit.start + 1, edit.end - edit.start),
-    )
-    return with_personal_data(docs, text_col).withColumn(text_col, masked)
+    def compute(texts: pa.Array) -> list:
+        return [derive(text, find_spans(text, automaton)) for text in texts.to_pylist()]
+
+    return map_texts(text_of(text_col), compute, returns)

@@ -13,7 +13,7 @@ from unitledger.llm.exact_dedup import exact_copies
 from unitledger.llm.html_extraction import extract_main_text
 from unitledger.llm.language_id import train_languages, with_language
 from unitledger.llm.mixing import mix_sources
-from unitledger.llm.personal_data import BASE_KINDS, masking_edits, with_personal_data
+from unitledger.llm.personal_data import BASE_KINDS, with_masking_edits, with_personal_data
 from unitledger.llm.simhash import near_copies
 from unitledger.llm.token_counts import apply_edits, with_token_trees
 from unitledger.llm.url_filter import judge_urls, path_of
@@ -56,14 +56,8 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its tokens as it is and once personal data is masked, and what the masks made encode again."""
-    counted = with_token_trees(with_personal_data(read_table(spark, data_dir, "documents"))).select(
-        "doc_id",
-        "text",
-        "token_tree",
-        F.col("n_tokens").alias("unmasked"),
-        masking_edits(F.col("spans")).alias("edits"),
-    )
-    return apply_edits(counted).selectExpr(
+    counted = with_token_trees(with_masking_edits(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return apply_edits(counted.withColumnRenamed("n_tokens", "unmasked")).selectExpr(
         "doc_id",
         "unmasked AS n_tokens",
         "n_tokens AS n_tokens_masked",

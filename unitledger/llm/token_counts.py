@@ -9,6 +9,7 @@ them. Trees are plain array columns, so they can be stored with the documents an
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, pairwise, zip_longest
 from operator import add
 
 import pyarrow as pa
@@ -44,51 +45,62 @@ def token_counter(ranks: dict[bytes, int]) -> TokenCounter:
     return lambda text: len(encoding.encode_ordinary(text))
 
 
+def tree_sums(text: str, count: TokenCounter, leaf_chars: int = LEAF_CHARS) -> tuple[list[int], list[int]]:
+    """Encode a whole text leaf by leaf, which gives the character sums and the token sums of its ``TokenTree``."""
+    leaves = _split_leaves(text, leaf_chars)
+    return _sums(map(len, leaves)), _sums(map(count, leaves))
+
+
 class TokenTree:
-    """Two sums per node in heap order: node 1 is the root, and the second half of each list are the leaves."""
+    """A text with two sums per node, in heap order: node 1 is the root, and the second half are the leaves."""
 
-    def __init__(self, chars: list[int], tokens: list[int]):
+    def __init__(self, text: str, chars: list[int], tokens: list[int]):
         self.chars, self.tokens = chars, tokens
+        half = len(chars) // 2
+        bounds = pairwise(accumulate(chars[half:], initial=0))
+        self.leaves = {node: text[start:end] for node, (start, end) in enumerate(bounds, half)}
 
-    @staticmethod
-    def of(text: str, count: TokenCounter, leaf_chars: int = LEAF_CHARS) -> TokenTree:
-        """Encode a whole text, leaf by leaf."""
-        leaves = _split_leaves(text, leaf_chars)
-        return TokenTree(_sums(map(len, leaves)), _sums(map(count, leaves)))
+    @property
+    def text(self) -> str:
+        """The text with all edits so far."""
+        return "".join(self.leaves.values())
 
-    def edit(
-        self, text: str, start: int, end: int, replacement: str, count: TokenCounter, leaf_chars: int = LEAF_CHARS
-    ) -> tuple[str, int]:
-        """Replace ``text[start:end]``. Returns the new text and how many characters had to be encoded.
+    def edit(self, start: int, end: int, replacement: str, count: TokenCounter, leaf_chars: int = LEAF_CHARS) -> int:
+        """Replace ``text[start:end]``, and return how many characters had to be encoded.
 
         The region takes in the unchanged character on either side, so the boundaries at its ends stay firm.
+        If it outgrows its leaves, the sums are built anew from the counts that all other leaves already have.
         """
-        first, region_start = self._leaf_at(max(start - 1, 0))
-        last, last_start = self._leaf_at(max(min(end, len(text) - 1), 0))
-        region = text[region_start:start] + replacement + text[end : last_start + self.chars[last]]
-        slots = last - first + 1
-        if len(region) <= 2 * leaf_chars * slots:
-            leaves = _split_leaves(region, len(region) // slots + 1)
-            for node, leaf in zip(range(first, last + 1), leaves + [""] * slots):
-                self._set_leaf(node, len(leaf), count(leaf))
+        first, offset = self._leaf_at(max(start - 1, 0))
+        last, _ = self._leaf_at(max(min(end, self.chars[1] - 1), 0))
+        touched = range(first, last + 1)
+        region = "".join(self.leaves[node] for node in touched)
+        region = region[: start - offset] + replacement + region[end - offset :]
+        if len(region) <= 2 * leaf_chars * len(touched):
+            leaves = _split_leaves(region, len(region) // len(touched) + 1)
+            for node, leaf in zip_longest(touched, leaves, fillvalue=""):
+                self._set_leaf(node, leaf, count(leaf))
         else:
-            leaves, half = _split_leaves(region, leaf_chars), len(self.chars) // 2
-            before = [(self.chars[node], self.tokens[node]) for node in range(half, first) if self.chars[node]]
-            after = [(self.chars[node], self.tokens[node]) for node in range(last + 1, 2 * half) if self.chars[node]]
-            self.chars, self.tokens = map(_sums, zip(*before, *[(len(leaf), count(leaf)) for leaf in leaves], *after))
-        return text[:start] + replacement + text[end:], len(region)
+            counted = [(leaf, self.tokens[node]) for node, leaf in self.leaves.items() if leaf and node < first]
+            counted += [(leaf, count(leaf)) for leaf in _split_leaves(region, leaf_chars)]
+            counted += [(leaf, self.tokens[node]) for node, leaf in self.leaves.items() if leaf and node > last]
+            leaves, tokens = zip(*counted)
+            self.chars, self.tokens = _sums(map(len, leaves)), _sums(tokens)
+            self.leaves = dict(enumerate(leaves, len(self.chars) // 2))
+        return len(region)
 
     def _leaf_at(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character, and the position of its first."""
         node, start = 1, 0
         while 2 * node < len(self.chars):
             node *= 2
-            if position >= start + self.chars[node]:
+            if position >= start + self.chars[node] and self.chars[node + 1]:
                 start, node = start + self.chars[node], node + 1
         return node, start
 
-    def _set_leaf(self, node: int, chars: int, tokens: int) -> None:
-        more_chars, more_tokens = chars - self.chars[node], tokens - self.tokens[node]
+    def _set_leaf(self, node: int, leaf: str, tokens: int) -> None:
+        self.leaves[node] = leaf
+        more_chars, more_tokens = len(leaf) - self.chars[node], tokens - self.tokens[node]
         while node:
             self.chars[node] += more_chars
             self.tokens[node] += more_tokens
@@ -123,9 +135,9 @@ def with_token_trees(
     """
     new_counter = _shipped_counter(docs.sparkSession, vocabulary)
 
-    def build_trees(texts: pa.Array) -> list[dict]:
+    def build_trees(texts: pa.Array) -> list[tuple]:
         count = new_counter()
-        return [vars(TokenTree.of(text, count, leaf_chars)) for text in texts.to_pylist()]
+        return [tree_sums(text, count, leaf_chars) for text in texts.to_pylist()]
 
     trees = docs.withColumn("token_tree", map_texts(text_of(text_col), build_trees, _TREE))
     return trees.withColumn("n_tokens", F.col("token_tree.tokens")[1].cast("long"))
@@ -172,15 +184,13 @@ def _shipped_counter(spark: SparkSession, vocabulary: str) -> Callable[[], Token
     return lambda: token_counter(ranks.value)
 
 
-def _edit_document(row: dict, count: TokenCounter, leaf_chars: int) -> tuple[str, dict, int]:
-    text, tree, length = row["text"], TokenTree(**row["token_tree"]), len(row["text"])
+def _edit_document(row: dict, count: TokenCounter, leaf_chars: int) -> tuple[str, tuple, int]:
+    tree, length = TokenTree(row["text"], **row["token_tree"]), len(row["text"])
     edits = [edit for edit in row["edits"] if edit and edit["start"] is not None]
+    edits = sorted((edit["start"], edit["end"] or 0, edit["replacement"] or "") for edit in edits)
     reached = encoded = 0
-    for start, end, replacement in sorted(
-        (edit["start"], edit["end"] or 0, edit["replacement"] or "") for edit in edits
-    ):
+    for start, end, replacement in edits:
         start = min(max(start, reached), length)
-        reached, shift = min(max(end, start), length), len(text) - length
-        text, region = tree.edit(text, start + shift, reached + shift, replacement, count, leaf_chars)
-        encoded += region
-    return text, vars(tree), encoded
+        reached, shift = min(max(end, start), length), tree.chars[1] - length
+        encoded += tree.edit(start + shift, reached + shift, replacement, count, leaf_chars)
+    return tree.text, (tree.chars, tree.tokens), encoded
