@@ -11,8 +11,9 @@ from unitledger.session import start_session
 
 @pytest.fixture(scope="session")
 def spark():
+    """A failed task gets a second attempt, as it would on a cluster."""
     session = start_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
