@@ -30,6 +30,15 @@ def test_shortages_go_to_siblings_before_they_go_to_other_branches(spark):
     }
 
 
+def test_the_budget_is_shared_out_among_very_many_sources(spark):
+    sources = 50_000
+    docs = spark.range(sources).selectExpr("id AS doc_id", "'' AS text", "'en' AS lang", "id AS source")
+    docs = docs.withColumn("tokens", F.expr("IF(doc_id % 2 = 0, 2, 100)"))
+    budgets = mix_sources(docs, Recipe(total_tokens=10 * sources), tokens_col="tokens").budgets
+
+    assert bag(budgets.groupBy("tokens", "budget").count()) == bag([(2, 2, sources // 2), (100, 18, sources // 2)])
+
+
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, sample_dir):
     docs, recipe = read_table(spark, sample_dir, "documents"), settings.RECIPE
     mix = mix_sources(docs.repartition(3), recipe)

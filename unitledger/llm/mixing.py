@@ -144,9 +144,11 @@ def _share_out(children: DataFrame) -> DataFrame:
     share what is left; the highest rate per weight over all such choices is the one that spends the budget.
     """
     siblings = Window.partitionBy("parent")
-    lined_up = siblings.orderBy(F.col("supply") / F.col("weight"), "node")
+    line = [F.col("supply") / F.col("weight"), F.col("node")]
+    lined_up = siblings.orderBy(*line)
     so_far = lined_up.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    onward = lined_up.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Spark adds up a frame that runs to the end anew for every row, so this one runs backwards from there.
+    onward = siblings.orderBy(*map(F.desc, line)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     left = F.col("budget") - F.sum("supply").over(so_far) + F.col("supply")
     share = F.least("supply", F.max("rate").over(siblings) * F.col("weight"))
     whole = F.col("given") - F.lag("given", 1, 0).over(lined_up)
