@@ -1,5 +1,8 @@
 from itertools import pairwise
 
+import pytest
+from pyspark import TaskContext
+
 import corpus_pipeline
 from tests.llm.support import prose, with_clashing_columns
 from tests.support.tables import bag
@@ -35,5 +38,23 @@ def test_each_stage_drops_just_what_it_is_for(spark, tmp_path, monkeypatch):
     assert sum(row.tokens_taken for row in mix.collect()) == sum(len(row[1].split()) for row in clean)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_gives_the_same_rows_when_its_tasks_are_lost_halfway(spark, tmp_path, name):
+    def lose_first_attempt(batches):
+        for batch in batches:
+            yield batch[: len(batch) // 2]
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("This task is lost on purpose.")
+            yield batch[len(batch) // 2 :]
+
+    rows = [(n, prose(n % 30, 80, lang), lang, f"src{n % 20}") for n, lang in enumerate(["en", "de"] * 20)]
+    folder = write_corpus(spark, tmp_path, [*rows, (40, None, "en", "src0")], [(1, rows[0][1])])
+    docs, stage = spark.read.parquet(f"{folder}/documents.parquet"), dict(corpus_pipeline.STAGES)[name]
+    docs = docs.select("doc_id", "text", "lang", "source")
+
+    recovered = corpus_pipeline.materialize(stage(spark, docs.mapInArrow(lose_first_attempt, COLUMNS), folder))
+    assert bag(recovered) == bag(stage(spark, docs, folder)) != bag(docs)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
