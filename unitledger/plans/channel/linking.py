@@ -71,11 +71,8 @@ def link_changes(t: Tables, resale_lines: DataFrame) -> DataFrame:
     A pending line is LINKED or REJECTED. A sale is CLEARED when a later return links to its unit.
     """
     tried = materialize(_tried_lines(t, resale_lines))
-    returns = summarize(
-        tried.where(
-            "is_return AND link_ref IS NOT NULL AND method <> 'COTERM'"
-        ), ["link_ref"], "max(turn) AS returned_at"
-    )
+    taken_back = tried.where("is_return AND link_ref IS NOT NULL AND method <> 'COTERM'")
+    returns = summarize(taken_back, ["link_ref"], "max(turn) AS returned_at")
     outcome = """CASE
         WHEN link_ref IS NULL THEN 'REJECTED'
         WHEN is_sale AND turn < returned_at THEN 'CLEARED'
