@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from unitledger.operators.joins import join_hot
 from unitledger.operators.numbering import running_totals
 from unitledger.operators.picks import summarize
 from unitledger.sources.scratch import materialize
@@ -38,10 +39,13 @@ def join_ranges(
     Repeated points count once. The values may be of any ordered type, also text, which cannot be
     bucketed by arithmetic. Points and bounds are sorted together, which gives every point an
     ``ordinal`` and every range its first and last one. What remains is an equality join whose
-    work is the size of its result.
+    work is the size of its result. Points below or above all ranges of their keys are not even sorted.
     """
-    bounds = ranges.where(f"{low} <= {high}").selectExpr("*", f"stack(2, {low}, -1, {high}, 1) AS ({point}, _side)")
-    merged = points.selectExpr(*keys, point, "0 AS _side").distinct().unionByName(bounds, allowMissingColumns=True)
+    ranges = materialize(ranges.where(f"{low} <= {high}"))
+    reach = summarize(ranges, keys, f"min({low}) AS _lowest", f"max({high}) AS _highest")
+    near = join_hot(points, reach, keys, "inner").where(f"{point} BETWEEN _lowest AND _highest")
+    bounds = ranges.selectExpr("*", f"stack(2, {low}, -1, {high}, 1) AS ({point}, _side)")
+    merged = near.selectExpr(*keys, point, "0 AS _side").distinct().unionByName(bounds, allowMissingColumns=True)
     counted = materialize(running_totals(merged, [*keys, point, "_side"], {"ordinal": "int(_side = 0)"}))
     spans = summarize(
         counted.where("_side <> 0"), ranges.columns, "min(ordinal) + 1 AS _first", "max(ordinal) AS _last"
