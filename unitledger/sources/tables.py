@@ -91,14 +91,14 @@ class Tables:
         """The same tables, including files that have arrived since they were first used."""
         return Tables(self.spark, self.open_table, self.run_date, self.masters_are_small)
 
-    def around(self, lines: DataFrame) -> Tables:
-        """The same tables with only the lines, and the covers, of the orders that ``lines`` belong to.
+    def around(self, rows: DataFrame, key: str = "order_number") -> Tables:
+        """The same tables with only the order lines that share their ``key`` with one of ``rows``, and their covers.
 
-        Families, service classes and revenue periods never reach beyond their order. A step that needs them
-        for a day's lines thus reads the history once, instead of once for each of these look-ups.
+        Families and service classes never reach beyond their order, nor revenue periods beyond their line. A step
+        that needs them for a day's lines thus reads the history once, instead of once for each of these look-ups.
         """
         narrowed = copy(self)
-        narrowed.order_lines = materialize(occurring_in(self.order_lines, lines, "order_number"))
+        narrowed.order_lines = materialize(occurring_in(self.order_lines, rows, key))
         service_lines = narrowed.order_lines.selectExpr("line_id AS service_line_id")
         narrowed.install_base = self.install_base.join(service_lines, "service_line_id", "left_semi")
         return narrowed
