@@ -15,8 +15,12 @@ RUNTIME_SETTINGS = {
 
 # For sessions that the library starts itself. The steps of a run share much generated code, more
 # than the default cache holds, and streams never forget a key, so their state is kept off the heap.
+# A lone session needs no class loader of its own, which would make every compilation ask for remote classes,
+# and without the web page nobody reads the detailed plan that is rendered again after each adaptive stage.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
