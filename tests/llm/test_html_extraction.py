@@ -107,6 +107,40 @@ def test_a_sharded_host_loses_its_template_and_hosts_do_not_mix(spark):
     assert "About us" in rows[300].text
 
 
+def near_thresholds() -> dict[str, list[str]]:
+    """Hosts whose repeats, copies and main container cannot be told from a part of their pages."""
+
+    def page(n: int, tag: str, extra: str = "") -> str:
+        return f"<{tag} class=q1><p>{'<p>'.join(story(n))}</p>{extra}</{tag}>"
+
+    advert, quote = f"<div>{prose(-6, 12)}</div>", f"<div>{prose(-7, 12)}</div>"
+    nested = [page(n, "div", advert * (n % 100 == 0) + quote * (n % 120 == 1)) for n in range(600)]
+    return {
+        "nested": nested,
+        "copied": nested + nested[:2] * 20 + [""] * 3,
+        "marked": [page(n, "article", advert * (n % 10 > 0) + quote * (n % 20 > 2)) for n in range(300)],
+        "columns": [page(n, "div") + f"<div class=q2>{prose(n + 3000, 3 if n else 30_000)}</div>" for n in range(200)],
+        "single": [page(0, "div")] * 120,
+        "blank": [""] * 120,
+    }
+
+
+@pytest.mark.parametrize("shard_bytes", [1, 200_000, 1 << 30])
+def test_the_size_of_shards_changes_no_result(spark, shard_bytes):
+    pages, wanted = [], {}
+    for host, htmls in near_thresholds().items():
+        urls = [f"http://{host}.example/{n}" for n in range(len(htmls))]
+        pages += zip(range(len(htmls)), urls, htmls)
+        wanted |= zip(urls, main_texts(list(map(parse_blocks, htmls)), TemplateRule()))
+    rows = extract_main_text(spark.createDataFrame(pages, PAGE_COLUMNS), shard_bytes=shard_bytes).collect()
+
+    assert sorted(row.url for row in rows) == sorted(wanted)
+    assert [row.url for row in rows if (row.text, row.template_blocks) != wanted[row.url]] == []
+    assert wanted["http://nested.example/0"][0] == "\n".join(story(0))
+    assert wanted["http://nested.example/1"][0] == "\n".join([*story(1), prose(-7, 12)])
+    assert wanted["http://marked.example/3"][0] == "\n".join([*story(3), prose(-7, 12)])
+
+
 def test_odd_rows_and_empty_tables(spark):
     htmls = [*odd_texts(), "<div>" * 20_000 + "deep", "<p>twice", "<p>twice"]
     pages = with_clashing_columns(spark.createDataFrame([(None, None, html) for html in htmls], PAGE_COLUMNS))

@@ -9,15 +9,17 @@ So the markup has a say afterwards. Unique blocks go if it marks them as page fu
 article. That is the element marked as such, or else the container in which the host has most of its unique text.
 Within the article, only what nearly all pages repeat counts as template.
 
-A large host is dealt at random into shards of bounded size. Thresholds are shares of the pages, so each shard finds
-the template that the whole host has. Pages are shuffled once.
+A large host is dealt into shards of bounded size, each with its own suffix array. The shards only count: copies,
+repeats and the main container are decided on sums over the whole host, so the dealing changes no text.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, islice
 from math import ceil
 from typing import NamedTuple
@@ -27,11 +29,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructField, StructType
+from xxhash import xxh3_64_intdigest
 
+from unitledger.llm.batches import map_texts
 from unitledger.llm.corpus import text_of
 from unitledger.llm.html_blocks import Block, Zone, parse_blocks
 from unitledger.llm.url_filter import host_of
+from unitledger.operators.joins import join_hot
+from unitledger.operators.picks import summarize
 from unitledger.session import configure
 from unitledger.sources.scratch import lookup_side, materialize
 
@@ -40,10 +47,17 @@ SHARD_BYTES = 1 << 20
 # Parsing costs far more per byte than Spark assumes when it sizes tasks, so they are sized by their html.
 TASK_BYTES = 6 << 20
 
-# Shares mean little in fewer pages, so a shard gets about this many even if they exceed its bytes.
+# Each shard is sent its host's repeats, so it gets about this many pages even if they exceed its bytes.
 _SHARD_PAGES = 50
 _PAGE_BYTES = 256
 
+# The part of a repeat's threshold that all shards together may leave unreported until the exact count. Below 1.
+_SLACK = 0.75
+
+_SHARD = ["host", "shard"]
+_FOUND = "text string, n_chars long, template_blocks long"
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class TemplateRule:
@@ -92,7 +106,10 @@ def repeat_spread(tokens: np.ndarray, page_of: np.ndarray, length: int) -> np.nd
     """Per token, the most pages that share a substring of ``length`` around it. ``page_of`` must not fall."""
     order, ranks = suffix_array(tokens, length)
     new_page = (np.diff(ranks[order], prepend=-1) | np.diff(page_of[order], prepend=-1)) != 0
-    starting_here = np.bincount(ranks[order][new_page])[ranks]
+    return _most_around(np.bincount(ranks[order][new_page])[ranks], length)
+
+
+def _most_around(starting_here: np.ndarray, length: int) -> np.ndarray:
     spread = starting_here.copy()
     for back in range(1, length):
         np.maximum(spread[back:], starting_here[:-back], out=spread[back:])
@@ -105,11 +122,18 @@ def main_texts(pages: Sequence[list[Block]], rule: TemplateRule) -> list[tuple[s
     order = np.argsort(stories, kind="stable")
     in_order = iter(_judge_blocks([pages[page] for page in order], stories[order], rule))
     judged = {page: list(islice(in_order, len(pages[page]))) for page in order}
+    unique_chars = _unique_chars(list(chain.from_iterable(judged.values())))
+    return _texts([judged[page] for page in range(len(pages))], unique_chars, stories.max() + 1 >= rule.article_pages)
+
+
+def _unique_chars(judged: list[_Judged]) -> Counter:
     unique_chars = Counter()
-    for block, *_ in filter(_Judged.is_unique_prose, chain.from_iterable(judged.values())):
+    for block, *_ in filter(_Judged.is_unique_prose, judged):
         unique_chars[block.container] += len(block.text)
-    enough_pages = stories.max() + 1 >= rule.article_pages
+    return unique_chars
 
+
+def _texts(pages: list[list[_Judged]], unique_chars: Counter, enough_pages: bool) -> list[tuple[str, int]]:
     def main_text(page: list[_Judged]) -> str:
         zones = [block.zone for block, *_ in page if block.zone <= Zone.ARTICLE and not block.mostly_links]
         zone = max(zones, default=Zone.ARTICLE)
@@ -117,40 +141,66 @@ def main_texts(pages: Sequence[list[Block]], rule: TemplateRule) -> list[tuple[s
         kept = _marked_article(best, enough_pages) if zone is Zone.ARTICLE else _unmarked_article(best, unique_chars)
         return "\n".join(entry.block.text for entry in kept)
 
-    return [(main_text(judged[page]), sum(entry.repeated for entry in judged[page])) for page in range(len(pages))]
+    return [(main_text(page), sum(entry.repeated for entry in page)) for page in pages]
+
+
+def _content(page: list[Block]) -> tuple[str, ...]:
+    """The distinct texts that may belong to the article, longest first."""
+    texts = {block.text for block in page if block.zone <= Zone.ARTICLE}
+    return tuple(sorted(texts, key=lambda text: (len(text), text), reverse=True))
 
 
 def _story_numbers(pages: Sequence[list[Block]]) -> np.ndarray:
     """Equal numbers for copies of one story, which are not distinct pages: their longest own block is the same."""
-    content = [{block.text for block in blocks if block.zone <= Zone.ARTICLE} for blocks in pages]
-    variants = set(map(frozenset, content))
+    content = list(map(_content, pages))
+    variants = set(content)
     pages_with = Counter(text for texts in variants for text in texts)
-    leads = [
-        max(texts, key=lambda text: (pages_with[text] <= max(len(variants) / 2, 1), len(text), text), default="")
-        for texts in content
-    ]
+    half = max(len(variants) / 2, 1)
+    leads = [max(texts, key=lambda text: pages_with[text] <= half, default="") for texts in content]
     return pa.array(leads, pa.large_string()).dictionary_encode().indices.to_numpy()
 
 
-def _judge_blocks(pages: Sequence[list[Block]], stories: np.ndarray, rule: TemplateRule) -> list[_Judged]:
-    """All blocks of the pages in order, with what the suffix array of their tokens says about them."""
-    blocks = [block for page in pages for block in page]
-    if not blocks or stories[-1] == 0:
-        return [_Judged(block, False, False) for block in blocks]
-    streams = pc.split_pattern(pa.array([f"<{block.tag}> {block.text}" for block in blocks], pa.large_string()), " ")
-    tokens, offsets = streams.flatten().dictionary_encode().indices.to_numpy(), streams.offsets.to_numpy()
-    page_ends = offsets[np.cumsum([len(page) for page in pages])]
-    # Each page is followed by a token of its own, so that no repeat runs on into the next page.
-    separators = np.arange(len(pages))
-    separated = np.insert(tokens, page_ends, tokens.max() + 1 + separators)
-    spread = repeat_spread(separated, np.repeat(stories, np.diff(page_ends, prepend=0) + 1), rule.repeat_tokens)
-    spread = np.delete(spread, page_ends + separators)
+class _Stream:
+    """The tokens of pages end to end. Each page is followed by a token of its own, so that no repeat runs on."""
+
+    def __init__(self, pages: Sequence[list[Block]], rule: TemplateRule):
+        self.blocks, self.rule = [block for page in pages for block in page], rule
+        texts = pa.array([f"<{block.tag}> {block.text}" for block in self.blocks], pa.large_string())
+        streams = pc.split_pattern(texts, " ")
+        encoded = streams.flatten().dictionary_encode()
+        self.words, self.offsets = encoded.dictionary, streams.offsets.to_numpy()
+        page_ends, numbers = self.offsets[np.cumsum([len(page) for page in pages])], np.arange(len(pages))
+        self.tokens = np.insert(encoded.indices.to_numpy(), page_ends, len(self.words) + numbers)
+        self.page_of = np.repeat(numbers, np.diff(page_ends, prepend=0) + 1)
+        self.separators = page_ends + numbers
+
+    def grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per token: a hash of the shortest possible repeat that starts there, and whether that fits in the page."""
+        length = self.rule.repeat_tokens
+        words = np.append(_hashes(self.words), 0).view(np.uint64).take(self.tokens, mode="clip")
+        hashes = np.zeros(len(words), np.uint64)
+        for ahead in range(length):
+            hashes = (hashes ^ hashes >> np.uint64(32)) * _HASH_FACTOR + np.roll(words, -ahead)
+        return hashes.view(np.int64), np.arange(len(words)) + length <= self.separators[self.page_of]
+
+    def judge(self, spread: np.ndarray, n_stories: int) -> tuple[list[bool], list[bool]]:
+        """Per block, given the spread of each token: whether it is repeated, and whether it stands everywhere."""
+        spread, sizes = np.delete(spread, self.separators), np.diff(self.offsets)
+
+        def covered(page_share: float) -> list[bool]:
+            repeated = spread >= max(page_share * n_stories, 2)
+            return (np.add.reduceat(repeated, self.offsets[:-1], dtype=int) >= self.rule.covered_share * sizes).tolist()
 
-    def covered(page_share: float) -> list[bool]:
-        repeated = spread >= max(page_share * (stories[-1] + 1), 2)
-        return (np.add.reduceat(repeated, offsets[:-1], dtype=int) >= rule.covered_share * np.diff(offsets)).tolist()
+        return covered(self.rule.page_share), covered(self.rule.article_page_share)
 
-    return list(map(_Judged, blocks, covered(rule.page_share), covered(rule.article_page_share)))
+
+def _judge_blocks(pages: Sequence[list[Block]], stories: np.ndarray, rule: TemplateRule) -> list[_Judged]:
+    """All blocks of the pages in order, with what the suffix array of their tokens says about them."""
+    if stories[-1] == 0:
+        return [_Judged(block, False, False) for page in pages for block in page]
+    stream = _Stream(pages, rule)
+    spread = repeat_spread(stream.tokens, stories[stream.page_of], rule.repeat_tokens)
+    return list(map(_Judged, stream.blocks, *stream.judge(spread, stories[-1] + 1)))
 
 
 def _marked_article(blocks: list[_Judged], enough_pages: bool) -> list[_Judged]:
@@ -191,7 +241,7 @@ def extract_main_text(
     The text is the kept blocks of the whole page in order, one per line, and empty if there are none. Null html
     counts as empty. Pages without a host are treated as one host. The only page of a host has no repeats, and is
     judged by its markup alone. Copies and repeated rows count as one page, and each gets its row with the whole
-    article. An empty table gives no rows.
+    article. An empty table gives no rows. ``shard_bytes`` only sizes the work, and changes no result.
     """
     configure(pages.sparkSession)
     hosted = pages.select(
@@ -204,18 +254,210 @@ def extract_main_text(
     shards = F.least(F.ceil(size / shard_bytes), F.floor(F.count("*") / _SHARD_PAGES))
     hosts = materialize(hosted.groupBy("host").agg(size.alias("size"), shards.alias("shards")))
     large_hosts = lookup_side(hosts.where("shards > 1").drop("size"))
-    tasks = ceil((hosts.agg(F.sum("size")).first()[0] or 1) / TASK_BYTES)
-
-    def extract(shard: pa.Table) -> pa.Table:
-        texts, template_blocks = zip(*main_texts([parse_blocks(html) for html in shard["html"].to_pylist()], rule))
-        found = {"text": texts, "n_chars": [len(text) for text in texts], "template_blocks": template_blocks}
-        return pa.table({"page_id": shard["page_id"], "url": shard["url"], **found})
-
-    found_fields = StructType.fromDDL("text string, n_chars long, template_blocks long")
-    return (
-        hosted.join(large_hosts, "host", "left")
-        .withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.col("shards")))
-        .repartition(max(tasks, pages.sparkSession.sparkContext.defaultParallelism), "host", "shard")
-        .groupBy("host", "shard")
-        .applyInArrow(extract, StructType([*hosted.schema[:2], *found_fields]))
+    whole_bytes, dealt_bytes = hosts.selectExpr("sum(IF(shards > 1, 0, size))", "sum(IF(shards > 1, size, 0))").first()
+
+    def tasks(html_bytes: int | None) -> int:
+        return max(ceil((html_bytes or 0) / TASK_BYTES), pages.sparkSession.sparkContext.defaultParallelism)
+
+    def extract(host: pa.Table) -> pa.Table:
+        found = main_texts([parse_blocks(html) for html in host["html"].to_pylist()], rule)
+        return pa.table({"page_id": host["page_id"], "url": host["url"], **_found_columns(found)})
+
+    schema = StructType([*hosted.schema[:2], *StructType.fromDDL(_FOUND)])
+    whole = hosted.join(large_hosts, "host", "left_anti").repartition(tasks(whole_bytes), "host")
+    found = whole.groupBy("host").applyInArrow(extract, schema)
+    if not dealt_bytes:
+        return found
+    dealt = hosted.join(large_hosts, "host").withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.col("shards")))
+    return found.union(_extract_from_shards(_parse_into_shards(dealt, tasks(dealt_bytes)), rule, schema))
+
+
+def _found_columns(found: list[tuple[str, int]]) -> dict:
+    texts, template_blocks = zip(*found)
+    return {"text": texts, "n_chars": [len(text) for text in texts], "template_blocks": template_blocks}
+
+
+def _hashes(texts: pa.Array) -> np.ndarray:
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(texts)).view(np.int64)
+
+
+def _pack(pages: list[list[Block]]) -> bytes:
+    data = json.dumps(pages, ensure_ascii=False, separators=(",", ":")).encode()
+    return len(data).to_bytes(8) + pa.Codec("zstd", 3).compress(data, asbytes=True)
+
+
+def _unpack(packed: pa.Scalar) -> list[list[Block]]:
+    data, zones = packed.as_py(), list(Zone)
+    return [
+        [Block(text, tag, zones[zone], tuple(container), links) for text, tag, zone, container, links in page]
+        for page in json.loads(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True))
+    ]
+
+
+def _parse_into_shards(dealt: DataFrame, tasks: int) -> DataFrame:
+    """One row per shard: its packed blocks, and lists of its pages' ids, urls and hashed contents."""
+
+    def parse(htmls: pa.Array) -> list[bytes]:
+        return [_pack([parse_blocks(html)]) for html in htmls.to_pylist()]
+
+    def gather(shard: pa.Table) -> pa.Table:
+        pages = [page for packed in shard["blocks"] for page in _unpack(packed)]
+        per_page = {name: shard[name].combine_chunks() for name in ("page_id", "url")}
+        content = pa.array(list(map(_content, pages)), pa.list_(pa.large_string()))
+        per_page["content"] = pa.ListArray.from_arrays(content.offsets, _hashes(content.values))
+        lists = {name: pa.ListArray.from_arrays([0, len(pages)], values) for name, values in per_page.items()}
+        return pa.table({"host": shard["host"][:1], "shard": shard["shard"][:1], **lists, "blocks": [_pack(pages)]})
+
+    ids = StructField("page_id", ArrayType(dealt.schema["page_id"].dataType))
+    others = StructType.fromDDL("url array<string>, content array<array<long>>, blocks binary")
+    return materialize(
+        dealt.select(*_SHARD, "page_id", "url", map_texts(F.col("html"), parse, "binary").alias("blocks"))
+        .repartition(tasks, *_SHARD)
+        .groupBy(*_SHARD)
+        .applyInArrow(gather, StructType([*dealt.select(_SHARD).schema, ids, *others]))
+    )
+
+
+def _map_shards(shards: DataFrame, compute: Callable[[dict[str, pa.Scalar]], dict], schema: StructType) -> DataFrame:
+    """The rows that ``compute`` gives, as columns, for each shard, behind its host and number."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                shard = {name: batch[name][row] for name in batch.schema.names}
+                rows = pa.table(compute(shard), arrow_schema)
+                for place, name in enumerate(_SHARD):
+                    rows = rows.add_column(place, name, pa.repeat(shard[name], len(rows)))
+                yield from rows.to_batches()
+
+    return shards.mapInArrow(mapped, StructType([*shards.select(_SHARD).schema, *schema]))
+
+
+def _extract_from_shards(shards: DataFrame, rule: TemplateRule, schema: StructType) -> DataFrame:
+    """What ``main_texts`` gives for whole hosts, with each of its counts summed over their shards."""
+
+    def judge(shard: dict[str, pa.Scalar]) -> dict:
+        stream = _Stream(_unpack(shard["blocks"]), rule)
+        starting_here = np.zeros(len(stream.tokens), np.int64)
+        if shard["grams"].is_valid:
+            starts, which = _occurrences(stream, shard["grams"].values)
+            starting_here[starts] = shard["counts"].values.to_numpy()[which]
+        repeated, everywhere = stream.judge(_most_around(starting_here, rule.repeat_tokens), shard["n_stories"].as_py())
+        chars = _unique_chars(list(map(_Judged, stream.blocks, repeated, everywhere)))
+        containers = {block.container for block in stream.blocks if block.zone <= Zone.ARTICLE}
+        sizes = [(json.dumps(container), chars[container]) for container in containers | {()}]
+        return {"repeated": [repeated], "everywhere": [everywhere], "sizes": [sizes]}
+
+    def extract(shard: dict[str, pa.Scalar]) -> dict:
+        pages = _unpack(shard["blocks"])
+        judged = map(_Judged, chain.from_iterable(pages), shard["repeated"].as_py(), shard["everywhere"].as_py())
+        chars = Counter({tuple(json.loads(size["container"])): size["chars"] for size in shard["sizes"].as_py()})
+        enough_pages = shard["n_stories"].as_py() >= rule.article_pages
+        found = _texts([list(islice(judged, len(page))) for page in pages], chars, enough_pages)
+        return {"page_id": shard["page_id"].values, "url": shard["url"].values, **_found_columns(found)}
+
+    stories, blocks = _host_stories(shards), shards.select(*_SHARD, "blocks")
+    totals = lookup_side(summarize(stories, ["host"], "count(DISTINCT story) AS n_stories"))
+    repeats = lookup_side(_host_repeats(blocks, stories, totals, rule))
+    verdict = "repeated array<boolean>, everywhere array<boolean>, sizes array<struct<container: string, chars: long>>"
+    informed = blocks.join(totals, "host").join(repeats, "host", "left")
+    judged = materialize(_map_shards(informed, judge, StructType.fromDDL(verdict)))
+
+    sizes, container = judged.selectExpr(*_SHARD, "inline(sizes)"), ["host", "container"]
+    sizes = join_hot(sizes.drop("chars"), summarize(sizes, container, "sum(chars) AS chars"), container, "inner")
+    sizes = summarize(sizes, _SHARD, "collect_list(struct(container, chars)) AS sizes")
+    verdicts = lookup_side(judged.drop("sizes").join(sizes, _SHARD).join(totals, "host"))
+    return _map_shards(shards.drop("content").join(verdicts, _SHARD), extract, schema).drop(*_SHARD)
+
+
+def _host_stories(shards: DataFrame) -> DataFrame:
+    """Per page: its story, as ``_story_numbers`` finds it, and whether that is ``scattered`` over several shards."""
+    pages = shards.selectExpr(*_SHARD, "posexplode(content) AS (page, content)")
+    variants = pages.select("host", "content").distinct()
+    texts = summarize(variants.selectExpr("host", "explode(content) AS text"), ["host", "text"], "count(*) AS n")
+    texts = join_hot(texts.where("n > 1"), summarize(variants, ["host"], "count(*) AS variants"), ["host"], "inner")
+    common = summarize(texts.where("2 * n > variants"), ["host"], "collect_list(text) AS common")
+    lead = "coalesce(get(array_except(content, common), 0), get(content, 0), 0) AS story"
+    stories = materialize(pages.join(lookup_side(common), "host", "left").selectExpr(*_SHARD, "page", lead))
+    scattered = summarize(stories, ["host", "story"], "min(shard) < max(shard) AS scattered").where("scattered")
+    return stories.join(lookup_side(scattered), ["host", "story"], "left").fillna({"scattered": False})
+
+
+def _occurrences(stream: _Stream, grams: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where any of ``grams`` starts in the stream, and which one."""
+    hashes, fits = stream.grams()
+    which = pc.index_in(hashes, grams).fill_null(-1).to_numpy()
+    starts = np.flatnonzero(fits & (which >= 0))
+    return starts, which[starts].astype(np.int64)
+
+
+def _shard_stories(shard: dict[str, pa.Scalar]) -> list[np.ndarray]:
+    return [shard["stories"].values.field(name).to_numpy(zero_copy_only=False) for name in ("story", "scattered")]
+
+
+def _report_grams(shard: dict[str, pa.Scalar], rule: TemplateRule) -> dict:
+    """By how many of the shard's own stories each gram exceeds the slack, and all grams of its scattered stories."""
+    pages, (stories, scattered) = _unpack(shard["blocks"]), _shard_stories(shard)
+    by_story = np.argsort(stories)
+    stream = _Stream([pages[page] for page in by_story], rule)
+    (hashes, fits), (order, ranks) = stream.grams(), suffix_array(stream.tokens, rule.repeat_tokens)
+    page_of = by_story[stream.page_of]
+    new_story = (np.diff(ranks[order], prepend=-1) | np.diff(stories[page_of[order]], prepend=0)) != 0
+    starts = order[new_story & fits[order]]
+    own, shared = starts[~scattered[page_of[starts]]], starts[scattered[page_of[starts]]]
+    firsts = np.flatnonzero(np.diff(ranks[own], prepend=-1))
+    excess = np.diff(firsts, append=len(own)) - shard["slack"].as_py()
+    own, excess = own[firsts[excess > 0]], excess[excess > 0]
+    return {
+        "gram": hashes[np.append(own, shared)],
+        "story": pa.concat_arrays([pa.nulls(len(own), pa.int64()), pa.array(stories[page_of[shared]])]),
+        "excess": np.append(excess, np.zeros_like(shared)),
+    }
+
+
+def _count_grams(shard: dict[str, pa.Scalar], rule: TemplateRule) -> dict:
+    """In how many of the shard's own stories each of the given grams stands, even if that is only one."""
+    stream, (stories, scattered) = _Stream(_unpack(shard["blocks"]), rule), _shard_stories(shard)
+    starts, which = _occurrences(stream, shard["grams"].values)
+    pages, numbers = stream.page_of[starts], np.unique(stories, return_inverse=True)[1]
+    pairs = np.unique((which * len(stories) + numbers[pages])[~scattered[pages]])
+    which, counts = np.unique(pairs // len(stories), return_counts=True)
+    return {"gram": shard["grams"].values.take(which), "n": counts}
+
+
+def _host_repeats(blocks: DataFrame, stories: DataFrame, totals: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Per host: the ``grams`` that stand in enough stories to be repeats, and the exact ``counts`` of those stories.
+
+    Nearly all grams are rare, and shuffling them all would take several times the size of the pages. So a shard
+    first reports only what exceeds its slack. A gram that misses the threshold even with the slack of all shards
+    added is no repeat, and the others are then counted in every shard. Scattered stories are counted apart, once each.
+    """
+    least = F.greatest(F.col("n_stories") * min(rule.page_share, rule.article_page_share), F.lit(2))
+    shards = summarize(
+        stories,
+        _SHARD,
+        "sort_array(collect_list(struct(page, story, scattered))) AS stories",
+        "size(collect_set(IF(scattered, NULL, story))) AS own",
+    )
+    slack = F.floor(_SLACK * least * F.col("own") / F.col("n_stories")).alias("slack")
+    shards = lookup_side(shards.join(totals, "host").select(*_SHARD, "stories", slack))
+    blocks, gram = blocks.join(shards, _SHARD), ["host", "gram"]
+
+    report = StructType.fromDDL("gram long, story long, excess long")
+    reported = _map_shards(blocks, partial(_report_grams, rule=rule), report)
+    candidates = materialize(
+        summarize(reported, gram, "sum(excess) AS excess", "count(DISTINCT story) AS n")
+        .join(lookup_side(summarize(shards, ["host"], "sum(slack) AS slack").join(totals, "host")), "host")
+        .where(F.expr("excess + n + slack") >= least)
+        .select(*gram, "n")
+    )
+    sought = lookup_side(summarize(candidates, ["host"], "collect_list(gram) AS grams"))
+    count = StructType.fromDDL("gram long, n long")
+    counted = _map_shards(blocks.join(sought, "host"), partial(_count_grams, rule=rule), count).drop("shard")
+    counts = summarize(counted.unionByName(candidates), gram, "sum(n) AS n")
+    repeats = counts.join(totals, "host").where(F.col("n") >= least)
+    return summarize(repeats, ["host"], "collect_list(struct(gram, n)) AS repeats").selectExpr(
+        "host", "repeats.gram AS grams", "repeats.n AS counts"
     )
