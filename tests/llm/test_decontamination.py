@@ -57,6 +57,19 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(rule, hits_at_once,
     assert 5 < len(set(found["text"].to_pylist())) < len(texts)
 
 
+def test_an_edited_excerpt_is_found_wherever_it_starts_in_the_item():
+    item = prose(11, 40)
+    # Corrupted excerpts, made up for the test: six characters of each become a digit, which the item lacks.
+    excerpts = [
+        "".join("7" if at % 10 == 6 else char for at, char in enumerate(item[start : start + 64]))
+        for start in range(len(item) - 63)
+    ]
+    found = LeakFinder([item], LeakRule()).leaks([f"0000000000{excerpt}0000000000" for excerpt in excerpts])
+
+    assert sorted(found["text"].to_pylist()) == list(range(len(excerpts)))
+    assert set(found["edits"].to_pylist()) == {6}
+
+
 def test_a_match_never_spans_two_documents():
     item = prose(5, 10)
     assert not LeakFinder([item], LeakRule()).leaks([item[: len(item) // 2], item[len(item) // 2 :]])

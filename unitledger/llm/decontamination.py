@@ -43,12 +43,13 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class LeakRule:
     """When a text leaks an item: it holds one of the item's passages with at most ``error_rate`` edits per character.
 
-    Passages are ``passage_chars`` long, about a dozen words by default, and start every ``stride`` characters;
-    the last one ends with the item. A shorter item is one passage. ``q`` only affects the speed.
+    Passages are ``passage_chars`` long, about a dozen words by default, and start at every character. A ``stride``
+    above 1 seeks only those that start at its multiples or end with the item, and so can miss an edited excerpt
+    between them. A shorter item is one passage. ``q`` only affects the speed.
     """
 
     passage_chars: int = 64
-    stride: int = 8
+    stride: int = 1
     error_rate: float = 0.1
     q: int = 8
 
@@ -107,12 +108,11 @@ class _PassageIndex:
 
     def __init__(self, items: _Folded, members: list[int], q: int, rule: LeakRule):
         self.codes, self.q = items.codes, q
-        passages = [
-            (item, items.starts[item] + start, min(chars, rule.passage_chars), rule.edit_budget(chars))
-            for item, chars in zip(members, items.lengths[members].tolist())
-            for start in rule.passage_starts(chars)
-        ]
-        self.item, self.start, self.length, self.budget = np.array(passages).T.copy()
+        sizes = items.lengths[members].tolist()
+        starts = [np.array(rule.passage_starts(chars)) for chars in sizes]
+        per_item = [members, np.minimum(sizes, rule.passage_chars), list(map(rule.edit_budget, sizes))]
+        self.item, self.length, self.budget = np.repeat(per_item, list(map(len, starts)), axis=1)
+        self.start = items.starts[self.item] + np.concatenate(starts)
         self.last_gram = self.start + self.length - q
         self.needed = self.length - q + 1 - self.budget * q
         self.overlap, self.longest, self.fewest = self.budget.max(), self.length.max(), self.needed.min()
@@ -147,10 +147,10 @@ class _PassageIndex:
         ahead = hits[self.fewest - 1 :]
         bands, at = np.divmod(hits[np.flatnonzero(ahead - hits[: len(ahead)] <= self.longest - self.q)], width)
 
-        first = np.searchsorted(self.last_gram, at)
-        around = np.searchsorted(self.start, at, "right") - first
-        pairs = np.sort(np.repeat(bands, around) * len(self.start) + expand_ranges(first, around))
-        bands, passages = np.divmod(pairs[np.diff(pairs, prepend=pairs[:1] - 1) > 0], len(self.start))
+        first, stop = np.searchsorted(self.last_gram, at), np.searchsorted(self.start, at, "right")
+        # Neighbouring hits lie in nearly the same passages, so each adds only those beyond the hit before it.
+        np.maximum(first[1:], stop[:-1], out=first[1:], where=bands[1:] == bands[:-1])
+        bands, passages = np.repeat(bands, stop - first), expand_ranges(first, stop - first)
 
         before = np.searchsorted(hits, bands * width + self.start[passages])
         shared = np.searchsorted(hits, bands * width + self.last_gram[passages], "right") - before
@@ -160,16 +160,20 @@ class _PassageIndex:
     def _align(self, text: np.ndarray, bands: np.ndarray, passages: np.ndarray) -> np.ndarray:
         """Align each whole passage with any stretch of text in its band, and keep those within their budget."""
         start, length = self.start[passages], self.length[passages]
-        diagonals = np.arange(_BAND_STEP + self.overlap, dtype=np.int32)[:, None]
+        diagonals = _BAND_STEP + self.overlap
         corner = bands * _BAND_STEP + start
         # Both ends of the array wrap around into a gap.
-        window = text[(corner + np.arange(self.longest + len(diagonals))[:, None]).clip(-1, len(text) - 1)]
-        cost = np.zeros((len(diagonals), len(bands)), np.int32)
+        window = text[(corner + np.arange(self.longest + diagonals)[:, None]).clip(-1, len(text) - 1)]
+        cost = np.zeros((diagonals, len(bands)), np.min_scalar_type(self.longest + diagonals))
+        # Runs of insertions are built up by doubling, as far as any budget allows.
+        insertions = [1 << power for power in range(int(self.overlap).bit_length())]
+        shortest = length.min()
         for row in range(length.max()):
-            step = cost + (window[row : row + len(diagonals)] != self.codes.take(start + row, mode="clip"))
+            step = cost + (window[row : row + diagonals] != self.codes.take(start + row, mode="clip"))
             np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
-            step = np.minimum.accumulate(step - diagonals) + diagonals
-            cost = np.where(row < length, step, cost)
+            for run in insertions:
+                np.minimum(step[run:], step[:-run] + run, out=step[run:])
+            cost = step if row < shortest else np.where(row < length, step, cost)
         begin, edits = corner + cost.argmin(axis=0), cost.min(axis=0)
         rows = np.column_stack([self.item[passages], start, begin, begin + length, edits])
         return rows[edits <= self.budget[passages]]
