@@ -28,7 +28,8 @@ def bits(model, *texts: str) -> np.ndarray:
 
 
 def computing_every_window(model):
-    return replace(model, frequent=SimpleNamespace(value=(np.full(2, -1), np.zeros((2, 2, 8), np.float32))))
+    no_logits = np.zeros_like(model.frequent.value[1][:, :2])
+    return replace(model, frequent=SimpleNamespace(value=(np.full(2, -1), no_logits)))
 
 
 def assert_equals_statement(rows, db, training_ids) -> None:
@@ -104,6 +105,21 @@ def test_the_mixer_gains_from_learning_while_it_reads(model, monkeypatch):
     assert learning < 0.9 * bits(model, unfamiliar)
 
 
+def test_the_mixer_that_learns_while_it_reads_weighs_a_short_and_the_longest_context(model):
+    text = prose(778, 300)
+    windows, _ = byte_windows(pa.array([text]))
+    prediction = context_mixing._Prediction(windows, model.counts.value, model.parameters)
+    inputs = np.stack([prediction.logits, prediction.inputs[1], prediction.inputs[4]], axis=-1).astype(float)
+    weights, wanted = np.array([1.0, 0, 0]), 0
+    for first in range(0, len(windows), BLOCK_BYTES):
+        block = inputs[first : first + BLOCK_BYTES].reshape(-1, 3)
+        chances = 1 / (1 + np.exp(-block @ weights))
+        wanted -= np.log2(chances).sum()
+        weights += (0.001 * (1 - chances) @ block).clip(-0.02, 0.02)
+
+    assert bits(model, text) == pytest.approx([wanted], rel=1e-5)
+
+
 def test_an_untrained_model_needs_eight_bits_for_each_byte_of_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_texts() * 2))
     rows = with_mixing_score(docs, train_mixing_model(docs.limit(0), table_bits=10)).collect()

@@ -6,7 +6,7 @@
    well the longest context is known.
 3. An adaptive probability map refines the mixed logit, given the bits of the current byte.
 4. While a text is read, a second mixer keeps learning from it. It starts from the refined logit, and shifts
-   weight to or from a short context as this text turns out to need.
+   weight to or from a short and a long context as this text turns out to need.
 
 The first mixer and the map are learned by online gradient descent in parallel shards, which are then averaged.
 A training bit is taken out of the counts that predict it, so they are trusted only as far as they hold for unseen
@@ -45,7 +45,7 @@ BLOCK_BYTES = 128
 END = 0xFF
 
 _CONTEXT = max(ORDERS)
-_SHORT_CONTEXT = ORDERS.index(2)
+_SECOND_OPINIONS = [ORDERS.index(2), ORDERS.index(5)]
 _CONFIDENCE_LEVELS = 8
 _KNOTS = 25
 _PRIOR_COUNT = np.float32(0.2)
@@ -127,11 +127,11 @@ def _untrained_parameters() -> np.ndarray:
 
 
 def window_logits(windows: np.ndarray, counts: np.ndarray, parameters: np.ndarray) -> np.ndarray:
-    """The two inputs of the second mixer, for each window and place."""
-    logits = np.empty((2, len(windows), 8), np.float32)
+    """The inputs of the second mixer, for each window and place: the refined logit, then the second opinions."""
+    logits = np.empty((1 + len(_SECOND_OPINIONS), len(windows), 8), np.float32)
     for first in range(0, len(windows), _WINDOWS_PER_STEP):
         prediction = _Prediction(windows[first : first + _WINDOWS_PER_STEP], counts, parameters)
-        logits[:, first : first + _WINDOWS_PER_STEP] = prediction.logits, prediction.inputs[_SHORT_CONTEXT]
+        logits[:, first : first + _WINDOWS_PER_STEP] = prediction.logits, *prediction.inputs[_SECOND_OPINIONS]
     return logits
 
 
@@ -145,7 +145,7 @@ def code_lengths(texts: pa.Array, model: MixingModel) -> np.ndarray:
     row_of[missed] = len(frequent) + other_rows
     # The last row is zero, and fills up the last block of each text.
     other_logits = window_logits(others, model.counts.value, model.parameters)
-    logits = np.concatenate([frequent_logits, other_logits, np.zeros((2, 1, 8), np.float32)], axis=1)
+    logits = np.concatenate([frequent_logits, other_logits, np.zeros((len(other_logits), 1, 8), np.float32)], axis=1)
     row_of = np.append(row_of, -1)
 
     lengths, nats = np.diff(offsets), np.empty(len(texts))
@@ -186,7 +186,7 @@ class MixingModel:
 def train_mixing_model(docs: DataFrame, text_col: str = "text", table_bits: int = TABLE_BITS) -> MixingModel:
     """Learn from every byte of every text, with A to Z lower-cased. Null counts as empty, repeated rows each time.
 
-    The model takes ``17 * 2**table_bits`` bytes whatever the corpus. A larger table has fewer collisions.
+    The model takes ``21 * 2**table_bits`` bytes whatever the corpus. A larger table has fewer collisions.
     """
     spark = configure(docs.sparkSession)
     windows = docs.select(text_of(text_col).alias("text")).mapInArrow(_count_windows, "window long, n long")
