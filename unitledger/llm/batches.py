@@ -62,3 +62,31 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges ``start .. start + length - 1``, one range after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def byte_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Ranges of ``data`` as a binary array. They may overlap."""
+    return _binary(data[expand_ranges(starts, lengths)], lengths)
+
+
+def marked_runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the longest runs of marked bytes that stay within one text."""
+    joined = np.zeros(len(marked) + 1, bool)
+    joined[1:-1] = marked[:-1] & marked[1:]
+    joined[offsets] = False
+    starts = np.flatnonzero(marked & ~joined[:-1])
+    return starts, np.flatnonzero(marked & ~joined[1:]) + 1 - starts
+
+
+def marked_words(texts: pa.Array, mark: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """All runs of the bytes that ``mark`` picks, which must be whole characters, and the index of each one's text."""
+    data, offsets = flat_bytes(texts)
+    marked = mark(data)
+    starts, lengths = marked_runs(marked, offsets)
+    words_per_text = np.diff(np.searchsorted(starts, offsets))
+    return _binary(data[marked], lengths).view(pa.string()), np.repeat(np.arange(len(texts)), words_per_text)
+
+
+def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])

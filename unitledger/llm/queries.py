@@ -14,7 +14,9 @@ from unitledger.llm.html_extraction import extract_main_text
 from unitledger.llm.language_id import train_languages, with_language
 from unitledger.llm.mixing import mix_sources
 from unitledger.llm.personal_data import BASE_KINDS, with_masking_edits, with_personal_data
+from unitledger.llm.repeated_passages import with_repeats
 from unitledger.llm.simhash import near_copies
+from unitledger.llm.source_divergence import source_divergences
 from unitledger.llm.token_counts import apply_edits, with_token_trees
 from unitledger.llm.url_filter import judge_urls, path_of
 from unitledger.llm.word_model import train_word_model, word_scores
@@ -113,5 +115,22 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its bytes, how many of them lie in repeated passages and in how many spans, and what is left."""
+    removed = "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)"
+    return with_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        f"length(kept) + {removed} AS n_bytes",
+        f"{removed} AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance from each other source, and the terms that it overuses most."""
+    return source_divergences(read_table(spark, data_dir, "documents"))
+
+
 def _with_held_out(docs: DataFrame, fold: int) -> DataFrame:
     return docs.withColumn("held_out", in_fold("doc_id", fold))
