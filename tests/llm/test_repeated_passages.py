@@ -77,7 +77,7 @@ def test_offsets_double_until_the_threshold_and_one_byte_short_is_no_repeat(spar
     rows = with_repeats(documents(spark, texts)).orderBy("doc_id").collect()
 
     assert [bytes(row.kept).decode() for row in rows] == ["<>", "[]", *texts[2:]]
-    assert offsets == [48, 96, 8]
+    assert offsets == [50, 100]
 
 
 def test_a_passage_in_a_third_of_all_texts_is_ranked_outside_any_single_task(spark, monkeypatch):

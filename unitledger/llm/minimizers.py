@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from unitledger.llm.batches import flat_bytes
 
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIER = 0x9E3779B97F4A7C15
+
+# Grams are put in order by a cheap hash of at most this many bytes. Only the chosen ones are hashed in full.
+_ORDERING_BYTES = 16
 
 
 class Runs(NamedTuple):
@@ -24,23 +28,21 @@ class Runs(NamedTuple):
 
 
 def minimizer_runs(texts: pa.Array, window: int) -> Runs:
-    """Divide all windows of ``window`` bytes into runs, by the lowest hash among the short grams within each.
-
-    The texts must have fewer than 2**24 bytes together.
-    """
+    """Divide all windows of ``window`` bytes into runs, by the short gram in each that is first in hash order."""
     data, offsets = flat_bytes(texts)
     if len(data) < window:
         return Runs(*[np.zeros(0, np.int64)] * 4, np.zeros(0, bool))
     gram = 1 << max(window // 3, 1).bit_length() - 1
-    hashes = _gram_hashes(data, gram)
-    places = np.uint64((1 << 24) - 1)
-    lowest = _sliding_minimum(hashes & ~places | np.arange(len(hashes), dtype=np.uint64), window - gram + 1)
+    order = _short_hashes(data, min(gram, _ORDERING_BYTES))[: len(data) - gram + 1]
+    starts, places = _first_minima(order, window - gram + 1, offsets)
 
-    starts = np.union1d(np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, offsets[offsets < len(lowest)])
     text = np.searchsorted(offsets, starts, "right") - 1
-    windows = np.minimum(np.append(starts[1:], len(lowest)), offsets[text + 1] - window + 1) - starts
-    starts, text, windows = (values[windows > 0] for values in (starts, text, windows))
-    minimizer = hashes[lowest[starts] & places].view(np.int64)
+    windows = np.minimum(np.append(starts[1:], len(data)), offsets[text + 1] - window + 1) - starts
+    starts, places, text, windows = (values[windows > 0] for values in (starts, places, text, windows))
+    minimizer = np.zeros(len(places), np.uint64)
+    for word in sliding_window_view(data, gram)[places].view(f"<u{min(gram, 8)}").T:
+        minimizer = _scrambled(minimizer + word)
+    minimizer = minimizer.view(np.int64)
 
     first = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(minimizer, prepend=0))
     return Runs(
@@ -52,27 +54,38 @@ def minimizer_runs(texts: pa.Array, window: int) -> Runs:
     )
 
 
-def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` bytes at every offset, where that is a power of two."""
-    covered = min(gram, 8)
-    words = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,))
-    hashes = _scrambled(words.astype(np.uint64))
-    while covered < gram:
-        hashes = _scrambled(hashes[:-covered] * _MULTIPLIER + hashes[covered:])
+def _first_minima(values: np.ndarray, width: int, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows at which the leftmost minimum moves or one of ``cuts`` falls, and where that minimum is."""
+    lowest, covered = values, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    opens = np.append(True, lowest[1:] != lowest[:-1])
+    opens[cuts[cuts < len(opens)]] = True
+    starts, windows = np.flatnonzero(opens), sliding_window_view(values, width)
+    places, lengths = starts + windows[starts].argmin(axis=1), np.diff(starts, append=len(opens))
+    tied = places < starts + lengths - 1
+    if not tied.any():
+        return starts, places
+    # There an equal value takes over when the minimum leaves the window, so each window is looked at.
+    starts = np.flatnonzero(opens | np.repeat(tied, lengths))
+    places = starts + windows[starts].argmin(axis=1)
+    moved = opens[starts] | (np.diff(places, prepend=-1) != 0)
+    return starts[moved], places[moved]
+
+
+def _short_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 32-bit hash of the ``length`` bytes at every offset, where that is a power of two."""
+    covered = min(length, 4)
+    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,)).astype(np.uint32)
+    while covered < length:
+        hashes = _scrambled(hashes[:-covered]) + hashes[covered:]
         covered *= 2
-    return hashes
+    return _scrambled(hashes)
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
-    values *= _MULTIPLIER
-    values ^= values >> np.uint64(32)
-    return values
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
+    bits = 8 * values.itemsize
+    product = values * (_MULTIPLIER >> 64 - bits)
+    product ^= product >> bits // 2
+    return product

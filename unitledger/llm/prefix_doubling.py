@@ -10,7 +10,7 @@ whole run of positions, and a round costs as much as there are passages, not as
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -31,16 +31,19 @@ MAX_STRING_BYTES = (1 << OFFSET_BITS) - 1
 STRING_START = f"shiftleft(shiftright(position, {OFFSET_BITS}), {OFFSET_BITS})"
 
 # The first ranks compare this many bytes, in buckets of about this many positions. Neither changes any result.
-FIRST_BYTES = 48
+FIRST_BYTES = 50
 BUCKET_POSITIONS = 1 << 15
 
 # Chunks of this size keep the arrays made from them in the processor's cache.
-CACHED_BYTES = 1 << 16
+CACHED_BYTES = 1 << 18
 
 _CROWDED_BUCKETS = 8
 _CELL_BITS = 10
 _STRING_BITS_PER_TASK = 26
 
+_RUN = ["position", "rank", "length"]
+_CELL = ["cell", "gap"]
+
 
 def fresh_position() -> Column:
     """A position for the first byte of each string. Write it down before use, since it depends on the partitioning."""
@@ -52,81 +55,100 @@ def fresh_position() -> Column:
 def repeated_prefixes(
     strings: DataFrame, depth: int, first_bytes: int = FIRST_BYTES, bucket_positions: int = BUCKET_POSITIONS
 ) -> DataFrame:
-    """Runs (position, rank, length) of all positions whose next ``depth`` bytes also follow some other position.
+    """The longest runs (position, length) of positions whose next ``depth`` bytes also follow some other position.
 
     ``strings`` is a written table of ``bytes``, at most ``MAX_STRING_BYTES`` each, and their ``fresh_position``.
     """
     ranked = min(depth, first_bytes)
-    runs = materialize(_merged(_first_ranks(strings, ranked, bucket_positions)))
-    while ranked < depth and not runs.isEmpty():
+    runs = _first_ranks(strings, ranked, bucket_positions)
+    while ranked < depth:
         offset = min(ranked, depth - ranked)
-        runs = materialize(_merged(_reranked(_paired(runs, offset))))
-        ranked += offset
-    return runs
+        pairs = materialize(_paired(runs, offset))
+        if pairs.isEmpty():
+            return pairs.select("position", "length")
+        runs, ranked = _reranked(pairs), ranked + offset
+    return _in_text_order(runs, lambda at, _, length: _joined(at, at, length)[1:], ["position", "length"])
 
 
 def _paired(runs: DataFrame, offset: int) -> DataFrame:
-    """The positions that still have a rank both here and ``offset`` further on. ``gap`` is the one less the other."""
-    latest = f"OVER (PARTITION BY {STRING_START} ORDER BY at ROWS UNBOUNDED PRECEDING)"
-    both_roles = f"stack(2, position, run, NULL, position - {offset}, NULL, run) AS (at, here, further)"
-    return (
-        runs.selectExpr("position", "struct(position + length AS stop, rank - position AS shift) AS run")
-        .selectExpr("position", both_roles)
-        .selectExpr("at", f"last(here, true) {latest} AS here", f"last(further, true) {latest} AS further")
-        .selectExpr(
-            "at AS position",
-            "at + here.shift AS rank",
-            f"{offset} + further.shift - here.shift AS gap",
-            f"least(here.stop, further.stop - {offset}) - at AS length",
-        )
-        .where("gap IS NOT NULL AND length > 0")
-    )
+    """The positions that still have a rank both here and ``offset`` further on. ``gap`` is that rank less their own."""
+
+    def pair(position: np.ndarray, rank: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+        position, rank, length = _joined(position, rank, length)
+        at, stop, shift = np.union1d(position, position - offset), position + length, rank - position
+        here, further = (np.searchsorted(position, place, "right") - 1 for place in (at, at + offset))
+        length = np.minimum(stop[here], stop[further] - offset) - at
+        pairs = at, at + shift[here], offset + shift[further] - shift[here], length
+        return [values[(here >= 0) & (length > 0)] for values in pairs]
+
+    return _in_text_order(runs, pair, ["position", "rank", "gap", "length"])
 
 
 def _reranked(pairs: DataFrame) -> DataFrame:
-    """New ranks from pairs. Runs are first cut until any two hold either the same pairs or none in common.
+    """Sort the runs by their pairs of ranks, and rank each shared pair by the lowest position that has it.
 
-    Cuts are gathered per cell of consecutive ranks, which bounds their number.
+    Runs are cut into cells of consecutive ranks, which hold only so many distinct intervals however often each occurs.
+    A merge join with what those say does the work of a window, but lets Spark split a very frequent pair.
     """
     cells = f"explode(sequence(shiftright(rank, {_CELL_BITS}), shiftright(rank + length - 1, {_CELL_BITS}))) AS cell"
-    parts = materialize(
-        pairs.selectExpr("*", cells).selectExpr(
-            "gap",
-            "cell",
-            "position - rank AS shift",
-            f"greatest(rank, shiftleft(cell, {_CELL_BITS})) AS low",
-            f"least(rank + length, shiftleft(cell + 1, {_CELL_BITS})) AS high",
+    parts = pairs.selectExpr("*", cells).selectExpr(
+        *_CELL,
+        "position - rank AS shift",
+        f"greatest(rank, shiftleft(cell, {_CELL_BITS})) AS low",
+        f"least(rank + length, shiftleft(cell + 1, {_CELL_BITS})) AS high",
+    )
+    return (
+        join_hot(parts.hint("merge"), _shared_pairs(parts), _CELL, "inner")
+        .where("low < first + length AND first < high")
+        .selectExpr(
+            "greatest(low, first) + shift AS position",
+            "greatest(low, first) + lowest AS rank",
+            "least(high, first + length) - greatest(low, first) AS length",
         )
     )
-    ends = parts.selectExpr("gap", "cell", "explode(array(low, high)) AS cut")
-    cuts = summarize(ends, ["gap", "cell"], "sort_array(collect_set(cut)) AS cuts")
+
+
+def _shared_pairs(parts: DataFrame) -> DataFrame:
+    """Per cell, the runs (first, length) of ranks that several positions have, and the shift to the ``lowest`` one."""
+    intervals = summarize(parts, [*_CELL, "low", "high"], "min(shift) AS shift", "count(*) AS copies")
+    gathered = summarize(intervals, _CELL, "collect_list(struct(low, high, shift, copies)) AS members")
     own_cuts = "explode(sequence(int(array_position(cuts, low)), int(array_position(cuts, high)) - 1)) AS n"
     aligned = (
-        join_hot(parts, cuts, ["gap", "cell"], "inner")
+        gathered.selectExpr("*", "sort_array(array_union(members.low, members.high)) AS cuts")
+        .selectExpr(*_CELL, "cuts", "inline(members)")
         .selectExpr("*", own_cuts)
-        .selectExpr("gap", "cuts[n - 1] AS rank", "cuts[n - 1] + shift AS position", "cuts[n] - cuts[n - 1] AS length")
+        .selectExpr(*_CELL, "cuts[n - 1] AS first", "cuts[n] - cuts[n - 1] AS length", "shift", "copies")
     )
-    return _ranked_by(materialize(aligned), ["rank", "gap"], "1").select("position", "rank", "length")
+    counted = summarize(aligned, [*_CELL, "first", "length"], "min(shift) AS lowest", "sum(copies) AS copies")
+    return _longest_runs(counted.where("copies > 1"), [*_CELL, "lowest"])
 
 
-def _ranked_by(rows: DataFrame, key: list[str], copies: str) -> DataFrame:
-    """Sort rows by a key, and make its lowest position their rank. Keys that occur just once are dropped.
+def _longest_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the runs (first, length) of a key that continue one another."""
+    so_far = f"sum(length) OVER (PARTITION BY {', '.join(keys)} ORDER BY first ROWS UNBOUNDED PRECEDING)"
+    chains = runs.selectExpr("*", f"first + length - {so_far} AS chain")
+    return summarize(chains, [*keys, "chain"], "min(first) AS first", "sum(length) AS length").drop("chain")
 
-    A merge join with the keys' summary does what a window would, but lets Spark split a very frequent key.
-    """
-    shared = summarize(rows, key, "min(position) AS lowest", f"sum({copies}) AS occurrences").where("occurrences > 1")
-    ranked = join_hot(rows.hint("merge"), shared.drop("occurrences"), key, "inner")
-    return ranked.drop(*key).withColumnRenamed("lowest", "rank")
 
+def _in_text_order(runs: DataFrame, work: Callable[..., Sequence[np.ndarray]], columns: list[str]) -> DataFrame:
+    """Sort the runs by position, and apply ``work`` to those of some whole strings at a time."""
 
-def _merged(runs: DataFrame, within: str = STRING_START) -> DataFrame:
-    """Join the runs that continue one another and have the same value ``within``, which is kept as ``owner``."""
-    before = "sum(length) OVER (PARTITION BY owner, shift ORDER BY position ROWS UNBOUNDED PRECEDING) - length"
-    chains = runs.selectExpr("position", "length", f"{within} AS owner", "rank - position AS shift").selectExpr(
-        "*", f"position - ({before}) AS chain"
-    )
-    merged = summarize(chains, ["owner", "shift", "chain"], "min(position) AS position", "sum(length) AS length")
-    return merged.selectExpr("position", "position + shift AS rank", "length", "owner")
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((3, 0), np.int64)
+        for batch in batches:
+            rows = np.hstack([held, [batch[name].to_numpy() for name in _RUN]])
+            whole, held = np.hsplit(rows, [np.searchsorted(rows[0], rows[0, -1] & ~MAX_STRING_BYTES)])
+            yield pa.record_batch(list(work(*whole)), columns)
+        yield pa.record_batch(list(work(*held)), columns)
+
+    in_order = runs.repartition(F.expr(STRING_START)).sortWithinPartitions("position")
+    return in_order.mapInArrow(apply, ", ".join(f"{name} long" for name in columns))
+
+
+def _joined(position: np.ndarray, rank: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+    """Join each run to the one before it, where both its positions and its ranks go on from there."""
+    first = np.flatnonzero((position != np.roll(position + length, 1)) | (rank != np.roll(rank + length, 1)))
+    return [position[first], rank[first], np.add.reduceat(length, first)]
 
 
 def _first_ranks(strings: DataFrame, width: int, bucket_positions: int) -> DataFrame:
@@ -150,13 +172,16 @@ def _first_ranks(strings: DataFrame, width: int, bucket_positions: int) -> DataF
 
 def _rank_crowds(pieces: DataFrame, width: int) -> DataFrame:
     """Rank the pieces of buckets too large for a task: each distinct piece once, prefix by prefix, across all tasks."""
-    distinct = materialize(summarize(pieces, ["bytes"], "min(position) AS owner", "count(*) AS copies"))
-    prefixes = distinct.selectExpr("*", f"explode(sequence(0, length(bytes) - {width})) AS n").selectExpr(
-        "owner", "copies", "owner + n AS position", f"substr(bytes, n + 1, {width}) AS prefix", "1 AS length"
+    distinct = materialize(summarize(pieces, ["bytes"], "min(position) AS origin", "count(*) AS copies"))
+    prefixes = distinct.selectExpr("*", f"explode(sequence(0, length(bytes) - {width})) AS first").selectExpr(
+        "origin", "copies", "first", f"substr(bytes, first + 1, {width}) AS prefix"
+    )
+    counted = summarize(prefixes, ["prefix"], "min(origin + first) AS rank", "sum(copies) > 1 AS shared")
+    ranked = join_hot(prefixes, counted.where("shared"), ["prefix"], "inner")
+    runs = _longest_runs(ranked.selectExpr("*", "rank - first AS shift", "1 AS length"), ["origin", "shift"])
+    return join_hot(pieces, runs.join(distinct, "origin"), ["bytes"], "inner").selectExpr(
+        "position + first AS position", "first + shift AS rank", "length"
     )
-    runs = _merged(_ranked_by(prefixes, ["prefix"], "copies"), "owner").join(distinct, "owner")
-    runs = runs.selectExpr("bytes", "position - owner AS n", "rank", "length")
-    return join_hot(pieces, runs, ["bytes"], "inner").selectExpr("position + n AS position", "rank", "length")
 
 
 def _cut_into_pieces(
@@ -189,7 +214,4 @@ def _rank_bucket(width: int, pieces: pa.Table) -> pa.Table:
     lowest = np.full(len(names.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(lowest, name, position)
     shared = np.bincount(name)[name] > 1
-    position, rank = position[shared], lowest[name[shared]]
-
-    first = np.flatnonzero((np.diff(position, prepend=-2) != 1) | (np.diff(rank, prepend=-2) != 1))
-    return pa.table({"position": position[first], "rank": rank[first], "length": np.diff(first, append=len(position))})
+    return pa.table(_joined(position[shared], lowest[name[shared]], np.ones(shared.sum(), np.int64)), _RUN)

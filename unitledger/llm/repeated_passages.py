@@ -84,8 +84,8 @@ def _doubtful_stretches(texts: DataFrame, window: int) -> DataFrame:
         runs = scratch.materialize(runs)
         shared = summarize(runs, ["minimizer"], "count(*) + count_if(recurring) > 1 AS shared").where("shared")
         doubtful = join_hot(runs, shared, ["minimizer"], "left_semi")
-        ranges = summarize(doubtful, ["tag"], "sort_array(collect_set(shiftleft(bigint(start), 32) + windows)) AS ranges")
-        ranges = scratch.written_to(ranges, folder)
+        packed = "sort_array(collect_set(shiftleft(bigint(start), 32) + windows)) AS ranges"
+        ranges = scratch.written_to(summarize(doubtful, ["tag"], packed), folder)
     key = texts.schema["key"].dataType.simpleString()
     stretches = texts.join(ranges, "tag").mapInArrow(partial(_cut_out, window), f"key {key}, start long, bytes binary")
     return scratch.materialize(stretches.withColumn("position", prefix_doubling.fresh_position()))
@@ -102,9 +102,8 @@ def _spans(runs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     )
     opening = "filter(covered, (span, n) -> n = 0 OR span.start > covered[n - 1].stop)"
     closing = "filter(covered, (span, n) -> n = size(covered) - 1 OR span.stop < covered[n + 1].start)"
-    return covered.selectExpr(
-        "key", f"zip_with({opening}, {closing}, (one, other) -> struct(one.start AS start, other.stop AS stop)) AS spans"
-    )
+    whole = "(one, other) -> struct(one.start AS start, other.stop AS stop)"
+    return covered.selectExpr("key", f"zip_with({opening}, {closing}, {whole}) AS spans")
 
 
 def _gaps() -> Column:
