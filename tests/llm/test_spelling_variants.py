@@ -63,7 +63,8 @@ def test_cells_of_a_shared_half_are_split_until_they_are_small_and_lose_no_pair(
     counts = {word: dice.choice([1, 2, 2, 4, 9, 20, 2**40]) for word in stems}
 
     def measured(members, shard_letters):
-        sizes.extend(size for _, size in members.selectExpr("cell", "length(word) n").groupBy("cell").sum("n").collect())
+        cells = members.selectExpr("cell", "length(word) AS letters").groupBy("cell").sum("letters")
+        sizes.extend(size for _, size in cells.collect())
         return search(members, shard_letters)
 
     monkeypatch.setattr(variants, "_search", measured)
@@ -73,7 +74,8 @@ def test_cells_of_a_shared_half_are_split_until_they_are_small_and_lose_no_pair(
 
 
 def test_odd_texts_and_columns(spark):
-    texts = [*odd_texts()[:-1], "ab" * 700 + " " + "ab" * 699 + "a", "ÀÉÎõü×÷ ÀÉÎõüĀ HeLLo hello", prose(2, 300, "de")] * 3
+    long_pair = "ab" * 700 + " " + "ab" * 699 + "a"
+    texts = [*odd_texts()[:-1], long_pair, "ÀÉÎõü×÷ ÀÉÎõüĀ HeLLo hello", prose(2, 300, "de")] * 3
     lowered = [re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "") for text in texts]
     counts = Counter(word for text in lowered for word in re.findall("[a-zÀ-ÿ]{5,}", text))
 

@@ -34,7 +34,7 @@ def _together(parts: list[_Matches]) -> _Matches:
 
 
 class _Transform:
-    """The Burrows-Wheeler transform of a delimited text as a wavelet matrix, whose size hardly depends on the alphabet."""
+    """The Burrows-Wheeler transform of a delimited text as a wavelet matrix, which is small for any alphabet."""
 
     def __init__(self, text: np.ndarray):
         self.suffixes = _sorted_suffixes(text)
@@ -49,7 +49,7 @@ class _Transform:
         self.rows[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
 
     def extend(self, matches: _Matches, symbols: np.ndarray | None = None) -> tuple[_Matches, np.ndarray]:
-        """Lengthen each pattern by its symbol, or by every symbol that occurs there. Returns those found, and by which."""
+        """Lengthen each pattern by its symbol, or by all that occur there. Returns those found, and by which."""
         source, low, high, mirror = np.arange(len(matches.row)), matches.row, matches.row + matches.size, matches.mirror
         for bit, zeros_before in self.levels:
             zero_low, zero_high = zeros_before[low], zeros_before[high]

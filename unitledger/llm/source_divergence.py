@@ -25,7 +25,7 @@ from unitledger.sources.scratch import lookup_side, materialize
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 
-# A task spills once its stripes hold this many source counts, and compares this many at a time. Neither changes a result.
+# A task spills at this many source counts in its stripes, and compares this many at once. Neither changes a result.
 SPILL_COUNTS = 1 << 20
 BLOCK_COUNTS = 1 << 18
 
@@ -78,7 +78,7 @@ def source_divergences(
 
 
 def _in_blocks(stripes: DataFrame, block_counts: int) -> GroupedData:
-    """The stripes grouped into blocks of one language. Each block also gets the language's totals, as the empty term."""
+    """The stripes grouped into blocks of one language. Each also gets the language's totals, as the empty term."""
     entries = stripes.selectExpr("lang", "term <> '' AS is_term", "posexplode(counts) AS (n, source, count)")
     sources = summarize(
         entries, ["lang", "source"], "sum(IF(is_term, count, 0)) AS count", "count_if(is_term AND n = 0) AS terms"
@@ -149,13 +149,13 @@ def _added_up(
     term, lang = np.divmod(keys.dictionary.to_numpy(), len(langs.dictionary))
     cells, cell = np.unique(stripe[owner] * len(sources.dictionary) + sources.indices.to_numpy(), return_inverse=True)
     cell_stripe, source = np.divmod(cells, len(sources.dictionary))
-    offsets = np.searchsorted(cell_stripe, np.arange(len(term) + 1))
+    offsets, counts = np.searchsorted(cell_stripe, np.arange(len(term) + 1)), _sums(cell, counts, len(cells))
     return pa.record_batch(
         {
             "lang": langs.dictionary.take(lang),
             "term": terms.dictionary.take(term),
             "documents": _sums(stripe, documents, len(term)),
-            "counts": pa.MapArray.from_arrays(offsets, sources.dictionary.take(source), _sums(cell, counts, len(cells))),
+            "counts": pa.MapArray.from_arrays(offsets, sources.dictionary.take(source), counts),
         }
     )
 
