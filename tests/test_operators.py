@@ -1,6 +1,7 @@
 """The general operators against brute force, on inputs that are spread over several partitions."""
 
 import re
+from collections import defaultdict
 from itertools import accumulate, product
 from random import Random
 
@@ -166,14 +167,18 @@ def test_a_long_chain_is_one_component_after_a_few_passes(spark, monkeypatch):
 
 def allocate_in_turn(offers: list[tuple], requests: list[tuple], releases: list[tuple]) -> list[tuple]:
     free, served = {unit for _, _, unit, _, is_free, _ in offers if is_free}, []
+    units, lookalikes = defaultdict(list), defaultdict(list)
+    for _, queue, unit, _, _, alike in sorted(offers, key=lambda offer: offer[3]):
+        units[queue].append(unit)
+        lookalikes[queue] += [unit] * alike
     for _, unit, *request in sorted([*releases, *[(turn, None, *rest) for _, turn, *rest in requests]]):
-        free |= {unit}
+        free.add(unit)
         number, queues, takes = request or (None, [], False)
         for choice, queue in enumerate(queues):
-            found = sorted((place, u, alike) for _, q, u, place, _, alike in offers if q == queue and u in free)
-            if found and sum(alike for *_, alike in found) <= 1:
-                served.append((number, choice, queue, found[0][1]))
-                free -= {found[0][1]} if takes else set()
+            found = next(filter(free.__contains__, units[queue]), None)
+            if found and sum(unit in free for unit in lookalikes[queue]) <= 1:
+                served.append((number, choice, queue, found))
+                free -= {found} if takes else set()
                 break
     return served
 
@@ -200,8 +205,8 @@ def allocate(spark, monkeypatch):
     return checked
 
 
-def test_many_small_groups_get_their_units_as_if_all_took_turns(allocate):
-    dice = Random(3)
+def random_groups(seed: int) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    dice = Random(seed)
     offers, requests, releases, turns = [], [], [], iter(dice.sample(range(9000), 9000))
     for group in range(600):
         queues, alike = [f"{group}{name}" for name in "abc"], dice.choice([[0], [0], [1, 1, 1, 2]])
@@ -214,11 +219,58 @@ def test_many_small_groups_get_their_units_as_if_all_took_turns(allocate):
             )
         if dice.random() < 0.1:
             releases.append((next(turns), str(group * 8 + dice.randrange(8))))
+    return offers, requests, releases
+
+
+def test_many_small_groups_get_their_units_as_if_all_took_turns(allocate):
+    offers, requests, releases = random_groups(3)
 
     (played,) = allocate(offers, requests, releases)
     assert 0 < played < len(offers)
 
 
+def test_reservations_and_bulk_play_are_exact_whatever_the_groups_hold(allocate):
+    offers, requests, releases = random_groups(5)
+    dice, turns = Random(6), iter(Random(7).sample(range(9000, 99_000), 90_000))
+    for group in range(1000, 1300):
+        queues, units = [f"{group}{name}" for name in "abcd"], range(group * 30, group * 30 + 30)
+        for unit in units:
+            free = dice.random() < 0.8
+            for queue in dice.sample(queues, dice.choice([1, 1, 1, 1 + group % 3])):
+                offers.append((str(group), queue, str(unit), next(turns), free, int(dice.random() < group % 2 / 10)))
+        wishes = [dice.sample([*queues, None], dice.randint(1, 3)) for _ in range(dice.randint(1, 4))]
+        for _ in range(dice.randrange(25)):
+            requests.append((str(group), next(turns), len(requests), dice.choice(wishes), dice.random() < 0.9))
+        releases += [(next(turns), str(unit)) for unit in dice.choices(units, k=dice.randrange(4))]
+
+    allocate(offers, requests, releases, hot_rows=0)
+
+
+def test_a_hot_group_with_one_return_sends_next_to_nothing_to_python(allocate):
+    offers = [("hot", "order", str(n), n, n % 50 > 0, 0) for n in range(12_000)]
+    requests = [("hot", 2 * n, n, ["order", "prefix"], True) for n in range(10_000)]
+
+    assert sum(allocate(offers, requests, [(2001, "50")])) <= 5
+
+
+def test_a_hot_group_with_many_returns_is_played_in_a_few_rows_for_each(allocate):
+    dice = Random(8)
+    offers = [("hot", "order", str(n), n, n % 9 > 0, 0) for n in range(3000)]
+    requests = [("hot", 2 * n, n, ["order"], True) for n in range(3000)]
+    releases = [(2 * turn + 1, str(dice.randrange(3000))) for turn in dice.sample(range(3000), 40)]
+
+    assert sum(allocate(offers, requests, releases, hot_rows=1000)) <= 4 * len(releases) + 2
+
+
+def test_in_a_hot_group_of_many_orders_only_those_that_strays_can_reach_go_to_python(allocate):
+    dice = Random(9)
+    offers = [("hot", queue, str(n), n, True, 0) for n in range(12_000) for queue in (f"order {n // 30}", "any")]
+    orders = [f"order {dice.randrange(400)}" if dice.random() < 0.99 else None for _ in range(2000)]
+    requests = [("hot", n, n, [order, "any"], True) for n, order in enumerate(orders)]
+
+    assert 0 < sum(allocate(offers, requests, [], hot_rows=500)) < len(requests) / 10
+
+
 def test_a_crowded_group_without_overlap_is_served_by_rank_alone(allocate):
     offers = [("hot", "ab"[n % 2], str(n), -n, n % 7 > 0, 0) for n in range(400)]
     requests = [("hot", -n, n, [None, "a", "b"], n % 9 > 0) for n in range(450)]
@@ -235,7 +287,7 @@ def test_a_crowded_group_with_overlap_is_played_in_bounded_parts(allocate):
             ("hot", queue, str(unit), unit, free, 0) for queue in ["any", *dice.sample("abcd", dice.randrange(3))]
         ]
         offers += [("hot", "only", str(unit), unit, free, 1)] * (unit in (3, 9, 239))
-    for turn in range(60):
+    for turn in range(90):
         if dice.random() < 0.25:
             releases.append((turn, str(dice.randrange(60))))
         else:
