@@ -11,6 +11,8 @@ from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
 from unitledger.sources.workspace import Workspace
 
+ITEM_SIMILARITY = 0.5
+
 
 def pos_upload_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole upload, from raw lines to linked resale lines. Returns how far each file came."""
@@ -114,6 +116,12 @@ def pos_item_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.suggest_items(t, _units(t))
 
 
+def pos_item_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each item text that no rule matches with all products whose item number is spelt nearly alike."""
+    unmatched = materialize(pos_item_match(spark, data_dir).where("item_id IS NULL"))
+    return suggestions.ranked_similar_items(Tables.load(spark, data_dir), unmatched, ITEM_SIMILARITY)
+
+
 def _mapped(t: Tables) -> DataFrame:
     return parsing.map_fields(t, parsing.load_lines(t.pos_rows)).where("well_formed")
 

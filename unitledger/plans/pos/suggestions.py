@@ -4,7 +4,7 @@ Four kinds of evidence each give a product a chance between 0 and 1:
 
 * SPELLING: the text is, or is a slip away from, a known way of writing the product. Known ways are
   its item number, its aliases and every text that the rules have matched to it.
-* LIKENESS: for a text with no such spelling, the pairs of characters that it shares with the item number.
+* LIKENESS: for a text with no such spelling, an item number with a similarity of at least ``MIN_LIKENESS``.
 * SERIAL: rows with this text carry serials of the product.
 * PATTERN: read as a wildcard pattern, the text fits the product among others.
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from unitledger.functions.text import loose_pattern
 from unitledger.operators.joins import join_hot
 from unitledger.operators.picks import distinct_keys, summarize
+from unitledger.operators.similarity import similar_texts
 from unitledger.plans import masters
 from unitledger.plans.pos import matching
 from unitledger.sources.scratch import materialize
@@ -27,6 +28,8 @@ from unitledger.sources.tables import Tables
 # because the serial of a bundle belongs to the device in it.
 SPELLING_CHANCE, SERIAL_CHANCE, LIKENESS_CHANCE, PATTERN_CHANCE = 0.95, 0.8, 0.7, 0.4
 
+MIN_LIKENESS = 0.4
+
 # Each edit between two spellings multiplies their chance by this.
 EDIT_PENALTY = 0.9
 
@@ -36,6 +39,25 @@ POPULARITY_SHARE = 0.2
 _SPELLING = "regexp_replace(upper(item_text), '[^A-Z0-9]', '')"
 
 
+def similar_items(t: Tables, texts: DataFrame, threshold: float) -> DataFrame:
+    """(item_text, item_id, similarity) for each of the distinct ``texts`` and every product that reaches the threshold.
+
+    Both are reduced to their ASCII letters, upper-cased, and digits. Their similarity is the share of runs of three
+    such characters that they have in common.
+    """
+    form = "upper(regexp_replace({}, '[^A-Za-z0-9]', ''))".format
+    typed = texts.selectExpr("item_text", f"{form('item_text')} AS typed")
+    known = t.products.selectExpr("item_id", f"{form('item_number')} AS known")
+    alike = similar_texts(typed.select("typed"), known.select("known"), threshold)
+    return alike.join(typed, "typed").join(known, "known").select("item_text", "item_id", "similarity")
+
+
+def ranked_similar_items(t: Tables, texts: DataFrame, threshold: float) -> DataFrame:
+    """``similar_items`` with a ``match_rank`` per text. A text that resembles no product keeps one row of nulls."""
+    rank = "row_number() OVER (PARTITION BY item_text ORDER BY similarity DESC, item_id) AS match_rank"
+    return texts.select("item_text").join(similar_items(t, texts, threshold).selectExpr("*", rank), "item_text", "left")
+
+
 def suggest_items(t: Tables, rows: DataFrame) -> DataFrame:
     """Per unmatched item text of distributor ``rows``, every product with any ``evidence``, ranked by ``score``.
 
@@ -96,22 +118,9 @@ def _with_variants(rows: DataFrame, spelling: str) -> DataFrame:
 
 
 def _by_likeness(t: Tables, texts: DataFrame) -> DataFrame:
-    """Shared pairs of characters bring a text and an item number together; they and the edits between them score."""
-    typed = _with_pairs(texts.selectExpr("item_text", f"{_SPELLING} AS typed"), "typed")
-    known = t.products.selectExpr("item_id", "item_number AS item_text").selectExpr("item_id", f"{_SPELLING} AS known")
-    alike = summarize(
-        typed.join(_with_pairs(known, "known"), "pair"),
-        ["item_text", "typed", "item_id", "known"],
-        "count(*) AS shared",
+    return similar_items(t, texts, MIN_LIKENESS).selectExpr(
+        "item_text", "item_id", f"{LIKENESS_CHANCE} * similarity AS chance", "'LIKENESS' AS kind"
     )
-    overlap = "2 * shared / (length(typed) + length(known) - 2)"
-    closeness = "1 - levenshtein(typed, known) / greatest(length(typed), length(known))"
-    chance = f"{LIKENESS_CHANCE} * pow(({overlap} + {closeness}) / 2, 2)"
-    return alike.selectExpr("item_text", "item_id", f"{chance} AS chance", "'LIKENESS' AS kind")
-
-
-def _with_pairs(rows: DataFrame, spelling: str) -> DataFrame:
-    return rows.selectExpr("*", f"explode(array_distinct(regexp_extract_all({spelling}, '(?=(..))'))) AS pair")
 
 
 def _by_serial(t: Tables, sent: DataFrame) -> DataFrame:
