@@ -26,7 +26,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables from rows of dictionaries. Missing tables are empty, missing columns null."""
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), arrow_schema(name)), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), arrow_schema(name))
+        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=1000)
     return str(folder)
 
 

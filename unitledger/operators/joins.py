@@ -18,10 +18,14 @@ def join_hot(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
 
     Adaptive execution splits a hot partition only when both sides come straight from a shuffle.
     Such a result is already partitioned by its keys, so Spark would join it in place and leave
-    the hot key to one task. A ``coalesce`` that merges nothing makes Spark forget that, and
-    shuffle that side again or broadcast it when it is small.
+    the hot key to one task.
     """
-    return rows.join(summary.coalesce(_UNLIMITED_PARTITIONS), list(keys), how)
+    return rows.join(unpartitioned(summary), list(keys), how)
+
+
+def unpartitioned(rows: DataFrame) -> DataFrame:
+    """Make Spark forget how rows are partitioned, so that a join shuffles or broadcasts them to suit its other side."""
+    return rows.coalesce(_UNLIMITED_PARTITIONS)
 
 
 def occurring_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

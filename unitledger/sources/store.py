@@ -20,18 +20,25 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from unitledger.operators.merge import update_by_key, upsert_by_key
+from unitledger.operators.joins import unpartitioned
+from unitledger.operators.merge import union_all, update_by_key, upsert_by_key
+from unitledger.operators.pruning import KeyRanges
 from unitledger.sources import filesystem
+from unitledger.sources.layouts import Layout, read_table, write_table
 from unitledger.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that the jobs maintain. ``key`` identifies a row in updates and upserts."""
+    """A table that the jobs maintain. ``key`` identifies a row in updates and upserts.
+
+    A table that grows with history names the integer column by which runs look its rows up as ``ranged_by``.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
+    ranged_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -81,23 +88,38 @@ class Store:
         frozen._manifest = deepcopy(self._manifest)
         return frozen
 
-    def read(self, table: Table, start: DataFrame | None = None) -> DataFrame:
-        """The current rows: ``start``, or nothing, with every write applied in turn."""
-        rows = None if start is None else _in_shape(start, table.schema)
+    def read(self, table: Table, start: DataFrame | None = None, near: KeyRanges | None = None) -> DataFrame:
+        """The current rows: ``start``, or nothing, with every write applied in turn.
+
+        With ``near``, only those whose ``ranged_by`` column lies in these ranges.
+        """
+        rows, bucketed = None if start is None else _in_shape(start, table.schema), []
         for write in self._manifest["tables"].get(table.name, []):
             folders = [f"{self.root}/{folder}" for folder in write["folders"]]
+            if write["mode"] == "arrange":
+                rows, bucketed = None, [read_table(self.spark, *folders, table.ddl, Layout(*write["layout"]), near)]
+                continue
             written = self.spark.read.schema(table.ddl).parquet(*folders)
             if write["mode"] == "update":
                 # Once Spark knows the keys to be unique, it drops the join for readers of other columns.
                 changes = written.dropDuplicates(list(table.key))
                 rows = None if rows is None else update_by_key(rows, changes, table.key, write["columns"])
-            elif write["mode"] == "replace" or rows is None:
-                rows = written
+                changes = unpartitioned(changes) if bucketed else changes
+                bucketed = [update_by_key(part, changes, table.key, write["columns"]) for part in bucketed]
             elif write["mode"] == "upsert":
-                rows = upsert_by_key(rows, written, table.key)
+                rows = written if rows is None else upsert_by_key(rows, written, table.key)
+                bucketed = [part.join(written, list(table.key), "left_anti") for part in bucketed]
             else:
-                rows = rows.unionByName(written)
-        return no_rows(self.spark, table.schema) if rows is None else rows
+                rows = written if rows is None or write["mode"] == "replace" else rows.unionByName(written)
+        rows = union_all([no_rows(self.spark, table.schema) if rows is None else rows, *bucketed])
+        return rows if near is None else near.prune(rows, table.ranged_by)
+
+    def arrange(self, table: Table, rows: DataFrame, layout: Layout) -> None:
+        """Make ``rows`` the whole table, partitioned and bucketed."""
+        folder = f"{table.name}/{uuid4().hex}"
+        write_table(rows, f"{self.root}/{folder}", layout)
+        with self.transaction():
+            self._manifest["tables"][table.name] = [{"mode": "arrange", "folders": [folder], "layout": list(layout)}]
 
     def write(self, table: Table, rows: DataFrame, mode: str, columns: Sequence[str] = ()) -> dict:
         """Append, upsert, update or replace, and return a receipt that ``reopen`` takes.

@@ -6,12 +6,14 @@ from collections.abc import Callable
 from copy import copy
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from unitledger.operators.joins import occurring_in
+from unitledger.operators.pruning import KeyRanges, looked_up
 from unitledger.session import configure
 from unitledger.sources import filesystem
 from unitledger.sources.schemas import MASTER_TABLES, OPTIONAL_TABLES, SCHEMAS
@@ -35,6 +37,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).where("false").selectExpr(*nulls)
 
 
+class Focus(NamedTuple):
+    """The orders that a run is limited to, with the ranges of their numbers and of their line ids."""
+
+    orders: DataFrame
+    order_ranges: KeyRanges
+    line_ranges: KeyRanges
+
+
 def _input_table(name: str) -> cached_property:
     return cached_property(lambda tables: tables.open_table(name))
 
@@ -74,6 +84,7 @@ class Tables:
         self.open_table = open_table
         self.run_date = run_date
         self.masters_are_small = masters_are_small
+        self.focus: Focus | None = None
 
     @staticmethod
     def load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Tables:
@@ -103,6 +114,23 @@ class Tables:
         narrowed.install_base = self.install_base.join(service_lines, "service_line_id", "left_semi")
         return narrowed
 
+    def for_orders(self, orders: DataFrame) -> Tables:
+        """The input for extracting just the orders in a written table, read from pruned scans.
+
+        Their lines are fetched here, once, along with any bundle members that lie in other orders.
+        """
+        order_ranges = KeyRanges.of(orders, "order_number")
+        own = materialize(occurring_in(order_ranges.prune(self.order_lines, "order_number"), orders, "order_number"))
+        members = looked_up(self.order_lines, own.selectExpr("line_id AS top_model_line_id"), "top_model_line_id")
+        narrowed = copy(self)
+        narrowed.order_lines = own.unionByName(materialize(members.join(own, "line_id", "left_anti")))
+        narrowed.focus = Focus(orders, order_ranges, KeyRanges.of(narrowed.order_lines, "line_id"))
+        narrowed.queue, narrowed.claims = own.where("queue_flag IS NOT NULL"), self.claims
+        narrowed.invoice_lines = narrowed.focus.line_ranges.prune(self.invoice_lines, "order_line_id")
+        narrowed.stock_moves = narrowed.focus.line_ranges.prune(self.stock_moves, "line_id")
+        narrowed.inbound_feed = order_ranges.prune(self.inbound_feed, "order_number")
+        return narrowed
+
     def small(self, master_rows: DataFrame) -> DataFrame:
         """Broadcast rows that derive from master data alone, unless that is too large or unmeasured."""
         return F.broadcast(master_rows) if self.masters_are_small else master_rows
@@ -112,6 +140,11 @@ class Tables:
         """The order lines on the work queue, with their current flags."""
         return self.order_lines.where("queue_flag IS NOT NULL")
 
+    @cached_property
+    def extracted_lines(self) -> DataFrame:
+        """The ``line_id`` of every unit row."""
+        return self.order_units.select("line_id")
+
     @cached_property
     def claims(self) -> DataFrame:
         """The invoice lines that settle special-price claims, with their current queue flag."""

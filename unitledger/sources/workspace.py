@@ -12,8 +12,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unitledger.operators.joins import occurring_in
 from unitledger.operators.merge import update_by_key
+from unitledger.operators.pruning import KeyRanges
 from unitledger.sources import scratch
+from unitledger.sources.layouts import choose_layout
 from unitledger.sources.schemas import SCHEMAS
 from unitledger.sources.store import Store, Table
 from unitledger.sources.tables import Tables
@@ -36,9 +39,12 @@ ORDER_UNITS = SeededTable(
     f"""{SCHEMAS["order_units"]}, ext_list_price decimal(18,2), closing_quantity int, closing_price decimal(18,2),
         closing_list_price decimal(18,2), hold_mark string""",
     ("unit_row_id",),
+    "order_number",
     seed=lambda t: t.order_units.selectExpr("*", "try_cast(list_price * quantity AS decimal(18,2)) AS ext_list_price"),
 )
-RESALE_LINES = SeededTable("resale_lines", SCHEMAS["resale_lines"], ("resale_line_id",), seed=lambda t: t.resale_lines)
+RESALE_LINES = SeededTable(
+    "resale_lines", SCHEMAS["resale_lines"], ("resale_line_id",), "resale_batch_id", seed=lambda t: t.resale_lines
+)
 
 # Order lines, invoice lines and messages belong to other systems. These tables hold the
 # processing state that jobs gave them, and override the flags that the input carries.
@@ -47,6 +53,7 @@ ORDER_QUEUE = Table(
     """line_id bigint, order_number bigint, queue_flag string, invoice_flag string, message string,
        until_closed boolean, run_id bigint""",
     ("line_id",),
+    "order_number",
 )
 CLAIM_QUEUE = Table(
     "claim_queue",
@@ -85,13 +92,24 @@ class Workspace:
         frozen.store = self.store.snapshot()
         return _CurrentTables(frozen)
 
-    def read(self, table: Table) -> DataFrame:
-        """The current rows of a maintained table."""
-        return self.store.read(table, table.seed(self.source) if isinstance(table, SeededTable) else None)
-
-    def written(self, table: Table) -> DataFrame:
-        """The rows that jobs have added to a table, without those it was seeded with."""
-        return self.store.read(table)
+    @contextmanager
+    def focused(self, orders: DataFrame) -> Iterator[None]:
+        """Within the block, ``tables`` holds the queue and the unit rows of just the orders in a written table."""
+        whole = self.source
+        with scratch.scope(self.spark):
+            self.source = whole.for_orders(orders)
+            try:
+                yield
+            finally:
+                self.source = whole
+
+    def read(self, table: Table, near: KeyRanges | None = None) -> DataFrame:
+        """The current rows of a maintained table, or those ``near`` some values of its ``ranged_by`` column."""
+        return self.store.read(table, table.seed(self.source) if isinstance(table, SeededTable) else None, near)
+
+    def written(self, table: Table, near: KeyRanges | None = None) -> DataFrame:
+        """The rows that jobs have written to a table, without those that are still only in its seed."""
+        return self.store.read(table, near=near)
 
     def is_written(self, table: Table) -> bool:
         """Whether any job has written to the table."""
@@ -113,6 +131,14 @@ class Workspace:
         """Make ``rows`` the whole table."""
         return self._write(table, rows, "replace")
 
+    def organize(self, table: Table, partitions: int | None = None, buckets: int | None = None) -> None:
+        """Rewrite a table with all its changes applied: partitioned and bucketed if it is ``ranged_by`` a column."""
+        rows = self.read(table)
+        if table.ranged_by:
+            self.store.arrange(table, rows, choose_layout(rows, table.key, table.ranged_by, partitions, buckets))
+        else:
+            self.store.write(table, rows.hint("rebalance"), "replace")
+
     def clear(self, table: Table) -> None:
         """Put the table back to how it started."""
         self.store.clear(table)
@@ -164,7 +190,7 @@ class Workspace:
             receipt = self.store.write(table, rows, mode, columns)
             writes, folders = self.store.backlog(table)
             if writes > MAX_PENDING_WRITES or folders > MAX_FOLDERS:
-                self.store.write(table, self.read(table).hint("rebalance"), "replace")
+                self.organize(table)
         return self._reopen(receipt)
 
     def _reopen(self, receipt: dict) -> DataFrame:
@@ -187,11 +213,18 @@ class _CurrentTables(Tables):
     def __init__(self, ws: Workspace):
         source = ws.source
         super().__init__(ws.spark, lambda name: getattr(source, name), source.run_date, source.masters_are_small)
-        self._ws = ws
+        self._ws, self.focus = ws, source.focus
 
     @cached_property
     def order_units(self) -> DataFrame:
-        return self._ws.read(ORDER_UNITS)
+        rows = self._read(ORDER_UNITS)
+        return occurring_in(rows, self.focus.orders, "order_number") if self.focus else rows
+
+    @cached_property
+    def extracted_lines(self) -> DataFrame:
+        """A line counts as extracted whatever order its unit rows name."""
+        lines = self._ws.read(ORDER_UNITS).select("line_id")
+        return self.focus.line_ranges.prune(lines, "line_id") if self.focus else lines
 
     @cached_property
     def resale_lines(self) -> DataFrame:
@@ -218,4 +251,8 @@ class _CurrentTables(Tables):
     def _with_state(self, rows: DataFrame, state: Table, *columns: str) -> DataFrame:
         if not self._ws.is_written(state):
             return rows
-        return update_by_key(rows, self._ws.read(state), state.key, columns)
+        return update_by_key(rows, self._read(state), state.key, columns)
+
+    def _read(self, table: Table) -> DataFrame:
+        by_order = self.focus and table.ranged_by == "order_number"
+        return self._ws.read(table, self.focus.order_ranges if by_order else None)
