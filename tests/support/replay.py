@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from duckdb import DuckDBPyConnection
 
 from tests.support.tables import records
+from unitledger.sources.schemas import SCHEMAS
 from unitledger.statements import statement
 
 
@@ -168,16 +169,23 @@ def _credit_amount(unit: dict, line: dict) -> Decimal | None:
     return (line["amount"] / line["units"]).quantize(Decimal("0.01"), ROUND_HALF_UP) if line["units"] else None
 
 
-def extract_orders(db: DuckDBPyConnection) -> list[tuple]:
-    """Apply the stages of the order extract to the database one after the other, and return the queue."""
+def extract_orders(db: DuckDBPyConnection, handled: str = "SELECT order_number FROM order_lines") -> list[tuple]:
+    """Apply the stages of the order extract to the database one after the other, and return the queue.
+
+    All stages after validation leave alone the known orders that the statement ``handled`` does not list then.
+    """
     db.execute(f"""
         CREATE TABLE flags_before AS SELECT line_id, queue_flag AS old_flag FROM order_lines;
         UPDATE order_lines l SET queue_flag = new_flag
         FROM ({statement('validate_order_lines')}) v WHERE v.line_id = l.line_id;
+        CREATE TABLE handled AS {handled};
+        CREATE TABLE left_alone AS FROM order_lines ANTI JOIN handled USING (order_number);
+        UPDATE order_lines SET queue_flag = NULL WHERE line_id IN (SELECT line_id FROM left_alone);
+        CREATE TABLE other_units AS SELECT unit_row_id FROM order_units SEMI JOIN left_alone USING (order_number);
 
         CREATE TABLE parents AS {statement('exploded_parents')};
         CREATE TABLE added AS {statement('explode_order_units')};
-        ALTER TABLE order_units ADD COLUMN ext_list_price DECIMAL(18,2);
+        ALTER TABLE order_units ADD COLUMN IF NOT EXISTS ext_list_price DECIMAL(18,2);
         UPDATE order_units SET ext_list_price = list_price * quantity;
         INSERT INTO order_units BY NAME
         SELECT unit_row_id, batch_id, a.line_id, l.order_number, l.item_id, parent_flag, a.quantity, ext_price,
@@ -194,7 +202,7 @@ def extract_orders(db: DuckDBPyConnection) -> list[tuple]:
         UPDATE order_lines SET queue_flag = 'P' WHERE line_id IN (SELECT line_id FROM parents WHERE status <> 'CLOSED');
 
         CREATE TABLE assessed AS {statement('line_readiness')};
-        CREATE TABLE refreshed AS {statement('refresh_order_units')};
+        CREATE TABLE refreshed AS FROM ({statement('refresh_order_units')}) ANTI JOIN other_units USING (unit_row_id);
         UPDATE order_units u
         SET unit_price = coalesce(l.unit_price * IF(non_serial_flag = 'Y', l.quantity, 1), u.unit_price),
             quantity = coalesce(IF(non_serial_flag = 'Y', l.quantity, NULL), u.quantity),
@@ -210,9 +218,10 @@ def extract_orders(db: DuckDBPyConnection) -> list[tuple]:
         UPDATE order_lines SET queue_flag = 'P', invoice_flag = 'R'
         WHERE line_id IN (SELECT line_id FROM assessed WHERE new_flag = 'R');
 
-        CREATE TABLE billed AS {statement('invoice_unit_upsert')};
+        CREATE TABLE billed AS FROM ({statement('invoice_unit_upsert')}) ANTI JOIN other_units USING (unit_row_id);
         UPDATE order_units u SET invoice_id = b.invoice_id, billed_amount = b.amount
         FROM billed b WHERE b.unit_row_id = u.unit_row_id;
+        UPDATE order_lines l SET queue_flag = a.queue_flag FROM left_alone a WHERE a.line_id = l.line_id;
     """)
     return db.execute("""
         SELECT line_id, order_number, old_flag, queue_flag, invoice_flag,
@@ -221,6 +230,34 @@ def extract_orders(db: DuckDBPyConnection) -> list[tuple]:
         WHERE line_category = 'ORDER' AND queue_flag IS NOT NULL""").fetchall()
 
 
+def successive_extracts(db: DuckDBPyConnection) -> list[tuple]:
+    """An evening run that does not see June's entries, then one by day and one at night: counts per order."""
+    counts, waiting = [], f"SELECT order_number FROM ({statement('order_selection')})"
+    by_day = f"{waiting} WHERE run_window = 'DAY'"
+    runs = [("queued_at >= '2025-06-01'", waiting), ("false", by_day), ("false", waiting)]
+    for run_no, (unseen, handled) in enumerate(runs, 1):
+        db.execute(f"CREATE TABLE unseen AS FROM order_lines WHERE {unseen}")
+        db.execute(f"UPDATE order_lines SET queue_flag = NULL WHERE {unseen}")
+        extract_orders(db, handled)
+        counts += db.execute(f"""
+            WITH lines AS (FROM assessed JOIN order_lines USING (line_id)), units AS (
+                SELECT order_number, unit_row_id IN (SELECT unit_row_id FROM added) AS is_new,
+                       unit_row_id IN (SELECT unit_row_id FROM refreshed) AS is_refreshed, action, amount
+                FROM order_units LEFT JOIN billed USING (unit_row_id))
+            SELECT {run_no}, order_number,
+                   (SELECT count(*) FROM lines WHERE order_number = handled.order_number AND new_flag = 'R'),
+                   (SELECT count(*) FROM lines WHERE order_number = handled.order_number AND new_flag = 'NR'),
+                   count(*) FILTER (is_new), count(*) FILTER (is_refreshed), count(*) FILTER (action = 'INSERT'),
+                   coalesce(sum(amount) FILTER (action = 'INSERT'), 0)
+            FROM handled LEFT JOIN units USING (order_number)
+            GROUP BY order_number""").fetchall()
+        db.execute("UPDATE order_lines l SET queue_flag = u.queue_flag FROM unseen u WHERE u.line_id = l.line_id")
+        for (name,) in db.execute("SHOW TABLES").fetchall():
+            if name not in SCHEMAS:
+                db.execute(f"DROP TABLE {name}")
+    return counts
+
+
 def extract_credits(db: DuckDBPyConnection, rebates: list[dict]) -> list[tuple]:
     """(kind, invoice_line_id, unit_row_id, line_id, invoice_id, amount) for ``rebates`` and all due returns."""
     line_of = dict(db.execute("SELECT unit_row_id, line_id FROM order_units").fetchall())

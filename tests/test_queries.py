@@ -63,6 +63,7 @@ REPLAYS = {
     "invoice_extract_run": lambda db: replay.extract_credits(db, records(db, statement("claim_rebates"))),
     "extract_all_run": _full_extract,
     "backlog_extract_run": _backlog_extract,
+    "incremental_extract_run": replay.successive_extracts,
     "unit_final_values": replay.final_unit_values,
     "revenue_feed_send": replay.feed_totals,
 }

@@ -79,6 +79,9 @@ def test_a_correction_writes_just_the_rows_that_it_changes(spark, workspace, tan
     db.execute(f"""
         UPDATE order_units u SET {', '.join(f'{name} = s.{value}' for name, value in new_values.items())}
         FROM ({statement(stated)}) s WHERE s.unit_row_id = u.unit_row_id""")
+    if job is not orders.backfill_classes:
+        changed = [row[0] for row in bag(db.execute("FROM order_units").fetchall()) - before]
+        db.execute("UPDATE order_units SET sent_flag = 'N' WHERE unit_row_id IN ?", [changed])
     after = bag(db.execute("FROM order_units").fetchall())
 
     job(ws)

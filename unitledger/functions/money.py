@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
+COST = "decimal(18,4)"
+
+# The smallest amounts that these types cannot hold.
+MONEY_LIMIT, COST_LIMIT = 10**16, 10**14
 
 
 def money(amount: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from unitledger.functions.money import MONEY
 from unitledger.operators.joins import join_hot
 from unitledger.operators.picks import summarize
+from unitledger.sources.store import Table
 from unitledger.sources.tables import Tables
 from unitledger.sources.workspace import SeededTable
 
@@ -53,9 +54,13 @@ INVOICE_ROWS = SeededTable(
        contract_number string, rule_start date, rule_end date, service_class string, invoice_date date,
        list_price decimal(18,2), cogs_account string, action string, sent_flag string""",
     ("kind", "unit_row_id"),
+    "batch_id",
     seed=stored_billing_rows,
 )
 
+# The lines that billing has dealt with. A job that adds to or changes a line's batches clears ``up_to_date``.
+BILLED_LINES = Table("billed_lines", "line_id bigint, up_to_date boolean", ("line_id",), "line_id")
+
 
 def with_stored_credits(rows: DataFrame, t: Tables) -> DataFrame:
     """The invoice table with the credits of earlier runs in full, where it has only the traces of some."""
@@ -88,12 +93,8 @@ def differing_from(rows: DataFrame, written: DataFrame) -> DataFrame:
     return compared.join(known, known.columns, "left_anti").select(rows.columns)
 
 
-def invoice_rows(t: Tables, entries: DataFrame) -> DataFrame:
-    """An invoice row for every unit row of the batches that the invoiced queue ``entries`` bill.
-
-    Only top lines are invoiced, and they bill their whole batch. A row that was billed before
-    keeps its invoice; its ``action`` is UPDATE instead of INSERT.
-    """
+def invoiced_lines(t: Tables, entries: DataFrame) -> DataFrame:
+    """The finished top lines among queue ``entries`` that have an invoice, with the first as ``billed_by``."""
     billable = entries.where(
         """queue_flag = 'P' AND invoice_flag = 'R' AND status = 'CLOSED'
         AND coalesce(top_model_line_id, line_id) = line_id
@@ -102,17 +103,25 @@ def invoice_rows(t: Tables, entries: DataFrame) -> DataFrame:
     invoiced = t.invoice_lines.where("trx_class = 'INV' AND origin = 'ORDER ENTRY' AND line_type = 'LINE'").selectExpr(
         "order_line_id AS line_id", "item_id", "invoice_line_id", "invoice_id AS billed_by"
     )
-    billed_lines = summarize(
-        invoiced.join(billable, ["line_id", "item_id"], "left_semi"), ["line_id"], *_FIRST_INVOICE_LINE
-    )
-    shipped = t.order_units.where("status IS DISTINCT FROM 'BACKORDER'")
-    billed_batches = summarize(
-        join_hot(shipped, billed_lines, ["line_id"], "inner"), ["batch_id"], *_FIRST_INVOICE_LINE
-    )
+    return summarize(invoiced.join(billable, ["line_id", "item_id"], "left_semi"), ["line_id"], *_FIRST_INVOICE_LINE)
+
+
+def billed_batches(units: DataFrame, lines: DataFrame) -> DataFrame:
+    """The batches that ``invoiced_lines`` bill: each bills the whole of those in which it has shipped a row."""
+    shipped = units.where("status IS DISTINCT FROM 'BACKORDER'")
+    return summarize(join_hot(shipped, lines, ["line_id"], "inner"), ["batch_id"], *_FIRST_INVOICE_LINE)
+
+
+def invoice_rows(units: DataFrame, batches: DataFrame) -> DataFrame:
+    """An invoice row for every unit row of ``billed_batches``.
+
+    A row that was billed before keeps its invoice; its ``action`` is UPDATE instead of INSERT.
+    """
     return (
-        join_hot(t.order_units, billed_batches, ["batch_id"], "inner")
+        join_hot(units, batches, ["batch_id"], "inner")
         .selectExpr(
             *UNIT_DETAILS,
+            "order_number",
             "'INVOICE' AS kind",
             "IF(invoice_id IS NULL, 'INSERT', 'UPDATE') AS action",
             "IF(invoice_id <> billed_by, NULL, invoice_line_id) AS invoice_line_id",

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.operators.picks import summarize
 from unitledger.plans.billing.invoices import INVOICE_ROWS
 from unitledger.plans.extract import feed, jobs
-from unitledger.plans.orders.jobs import dispatch_backlog, hold_incomplete_batches
+from unitledger.plans.orders.jobs import assign_licenses, dispatch_backlog, hold_incomplete_batches, refresh_costs
 from unitledger.plans.orders.queries import BACKLOG_WINDOW
+from unitledger.sources.tables import Tables
 from unitledger.sources.workspace import ORDER_QUEUE, Workspace
 
+# The hour and the queue cutoff of each run: the evening that ends May, then a morning and an evening a month later.
+SUCCESSIVE_RUNS = ((20, date(2025, 6, 1)), (9, None), (20, None))
+
 
 def order_extract_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evening order extract: validate, explode, finish and bill. Returns the queue of order lines afterwards."""
@@ -56,6 +62,28 @@ def backlog_extract_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.extract_requested(ws).select(*jobs.RUN_COUNTS)
 
 
+def incremental_extract_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three runs in a row that each touch and bill only their own orders. Returns what each did for every order."""
+    ws = Workspace.trial(spark, data_dir)
+    for hour, queued_before in SUCCESSIVE_RUNS:
+        jobs.extract_changes(ws, hour, queued_before)
+    return ws.read(jobs.HANDLED_ORDERS).selectExpr("int(run_id) AS run_no", "* EXCEPT (run_id)")
+
+
+def organized_unit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partition and bucket the unit table, then correct its costs and licences in place. Returns all its rows."""
+    ws = Workspace.trial(spark, data_dir)
+    jobs.organize_tables(ws, buckets=spark.sparkContext.defaultParallelism)
+    refresh_costs(ws)
+    assign_licenses(ws)
+    return ws.tables.order_units.select("unit_row_id", "order_number", "cost_amount", "contract_number", "sent_flag")
+
+
+def feed_line_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's numbered attribute and number slots and its long-term accounts, for each order or return line."""
+    return feed.line_slots(Tables.load(spark, data_dir))
+
+
 def revenue_feed_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all order, invoice and credit rows extracted so far in the revenue system's staging layout."""
     ws = Workspace.trial(spark, data_dir)

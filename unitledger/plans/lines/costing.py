@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.functions.money import money
+from unitledger.functions.money import COST, money
 from unitledger.operators.merge import union_all
 from unitledger.operators.picks import summarize
 from unitledger.plans.lines.attributes import attribute
@@ -26,34 +26,38 @@ def with_cost(lines: DataFrame, t: Tables) -> DataFrame:
     A return costs what its first receipt was worth, a token kit what its members were issued at,
     an assembled item its FIFO cost, and anything else what it was issued at.
     """
-    return _with_cost(lines, t, _stock_costs(t.order_lines, t.stock_moves))
+    return _with_cost(lines, t, _stock_costs(t.order_lines, t.stock_moves), "CAST").drop("unchecked_cost")
 
 
-def with_cost_among(lines: DataFrame, t: Tables, line_ids: DataFrame) -> DataFrame:
-    """``with_cost`` for lines that are all among a few ``line_ids``. Other lines' stock moves are not added up."""
+def with_cost_among(lines: DataFrame, t: Tables, line_ids: DataFrame, lenient: bool = False) -> DataFrame:
+    """``with_cost`` for lines that are all among a few ``line_ids``. Other lines' stock moves are not added up.
+
+    If ``lenient``, a cost too large for its type is null instead of an error, and the caller checks ``unchecked_cost``.
+    """
     issued = t.order_lines.selectExpr(*_SHIPMENT, "top_model_line_id")
     members = issued.join(line_ids.selectExpr("line_id AS top_model_line_id"), "top_model_line_id", "left_semi")
     related = materialize(issued.join(line_ids, "line_id", "left_semi").unionByName(members).distinct())
-    return _with_cost(lines, t, _stock_costs(related, t.stock_moves.join(related, "line_id", "left_semi")))
+    costs = _stock_costs(related, t.stock_moves.join(related, "line_id", "left_semi"))
+    return _with_cost(lines, t, costs, "TRY_CAST" if lenient else "CAST")
 
 
-def _with_cost(lines: DataFrame, t: Tables, stock_costs: DataFrame) -> DataFrame:
+def _with_cost(lines: DataFrame, t: Tables, stock_costs: DataFrame, cast: str) -> DataFrame:
     basis = f"""CASE
         WHEN line_category = 'RETURN' THEN 'RETURN'
         WHEN item_type = 'PTO' AND startswith(item_number, '{TOKEN_KIT}') THEN 'KIT'
         WHEN ato_flag = 'Y' THEN 'FIFO'
         ELSE 'ISSUE'
     END"""
-    total = """CAST(CASE cost_basis
+    total = """CASE cost_basis
         WHEN 'RETURN' THEN receipt_cost
         WHEN 'KIT' THEN member_cost
         WHEN 'FIFO' THEN coalesce(fifo_cost, 0)
         ELSE issue_cost
-    END AS decimal(18,4))"""
+    END"""
     return (
         with_product(lines.join(stock_costs, "line_id", "left"), t)
         .withColumn("cost_basis", F.expr(basis))
-        .withColumn("total_cost", F.expr(total))
+        .withColumns({"unchecked_cost": F.expr(total), "total_cost": F.expr(f"{cast}({total} AS {COST})")})
         .withColumn("unit_cost", money("try_divide(total_cost, quantity)"))
         .drop("issue_cost", "member_cost", "receipt_cost")
     )

@@ -9,14 +9,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from unitledger.functions.money import MONEY_LIMIT
 from unitledger.functions.text import id_from_text
 from unitledger.operators.concurrency import together
+from unitledger.operators.constraints import quarantine
+from unitledger.operators.joins import occurring_in
+from unitledger.operators.merge import union_all
 from unitledger.operators.numbering import first_gap, highest
-from unitledger.operators.picks import where_given
-from unitledger.plans.billing.invoices import INVOICE_ROWS
+from unitledger.operators.picks import distinct_keys, summarize, where_given
+from unitledger.plans.billing.invoices import BILLED_LINES, INVOICE_ROWS
 from unitledger.plans.orders import explode, queue, readiness, refresh, serials
 from unitledger.sources.scratch import materialize
 from unitledger.sources.store import Table
+from unitledger.sources.tallies import tally
 from unitledger.sources.workspace import ORDER_QUEUE, ORDER_UNITS, Workspace, step
 
 EXTRACT_REQUESTS = Table(
@@ -26,6 +31,16 @@ EXTRACT_REQUESTS = Table(
     ("order_number", "run_id"),
 )
 
+# A new row is known by its line and ``batch_no``, and a stored one by its ``unit_row_id``.
+UNIT_REJECTS = Table(
+    "unit_rejects",
+    """run_id bigint, order_number bigint, parent_line_id bigint, line_id bigint, batch_no int, unit_row_id bigint,
+       outcome string, bad_column string, error string""",
+)
+
+# The queue flags of order lines that a run keeps count of.
+FLAGS = {"lines_processed": "P", "lines_failed": "E", "lines_waiting": "NR"}
+
 _UNIT_IDS = ["unit_row_id", "batch_id"]
 
 
@@ -44,7 +59,7 @@ def free_unit_ids(ws: Workspace, batches: int) -> tuple[int, int]:
     with ws.store.transaction() as notes:
         noted = notes.get("last_unit_ids")
     last_row_id, last_batch_id = noted or highest(
-        t.order_units.select(_UNIT_IDS).union(ws.written(INVOICE_ROWS).select(_UNIT_IDS)), *_UNIT_IDS
+        ws.read(ORDER_UNITS).select(_UNIT_IDS).union(ws.written(INVOICE_ROWS).select(_UNIT_IDS)), *_UNIT_IDS
     )
     return last_row_id, first_gap(t.claims.select(id_from_text("claim_unit_ref")), last_batch_id, batches)
 
@@ -59,82 +74,107 @@ def note_unit_ids(ws: Workspace, free_ids: tuple[int, int], new_rows: DataFrame)
 def validate_lines(ws: Workspace, entries: DataFrame | None = None) -> DataFrame:
     """Set lines due for extraction to E with a message, or back to R. Returns their new entries."""
     t = ws.tables
-    return write_queue(ws, queue.validate_entries(t, t.queue if entries is None else entries))
+    return _move_entries(ws, queue.validate_entries(t, t.queue if entries is None else entries))
 
 
 @step
-def explode_lines(ws: Workspace, validated: DataFrame) -> DataFrame:
+def explode_lines(ws: Workspace, validated: DataFrame, amount_limit: int = MONEY_LIMIT) -> DataFrame:
     """Append the unit rows of the lines that passed ``validate_lines``, and return them.
 
-    An open line is then processed until it closes. A closed one stays ready, to be finished next.
+    An open line is then processed until it closes. A closed one stays ready, to be finished next. A line with an
+    amount that reaches the limit loads nothing: its rows go to ``UNIT_REJECTS``, and it is set to E for another try.
     """
     t = ws.tables
-    passed = validated.where("queue_flag = 'R'")
+    passed = validated.where("queue_flag = 'R'").select("line_id", "order_number", "invoice_flag")
     parents = materialize(explode.parent_lines(t, passed))
-    still_open = passed.join(parents.where("status <> 'CLOSED'"), "line_id", "left_semi").selectExpr(
-        "line_id", "order_number", "invoice_flag", "'P' AS queue_flag", "true AS until_closed"
-    )
-    templates, free_ids, _ = together(
+    (templates, rejected), free_ids = together(
         ws.spark,
-        lambda: explode.batch_templates(t, parents),
+        lambda: explode.batch_templates(t, parents, amount_limit),
         lambda: free_unit_ids(ws, parents.selectExpr("coalesce(sum(greatest(batches, 0)), 0)").first()[0]),
-        lambda: write_queue(ws, still_open),
     )
-    units = ws.append(ORDER_UNITS, explode.unit_rows(templates, *free_ids))
-    note_unit_ids(ws, free_ids, units)
-    return units
+
+    def load() -> DataFrame:
+        with tally(ws, explode.unit_rows(templates, *free_ids), units_added="count(*)") as counted:
+            units = ws.append(ORDER_UNITS, counted)
+        note_unit_ids(ws, free_ids, units)
+        _bill_again(ws, units)
+        return units
+
+    def flag() -> None:
+        still_open = passed.join(parents.where("status <> 'CLOSED'"), "line_id", "left_semi")
+        _finish_entries(ws, still_open.selectExpr("*", "true AS until_closed"), passed, rejected, "E")
+
+    return together(ws.spark, load, flag)[0]
 
 
 @step
 def check_readiness(ws: Workspace, entries: DataFrame | None = None) -> DataFrame:
     """Set closed lines to R, or to NR with what they wait for. Returns their new entries."""
     t = ws.tables
-    return write_queue(ws, readiness.assess_entries(t, t.queue if entries is None else entries))
+    return _move_entries(ws, readiness.assess_entries(t, t.queue if entries is None else entries))
 
 
 @step
 def close_units(ws: Workspace, assessed: DataFrame) -> DataFrame:
-    """Finish the lines that ``check_readiness`` found ready and queue them for billing. Returns the new values."""
+    """Finish the lines that ``check_readiness`` found ready and queue them for billing. Returns the new values.
+
+    A line whose final amounts the unit table cannot hold changes nothing and waits. Its rows go to ``UNIT_REJECTS``.
+    """
     t = ws.tables
     ready = materialize(readiness.ready_lines(t, assessed))
-    closed, _ = together(
+    values, rejected = quarantine(refresh.closing_values(t, ready), refresh.CLOSING_CONSTRAINTS, "parent_line_id")
+    finished = ready.selectExpr("line_id", "order_number", "'R' AS invoice_flag")
+    closed, *_ = together(
         ws.spark,
-        lambda: ws.update(ORDER_UNITS, refresh.closing_values(t, ready), refresh.CLOSING_COLUMNS),
-        lambda: write_queue(
-            ws, ready.selectExpr("line_id", "order_number", "'P' AS queue_flag", "'R' AS invoice_flag")
-        ),
+        lambda: ws.update(ORDER_UNITS, values, refresh.CLOSING_COLUMNS),
+        lambda: _finish_entries(ws, finished, assessed.select(finished.columns), rejected, "NR"),
+        lambda: _bill_again(ws, values),
     )
     return closed
 
 
 @step
 def refresh_costs(ws: Workspace, order_number: int | None = None) -> DataFrame:
-    """Reset the cost of the unit rows under finished lines to what was actually issued. Returns those that changed."""
+    """Reset the cost of the unit rows under finished lines to what was actually issued.
+
+    Returns the rows that changed. They are due to be sent again.
+    """
     t = ws.tables
     costs = refresh.actual_costs(t, where_given(t.queue, order_number=order_number))
-    return ws.update(ORDER_UNITS, costs.where("changed"), ["cost_amount"])
+    changed = costs.where("changed").selectExpr("*", "'N' AS sent_flag")
+    return ws.update(ORDER_UNITS, changed, ["cost_amount", "sent_flag"])
 
 
 @step
 def assign_licenses(ws: Workspace, order_number: int | None = None) -> DataFrame:
-    """Store the licence number of each software unit as its contract number. Returns all pairs, new or not."""
+    """Store the licence number of each software unit as its contract number. Returns all pairs, new or not.
+
+    The rows that change are due to be billed and sent again.
+    """
     t = ws.tables
     assigned = ws.save(serials.license_assignments(t, where_given(t.order_lines, order_number=order_number)))
-    stored = assigned.join(t.order_units.select("unit_row_id", "contract_number"), "unit_row_id")
-    changed = stored.where("license_number IS DISTINCT FROM contract_number")
-    ws.update(ORDER_UNITS, changed.selectExpr("unit_row_id", "license_number AS contract_number"))
+    stored = assigned.join(t.order_units.select("unit_row_id", "batch_id", "contract_number"), "unit_row_id")
+    changed = stored.where("license_number IS DISTINCT FROM contract_number").selectExpr(
+        "unit_row_id", "batch_id", "license_number AS contract_number", "'N' AS sent_flag"
+    )
+    changed = ws.update(ORDER_UNITS, changed, ["contract_number", "sent_flag"])
+    _bill_again(ws, occurring_in(t.order_units, changed, "batch_id"))
     return assigned
 
 
 @step
 def hold_incomplete_batches(ws: Workspace) -> DataFrame:
     """Keep the batches that cannot be posted from being sent, and let repaired ones go. Returns all marks."""
-    t = ws.tables
-    marks = ws.save(refresh.incomplete_batches(t))
-    marked = t.order_units.where("hold_mark IS NOT NULL").selectExpr("unit_row_id", "hold_mark AS old_mark")
+    marks = ws.save(refresh.incomplete_batches(ws.tables))
+    store_hold_marks(ws, ws.tables.order_units, marks)
+    return marks
+
+
+def store_hold_marks(ws: Workspace, units: DataFrame, marks: DataFrame) -> None:
+    """Give some unit rows their ``marks`` from ``incomplete_batches``, and clear the others among them."""
+    marked = units.where("hold_mark IS NOT NULL").selectExpr("unit_row_id", "hold_mark AS old_mark")
     changed = marks.join(marked, "unit_row_id", "full").where("hold_mark IS DISTINCT FROM old_mark")
     ws.update(ORDER_UNITS, changed.select("unit_row_id", "hold_mark"))
-    return marks
 
 
 @step
@@ -156,3 +196,29 @@ def dispatch_backlog(
         under_way, "order_number", "left_anti"
     )
     return ws.append(EXTRACT_REQUESTS, ws.stamp(orders.selectExpr("*", "'ALL' AS run_mode", "'PENDING' AS status")))
+
+
+def _move_entries(ws: Workspace, entries: DataFrame) -> DataFrame:
+    """``write_queue`` for order lines with their ``old_flag``. Tallies by how many each flag's lines have grown."""
+    growth = {name: f"count_if(queue_flag = '{flag}') - count_if(old_flag = '{flag}')" for name, flag in FLAGS.items()}
+    with tally(ws, entries, **growth) as counted:
+        return write_queue(ws, counted)
+
+
+def _finish_entries(ws: Workspace, done: DataFrame, tried: DataFrame, rejected: DataFrame | None, flag: str) -> None:
+    """Set the ready entries ``done`` to P. Those of ``tried`` with ``rejected`` rows get ``flag`` and the error."""
+    entries = done.selectExpr("*", "'P' AS queue_flag")
+    if rejected is not None:
+        with tally(ws, rejected, rows_failed="count_if(outcome = 'FAILED')") as counted:
+            rejects = ws.append(UNIT_REJECTS, ws.stamp(counted))
+        message = "concat(count(error), ' unit rows fail; line ', min(concat(line_id, ': ', error))) AS message"
+        errors = summarize(rejects, ["parent_line_id"], message).toDF("line_id", "message")
+        failed = tried.join(errors, "line_id").selectExpr("*", f"'{flag}' AS queue_flag")
+        entries = union_all([entries.join(errors, "line_id", "left_anti"), failed])
+    _move_entries(ws, entries.selectExpr("*", "'R' AS old_flag"))
+
+
+def _bill_again(ws: Workspace, units: DataFrame) -> None:
+    """Have the next billing look at the lines of some new or changed batches, given with all their rows."""
+    if ws.is_written(BILLED_LINES):
+        ws.update(BILLED_LINES, distinct_keys(units, "line_id").selectExpr("line_id", "false AS up_to_date"))

@@ -7,14 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.functions.money import MONEY
-from unitledger.operators.merge import upsert_by_key
+from unitledger.operators.merge import union_all, upsert_by_key
+from unitledger.operators.picks import summarize
 from unitledger.plans.orders import jobs, queue, readiness, refresh, serials
 from unitledger.sources.scratch import materialize
 from unitledger.sources.tables import Tables
-from unitledger.sources.workspace import Workspace
+from unitledger.sources.workspace import ORDER_UNITS, Workspace
 
 BACKLOG_WINDOW = (date(2025, 4, 1), date(2025, 6, 30))
 BACKLOG_SIZE_LIMIT = 500
+TARGET_AMOUNT_LIMIT = 5000
 
 
 def validate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,21 @@ def explode_order_units(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unit_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new unit rows into a target with a low amount limit, and tell per parent and line what became of them."""
+    ws = Workspace.trial(spark, data_dir)
+    new_units = jobs.explode_lines(ws, jobs.validate_lines(ws), TARGET_AMOUNT_LIMIT)
+    stored = ws.written(ORDER_UNITS).selectExpr("unit_row_id", "'LOADED' AS outcome")
+    return summarize(
+        union_all([new_units.join(stored, "unit_row_id", "left"), ws.read(jobs.UNIT_REJECTS)]),
+        ["parent_line_id", "line_id"],
+        "count(*) AS unit_rows",
+        "count_if(outcome = 'LOADED') AS loaded_rows",
+        "min(outcome) AS outcome",
+        "min(bad_column) AS bad_column",
+    )
+
+
 def service_letter_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order needs a service letter before it is finished, and when the last one went out."""
     return readiness.service_letters(Tables.load(spark, data_dir))
@@ -80,7 +97,15 @@ def refresh_order_units(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.trial(spark, data_dir)
     closed = jobs.close_units(ws, jobs.check_readiness(ws))
     return closed.selectExpr(
-        "* EXCEPT (cost_amount, sent_flag, closing_quantity, closing_price, closing_list_price)",
+        "unit_row_id",
+        "batch_id",
+        "status",
+        "serial_number",
+        "contract_number",
+        "rule_start",
+        "rule_end",
+        "ship_date",
+        "ext_price",
         f"CAST(cost_amount AS {MONEY}) AS cost",
     )
 
