@@ -23,10 +23,9 @@ from unitledger.plans.reports import jobs as reports
 from unitledger.sources.workspace import ORDER_QUEUE, ORDER_UNITS, RESALE_LINES
 
 
-def report_rows(ws, name: str, delimiter: str) -> list[dict]:
-    (folder,) = Path(ws.report_dir).glob(f"{name}_2*")
-    parts = [part.read_text(encoding="utf-8").split("\n") for part in folder.glob("*.csv")]
-    return [row for lines in parts for row in csv.DictReader(lines, delimiter=delimiter)]
+def report_lines(ws, name: str) -> list[str]:
+    (file,) = Path(ws.report_dir).glob(f"{name}_*")
+    return file.read_bytes().decode().split("\n")[:-1]
 
 
 def test_the_extract_survives_a_stop_at_every_step_and_a_second_run(spark, workspace, tangled_dir, monkeypatch):
@@ -67,7 +66,7 @@ def test_the_extract_survives_a_stop_at_every_step_and_a_second_run(spark, works
 def test_the_upload_survives_a_stop_at_every_step_and_a_second_run(spark, workspace, tangled_dir, monkeypatch):
     def run_twice():
         ws = workspace(tangled_dir, "unbroken")
-        return bag(pos.upload(ws)), contents(ws), bag(pos.upload(ws)), bag(ws.read(RESALE_LINES))
+        return bag(pos.upload(ws)), contents(ws, "delivered_reports"), bag(pos.upload(ws)), bag(ws.read(RESALE_LINES))
 
     def run_stopping():
         return run_with_stops(monkeypatch, "stopped", lambda: pos.upload(workspace(tangled_dir, "stopped")))
@@ -75,7 +74,7 @@ def test_the_upload_survives_a_stop_at_every_step_and_a_second_run(spark, worksp
     (summary, tables, summary_again, lines_again), stops = together(spark, run_twice, run_stopping)
     ws = workspace(tangled_dir, "stopped")
     assert stops > 6
-    assert contents(ws) == tables
+    assert contents(ws, "delivered_reports") == tables
     assert (summary_again, lines_again) == (summary, tables["resale_lines"])
 
     db = connect(tangled_dir)
@@ -135,7 +134,8 @@ def test_the_registration_report_prints_one_line_per_row(workspace, tangled_dir)
         ).replace("\n", "")
 
     assert any("\n" in row.customer and "~" in row.customer for row in rows if row.customer)
-    assert bag(row.values() for row in report_rows(ws, "registrations", "~")) == bag(map(printed, row) for row in rows)
+    header, *lines = report_lines(ws, "registration")
+    assert header.startswith("Sold To Customer~") and lines == sorted("~".join(map(printed, row)) for row in rows)
 
 
 def test_a_sale_goes_from_the_order_queue_to_the_feed_and_to_its_resale(workspace, tmp_path):
@@ -171,7 +171,7 @@ def test_a_sale_goes_from_the_order_queue_to_the_feed_and_to_its_resale(workspac
     assert pos.upload(ws, str(sent)).select(
         "data_lines", "rejected_lines", "error_rows", "outcome"
     ).first() == (3, 1, 1, "BLOCKED")
-    assert [(row["item_number"], row["reason"]) for row in report_rows(ws, "pos_exceptions", ",")] == [
+    assert [(row["item_number"], row["reason"]) for row in csv.DictReader(report_lines(ws, "exceptions"))] == [
         ('Gerät, "groß"', "ITEM")
     ]
     assert bag(ws.read(pos.REJECTED_LINES).select("line_no", "reject_reason")) == bag([(4, "MALFORMED")])

@@ -111,7 +111,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, settings,
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
 
-    assert bag(files.read_numbered_lines(spark, str(tmp_path)).drop("modified_at")) == bag(
+    assert bag(files.read_numbered_lines(spark, str(tmp_path)).select("file_path", "line_no", "line_text")) == bag(
         (
             f"file:{tmp_path}/{name}", n, line or None
         ) for name, lines in contents.items() for n, line in enumerate(lines, 1)

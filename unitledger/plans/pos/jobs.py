@@ -1,12 +1,14 @@
 """The distributor upload and its steps.
 
 A load is one delivery of one file. The staging tables hold only the loads of the latest upload, so that old
-failures cannot block a corrected file. What became of each load is kept in ``LOAD_LOG``.
+failures cannot block a corrected file. What became of each load is kept in ``LOAD_LOG``. The file stream stages
+its lines in ``STREAMED_LINES``, which no upload clears.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ from unitledger.operators.joins import flag_matches
 from unitledger.operators.merge import union_all
 from unitledger.operators.numbering import highest, number_rows, running_totals
 from unitledger.operators.picks import summarize, where_given
+from unitledger.operators.pruning import KeyRanges
 from unitledger.plans.channel import jobs as channel
 from unitledger.plans.pos import interface, parsing, validation
+from unitledger.plans.reports import delivery
 from unitledger.sources import files
 from unitledger.sources.scratch import materialize
 from unitledger.sources.store import Table
@@ -45,6 +49,10 @@ LOAD_LOG = Table(
     tuple(_FILE),
 )
 STAGED_LOADS = Table("pos_staged_loads", "batch_number bigint, file_name string")
+DECODED_LINES = Table(
+    "pos_decoded_lines",
+    f"{_LINE_DDL}, file_path string, line_no int, charset string, decodable boolean, line_text string",
+)
 LOADED_LINES = Table(
     "pos_loaded_lines", f"{_LINE_DDL}, line_no int, line_text string, well_formed boolean, fields array<string>"
 )
@@ -53,7 +61,10 @@ REJECTED_LINES = Table(
     f"{_LINE_DDL}, line_no int, line_text string, reject_reason string, message string",
     ("record_id",),
 )
-PARSED_LINES = Table("pos_parsed_lines", f"{_LINE_DDL}, {_FIELD_DDL}, reject_reason string", ("record_id",))
+PARSED_LINES = Table(
+    "pos_parsed_lines", f"{_LINE_DDL}, {_FIELD_DDL}, reject_reason string", ("record_id",), "record_id"
+)
+STREAMED_LINES = replace(PARSED_LINES, name="pos_streamed_lines")
 UNIT_ROWS = Table(
     "pos_unit_rows",
     f"""{_LINE_DDL}, split_no int, {_FIELD_DDL}, account_number string, account_id bigint, party_id bigint,
@@ -91,7 +102,13 @@ EXCEPTION_COLUMNS = (
 )
 
 
-def upload(ws: Workspace, path: str | None = None, mode: str = "ALL", one_by_one: bool = False) -> DataFrame:
+def upload(
+    ws: Workspace,
+    path: str | None = None,
+    mode: str = "ALL",
+    one_by_one: bool = False,
+    charset: str | DataFrame | None = None,
+) -> DataFrame:
     """Take distributor files, or else the ``pos_rows`` table, from raw lines to linked resale lines.
 
     Mode L only loads, and AS parses and splits. V validates, interfaces, links and reports; VI only
@@ -102,9 +119,9 @@ def upload(ws: Workspace, path: str | None = None, mode: str = "ALL", one_by_one
     if mode not in MODES:
         raise ValueError(f"Unknown upload mode {mode!r}; expected one of {MODES}")
     reach = interface.OWN_LOAD if one_by_one else interface.WHOLE_FILE
-    with ws.run("upload", path, mode, one_by_one):
+    with ws.run("upload", path, mode, one_by_one, charset):
         if mode in ("L", "ALL"):
-            load_files(ws, path)
+            load_files(ws, path, charset)
         if mode in ("AS", "ALL"):
             with ws.store.transaction():
                 split_lines(ws, parse_lines(ws, ws.read(LOADED_LINES)))
@@ -123,16 +140,25 @@ def upload(ws: Workspace, path: str | None = None, mode: str = "ALL", one_by_one
     return upload_summary(ws)
 
 
+def upload_streamed(ws: Workspace, one_by_one: bool = False) -> DataFrame:
+    """Take the loads that the file stream has parsed, and that are not settled, on to linked resale lines.
+
+    Call it when those files have landed in full. Returns how far every load so far has come.
+    """
+    with ws.run("upload_streamed", one_by_one):
+        split_lines(ws, _stage_streamed(ws))
+        return upload(ws, mode="V", one_by_one=one_by_one)
+
+
 @step
-def load_files(ws: Workspace, path: str | None = None) -> DataFrame:
-    """Clear all staging, and fill it with the data lines of the files at ``path``, or of ``pos_rows``. Returns them.
+def load_files(ws: Workspace, path: str | None = None, charset: str | DataFrame | None = None) -> DataFrame:
+    """Clear the upload's staging, and fill it with the data lines of the files at ``path``, or of ``pos_rows``.
 
-    Loads that are presented again are left out if they are settled. Rows that a stream has staged are cleared
-    too, so those must be taken through mode V first.
+    Returns them. Loads that are presented again are left out if they are settled.
     """
-    raw = ws.source.pos_rows if path is None else materialize(_read_files(ws, path))
+    raw = ws.source.pos_rows if path is None else decode_files(ws, path, charset)
     loads = summarize(
-        raw.selectExpr("*", parsing.FILE_NAME),
+        raw.drop("file_name").selectExpr("*", parsing.FILE_NAME),
         _FILE,
         "max(file_path) AS file_path",
         "max(loaded_at) AS loaded_at",
@@ -151,10 +177,24 @@ def load_files(ws: Workspace, path: str | None = None) -> DataFrame:
 
 
 @step
-def parse_lines(ws: Workspace, loaded: DataFrame) -> DataFrame:
-    """Type the ``loaded`` lines that were not parsed before, keep the rejects, and return all of them."""
-    new = loaded.join(ws.read(PARSED_LINES), "record_id", "left_anti")
-    parsed = ws.append(PARSED_LINES, parsing.parse_lines(ws.tables, new))
+def decode_files(ws: Workspace, path: str, charset: str | DataFrame | None = None) -> DataFrame:
+    """Stage every line of the files at ``path`` as text, and keep those that cannot be decoded as rejects.
+
+    A byte-order mark tells a file's character set; else the declared ``charset`` holds, or UTF-8. Returns all lines.
+    """
+    lines = ws.replace(DECODED_LINES, _read_files(ws, path, charset).selectExpr("*", parsing.FILE_NAME))
+    message = "format_string('Line %s of %s is not %s: %s', line_no, file_path, charset, hex(bad_bytes))"
+    rejects = lines.where("NOT decodable").selectExpr("*", "'UNDECODABLE' AS reject_reason", f"{message} AS message")
+    ws.upsert(REJECTED_LINES, rejects)
+    return lines
+
+
+@step
+def parse_lines(ws: Workspace, loaded: DataFrame, staging: Table = PARSED_LINES) -> DataFrame:
+    """Type the ``loaded`` lines that are not in ``staging`` yet, keep the rejects, and return all of them."""
+    near = KeyRanges.of(loaded, "record_id") if ws.is_written(staging) else None
+    new = loaded.join(ws.read(staging, near), "record_id", "left_anti")
+    parsed = ws.append(staging, parsing.parse_lines(ws.tables, new))
     rejects = parsed.where("reject_reason IS NOT NULL").select(REJECTED_LINES.schema.names)
     together(
         ws.spark,
@@ -204,10 +244,13 @@ def interface_files(ws: Workspace, reach: Sequence[str] = interface.WHOLE_FILE)
 
 @step
 def report_exceptions(ws: Workspace, file_name: str | None = None, status: str | None = "E") -> DataFrame:
-    """Write the staged rows of a status, by default the failed ones, as a comma-separated report. Returns them."""
+    """Deliver the staged rows of a status, by default the failed ones, as one sorted report per distributor file.
+
+    The reports are comma-separated, with text in quotes. Returns the rows.
+    """
     rows = ws.save(where_given(ws.read(UNIT_ROWS), file_name=file_name, status=status).select(*EXCEPTION_COLUMNS))
-    in_order = rows.sortWithinPartitions("file_name", *UNIT_ROWS.key)
-    files.write_report(in_order, ws.report_dir, "pos_exceptions", quote_all=True)
+    lines = rows.withColumns({"source_file": F.col("file_name"), "line_text": files.delimited_line(rows, ",", True)})
+    delivery.deliver_per_source(ws, "EXCEPTIONS", ",".join(EXCEPTION_COLUMNS), lines, UNIT_ROWS.key)
     return rows
 
 
@@ -234,6 +277,16 @@ def load_history(ws: Workspace) -> DataFrame:
     )
 
 
+@step
+def _stage_streamed(ws: Workspace) -> DataFrame:
+    streamed = ws.read(STREAMED_LINES)
+    staged = ws.replace(PARSED_LINES, _without(streamed, _settled_loads(ws, streamed.select(_FILE).distinct())))
+    ws.replace(STAGED_LOADS, staged.select(_FILE).distinct())
+    ws.clear(LOADED_LINES)
+    ws.clear(UNIT_ROWS)
+    return staged
+
+
 def _settled_loads(ws: Workspace, presented: DataFrame) -> DataFrame:
     """The loads that were interfaced, and the blocked ones that a new or interfaced load of their name follows."""
     log, interfaced = ws.read(LOAD_LOG), ws.read(RESALE_BATCHES).select(_FILE)
@@ -250,8 +303,10 @@ def _without(rows: DataFrame, loads: DataFrame) -> DataFrame:
 @step
 def _log_loads(ws: Workspace, reach: Sequence[str]) -> None:
     units = ws.read(UNIT_ROWS)
+    undecodable = ws.read(DECODED_LINES).where("NOT decodable AND line_no > 1")
     tallies = [
         (ws.read(STAGED_LOADS), {}),
+        (undecodable.join(ws.read(STAGED_LOADS), _FILE, "left_semi"), {"data_lines": "1", "rejected_lines": "1"}),
         (ws.read(PARSED_LINES), {"data_lines": "1", "rejected_lines": "reject_reason IS NOT NULL"}),
         (
             units.where("split_no > 0"),
@@ -274,7 +329,7 @@ def _log_loads(ws: Workspace, reach: Sequence[str]) -> None:
     ws.upsert(LOAD_LOG, judged.selectExpr(*totals.columns, f"{outcome} AS outcome"))
 
 
-def _read_files(ws: Workspace, path: str) -> DataFrame:
+def _read_files(ws: Workspace, path: str, charset: str | DataFrame | None) -> DataFrame:
     """The files as rows like those of ``pos_rows``, each file a batch.
 
     A file that still lies there unchanged from an earlier load keeps its ids, so it is not taken in
@@ -286,7 +341,7 @@ def _read_files(ws: Workspace, path: str) -> DataFrame:
     )
     last_batch, last_record = highest(used_ids, *used_ids.columns)
 
-    lines = files.read_numbered_lines(ws.spark, path).withColumnRenamed("modified_at", "loaded_at")
+    lines = files.read_numbered_lines(ws.spark, path, charset).withColumnRenamed("modified_at", "loaded_at")
     delivery = ["file_path", "loaded_at"]
     loads = running_totals(
         summarize(lines, delivery, "count(*) AS lines").join(known, delivery, "left"),

@@ -5,10 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from unitledger.functions.dates import format_text_date
-from unitledger.plans.reports import contracts
+from unitledger.plans.pos.jobs import report_exceptions
+from unitledger.plans.reports import contracts, delivery
 from unitledger.sources import files
 from unitledger.sources.store import Table
 from unitledger.sources.workspace import Workspace, step
@@ -21,15 +20,25 @@ CONTRACT_MISMATCHES = Table(
 )
 
 
+def deliver_reports(
+    ws: Workspace, first_day: date | None = None, last_day: date | None = None, file_name: str | None = None
+) -> DataFrame:
+    """Deliver the registration report of a window, and the exceptions of each staged distributor file or of one.
+
+    Returns the list of the new files.
+    """
+    with ws.run("deliver_reports", first_day, last_day, file_name):
+        report_registrations(ws, first_day, last_day)
+        report_exceptions(ws, file_name)
+    return ws.read(delivery.DELIVERED_REPORTS).where(f"run_id = {ws.run_id}")
+
+
 @step
 def report_registrations(ws: Workspace, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-    """Write the registrations of a window as ``~``-separated text, one line per row, and return the rows."""
+    """Deliver the registrations of a window as one sorted file of ``~``-separated lines, and return the rows."""
     rows = ws.save(contracts.registrations(ws.tables, first_day, last_day))
-    as_text = {"date": format_text_date, "string": lambda name: F.translate(name, "\n", "")}
-    printed = rows.withColumns({name: as_text[kind](name) for name, kind in rows.dtypes if kind in as_text})
-    files.write_report(
-        printed.withColumnsRenamed(contracts.REGISTRATION_HEADINGS), ws.report_dir, "registrations", separator="~"
-    )
+    lines = rows.select(files.delimited_line(rows, "~").alias("line_text"))
+    delivery.deliver_whole(ws, "REGISTRATION", "~".join(contracts.REGISTRATION_HEADINGS.values()), lines, ["line_text"])
     return rows
 
 

@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.plans.events.registrations import DEFAULT_CUTOFF
-from unitledger.plans.reports import contracts, jobs, manual, revenue
+from unitledger.plans.pos import jobs as pos
+from unitledger.plans.pos import parsing
+from unitledger.plans.reports import contracts, delivery, jobs, manual, revenue
 from unitledger.sources.tables import Tables
 from unitledger.sources.workspace import Workspace
 
@@ -19,6 +21,15 @@ def registration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.report_registrations(Workspace.trial(spark, data_dir), *REGISTRATION_WINDOW)
 
 
+def report_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the registration report and each distributor file's exceptions. Returns their lines as read back."""
+    ws = Workspace.trial(spark, data_dir)
+    pos.split_lines(ws, parsing.parse_lines(ws.source, parsing.load_lines(ws.source.pos_rows)))
+    pos.validate_rows(ws)
+    jobs.deliver_reports(ws, *REGISTRATION_WINDOW)
+    return delivery.delivered_lines(ws)
+
+
 def contract_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered contracts of held service lines whose contract count differs from their quantity."""
     return jobs.record_contract_mismatches(Workspace.trial(spark, data_dir)).drop("run_id")

@@ -1,46 +1,163 @@
-"""Text files from distributors, and delimited reports for people."""
+"""Text files from distributors, in whatever character set they come, and finished report files for people."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from unitledger.operators.numbering import rank_within
+from unitledger.functions.dates import format_text_date
+from unitledger.operators.numbering import rank_within, running_totals
+from unitledger.operators.picks import summarize
+from unitledger.sources import filesystem
+from unitledger.sources.scratch import lookup_side, materialize
 
+DEFAULT_CHARSET = "UTF-8"
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_path, modified_at, line_no, line_text) for a text file, or for all files below a folder.
+_FILE = ["file_path", "modified_at", "charset"]
+_IS_WIDE = "charset IN ('UTF-16LE', 'UTF-16BE')"
 
-    A large file is read in blocks by several tasks; its lines are ordered by block, then as read.
+
+def read_numbered_lines(spark: SparkSession, path: str, charset: str | DataFrame | None = None) -> DataFrame:
+    """(file_path, modified_at, line_no, charset, decodable, line_text, bad_bytes) for a file, or all below a folder.
+
+    A file's character set is that of its byte-order mark, else the declared one, else UTF-8. ``charset`` declares one
+    for all files, or per file as rows (file_name, charset): UTF-16LE, UTF-16BE or any that extends ASCII. The text of
+    an empty line is null. So is that of a line that is not valid in its character set, which keeps its ``bad_bytes``
+    and affects no other. A large file is read in blocks by several tasks.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-        "convert_timezone('UTC', _metadata.file_modification_time) AS modified_at",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
+    pieces = materialize(_read_pieces(spark, path).withColumn("piece", F.expr("decode(binary(piece), 'ISO-8859-1')")))
+    files = lookup_side(_with_charsets(pieces, charset))
+    pieces = pieces.join(files, "file_path")
+    lines = pieces.where(f"NOT {_IS_WIDE}").selectExpr(
+        *_FILE, "place", r"posexplode(split(regexp_replace(piece, '\r\\z', ''), '\r')) AS (part, piece)"
     )
-    numbered = rank_within(lines, ["file_path"], ["block_start", "position"], "line_no")
-    return numbered.selectExpr(
-        "file_path", "modified_at", "int(line_no) AS line_no", "nullif(line_text, '') AS line_text"
+    if not files.where(_IS_WIDE).isEmpty():
+        lines = lines.unionByName(_wide_lines(pieces.where(_IS_WIDE)))
+    raw = F.encode("piece", "ISO-8859-1")
+    return (
+        rank_within(lines, ["file_path"], ["place", "part"], "line_no")
+        .withColumns({"raw": raw, "text": _decoded(raw, F.col("charset"))})
+        .selectExpr(
+            "file_path",
+            "modified_at",
+            "int(line_no) AS line_no",
+            "charset",
+            "text IS NOT NULL AS decodable",
+            "nullif(text, '') AS line_text",
+            "IF(text IS NULL, raw, NULL) AS bad_bytes",
+        )
     )
 
 
-def write_report(rows: DataFrame, folder: str, name: str, separator: str = ",", quote_all: bool = False) -> str:
-    """Write ``folder/name_<run time>`` as delimited files, each with a header, and return that path.
+def run_time() -> str:
+    """The present moment, for the name of a report."""
+    return f"{datetime.now():%Y%m%d_%H%M%S_%f}"
+
+
+def delimited_line(rows: DataFrame, separator: str, quoted: bool = False) -> Column:
+    """All columns as one line: nulls empty, dates as DD-MON-YY, and text without line feeds, in quotes or as it is."""
+
+    def printed(name: str, kind: str) -> Column:
+        text = F.replace(F.col(name).cast("string"), F.lit("\n"))
+        if kind == "string" and quoted:
+            return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return format_text_date(name) if kind == "date" else text
 
-    Nulls print as nothing. A value that holds the separator or a quote is quoted in any case.
+    return F.array_join(F.array(*[printed(name, kind) for name, kind in rows.dtypes]), separator, "")
+
+
+def write_reports(lines: DataFrame, order: Sequence[str], names: DataFrame, header: str, folder: str) -> None:
+    """Write one new UTF-8 file for each ``report_file`` of ``names``: the header, then its ``line_text`` in ``order``.
+
+    All lines are sorted by range across the cluster, so a long report is sorted and written by many tasks. Its
+    consecutive parts are then put together. A file appears under its name only when it is whole.
     """
-    path = f"{folder.rstrip('/')}/{name}_{datetime.now():%Y%m%d_%H%M%S_%f}"
-    rows.write.csv(
-        path,
-        sep=separator,
-        header=True,
-        escape='"',
-        quoteAll=quote_all,
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    spark = lines.sparkSession
+    headers = names.select("report_file", F.lit(header).alias("line_text"), F.lit(False).alias("is_row"))
+    rows = lines.select("report_file", *{"line_text", *order}, F.lit(True).alias("is_row"))
+    in_order = rows.unionByName(headers, allowMissingColumns=True).orderBy("report_file", "is_row", *order)
+    with filesystem.temporary_folder(spark, f"{folder}/_parts") as parts:
+        in_order.select("report_file", "line_text").write.partitionBy("report_file").text(parts)
+        for (name,) in names.select("report_file").toLocalIterator():
+            filesystem.join_parts(spark, f"{parts}/report_file={name}", f"{folder}/{name}")
+
+
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """(report_file, line_no, line_text) for the reports below a folder. Only a line feed ends a line."""
+    lines = _read_pieces(spark, folder).selectExpr("file_name AS report_file", "place", "piece AS line_text")
+    return rank_within(lines, ["report_file"], ["place"], "line_no").select("report_file", "line_no", "line_text")
+
+
+def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The unchecked bytes between line-feed bytes, each ``piece`` with its ``place`` in its file."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS modified_at",
+        "_metadata.file_size",
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS position) AS place",
+        "value AS piece",
+    )
+
+
+def _with_charsets(pieces: DataFrame, declared: str | DataFrame | None) -> DataFrame:
+    """(file_path, charset, marked). Spark's reader drops the mark of UTF-8, which shows as three missing bytes."""
+    mark = """CASE
+        WHEN max(file_size) - sum(length(piece) + 1) IN (2, 3) THEN 'UTF-8'
+        WHEN min_by(left(piece, 2), place) = 'ÿþ' THEN 'UTF-16LE'
+        WHEN min_by(left(piece, 2), place) = 'þÿ' THEN 'UTF-16BE'
+    END"""
+    files = summarize(pieces, ["file_path", "file_name"], f"{mark} AS mark")
+    if isinstance(declared, DataFrame):
+        files = files.join(summarize(declared, ["file_name"], "min(charset) AS declared"), "file_name", "left")
+    else:
+        files = files.withColumn("declared", F.lit(declared).cast("string"))
+    charset = f"coalesce(mark, upper(declared), '{DEFAULT_CHARSET}') AS charset"
+    return files.selectExpr("file_path", charset, "mark IS NOT NULL AS marked")
+
+
+def _wide_lines(pieces: DataFrame) -> DataFrame:
+    """The lines of UTF-16 files, where a line-feed byte is a line feed only together with a zero in the same unit."""
+    little, zero = "charset = 'UTF-16LE'", "char(0)"
+    placed = running_totals(pieces, ["file_path", "place"], {"bytes_so_far": "length(piece) + 1"})
+    placed = placed.withColumn("start", F.expr("bytes_so_far - length(piece) - 1"))
+    origins = lookup_side(summarize(placed, ["file_path"], "min(start) AS origin"))
+    flagged = placed.join(origins, "file_path").selectExpr(
+        *_FILE,
+        "place",
+        "IF(marked AND start = origin, substr(piece, 3), piece) AS piece",
+        f"int({little} AND (start - origin) % 2 = 1 AND startswith(piece, {zero})) AS opens",
+        f"int(NOT {little} AND (bytes_so_far - origin) % 2 = 0 AND endswith(piece, {zero})) AS closes",
+        "start - origin + 1 = file_size AS is_last_byte",
+        "bytes_so_far - origin = file_size AS before_last_byte",
     )
-    return path
+    flagged = flagged.where("opens = 0 OR NOT is_last_byte")
+    bare = running_totals(flagged, ["file_path", "place"], {"breaks": "opens + closes"}).selectExpr(
+        "*",
+        "breaks - closes AS line",
+        r"substr(piece, opens + 1, length(piece) - closes) || IF(before_last_byte AND closes = 0, '\n', '') AS bare",
+    )
+    whole = r"array_join(sort_array(collect_list(struct(place, bare))).bare, '\n') AS piece"
+    has_return = rf"endswith(piece, IF({little}, '\r' || {zero}, {zero} || '\r'))"
+    return summarize(bare, [*_FILE, "line"], "min(place) AS place", whole).selectExpr(
+        *_FILE, "place", "0 AS part", f"left(piece, length(piece) - 2 * int({has_return})) AS piece"
+    )
+
+
+def _decoded(raw: Column, charset: Column) -> Column:
+    """Text, or null where Spark's own ``decode`` would fail the job."""
+
+    def decode(data: bytes, name: str) -> str | None:
+        try:
+            return data.decode(name)
+        except UnicodeDecodeError:
+            return None
+
+    def decode_all(lines: pa.Array, charsets: pa.Array) -> pa.Array:
+        return pa.array(map(decode, lines.to_pylist(), charsets.to_pylist()), pa.string())
+
+    return F.arrow_udf(decode_all, "string")(raw, charset)

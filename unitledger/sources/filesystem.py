@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -74,3 +74,27 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     finally:
         system, location = _locate(spark, path)
         system.delete(location, True)
+
+
+def join_parts(spark: SparkSession, folder: str, target: str) -> None:
+    """Make one new file of the parts that Spark has just written to ``folder``, which uses them up.
+
+    A file system that can chain the blocks of files does so without reading them. On others they are streamed.
+    """
+    system, location = _locate(spark, folder)
+    paths = {path.getName(): path for path in (status.getPath() for status in system.listStatus(location))}
+    whole, *others = [paths[name] for name in sorted(paths, key=lambda name: (int(name.split("-")[1]), name))]
+    if others and system.hasPathCapability(whole, "fs.capability.paths.concat"):
+        following = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(others))
+        for n, part in enumerate(others):
+            following[n] = part
+        system.concat(whole, following)
+    elif others:
+        parts, whole = [whole, *others], whole.suffix(".joined")
+        with closing(system.create(whole)) as joined:
+            for part in parts:
+                with closing(system.open(part)) as stream:
+                    stream.transferTo(joined)
+    _, location = _locate(spark, target)
+    if system.exists(location) or not system.rename(whole, location):
+        raise FileExistsError(target)
