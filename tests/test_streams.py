@@ -2,13 +2,16 @@
 
 import os
 import shutil
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.support.reads import recorded
 from tests.support.stops import Stop
-from tests.support.tables import bag, connect, expected
+from tests.support.tables import arrow_schema, bag, connect, expected
 from unitledger.plans.events.jobs import RELEASE_EVENTS, release_events
 from unitledger.plans.events.registrations import DEFAULT_CUTOFF
 from unitledger.sources import filesystem
@@ -77,3 +80,67 @@ def test_the_streams_add_nothing_after_the_batch_job(workspace, tangled_dir):
     jobs.release_receipts(ws, Arrivals(tangled_dir)).awaitTermination()
     jobs.release_registrations(ws, Arrivals(tangled_dir), DEFAULT_CUTOFF).awaitTermination()
     assert bag(ws.read(RELEASE_EVENTS)) == released
+
+
+@pytest.fixture
+def land(tmp_path):
+    """Puts more rows of holds or messages into a landing folder, and returns its arrivals."""
+
+    def landed(**tables: pa.Table) -> Arrivals:
+        for name in ("release_holds", "inbound_feed"):
+            folder = tmp_path / "landing" / f"{name}.parquet"
+            folder.mkdir(parents=True, exist_ok=True)
+            if name in tables:
+                pq.write_table(tables[name], folder / f"{len(os.listdir(folder))}.parquet")
+        return Arrivals(str(tmp_path / "landing"))
+
+    return landed
+
+
+def test_early_and_late_holds_are_released_once_across_a_crash(workspace, tangled_dir, land, monkeypatch):
+    holds = pq.read_table(f"{tangled_dir}/release_holds.parquet").sort_by([("hold_id", "descending")])
+    messages = pq.read_table(f"{tangled_dir}/inbound_feed.parquet").sort_by([("received_at", "descending")])
+    publish = filesystem.publish_text
+
+    def run(**tables: pa.Table):
+        ws = workspace(tangled_dir)
+        jobs.release_matches(ws, land(**tables), DEFAULT_CUTOFF).awaitTermination()
+        return ws.read(RELEASE_EVENTS)
+
+    def publish_then_crash(*args) -> None:
+        publish(*args)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(filesystem, "publish_text", publish_then_crash)
+        run(release_holds=holds[: len(holds) // 2], inbound_feed=messages[: len(messages) // 2])
+    early = run(inbound_feed=messages[len(messages) // 3 :])
+    released = run(release_holds=holds[len(holds) // 3 :])
+
+    for event_type, name in (("REG", "registration_release_stream"), ("CASH", "cash_receipt_stream")):
+        wanted = connect(tangled_dir).execute(statement(name))
+        rows = released.where(f"event_type = '{event_type}'").select([column[0] for column in wanted.description])
+        assert bag(rows) == bag(wanted.fetchall())
+    assert sorted(row.event_id for row in released.collect()) == list(range(1, released.count() + 1))
+    assert bag(early.select("event_id", "event_key")) < bag(released.select("event_id", "event_key"))
+    assert bag(early.select("event_id", "hold_id")) - bag(released.select("event_id", "hold_id"))
+
+
+def test_a_micro_batch_does_not_read_the_earlier_releases(spark, workspace, tangled_dir, land, tmp_path):
+    ws = workspace(tangled_dir)
+    receipt = {"kind": "CASH", "status": "APP", "received_at": datetime(2025, 1, 1)}
+
+    def pay(invoices: range) -> None:
+        tables = {
+            "release_holds": [{"hold_id": n, "event_type": "CASH", "invoice_id": n} for n in invoices],
+            "inbound_feed": [{**receipt, "message_id": n, "receipt_id": n, "invoice_id": n} for n in invoices],
+        }
+        arrivals = land(**{name: pa.Table.from_pylist(rows, arrow_schema(name)) for name, rows in tables.items()})
+        jobs.release_matches(ws, arrivals).awaitTermination()
+
+    pay(range(5000))
+    with recorded(spark, tmp_path) as reads:
+        pay(range(5000, 5010))
+
+    assert reads.files("release_events") > 0 == reads.rows("release_events")
+    assert ws.read(RELEASE_EVENTS).count() == 5010

@@ -11,6 +11,8 @@ from tests.support.tables import bag, write_tables
 from unitledger.plans.billing.jobs import capture_claims
 from unitledger.plans.channel import jobs as channel
 from unitledger.plans.pos import jobs as pos
+from unitledger.streaming.jobs import take_in_files
+from unitledger.streaming.runner import Arrivals
 
 GOOD, UNKNOWN_SERIAL, BAD_ITEM = "6/2/25,RT-1,SN1,1", "6/2/25,RT-1,SN9,1", "6/2/25,XX,,1"
 
@@ -68,3 +70,17 @@ def test_each_mode_does_its_own_part_and_leaves_its_counts(workspace, tmp_path):
     assert bag(ws.tables.resale_lines.select("serial_number", "link_message")) == bag(
         [("SN1", None), ("SN9", "No single available unit has this serial number")]
     )
+
+
+def test_the_stream_and_an_upload_keep_their_rows_apart(workspace, tmp_path):
+    data, sent = business(tmp_path / "data", [GOOD]), tmp_path / "NORTH_other.csv"
+    sent.write_text(f"header\n{BAD_ITEM}\n")
+    ws = workspace(data)
+
+    pos.split_lines(ws, pos.parse_lines(ws, pos.load_files(ws, str(sent))))
+    take_in_files(ws, Arrivals(data)).awaitTermination()
+    assert bag(ws.read(pos.UNIT_ROWS).select("file_name")) == bag([(sent.name,)])
+
+    pos.load_files(ws, str(sent))
+    loads = pos.upload_streamed(ws).select("file_name", "outcome", "linked_rows")
+    assert bag(loads) == bag([("NORTH.csv", "INTERFACED", 1)])

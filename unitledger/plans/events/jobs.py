@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from unitledger.operators.concurrency import together
-from unitledger.operators.numbering import highest, number_rows
+from unitledger.operators.numbering import number_rows
 from unitledger.operators.picks import where_given
+from unitledger.operators.pruning import KeyRanges
 from unitledger.plans.events import grace, registrations, settlements
 from unitledger.plans.events.registrations import EVENT_DATES
+from unitledger.sources.scratch import materialize
 from unitledger.sources.store import Table
 from unitledger.sources.workspace import MESSAGE_STATUS, Workspace, step
 
@@ -19,10 +21,11 @@ _EVENT_DDL = """event_id bigint, event_key string, event_type string, data_sourc
     order_number bigint, line_id bigint, unit_row_id bigint, contract_number string, serial_number string,
     service_class string, support_type string, registration_date date, rule_start date, rule_end date,
     child_count bigint, invoice_id bigint, receipt_id bigint, release_amount decimal(18,2),
-    release_percent int, processed_flag string, message_id bigint, received_at timestamp_ntz, released_by string"""
+    release_percent int, processed_flag string, message_id bigint, received_at timestamp_ntz, released_by string,
+    subject_id bigint"""
 
 STAGED_EVENTS = Table("staged_events", _EVENT_DDL, ("event_key",))
-RELEASE_EVENTS = Table("release_events", _EVENT_DDL, ("event_id",))
+RELEASE_EVENTS = Table("release_events", _EVENT_DDL, ("event_id",), "subject_id")
 GRACE_CHANGES = Table(
     "grace_changes",
     """contract_number string, message_id bigint, grace_days int, new_rule_start date, new_rule_end date,
@@ -58,12 +61,23 @@ def receipt_events(applications: DataFrame) -> DataFrame:
 def release(ws: Workspace, events: DataFrame, released_by: str = "BATCH") -> DataFrame:
     """Append the events that the release table does not hold yet, with fresh ids, and return them.
 
-    Batch jobs and streams all release through here, so neither repeats what the other has done.
+    Batch jobs and streams all release through here, so neither repeats what the other has done. Only the releases
+    about the same holds or receipts are read for that.
     """
-    released = ws.read(RELEASE_EVENTS)
-    (last_id,) = highest(released, "event_id") if ws.is_written(RELEASE_EVENTS) else (0,)
-    new = events.join(released, "event_key", "left_anti").withColumn("released_by", F.lit(released_by))
-    return ws.append(RELEASE_EVENTS, number_rows(new, ["event_key"], "event_id", after=last_id))
+    if ws.is_written(RELEASE_EVENTS):
+        events = materialize(events)
+        events = events.join(released_near(ws, events), "event_key", "left_anti")
+    with ws.store.transaction() as notes:
+        last_id, added = notes.get("last_event_id", 0), Observation()
+        new = number_rows(events.withColumn("released_by", F.lit(released_by)), ["event_key"], "event_id", last_id)
+        released = ws.append(RELEASE_EVENTS, new.observe(added, F.count("*").alias("events")))
+        notes["last_event_id"] = last_id + added.get["events"]
+    return released
+
+
+def released_near(ws: Workspace, events: DataFrame) -> DataFrame:
+    """The part of the release table in which earlier releases of some written ``events`` would lie."""
+    return ws.read(RELEASE_EVENTS, KeyRanges.of(events, "subject_id"))
 
 
 def release_events(
@@ -169,13 +183,17 @@ def send_grace_changes(ws: Workspace) -> DataFrame:
 
 
 def _as_events(rows: DataFrame, event_type: str, data_source: str | None, *identity: str) -> DataFrame:
-    """Give rows their type and an ``event_key``: the ``identity`` by which a later run knows the event."""
+    """Give rows their type and an ``event_key``: the ``identity`` by which a later run knows the event.
+
+    Their ``subject_id``, the receipt or else the hold, says where in the release table to look for that.
+    """
     as_text = ", ".join(f"string({part})" for part in identity)
     return rows.withColumns(
         {
             "event_type": F.lit(event_type),
             "data_source": F.lit(data_source).cast("string"),
             "event_key": F.expr(f"concat('{event_type}', to_json(array({as_text})))"),
+            "subject_id": F.expr("coalesce(receipt_id, message_id)" if event_type == "CASH" else "hold_id"),
             "processed_flag": F.lit("N"),
         }
     )

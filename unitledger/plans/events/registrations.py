@@ -36,12 +36,14 @@ def with_cover_dates(covers: DataFrame) -> DataFrame:
     )
 
 
+def successful(messages: DataFrame, cutoff: date | None) -> DataFrame:
+    """The messages that register a contract successfully up to the cutoff day."""
+    return messages.where(f"{IS_REGISTRATION} AND status = 'SUCCESS'").where(dated_between("event_at", None, cutoff))
+
+
 def registered_contracts(messages: DataFrame, cutoff: date | None) -> DataFrame:
-    """The distinct contracts registered successfully up to the cutoff day. Also works on a stream."""
-    registered = messages.where(f"{IS_REGISTRATION} AND status = 'SUCCESS'").where(
-        dated_between("event_at", None, cutoff)
-    )
-    return distinct_keys(registered, "contract_number")
+    """The distinct contracts of the ``successful`` registrations. Also works on a stream."""
+    return distinct_keys(successful(messages, cutoff), "contract_number")
 
 
 def contract_events(t: Tables, holds: DataFrame, contracts: DataFrame) -> DataFrame:

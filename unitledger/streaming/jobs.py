@@ -3,8 +3,8 @@
 None of them has a watermark: a registration or receipt that is weeks late still releases
 revenue, so no key is ever forgotten. Their tables end up the same however the input is cut
 into micro-batches, in whatever order it arrives, and however often they are restarted.
-A message is matched against the holds known at the time; the batch event job catches later ones.
-Both write to one release table, so they may take turns on a store in any order.
+``release_matches`` waits for holds that arrive after their message; the other two release streams match against
+the holds known at the time. All write to the batch job's release table, and may take turns with it in any order.
 """
 
 from __future__ import annotations
@@ -14,15 +14,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from unitledger.operators.picks import first_row, summarize
-from unitledger.plans.events import grace, registrations, settlements
-from unitledger.plans.events import jobs as events
+from unitledger.operators.picks import summarize
+from unitledger.plans.events import grace, registrations
 from unitledger.plans.orders import jobs as orders
 from unitledger.plans.pos import jobs as pos
 from unitledger.plans.pos import parsing
 from unitledger.sources.scratch import materialize
 from unitledger.sources.store import Table
 from unitledger.sources.workspace import Workspace
+from unitledger.streaming import releases
 from unitledger.streaming.runner import Arrivals, read_arrivals, start_stream
 
 LATEST_AUTO_STARTS = Table(
@@ -47,38 +47,29 @@ def release_registrations(ws: Workspace, arrivals: Arrivals, cutoff: date | None
     """Append the events of each contract to the release table when its first successful registration arrives."""
 
     def release(new_contracts: DataFrame) -> None:
-        holds, contracts = ws.source.release_holds, materialize(new_contracts)
-        sold = events.contract_events(ws, holds, contracts)
-        converted = events.converted_contract_events(ws, holds, contracts)
-        events.release(ws, sold.unionByName(converted, allowMissingColumns=True), "STREAM")
+        releases.release_contracts(ws, ws.source.release_holds, materialize(new_contracts))
 
     first_registrations = registrations.registered_contracts(read_arrivals(ws, arrivals, "inbound_feed"), cutoff)
     return start_stream(ws, arrivals, "registrations", first_registrations, release)
 
 
 def release_receipts(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
-    """Keep one event per cash receipt in the release table, from the application that was received first.
-
-    The table itself is the state. Should an earlier application arrive late, the stream corrects its own event
-    under the same id. An event of the batch job is left as it is.
-    """
-    details = ["received_at", "message_id", "invoice_id", "hold_id", "order_number", "release_amount"]
-    arrival = "struct(received_at, message_id)"
+    """Keep one event per cash receipt in the release table, from the application that was received first."""
 
     def release(messages: DataFrame) -> None:
-        applications = settlements.cash_applications(messages, ws.source.release_holds)
-        earliest = materialize(events.receipt_events(first_row(applications, ["receipt_id"], arrival, details)))
-        streamed = ws.read(events.RELEASE_EVENTS).where("released_by = 'STREAM'")
-        known = earliest.join(streamed.selectExpr("event_key", "event_id", f"{arrival} AS released"), "event_key")
-        overtaken = known.where(f"{arrival} < released").select("event_id", *details)
-        if not overtaken.isEmpty():
-            ws.update(events.RELEASE_EVENTS, overtaken)
-        events.release(ws, earliest, "STREAM")
-
-    receipts = read_arrivals(ws, arrivals, "inbound_feed").where("kind = 'CASH' AND receipt_id IS NOT NULL")
+        releases.release_applications(ws, messages, ws.source.release_holds)
+
+    receipts = read_arrivals(ws, arrivals, "inbound_feed").where(releases.IS_APPLICATION)
     return start_stream(ws, arrivals, "receipts", receipts, release)
 
 
+def release_matches(ws: Workspace, arrivals: Arrivals, cutoff: date | None = None) -> StreamingQuery:
+    """Release registrations and cash while holds and messages both arrive, whichever of the two comes first."""
+    holds, messages = (read_arrivals(ws, arrivals, name) for name in ("release_holds", "inbound_feed"))
+    matches = releases.matched(holds, messages, cutoff)
+    return start_stream(ws, arrivals, "matches", matches, lambda batch: releases.release_matched(ws, batch), "append")
+
+
 def track_auto_starts(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
     """Keep, per contract, the automatic start of the update that was sent last, and count its updates."""
     updates = grace.pending_updates(read_arrivals(ws, arrivals, "inbound_feed"))
@@ -93,11 +84,10 @@ def track_auto_starts(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
 
 
 def take_in_files(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
-    """Parse distributor lines as they land, stage the good ones for validation, and keep totals per file."""
+    """Parse distributor lines as they land, stage them for ``upload_streamed``, and keep totals per file."""
 
     def take_in(raw: DataFrame) -> None:
-        parsed = pos.parse_lines(ws, parsing.load_lines(raw))
-        pos.split_lines(ws, parsed)
+        parsed = pos.parse_lines(ws, parsing.load_lines(raw), pos.STREAMED_LINES)
         added = parsing.file_totals(parsed)
         key = list(FILE_TOTALS.key)
         so_far = ws.read(FILE_TOTALS).join(added, key, "left_semi")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from unitledger.functions.money import MONEY_TOTAL
+from unitledger.operators.picks import summarize
 from unitledger.plans.events.jobs import RELEASE_EVENTS, release_events
 from unitledger.plans.events.registrations import DEFAULT_CUTOFF
 from unitledger.sources.workspace import Workspace
@@ -37,6 +39,21 @@ def cash_receipt_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_hold_release_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release revenue while holds and messages both arrive as streams. Returns what became of each hold."""
+    ws = Workspace.trial(spark, data_dir)
+    jobs.release_matches(ws, Arrivals(data_dir), DEFAULT_CUTOFF).awaitTermination()
+    holds = ws.source.release_holds.select("hold_id", "event_type", "deferred_amount")
+    holds = holds.where("event_type IN ('REG', 'CASH')").distinct()
+    released = summarize(ws.read(RELEASE_EVENTS), ["hold_id"], "count(*) AS events", "sum(release_amount) AS cash")
+    return holds.join(released, "hold_id", "left").selectExpr(
+        *holds.columns,
+        "IF(events IS NULL, 'WAITING', 'RELEASED') AS state",
+        "coalesce(events, 0) AS events",
+        f"CAST(coalesce(cash, 0) AS {MONEY_TOTAL}) AS cash_released",
+    )
+
+
 def release_handover_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both event streams and then the batch event job on one release table. Returns it, with who released what."""
     ws = Workspace.trial(spark, data_dir)

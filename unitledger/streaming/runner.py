@@ -38,7 +38,12 @@ def read_arrivals(ws: Workspace, arrivals: Arrivals, name: str) -> DataFrame:
 
 
 def start_stream(
-    ws: Workspace, arrivals: Arrivals, name: str, rows: DataFrame, apply: Callable[[DataFrame], object]
+    ws: Workspace,
+    arrivals: Arrivals,
+    name: str,
+    rows: DataFrame,
+    apply: Callable[[DataFrame], object],
+    mode: str = "update",
 ) -> StreamingQuery:
     """Call ``apply`` with the new or changed ``rows`` of each micro-batch, within one transaction.
 
@@ -58,6 +63,6 @@ def start_stream(
                 apply(batch)
             applied[name] = batch_id
 
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{ws.store.root}/_streams/{name}")
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{ws.store.root}/_streams/{name}")
     trigger = {"processingTime": arrivals.interval} if arrivals.interval else {"availableNow": True}
     return writer.foreachBatch(apply_once).trigger(**trigger).start()
