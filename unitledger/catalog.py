@@ -14,14 +14,18 @@ from unitledger.plans.events import jobs as events
 from unitledger.plans.extract import jobs as extract
 from unitledger.plans.orders import jobs as orders
 from unitledger.plans.pos import jobs as pos
+from unitledger.plans.reports import delivery
 from unitledger.plans.reports import jobs as reports
 from unitledger.sources import workspace
 from unitledger.sources.store import Table
 from unitledger.streaming import jobs as streams
+from unitledger.streaming import releases
 
 # Each job takes a workspace, and then its own options.
 JOBS = {
     "extract": extract.extract,
+    "extract-changes": extract.extract_changes,
+    "organize": extract.organize_tables,
     "dispatch-backlog": orders.dispatch_backlog,
     "extract-requested": extract.extract_requested,
     "publish-feed": extract.publish_feed,
@@ -38,15 +42,19 @@ JOBS = {
     "apply-auto-starts": events.apply_auto_starts,
     "send-grace-changes": events.send_grace_changes,
     "upload": pos.upload,
+    "upload-streamed": pos.upload_streamed,
+    "decode-files": pos.decode_files,
     "revalidate": pos.revalidate_file,
     "report-exceptions": pos.report_exceptions,
     "link": channel.link_lines,
     "delink": channel.delink_batches,
     "predict-lags": channel.predict_lags,
+    "deliver-reports": reports.deliver_reports,
     "report-registrations": reports.report_registrations,
     "find-mismatches": reports.record_contract_mismatches,
     "stream-registrations": streams.release_registrations,
     "stream-receipts": streams.release_receipts,
+    "stream-releases": streams.release_matches,
     "stream-auto-starts": streams.track_auto_starts,
     "stream-files": streams.take_in_files,
     "stream-orders": streams.consume_order_queue,
@@ -57,7 +65,7 @@ _SUBJECTS = ("extract", "orders", "lines", "billing", "events", "pos", "channel"
 
 def maintained_tables() -> dict[str, Table]:
     """Each table that jobs write, by its name."""
-    modules = (workspace, extract, orders, billing, events, pos, channel, reports, streams)
+    modules = (workspace, extract, orders, billing, events, pos, channel, reports, delivery, streams, releases)
     return {table.name: table for module in modules for table in vars(module).values() if isinstance(table, Table)}
 
 

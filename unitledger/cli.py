@@ -21,6 +21,7 @@ from unitledger.streaming.runner import Arrivals
 _OPTIONS = {
     "mode": {"help": "which stages to run; by default ALL"},
     "path": {"help": "a distributor file or a folder of them; by default the pos_rows table"},
+    "charset": {"help": "character set of the files without a byte-order mark; by default UTF-8"},
     "one_by_one": {"action": "store_true", "help": "judge each load of a file by its own rows alone"},
     "file_name": {"help": "only this distributor file"},
     "status": {"help": "only rows with this status"},
@@ -28,6 +29,10 @@ _OPTIONS = {
     "contract_number": {"help": "only this contract"},
     "batches": {"type": int, "nargs": "+", "help": "resale batch ids"},
     "hour": {"type": int, "help": "hour of day; large orders wait for the evening"},
+    "queued_before": {"type": date.fromisoformat, "help": "leave the lines queued from this day on"},
+    "amount_limit": {"type": int, "help": "reject the new unit rows whose price reaches this"},
+    "partitions": {"type": int, "help": "ranges of orders in a table"},
+    "buckets": {"type": int, "help": "files in each range"},
     "size_limit": {"type": int, "help": "take fewer orders than this"},
     "cutoff": {"type": date.fromisoformat, "help": "last registration day to release"},
     "first_day": {"type": date.fromisoformat},
