@@ -83,3 +83,27 @@ def test_without_labels_no_language_is_determined(spark):
 def test_languages_that_tie_share_the_score_and_the_first_wins(spark):
     docs = spark.createDataFrame([("same", "b"), ("same", "a")], "text string, lang string")
     assert with_language(docs, train_languages(docs, iterations=1)).first()[2:] == ("a", 0.5)
+
+
+def test_unbroken_runs_of_any_length_equal_a_plain_forward_and_backward_sum(trie):
+    words = ["ab" * 127, "ab" * 128, "a" * 511, "short", "中文我们" * 90, prose(1, 1800).replace(" ", "")]
+    weights = np.log(np.random.default_rng(1).uniform(0.01, 0.3, (len(trie.pieces), 1)))
+    numbers = {piece: number for number, piece in enumerate(trie.pieces)}
+    likelihoods, uses = [], np.zeros(weights.shape)
+    for data in (f" {word}".encode() for word in words):
+        spans = [(a, b) for a in range(len(data)) for b in range(a + 1, min(a + 40, len(data)) + 1)]
+        arcs = [(a, b, numbers[data[a:b]]) for a, b in spans if data[a:b] in numbers]
+        ahead, behind = np.full((2, len(data) + 1), -np.inf)
+        ahead[0] = behind[-1] = 0
+        for a, b, piece in arcs:
+            ahead[b] = np.logaddexp(ahead[b], ahead[a] + weights[piece, 0])
+        for a, b, piece in reversed(arcs):
+            behind[a] = np.logaddexp(behind[a], behind[b] + weights[piece, 0])
+            uses[piece] += np.exp(ahead[a] + weights[piece, 0] + behind[b] - ahead[-1])
+        likelihoods.append([ahead[-1]])
+
+    lattice, expected = Lattice(pa.array(words), trie), np.zeros(weights.shape)
+    lattice.add_expected_counts(expected, weights, np.zeros(len(words), int), np.ones(len(words)))
+
+    np.testing.assert_allclose(lattice.log_likelihoods(weights), likelihoods, rtol=1e-5)
+    np.testing.assert_allclose(expected, uses, rtol=2e-3)

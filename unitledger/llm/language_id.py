@@ -10,7 +10,7 @@ per chunk. Training shuffles word counts; prediction shuffles nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -32,11 +32,12 @@ UNDETERMINED = "und"
 # The model is broadcast, and has a number for each language and piece.
 MAX_LANGUAGES = 500
 
-# A longer run without a break counts as several words of this many bytes.
-WORD_BYTES = 256
+# A longer word is worked out in sections of this many bytes, more than any piece has. It changes no result.
+SECTION_BYTES = 256
 
 _LETTER = r"\p{L}"
 _UNSEEN_SHARE = 1e-3
+_IMPOSSIBLE = -1e30
 _LATTICE_CELLS = 1 << 20
 
 # ASCII digits, punctuation and controls say little about a language, and only part words.
@@ -61,16 +62,19 @@ class PieceTrie:
 
 
 class Lattice:
-    """All segmentations of some words. A state is a place between two bytes, and an arc is a piece."""
+    """All segmentations of some words. A state is a place between two bytes, and an arc is a piece.
+
+    A long word is laid out as sections that are worked through side by side. Arcs may end beyond their section, in
+    extra states that stand for the first ones of the next. The sums from each way in to each way out are then chained
+    along the word, so that no segmentation is lost.
+    """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
         data, offsets = flat_bytes(words)
         data, lengths = np.insert(data, offsets[:-1], ord(" ")), np.diff(offsets) + 1
         word_at = np.repeat(np.arange(len(words)), lengths)
-        column = ((np.arange(len(data)) - (np.cumsum(lengths) - lengths)[word_at]) % WORD_BYTES).astype(np.uint8)
-        opens = np.append(column == 0, True)
-        state_before = np.arange(len(data)) + np.cumsum(opens[:-1]) - 1
-        self.first, self.last, self.word = state_before[opens[:-1]], state_before[opens[1:]] + 1, word_at[opens[:-1]]
+        place = np.arange(len(data)) - (np.cumsum(lengths) - lengths)[word_at]
+        column, opens_word = (place % SECTION_BYTES).astype(np.uint8), np.append(place == 0, True)
 
         # Arcs are grouped by column and length. No two of a group meet, and none needs one from a later group.
         groups = {}
@@ -81,40 +85,82 @@ class Lattice:
             piece = trie.piece_at[node]
             starts, piece = at[piece >= 0], piece[piece >= 0]
             columns, firsts = np.unique(column[starts], return_index=True)
-            for place, (first, stop) in zip(columns, pairwise([*firsts, len(starts)])):
-                groups[place, length] = state_before[starts[first:stop]], length, piece[first:stop]
-            goes_on = (node > 0) & ~opens[at + length]
+            for start, (first, stop) in zip(columns.tolist(), pairwise([*firsts, len(starts)])):
+                groups[start, length] = starts[first:stop], length, piece[first:stop]
+            goes_on = (node > 0) & ~opens_word[at + length]
             at, node = at[goes_on], node[goes_on]
-        self.arcs = [groups[key] for key in sorted(groups)]
 
-    def forward(self, weights: Iterator[np.ndarray], *shape: int) -> np.ndarray:
-        """Per state, the log of the summed probability of all paths to it, given log weights for each arc group."""
-        reached = np.full((self.last[-1] + 1, *shape), -np.inf, np.float32)
-        reached[self.first] = 0
-        for (states, length, _), weight in zip(self.arcs, weights):
-            reached[states + length] = _log_sum(reached[states + length], reached[states] + weight)
-        return reached
+        sections = np.flatnonzero(column == 0)
+        sizes = np.diff(sections, append=len(data))
+        self.word, self.opens, self.ends = word_at[sections], opens_word[sections], opens_word[sections + sizes]
+        self.ways = np.arange(max(max(map(sum, groups)) - SECTION_BYTES, 0) + 1)
+        self.states = sizes + len(self.ways)
+        self.first = np.cumsum(self.states) - self.states
+        self.last = self.first + sizes
+        state_before = np.arange(len(data)) + np.repeat(self.first - sections, sizes)
+        self.arcs = [(state_before[starts], *arc) for starts, *arc in map(groups.get, sorted(groups))]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per word and language, from a table of pieces by languages."""
-        reached = self.forward((log_probabilities[piece] for *_, piece in self.arcs), log_probabilities.shape[1])
-        return np.add.reduceat(reached[self.last], np.flatnonzero(np.diff(self.word, prepend=-1)), dtype=np.float64)
+        through = self._transfers((log_probabilities[piece] for *_, piece in self.arcs), log_probabilities.shape[1])
+        return np.logaddexp.reduce((_chained(through, self.ends) + through[:, :, 0])[self.ends], axis=1)
 
     def add_expected_counts(
         self, expected: np.ndarray, log_probabilities: np.ndarray, languages: np.ndarray, counts: np.ndarray
     ) -> None:
         """Add how often each piece is expected to be used, given each word's language and count."""
-        language = np.repeat(languages[self.word], self.last - self.first + 1)
+        language = np.repeat(languages[self.word], self.states)
         weights = [log_probabilities[piece, language[states]] for states, _, piece in self.arcs]
-        reached = self.forward(iter(weights))
-        onward = np.full_like(reached, -np.inf)
-        onward[self.last] = np.log(counts[self.word]) - reached[self.last]
+        before = after = np.zeros((len(self.word), 1))
+        if not self.ends.all():
+            through = self._transfers(weights)
+            before, after = _chained(through, self.ends), _chained(through[::-1].swapaxes(1, 2), self.opens[::-1])[::-1]
+        reached = self._forward(weights, before - before.max(axis=1, keepdims=True))
+
+        exits = self.last[:, None] + self.ways
+        total = np.logaddexp.reduce(reached[exits] + after, axis=1)
+        onward = np.full_like(reached, _IMPOSSIBLE)
+        onward[exits] = after + (np.log(counts[self.word]) - total)[:, None]
         for (states, length, piece), weight in zip(reversed(self.arcs), reversed(weights)):
-            through = weight + onward[states + length]
-            onward[states] = _log_sum(onward[states], through)
-            uses = np.exp(reached[states] + through, dtype=np.float64)
+            ahead = weight + onward[states + length]
+            onward[states] = _log_sum(onward[states], ahead)
+            uses = np.exp(reached[states] + ahead, dtype=np.float64)
             np.add.at(expected.reshape(-1), piece * expected.shape[1] + language[states], uses)
 
+    def _forward(self, weights: Iterable[np.ndarray], entering: np.ndarray) -> np.ndarray:
+        """Per state, the log of the summed probability of all paths to it, given that of each way into its section."""
+        reached = np.full((self.states.sum(), *entering.shape[2:]), _IMPOSSIBLE, np.float32)
+        reached[self.first[:, None] + self.ways] = entering
+        for (states, length, _), weight in zip(self.arcs, weights):
+            reached[states + length] = _log_sum(reached[states + length], reached[states] + weight)
+        return reached
+
+    def _transfers(self, weights: Iterable[np.ndarray], *shape: int) -> np.ndarray:
+        """The same per section, from each way in to each way out."""
+        entering = np.full((1, len(self.ways), len(self.ways), *shape), _IMPOSSIBLE, np.float32)
+        entering[0, self.ways, self.ways] = 0
+        reached = self._forward((weight[:, None] for weight in weights), entering)
+        return reached[self.last[:, None] + self.ways].swapaxes(1, 2)
+
+
+def _chained(transfers: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per section and way in, the sum over all paths through the earlier sections of its word."""
+    entering = np.full(transfers[:, 0].shape, _IMPOSSIBLE)
+    entering[:, 0] = 0
+    at = np.flatnonzero(np.roll(ends, 1) & ~ends)
+    while len(at):
+        entering[at + 1] = np.logaddexp.reduce(entering[at][:, :, None] + transfers[at], axis=1)
+        at = at[~ends[at + 1]] + 1
+    return entering
+
+
+def _lattices(words: pa.Array, trie: PieceTrie, most_bytes: int) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of bounded size, each with the indexes of its words. Long words go apart, since they take more room."""
+    is_long = pc.binary_length(words).to_numpy() >= SECTION_BYTES
+    for chosen, limit in ((np.flatnonzero(~is_long), most_bytes), (np.flatnonzero(is_long), most_bytes // 8)):
+        for first, some in chunks(words.take(chosen), limit):
+            yield chosen[first : first + len(some)], Lattice(some, trie)
+
 
 def _log_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.maximum(one, other) + np.log(1 + np.exp(-np.abs(one - other)))
@@ -133,11 +179,9 @@ class LanguageModel:
         """The most probable language of each text, the first in the alphabet on a tie, and its posterior."""
         words, text_of_word = _words(texts)
         words = words.dictionary_encode()
-        per_word = [
-            Lattice(some, self.trie).log_likelihoods(self.log_probabilities)
-            for _, some in chunks(words.dictionary, _LATTICE_CELLS // len(self.languages))
-        ]
-        per_word = np.concatenate([np.empty((0, len(self.languages))), *per_word])
+        per_word = np.empty((len(words.dictionary), len(self.languages)))
+        for chosen, lattice in _lattices(words.dictionary, self.trie, _LATTICE_CELLS // len(self.languages)):
+            per_word[chosen] = lattice.log_likelihoods(self.log_probabilities)
         uses = words.indices.to_numpy()
         scores = self.log_priors + np.transpose(
             [np.bincount(text_of_word, own[uses], len(texts)) for own in per_word.T]
@@ -178,6 +222,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     """Add ``lang_pred`` and ``score``, its posterior probability, from each row's whole text and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
+    An unbroken run of any length is summed over all its segmentations.
     """
     text = text_of(text_col)
     undetermined = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("posterior"))
@@ -222,8 +267,8 @@ def _expected_counts(word_counts: DataFrame, trie: PieceTrie, log_probabilities:
         expected = np.zeros(log_probabilities.shape)
         for batch in batches:
             languages, counts = batch["lang"].to_numpy(), batch["n"].to_numpy()
-            for first, words in chunks(batch["word"], _LATTICE_CELLS):
-                Lattice(words, trie).add_expected_counts(expected, log_probabilities, languages[first:], counts[first:])
+            for chosen, lattice in _lattices(batch["word"], trie, _LATTICE_CELLS):
+                lattice.add_expected_counts(expected, log_probabilities, languages[chosen], counts[chosen])
         cells = np.flatnonzero(expected)
         yield pa.record_batch({"cell": cells, "uses": expected.flat[cells]})
 
