@@ -1,4 +1,5 @@
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from unitledger.llm.personal_data import mask_personal_data
 from unitledger.llm.token_counts import (
     DEFAULT_VOCABULARY,
     LEAF_CHARS,
+    PRE_TOKEN,
     TokenTree,
     apply_edits,
     token_counter,
@@ -74,3 +76,13 @@ def test_stored_trees_take_odd_edits_on_odd_rows(spark, tmp_path, count):
         (row.text, row.n_tokens, row.edited) for row in edited
     ] == [(text, count(text), "theirs") for text in wanted]
     assert apply_edits(with_token_trees(stored.limit(0))).collect() == []
+
+
+def test_long_white_space_is_counted_as_the_tokenizer_would(count):
+    ranks = read_ranks(DEFAULT_VOCABULARY)
+    plain = tiktoken.Encoding("plain", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    runs = [(blanks * 2000)[:n] for blanks in ("\n", " ", "\n\n \u00a0") for n in (999, 1000, 1001, 1002, 1503)]
+    texts = [f"{before}{run}{after}" for run in runs for before in ("", "so") for after in ("", "the", "'s", "\x1c")]
+
+    assert list(map(count, texts)) == [len(plain.encode_ordinary(text)) for text in texts]
+    assert count("a" + "\n" * 5_000_001 + "b") == 1 + 2_500_000 + 1 + 1

@@ -9,6 +9,7 @@ them. Trees are plain array columns, so they can be stored with the documents an
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import accumulate, pairwise, zip_longest
 from operator import add
 
@@ -33,6 +34,13 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # Where a pre-token ends no matter what stands further away than the two neighbouring characters.
 _FIRM_BOUNDARY = r"(?<=\P{White_Space})(?=\p{White_Space})|(?<=[\p{L}\p{N}])(?=\p{P})"
 _NEXT_BOUNDARY = regex.compile(rf"{_FIRM_BOUNDARY}|\Z")
+
+# A long pre-token of white space. The tokenizer's own search for its end would overflow the stack.
+_LONG_SPACE_CHARS = 1000
+_LONG_SPACE = regex.compile(
+    rf"(?<!\p{{White_Space}})(\p{{White_Space}}{{{_LONG_SPACE_CHARS},}}(?!\P{{White_Space}}))"
+)
+
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 _EDITED = f"struct<text: string, token_tree: {_TREE}, encoded_chars: long>"
 
@@ -42,7 +50,18 @@ TokenCounter = Callable[[str], int]
 def token_counter(ranks: dict[bytes, int]) -> TokenCounter:
     """Counts the tokens of a text. The strings of special tokens are ordinary text."""
     encoding = tiktoken.Encoding("counting", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    @cache
+    def unsplit() -> tiktoken.Encoding:
+        return tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        if len(text) < _LONG_SPACE_CHARS:
+            return len(encoding.encode_ordinary(text))
+        parts = _LONG_SPACE.split(text)
+        return sum(len((unsplit() if n % 2 else encoding).encode_ordinary(part)) for n, part in enumerate(parts))
+
+    return count
 
 
 def tree_sums(text: str, count: TokenCounter, leaf_chars: int = LEAF_CHARS) -> tuple[list[int], list[int]]:

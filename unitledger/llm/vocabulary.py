@@ -9,5 +9,7 @@ from pathlib import Path
 
 def read_ranks(file: str) -> dict[bytes, int]:
     """Each piece with its rank. A bare file name is sought in the folder that ``TOKENIZER_DIR`` names."""
+    if not os.path.dirname(file) and "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError(f"Set TOKENIZER_DIR to the folder that holds {file}, or give the vocabulary's path.")
     path = Path(file) if os.path.dirname(file) else Path(os.environ["TOKENIZER_DIR"], file)
     return {b64decode(piece): int(rank) for piece, rank in map(bytes.split, path.read_bytes().splitlines())}
