@@ -1,5 +1,7 @@
 """All hosts and logins here are made up for the tests."""
 
+from math import comb, inf
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from tests.llm.support import database, with_clashing_columns
 from tests.support.tables import bag
 from unitledger.llm import queries, settings
+from unitledger.llm.beta_distribution import beta_quantile
 from unitledger.llm.statements import LONGEST_URL_RULES
 from unitledger.llm.url_filter import DEFAULT_STRENGTH, host_reputation, judge_urls, prior_strength
 
@@ -55,7 +58,7 @@ def test_hosts_with_little_evidence_resemble_their_domain(spark):
 
     history = [(None, True), ("http://new.fine.org/", None), *outcomes("once.fine.org", 1, 0)]
     history += outcomes("hacked.fine.org", 60, 10)
-    for n in range(8):
+    for n in range(40):
         history += outcomes(f"h{n}.fine.org", 1, 30) + outcomes(f"h{n}.spam.co.uk", 28, 2)
         history += outcomes(f"shop{n}.co.uk", 1, 40)
     verdicts = {
@@ -86,10 +89,10 @@ def test_posteriors_follow_the_chain_of_priors(spark):
     assert posteriors["a.b.org"] == pytest.approx(np.add(posteriors["c.b.org"], (3, 1)))
 
 
-@pytest.mark.parametrize("strength", [3, 30])
+@pytest.mark.parametrize("strength", [0.2, 3, 30, 400])
 def test_the_strength_of_a_prior_is_recovered_from_its_draws(spark, strength):
-    dice = np.random.default_rng(strength)
-    parent, pages = np.arange(6000) % 50, dice.integers(1, 60, 6000)
+    dice = np.random.default_rng(int(strength))
+    parent, pages = np.arange(6000) % 50, dice.integers(1, max(60, 2 * strength), 6000)
     centre = 0.1 + parent / 100
     bad = dice.binomial(pages, dice.beta(strength * centre, strength * (1 - centre)))
     nodes = spark.createDataFrame(pa.table({"domain": parent, "judged": pages, "bad": bad}))
@@ -99,3 +102,38 @@ def test_the_strength_of_a_prior_is_recovered_from_its_draws(spark, strength):
 
 def test_an_empty_table_has_no_verdicts(spark):
     assert judged(spark, []) == []
+
+
+def test_siblings_that_differ_no_more_than_by_chance_are_pooled(spark):
+    nodes = spark.createDataFrame([("a", 10, 3)] * 5, "domain string, judged long, bad long")
+    assert prior_strength(nodes, "domain") == inf
+
+
+def test_domains_follow_the_suffix_rules_and_else_the_usual_second_levels(spark):
+    domains = {
+        "www.a.com.mx": "a.com.mx",
+        "b.com.mx": "b.com.mx",
+        "x.tax.gov.uk": "tax.gov.uk",
+        "a.b.example.de": "example.de",
+        "x.me.pages.example": "me.pages.example",
+        "a.b.c.ck": "b.c.ck",
+        "a.www.ck": "www.ck",
+    }
+    hosts = spark.createDataFrame([(host,) for host in domains], "host string")
+    no_outcomes = spark.createDataFrame([], "url string, bad boolean")
+
+    found = host_reputation(hosts, no_outcomes, ["example", "pages.example", "*.ck", "!www.ck"])
+
+    assert dict(found.select("host", "domain").collect()) == domains
+
+
+def test_quantiles_equal_those_from_binomial_sums():
+    shapes = [(1, 1), (1, 9), (2, 1), (3, 40), (61, 11), (500, 500), (1, 1)]
+
+    quantiles = beta_quantile(0.05, *np.array(shapes, float).T).tolist()
+
+    for (a, b), x in zip(shapes, quantiles):
+        n = a + b - 1
+        assert sum(comb(n, k) * x**k * (1 - x) ** (n - k) for k in range(a, n + 1)) == pytest.approx(0.05, abs=1e-7)
+    extremes = beta_quantile(0.05, np.array([0.5, 1e-27, 1, 1e8]), np.array([1, 1e-9, 1e-9, 1e8]))
+    assert extremes == pytest.approx([0.05**2, 0, 1, 0.5 - 1.644854 * 0.5 / 2e8**0.5], abs=1e-8)

@@ -10,22 +10,27 @@ lower bound of its posterior is too high.
 from __future__ import annotations
 
 from collections.abc import Collection
+from math import inf
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unitledger.llm.beta_distribution import beta_quantile
 from unitledger.llm.corpus import ascii_lower, text_of
 from unitledger.operators.joins import join_hot, join_prefixes
 from unitledger.operators.picks import summarize
 from unitledger.session import configure
 from unitledger.sources.scratch import lookup_side, materialize
 
-# Frequent public suffixes of more than one label. Pass the full public list for a real crawl.
-COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
+# The labels under which most countries register domains, as in com.mx or gov.uk. They apply where no suffix rule does.
+COUNTRY_SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "mil", "ne", "net", "or", "org", "sch")
 
-# A prior counts for this many pages where no siblings show its worth, and never for less or more than the limits.
+# A prior counts for this many pages where no siblings show its worth.
 DEFAULT_STRENGTH = 10.0
-STRENGTH_LIMITS = (1.0, 100.0)
+
+# Stands in for a strength of zero, for which there is no beta distribution.
+_VANISHING = 1e-9
 
 # Each level of the hierarchy with the one above it.
 _PARENTS = {"suffix": "root", "domain": "suffix", "site": "domain"}
@@ -42,9 +47,7 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, _HOST_AND_PATH, 2)
 
 
-def host_reputation(
-    hosts: DataFrame, outcomes: DataFrame, compound_suffixes: Collection[str] = COMPOUND_SUFFIXES
-) -> DataFrame:
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, suffix_rules: Collection[str] = ()) -> DataFrame:
     """Per distinct ``host``: its domain, its judged and bad pages, and alpha and beta of its posterior bad share.
 
     ``outcomes`` has one row (url, bad) per judgement. Those without a host or an outcome are ignored.
@@ -56,18 +59,16 @@ def host_reputation(
         "count(bad) AS judged",
         "count_if(bad) AS bad",
     )
-    tallies = materialize(_with_ancestors(tallies, compound_suffixes))
+    tallies = materialize(_with_ancestors(tallies, suffix_rules))
     above = summarize(tallies, ["root"], "sum(bad) + 0.5D AS alpha", "sum(judged - bad) + 0.5D AS beta")
     for level, parent in _PARENTS.items():
         nodes = summarize(tallies, [parent, level], "sum(judged) AS judged", "sum(bad) AS bad")
         strength = prior_strength(nodes, parent)
-        above = join_hot(nodes, above.selectExpr(parent, "alpha / (alpha + beta) AS expected"), [parent]).select(
-            level,
-            "judged",
-            "bad",
-            (strength * F.col("expected") + F.col("bad")).alias("alpha"),
-            (strength * (1 - F.col("expected")) + F.col("judged") - F.col("bad")).alias("beta"),
-        )
+        above = join_hot(nodes, above.select(parent, "alpha", "beta"), [parent]).drop(parent)
+        if strength < inf:
+            scale = (strength or _VANISHING) / F.expr("alpha + beta")
+            alpha, beta = scale * F.col("alpha") + F.col("bad"), scale * F.col("beta") + F.expr("judged - bad")
+            above = above.withColumns({"alpha": alpha, "beta": beta})
     return join_hot(tallies.select("host", "site", "domain"), above, ["site"]).drop("site")
 
 
@@ -76,6 +77,7 @@ def prior_strength(nodes: DataFrame, parent: str) -> float:
 
     The spread of siblings around their pooled share is compared with what binomial chance explains. The excess
     is the correlation of pages within a node, which for a beta prior of strength ``s`` is ``1 / (s + 1)``.
+    Without any excess the strength is infinite, and the children share their parent's posterior.
     """
     families = summarize(
         nodes.where("judged > 0"),
@@ -92,8 +94,7 @@ def prior_strength(nodes: DataFrame, parent: str) -> float:
     ).first()
     if not room or room <= 0:
         return DEFAULT_STRENGTH
-    weakest, strongest = STRENGTH_LIMITS
-    return min(max(room / excess - 1, weakest), strongest) if excess > 0 else strongest
+    return max(room / excess - 1, 0) if excess > 0 else inf
 
 
 def matching_rules(locations: DataFrame, rules: DataFrame) -> DataFrame:
@@ -121,23 +122,28 @@ def judge_urls(
     id_col: str = "page_id",
     url_col: str = "url",
     max_bad_share: float = 0.5,
-    deviations: float = 1.645,
-    compound_suffixes: Collection[str] = COMPOUND_SUFFIXES,
+    confidence: float = 0.95,
+    suffix_rules: Collection[str] = (),
 ) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, domain, judged_pages, bad_share and bad_share_bound.
 
-    The verdict is that of the rule from ``matching_rules``. Without one, a page is blocked if the bound, the
-    posterior mean less so many standard ``deviations``, exceeds ``max_bad_share``, and allowed otherwise.
+    The verdict is that of the rule from ``matching_rules``. Without one, a page is blocked if the bound, which the
+    host's bad share exceeds with that posterior ``confidence``, is above ``max_bad_share``, and allowed otherwise.
+    For a real crawl, pass the lines of the public suffix list as ``suffix_rules``.
 
     A URL that is null or lacks ``://`` has an empty host and path, and the reputation of any unknown host. Without
     outcomes the reputation blocks nothing. Repeated pages each get their row, and an empty table gives none.
     """
+
+    def lower_bound(alpha: pa.Array, beta: pa.Array) -> pa.Array:
+        return pa.array(beta_quantile(1 - confidence, alpha.to_numpy(), beta.to_numpy()))
+
     configure(pages.sparkSession)
     url = text_of(url_col)
     located = pages.select(F.col(id_col).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
     share = F.expr("alpha / (alpha + beta)")
-    bound = F.greatest(share - deviations * F.sqrt(share * (1 - share) / F.expr("alpha + beta + 1")), F.lit(0.0))
-    reputation = host_reputation(located, outcomes, compound_suffixes).select(
+    bound = F.arrow_udf(lower_bound, "double")("alpha", "beta")
+    reputation = host_reputation(located, outcomes, suffix_rules).select(
         "host",
         "domain",
         F.col("judged").alias("judged_pages"),
@@ -153,24 +159,29 @@ def judge_urls(
     )
 
 
-def _with_ancestors(hosts: DataFrame, compound_suffixes: Collection[str]) -> DataFrame:
+def _with_ancestors(hosts: DataFrame, suffix_rules: Collection[str]) -> DataFrame:
     """Add the site (the host without login, port and final dot), and its domain, suffix and root.
 
-    IP addresses are their own domains, under one empty suffix.
+    Rules are written as in the public suffix list: ``*.`` opens a wildcard and ``!`` an exception, which beats all
+    others. Else the longest wins. IP addresses are their own domains, under one empty suffix.
     """
-    site = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*+)?$", "")
+    site = F.col("site")
     is_address = site.rlike(r"^([0-9.]++|\[.*\])$")
-    is_compound = F.substring_index(site, ".", -2).isin(*compound_suffixes)
-
-    def last_labels(count: int) -> Column:
-        plain, compound = (F.substring_index(site, ".", -labels) for labels in (count, count + 1))
-        return F.when(is_compound, compound).otherwise(plain)
-
-    return hosts.withColumns(
-        {
-            "site": site,
-            "domain": F.when(is_address, site).otherwise(last_labels(2)),
-            "suffix": F.when(is_address, "").otherwise(last_labels(1)),
-            "root": F.lit(""),
-        }
+
+    def fits(prefix: str, labels: int) -> Column:
+        own = [rule.removeprefix(prefix) for rule in suffix_rules if rule.startswith(prefix)]
+        return F.substring_index(site, ".", -labels).isin([name for name in own if name.count(".") == labels - 1])
+
+    lengths = range(max((rule.count(".") + 1 for rule in suffix_rules), default=1), 0, -1)
+    suffix_labels = F.coalesce(
+        *[F.when(fits("!", n), n - 1) for n in lengths],
+        *[F.when(fits(prefix, n), n + more) for n in lengths for prefix, more in (("*.", 1), ("", 0))],
+        F.when(site.rlike(rf"(^|\.)({'|'.join(COUNTRY_SECOND_LEVELS)})\.[a-z]{{2}}$"), 2).otherwise(1),
     )
+    sites = hosts.withColumn("site", F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*+)?$", ""))
+    ancestors = {
+        "domain": F.when(is_address, site).otherwise(F.expr("substring_index(site, '.', -suffix_labels - 1)")),
+        "suffix": F.when(is_address, "").otherwise(F.expr("substring_index(site, '.', -suffix_labels)")),
+        "root": F.lit(""),
+    }
+    return sites.withColumn("suffix_labels", suffix_labels).withColumns(ancestors).drop("suffix_labels")
