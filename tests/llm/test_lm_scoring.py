@@ -28,8 +28,7 @@ def bits(model, *texts: str) -> np.ndarray:
 
 
 def computing_every_window(model):
-    no_logits = np.zeros_like(model.frequent.value[1][:, :2])
-    return replace(model, frequent=SimpleNamespace(value=(np.full(2, -1), no_logits)))
+    return replace(model, frequent=SimpleNamespace(value=context_mixing.FrequentWindows(np.full(2, -1))))
 
 
 def assert_equals_statement(rows, db, training_ids) -> None:
@@ -105,19 +104,27 @@ def test_the_mixer_gains_from_learning_while_it_reads(model, monkeypatch):
     assert learning < 0.9 * bits(model, unfamiliar)
 
 
-def test_the_mixer_that_learns_while_it_reads_weighs_a_short_and_the_longest_context(model):
-    text = prose(778, 300)
-    windows, _ = byte_windows(pa.array([text]))
-    prediction = context_mixing._Prediction(windows, model.counts.value, model.parameters)
-    inputs = np.stack([prediction.logits, prediction.inputs[1], prediction.inputs[4]], axis=-1).astype(float)
-    weights, wanted = np.array([1.0, 0, 0]), 0
-    for first in range(0, len(windows), BLOCK_BYTES):
-        block = inputs[first : first + BLOCK_BYTES].reshape(-1, 3)
-        chances = 1 / (1 + np.exp(-block @ weights))
-        wanted -= np.log2(chances).sum()
-        weights += (0.001 * (1 - chances) @ block).clip(-0.02, 0.02)
-
-    assert bits(model, text) == pytest.approx([wanted], rel=1e-5)
+def test_scores_equal_predicting_and_learning_bit_by_bit(model):
+    data, counts, parameters = prose(778, 70).encode() + b"\xff", model.counts.value, model.parameters.astype(float)
+    padded, weights, pending, wanted = b"\xff" * 5 + data, np.tile([1.0, 0, 0, 0, 0, 0], (8, 1)), np.zeros((8, 6)), 0
+    for at, byte in enumerate(data):
+        contexts = [int.from_bytes(padded[at + 5 - order : at + 5] + b"\1", "little") for order in range(1, 6)]
+        slots, so_far = context_mixing._slots(np.array(contexts), len(counts)), 1
+        for place, bit in enumerate(map(int, f"{byte:08b}")):
+            zeros, ones = counts[slots ^ 2 * so_far].astype(float), counts[slots ^ 2 * so_far + 1].astype(float)
+            opinions = np.log((ones + 0.2) / (zeros + 0.2))
+            gate = min(int(np.log2(1 + zeros[-1] + ones[-1])), 7) * 8 + place
+            mixed = parameters[5 * gate : 5 * gate + 5] @ opinions
+            refined = mixed + np.interp(mixed, np.arange(-12, 13), parameters[len(parameters) - 25 * so_far :][:25])
+            inputs = np.append(refined, opinions)
+            chance_of_one = 1 / (1 + np.exp(-weights[place] @ inputs))
+            wanted -= np.log2(chance_of_one if bit else 1 - chance_of_one)
+            pending[place] += (bit - chance_of_one) * inputs
+            so_far = 2 * so_far + bit
+        if (at + 1) % BLOCK_BYTES == 0:
+            weights, pending = weights + (0.001 * pending).clip(-0.02, 0.02), np.zeros((8, 6))
+
+    assert bits(model, data[:-1].decode()) == pytest.approx([wanted], rel=1e-4)
 
 
 def test_an_untrained_model_needs_eight_bits_for_each_byte_of_odd_rows(spark):

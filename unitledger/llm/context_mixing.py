@@ -6,7 +6,7 @@
    well the longest context is known.
 3. An adaptive probability map refines the mixed logit, given the bits of the current byte.
 4. While a text is read, a second mixer keeps learning from it. It starts from the refined logit, and shifts
-   weight to or from a short and a long context as this text turns out to need.
+   weight to or from each predictor as this text turns out to need. Its weights are gated by the bit's place.
 
 The first mixer and the map are learned by online gradient descent in parallel shards, which are then averaged.
 A training bit is taken out of the counts that predict it, so they are trusted only as far as they hold for unseen
@@ -18,7 +18,7 @@ and the most frequent windows are worked out once in advance. Scoring works out
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, log, log10
@@ -45,7 +45,7 @@ BLOCK_BYTES = 128
 END = 0xFF
 
 _CONTEXT = max(ORDERS)
-_SECOND_OPINIONS = [ORDERS.index(2), ORDERS.index(5)]
+_INPUTS = 1 + len(ORDERS)
 _CONFIDENCE_LEVELS = 8
 _KNOTS = 25
 _PRIOR_COUNT = np.float32(0.2)
@@ -127,56 +127,72 @@ def _untrained_parameters() -> np.ndarray:
 
 
 def window_logits(windows: np.ndarray, counts: np.ndarray, parameters: np.ndarray) -> np.ndarray:
-    """The inputs of the second mixer, for each window and place: the refined logit, then the second opinions."""
-    logits = np.empty((1 + len(_SECOND_OPINIONS), len(windows), 8), np.float32)
+    """The second mixer's inputs: a row per window of eight places for the refined logit, then eight for each order.
+
+    One more row is zero. It fills up the last block of a text.
+    """
+    logits = np.zeros((len(windows) + 1, _INPUTS, 8), np.float32)
     for first in range(0, len(windows), _WINDOWS_PER_STEP):
         prediction = _Prediction(windows[first : first + _WINDOWS_PER_STEP], counts, parameters)
-        logits[:, first : first + _WINDOWS_PER_STEP] = prediction.logits, *prediction.inputs[_SECOND_OPINIONS]
-    return logits
+        logits[first : first + len(prediction.logits)] = np.stack([prediction.logits, *prediction.inputs], axis=1)
+    return logits.reshape(len(logits), -1)
+
+
+class FrequentWindows:
+    """A hash table of windows. Each worker works out their logits once, when it first needs them."""
+
+    def __init__(self, windows: np.ndarray):
+        self.windows, self.logits = windows, None
 
 
 def code_lengths(texts: pa.Array, model: MixingModel) -> np.ndarray:
     """The bits that the model needs for each text and its end."""
     windows, offsets = byte_windows(texts)
-    frequent, frequent_logits = model.frequent.value
-    row_of = _slots(windows, len(frequent))
-    missed = np.flatnonzero(frequent[row_of] != windows)
+    frequent = model.frequent.value
+    if frequent.logits is None:
+        frequent.logits = window_logits(frequent.windows, model.counts.value, model.parameters)
+    row_of = _slots(windows, len(frequent.windows))
+    missed = np.flatnonzero(frequent.windows[row_of] != windows)
     others, other_rows = np.unique(windows[missed], return_inverse=True)
-    row_of[missed] = len(frequent) + other_rows
-    # The last row is zero, and fills up the last block of each text.
     other_logits = window_logits(others, model.counts.value, model.parameters)
-    logits = np.concatenate([frequent_logits, other_logits, np.zeros((len(other_logits), 1, 8), np.float32)], axis=1)
+    row_of[missed] = other_rows - len(other_logits)
     row_of = np.append(row_of, -1)
 
+    def inputs_at(positions: np.ndarray) -> np.ndarray:
+        rows = row_of.take(positions)
+        inputs, rare = frequent.logits.take(rows, axis=0, mode="clip"), rows < 0
+        inputs[rare] = other_logits.take(rows[rare], axis=0)
+        return inputs
+
     lengths, nats = np.diff(offsets), np.empty(len(texts))
     longest_first = np.argsort(-lengths)
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         some = longest_first[first : first + _TEXTS_AT_ONCE]
-        nats[some] = _read_online(logits, row_of, offsets[some], lengths[some])
+        nats[some] = _read_online(inputs_at, offsets[some], lengths[some])
     return nats / log(2)
 
 
-def _read_online(logits: np.ndarray, row_of: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _read_online(inputs_at: Callable[[np.ndarray], np.ndarray], starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Step 4 for texts of falling length, side by side. A block is scored before anything is learned from it."""
-    weights = np.tile(np.eye(1, len(logits), dtype=np.float32), (len(starts), 1, 1))
+    gates = np.tile(np.eye(8, dtype=np.float32), (_INPUTS, 1))
+    weights = np.tile(np.eye(*gates.shape, dtype=np.float32), (len(starts), 1, 1))
     nats = -8 * log(2) * (-lengths % BLOCK_BYTES)
     for done in range(0, lengths[0], BLOCK_BYTES):
         live = np.count_nonzero(lengths > done)
         positions = np.arange(done, done + BLOCK_BYTES)
-        rows = row_of.take(np.where(positions < lengths[:live, None], starts[:live, None] + positions, -1))
-        inputs = logits.take(rows, axis=1).reshape(len(logits), live, -1).swapaxes(0, 1)
-        odds_against = np.exp((-weights[:live] @ inputs).clip(-30, 30))
+        inputs = inputs_at(np.where(positions < lengths[:live, None], starts[:live, None] + positions, -1))
+        odds_against = np.exp((inputs @ -weights[:live]).clip(-30, 30))
         surprise = 1 + odds_against
         # Sixteen factors cannot overflow, and need only one logarithm.
         nats[:live] += np.log(surprise.reshape(live, 16, -1).prod(axis=1, dtype=np.float64)).sum(axis=1)
-        gradient = (odds_against / surprise) @ inputs.swapaxes(1, 2)
-        weights[:live] += (_TEXT_RATE * gradient).clip(-_LARGEST_TEXT_STEP, _LARGEST_TEXT_STEP)
+        gradient = inputs.swapaxes(1, 2) @ (odds_against / surprise)
+        weights[:live] += (_TEXT_RATE * gates * gradient).clip(-_LARGEST_TEXT_STEP, _LARGEST_TEXT_STEP)
     return nats
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The bit counts, the parameters of the first mixer and the map, and frequent windows with their logits."""
+    """The bit counts, the parameters of the first mixer and the map, and the ``FrequentWindows``."""
 
     counts: Broadcast
     parameters: np.ndarray
@@ -195,8 +211,7 @@ def train_mixing_model(docs: DataFrame, text_col: str = "text", table_bits: int
     counts = spark.sparkContext.broadcast(table)
     parameters, frequent = _fit_parameters(windows, counts), _frequent_windows(windows, len(table) // 16)
     pa.default_memory_pool().release_unused()
-    logits = window_logits(frequent, table, parameters)
-    return MixingModel(counts, parameters, spark.sparkContext.broadcast((frequent, logits)))
+    return MixingModel(counts, parameters, spark.sparkContext.broadcast(FrequentWindows(frequent)))
 
 
 def with_mixing_score(docs: DataFrame, model: MixingModel, text_col: str = "text") -> DataFrame:
