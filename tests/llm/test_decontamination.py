@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -107,3 +108,16 @@ def test_empty_tables_leak_nothing(spark):
 
     assert benchmark_leaks(docs.limit(0), benchmark).collect() == []
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
+
+
+def test_repetitive_texts_and_items_are_aligned_in_bounded_memory():
+    items, rule = ["0" * 500, "ab " * 40 + "end"], LeakRule()
+    texts = ["0" * 150, "x " + "ab " * 30, "0" * 57 + "x"]
+    found = LeakFinder(items, rule).leaks(texts).select(["text", "item", "edits", "coverage"])
+    assert bag(row.values() for row in found.to_pylist()) == bag(aligned_leaks(texts, items, rule))
+
+    tracemalloc.start()
+    (leak,) = LeakFinder(items, rule).leaks(["0" * 200_000]).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (leak["start"], leak["end"], leak["coverage"]) == (0, 200_000, 1) and peak < 100 << 20

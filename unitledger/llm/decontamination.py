@@ -103,21 +103,31 @@ class _Folded:
         return raw.clip(0, self.raw_lengths[text])
 
 
+def _distinct_passages(items: _Folded, item: int, rule: LeakRule) -> np.ndarray:
+    """Where each different passage of an item first starts, and how many of its passages are the same."""
+    codes, passages = items.codes[items.starts[item] :][: items.lengths[item]].tobytes(), {}
+    for start in rule.passage_starts(int(items.lengths[item])):
+        passages.setdefault(codes[4 * start : 4 * (start + rule.passage_chars)], [start, 0])[1] += 1
+    return np.array(list(passages.values()))
+
+
 class _PassageIndex:
-    """The q-grams and passages of those items that use the same q."""
+    """The q-grams and distinct passages of those items that use the same q."""
 
     def __init__(self, items: _Folded, members: list[int], q: int, rule: LeakRule):
         self.codes, self.q = items.codes, q
         sizes = items.lengths[members].tolist()
-        starts = [np.array(rule.passage_starts(chars)) for chars in sizes]
+        starts = [_distinct_passages(items, item, rule) for item in members]
         per_item = [members, np.minimum(sizes, rule.passage_chars), list(map(rule.edit_budget, sizes))]
         self.item, self.length, self.budget = np.repeat(per_item, list(map(len, starts)), axis=1)
-        self.start = items.starts[self.item] + np.concatenate(starts)
+        offsets, self.copies = np.concatenate(starts).T
+        self.start = items.starts[self.item] + offsets
         self.last_gram = self.start + self.length - q
         self.needed = self.length - q + 1 - self.budget * q
         self.overlap, self.longest, self.fewest = self.budget.max(), self.length.max(), self.needed.min()
 
-        positions = expand_ranges(items.starts[members], items.lengths[members] - q + 1)
+        unlisted = np.maximum(self.start, np.append(0, self.last_gram[:-1] + 1))
+        positions = expand_ranges(unlisted, self.last_gram + 1 - unlisted)
         self.bits = min(len(positions).bit_length() + 4, 23)
         hashes = items.gram_hashes(q, self.bits)[positions]
         self.postings = positions[np.argsort(hashes)]
@@ -126,7 +136,7 @@ class _PassageIndex:
         self.occurs = self.sizes > 0
 
     def matches(self, texts: _Folded) -> Iterator[np.ndarray]:
-        """Rows of (item, passage start, start and end in the texts, edits) for all passages within their budget."""
+        """Rows of (item, passage start, copies, start and end in the texts, edits) for passages within budget."""
         hashes = texts.gram_hashes(self.q, self.bits)
         found = np.flatnonzero(self.occurs[hashes])
         hashes = hashes[found]
@@ -175,7 +185,7 @@ class _PassageIndex:
                 np.minimum(step[run:], step[:-run] + run, out=step[run:])
             cost = step if row < shortest else np.where(row < length, step, cost)
         begin, edits = corner + cost.argmin(axis=0), cost.min(axis=0)
-        rows = np.column_stack([self.item[passages], start, begin, begin + length, edits])
+        rows = np.column_stack([self.item[passages], start, self.copies[passages], begin, begin + length, edits])
         return rows[edits <= self.budget[passages]]
 
 
@@ -195,18 +205,31 @@ class LeakFinder:
     def leaks(self, texts: Sequence[str]) -> pa.Table:
         """Per text and item that it leaks: their indexes, then start, end, edits and coverage."""
         folded = _Folded(texts, self.gap)
-        matches = [rows for index in self.indexes for rows in index.matches(folded)]
-        item, passage, start, end, edits = np.concatenate([np.empty((0, 5), np.int64), *matches]).T
-        text = np.searchsorted(folded.starts, end) - 1
-        spans = {"start": folded.raw_positions(text, start), "end": folded.raw_positions(text, end)}
-        pairs = (
-            pa.table({"text": text, "item": item, "passage": passage, "edits": edits, **spans})
-            .group_by(["text", "item"], use_threads=False)
-            .aggregate([("start", "min"), ("end", "max"), ("edits", "min"), ("passage", "count_distinct")])
-        )
-        coverage = pairs["passage_count_distinct"].to_numpy() / self.passages[pairs["item"].to_numpy()]
-        columns = [*pairs.select(["text", "item", "start_min", "end_max", "edits_min"]).columns, coverage]
-        return pa.table(columns, names=["text", "item", "start", "end", "edits", "coverage"])
+
+        def per_passage(matches: list[np.ndarray], *so_far: pa.Table) -> pa.Table:
+            item, passage, copies, start, end, edits = np.concatenate([np.empty((0, 6), np.int64), *matches]).T
+            text = np.searchsorted(folded.starts, end) - 1
+            spans = {"start": folded.raw_positions(text, start), "end": folded.raw_positions(text, end)}
+            keys = {"text": text, "item": item, "passage": passage}
+            rows = pa.table({**keys, **spans, "edits": edits, "copies": copies})
+            return _widest(pa.concat_tables([rows, *so_far]), list(keys), "max")
+
+        # A repetitive text matches a passage at very many places, so matches are reduced as they come.
+        passages, pending = per_passage([]), []
+        for rows in (rows for index in self.indexes for rows in index.matches(folded)):
+            pending.append(rows)
+            if sum(map(len, pending)) > max(_HITS_AT_ONCE, len(passages)):
+                passages, pending = per_passage(pending, passages), []
+        pairs = _widest(per_passage(pending, passages), ["text", "item"], "sum")
+        coverage = pairs["copies"].to_numpy() / self.passages[pairs["item"].to_numpy()]
+        return pairs.drop_columns("copies").append_column("coverage", pa.array(coverage))
+
+
+def _widest(matches: pa.Table, keys: list[str], copies: str) -> pa.Table:
+    """Per key: the whole extent of its matches, their fewest edits, and their copies reduced as named."""
+    reductions = {"start": "min", "end": "max", "edits": "min", "copies": copies}
+    reduced = matches.group_by(keys, use_threads=False).aggregate(list(reductions.items()))
+    return reduced.rename_columns({f"{name}_{reduction}": name for name, reduction in reductions.items()})
 
 
 def benchmark_leaks(
