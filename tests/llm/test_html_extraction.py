@@ -60,7 +60,7 @@ def test_unique_adverts_and_comments_go_if_they_lie_outside_the_hosts_main_conta
     assert extracted(*pages) == ["\n".join(blocks) for blocks in stories]
 
 
-def test_a_marked_article_loses_only_what_nearly_all_pages_repeat():
+def test_a_marked_article_loses_only_what_most_pages_repeat():
     quote, plea = prose(-5, 12), "Please pass this story on to your friends and family"
     stories = [story(n) + [quote] * (n % 2) for n in range(10)]
     pages = [f"<article><p>{'<p>'.join(blocks)}<p>{plea}</article>" for blocks in stories]
@@ -118,7 +118,7 @@ def near_thresholds() -> dict[str, list[str]]:
     return {
         "nested": nested,
         "copied": nested + nested[:2] * 20 + [""] * 3,
-        "marked": [page(n, "article", advert * (n % 10 > 0) + quote * (n % 20 > 2)) for n in range(300)],
+        "marked": [page(n, "article", advert * (n < 182) + quote * (n % 5 > 1)) for n in range(300)],
         "columns": [page(n, "div") + f"<div class=q2>{prose(n + 3000, 3 if n else 30_000)}</div>" for n in range(200)],
         "single": [page(0, "div")] * 120,
         "blank": [""] * 120,
@@ -148,3 +148,41 @@ def test_odd_rows_and_empty_tables(spark):
 
     assert bag(extract_main_text(pages)) == bag((None, None, text, len(text), 0) for text in texts)
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("pages", [1, 6])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content-sidebar-wrap><article>{story}</article><div class=sidebar>{other}</div></div>",
+        "<div class=right-sidebar><div class=q1>{story}</div><div class=widget-area>{other}</div></div>",
+        "<article class='post comments-open'>{story}<ol class=comment-list><li>{other}</ol></article>",
+        "<form><div class=q1>{story}</div><div class=q2>{other}</div></form>",
+        "<article>{story}<form>{other}</form></article>",
+        "<article>{other}</article><main>{story}</main>",
+        "<article><section id=social-impact><div id=related-work>{story}</div></section></article>",
+        *[f"{'<div>' * depth}<div class=q1>{{story}}</div><div class=q2>{{other}}</div>" for depth in (38, 40, 3000)],
+    ],
+    ids=lambda layout: f"{len(layout)}",
+)
+def test_the_story_is_found_whatever_wraps_it(layout, pages):
+    htmls = [layout.format(story=f"<p>{'<p>'.join(story(n))}</p>", other=prose(n + 5000, 9)) for n in range(pages)]
+
+    assert extracted(*htmls) == ["\n".join(story(n)) for n in range(pages)]
+
+
+def test_code_comments_and_rare_inline_elements_stay_in_their_block():
+    code = "<pre><code>x = 1 <span class=comment># one</span></code></pre>"
+    inline = "<p>a <ruby>b<rt>c</rt></ruby> <nobr>d</nobr> <acronym>e</acronym> f"
+
+    assert extracted(f"<article><h2 id=related-work>Work</h2>{code}{inline}") == ["Work\nx = 1 # one\na bc d e f"]
+
+
+@pytest.mark.parametrize(("with_advert", "pages"), [(4, 4), (5, 5), (16, 20)])
+def test_only_repeats_can_remove_an_advert_from_within_most_articles(with_advert, pages):
+    advert = f"<p>{prose(-8, 12)}"
+    htmls = [f"<article><p>{'<p>'.join(story(n))}{advert * (n < with_advert)}</article>" for n in range(pages)]
+    no_repeats = TemplateRule(covered_share=2)
+
+    assert extracted(*htmls) == ["\n".join(story(n)) for n in range(pages)]
+    assert main_texts(list(map(parse_blocks, htmls)), no_repeats)[0][0].endswith(prose(-8, 12))

@@ -5,33 +5,44 @@ from __future__ import annotations
 import re
 from collections import Counter
 from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 # Elements by how they affect text: never shown as prose, without content, part of a line, or around the article.
 _HIDDEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
-    "time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr output picture q rb rp "
+    "rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
 
-# Words in a class, id or role that name something other than the article.
+# Words that name something other than the article, where a class, id or role ends in one.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
-    "replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies newsletter notice popup promo related replies reply share social sponsor sponsored "
+    "subscribe".split()
+)
+
+# These do too, but pages also name the wrapper of their whole layout after such a part.
+_LAYOUT_NAMES = frozenset("banner footer masthead menu nav navbar navigation sidebar widget".split())
+
+# Endings that only say which part of a thing an element is, or where it stands, as in cookie-bar.
+_PART_NAMES = frozenset(
+    "area bar block body bottom box buttons container content inner item items left links list outer posts right "
+    "section slot text top unit wrap wrapper".split()
 )
 _LAYOUT_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
-# The elements that lay a page out. Those nested deeper than this count as part of the one around them.
-_CONTAINERS = frozenset("div section td".split())
-_CONTAINER_DEPTH = 40
+# The elements that lay a page out.
+_CONTAINERS = frozenset("article div form main section td".split())
 
 
 class Zone(IntEnum):
@@ -48,13 +59,18 @@ class Zone(IntEnum):
 class Block(NamedTuple):
     """Text between two block boundaries, with references decoded and white space reduced to single blanks.
 
-    ``container`` names the layout elements around it, from the outside in, by their tags and classes.
+    ``container`` is a hash of the tags and classes of all layout elements around it. The three numbers after it are
+    depths in the element tree: of the marked article or else the nearest layout element, of the nearest element that
+    may be furniture or a mere wrapper (0 if none), and of the deepest element that also holds the block before.
     """
 
     text: str
     tag: str
     zone: Zone
-    container: tuple[str, ...]
+    container: int
+    frame: int
+    suspect: int
+    common: int
     mostly_links: bool
 
 
@@ -68,23 +84,17 @@ def parse_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def _zone_within(outer: Zone, tag: str, attributes: list[tuple[str, str | None]]) -> Zone:
-    if outer is Zone.HIDDEN or tag in _HIDDEN:
-        return Zone.HIDDEN
-    names = ()
-    if attributes and tag not in ("html", "body"):
-        values = {name: value or "" for name, value in attributes}
-        if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return Zone.HIDDEN
-        if values.get("role") in ("main", "article"):
-            tag = values["role"]
-        elif values.get("itemprop") == "articleBody":
-            tag = "article"
-        if labels := " ".join(values[name] for name in ("class", "id", "role") if name in values):
-            names = re.findall("[a-z]+", _LAYOUT_MODIFIER.sub("", labels.lower()))
+@lru_cache(4096)
+def _names(labels: str) -> frozenset[str]:
+    """What each of some class names stands for: its last word that does not just name a part."""
+    words = [re.findall("[a-z]+", label) for label in _LAYOUT_MODIFIER.sub("", labels.lower()).split()]
+    return frozenset(next((word for word in reversed(label) if word not in _PART_NAMES), "") for label in words)
+
+
+def _zone_within(outer: Zone, tag: str, names: frozenset[str]) -> Zone:
     if tag == "main":
         return Zone.MAIN
-    if tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(names):
+    if tag in _FURNITURE or names & _FURNITURE_NAMES or (names & _LAYOUT_NAMES and tag not in _CONTAINERS):
         return Zone.FURNITURE
     if outer is Zone.ARTICLE_HEADER and tag in _HEADINGS:
         return Zone.ARTICLE
@@ -94,14 +104,16 @@ def _zone_within(outer: Zone, tag: str, attributes: list[tuple[str, str | None]]
 
 
 class _BlockParser(HTMLParser):
+    """Keeps the open elements on a stack, each as the fields of a ``Block`` from its tag to ``suspect``."""
+
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self.stack = [("", Zone.UNMARKED, ())]
+        self.stack = [("", Zone.UNMARKED, 0, 0, 0)]
         self.open = Counter()
         self.pieces: list[str] = []
         self.block_start = self.stack[0]
-        self.link_chars = 0
+        self.link_chars = self.common = self.shallowest = 0
 
     def handle_starttag(self, tag, attrs):
         if tag not in _INLINE and tag not in _HIDDEN:
@@ -111,10 +123,7 @@ class _BlockParser(HTMLParser):
             if tag in _ENDED_BY_SIBLING and self.stack[-1][0] == tag:
                 self.handle_endtag(tag)
         if tag not in _VOID:
-            _, zone, container = self.stack[-1]
-            if tag in _CONTAINERS and len(container) < _CONTAINER_DEPTH:
-                container += (f"{tag}.{dict(attrs).get('class')}",)
-            self.stack.append((tag, _zone_within(zone, tag, attrs), container))
+            self.stack.append((tag, *self._place_of(tag, {name: value or "" for name, value in attrs})))
             self.open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -124,6 +133,7 @@ class _BlockParser(HTMLParser):
         while self.open[tag] and closed != tag:
             closed = self.stack.pop()[0]
             self.open[closed] -= 1
+            self.shallowest = min(self.shallowest, len(self.stack) - 1)
 
     def handle_data(self, data):
         zone = self.stack[-1][1]
@@ -132,7 +142,9 @@ class _BlockParser(HTMLParser):
         if zone is not self.block_start[1]:
             self.end_block()
         if not self.pieces:
-            self.block_start = self.stack[-1]
+            if data.isspace():
+                return
+            self.block_start, self.common, self.shallowest = self.stack[-1], self.shallowest, len(self.stack) - 1
         self.pieces.append(data)
         if self.open["a"]:
             self.link_chars += len(data.strip())
@@ -141,5 +153,29 @@ class _BlockParser(HTMLParser):
         """Close the block under way, if it has any text."""
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self.blocks.append(Block(text, *self.block_start, mostly_links=2 * self.link_chars > len(text)))
+                self.blocks.append(Block(text, *self.block_start, self.common, 2 * self.link_chars > len(text)))
             self.pieces, self.link_chars = [], 0
+
+    def _place_of(self, tag: str, attributes: dict[str, str]) -> tuple[Zone, int, int, int]:
+        """The zone, container, frame and suspect within a new element. Classes in a code sample only colour it."""
+        _, outer, container, frame, suspect = self.stack[-1]
+        names = frozenset()
+        if outer is Zone.HIDDEN or tag in _HIDDEN:
+            return Zone.HIDDEN, 0, 0, 0
+        if attributes:
+            if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+                return Zone.HIDDEN, 0, 0, 0
+            if attributes.get("role") in ("main", "article"):
+                tag = attributes["role"]
+            elif attributes.get("itemprop") == "articleBody":
+                tag = "article"
+            if not self.open["pre"] and not self.open["code"]:
+                names = _names(" ".join(attributes[name] for name in ("class", "id", "role") if name in attributes))
+        zone = _zone_within(outer, tag, names)
+        if zone is Zone.FURNITURE:
+            return zone, 0, 0, 0
+        if tag in _CONTAINERS:
+            container = xxh3_64_intdigest(f"{tag}.{tag != 'article' and attributes.get('class')}".encode(), container)
+            frame = frame if outer in (Zone.ARTICLE, Zone.ARTICLE_HEADER) else len(self.stack)
+            suspect = len(self.stack) if tag == "form" or names & _LAYOUT_NAMES else suspect
+        return zone, container, frame, 0 if tag == "main" else suspect

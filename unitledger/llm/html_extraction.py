@@ -5,9 +5,9 @@ begin alike stand together, which shows every long substring that occurs on seve
 such repeats cover are the host's template and are removed, and the unique runs between them are kept.
 
 Repetition cannot tell everything: reader comments and rotating adverts are unique, and articles quote each other.
-So the markup has a say afterwards. Unique blocks go if it marks them as page furniture, or if they lie outside the
-article. That is the element marked as such, or else the container in which the host has most of its unique text.
-Within the article, only what nearly all pages repeat counts as template.
+So on every page the unique runs choose a main container, and marks such as ``<article>`` only add to their weight.
+What lies outside it goes, and so does what the markup calls furniture. A form or a layout class around the main
+container removes nothing. Within the article, only what most pages repeat counts as template.
 
 A large host is dealt into shards of bounded size, each with its own suffix array. The shards only count: copies,
 repeats and the main container are decided on sums over the whole host, so the dealing changes no text.
@@ -16,12 +16,12 @@ repeats and the main container are decided on sums over the whole host, so the d
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice
-from math import ceil
+from math import ceil, inf
 from typing import NamedTuple
 
 import numpy as np
@@ -54,6 +54,10 @@ _PAGE_BYTES = 256
 # The part of a repeat's threshold that all shards together may leave unreported until the exact count. Below 1.
 _SLACK = 0.75
 
+# How much a unique character speaks for its part of the page, and the factor within a suspect element.
+_ZONE_WEIGHTS = {Zone.UNMARKED: 1, Zone.MAIN: 8, Zone.ARTICLE: 16}
+_SUSPECT_WEIGHT = 1 / 8
+
 _SHARD = ["host", "shard"]
 _FOUND = "text string, n_chars long, template_blocks long"
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -64,18 +68,18 @@ class TemplateRule:
     """A block is template if repeats of at least ``repeat_tokens`` cover ``covered_share`` of its tokens.
 
     A repeat must stand on ``page_share`` of the host's distinct pages, and on at least two. Within the article it
-    must stand on ``article_page_share`` of them. A marked article loses nothing on a host of under ``article_pages``.
+    must stand on ``article_page_share`` of them, and on ``mark_weight`` pages more to overrule an article's mark.
     """
 
     repeat_tokens: int = 6
     covered_share: float = 0.6
     page_share: float = 0.01
-    article_page_share: float = 0.9
-    article_pages: int = 5
+    article_page_share: float = 0.6
+    mark_weight: float = 1.5
 
 
 class _Judged(NamedTuple):
-    """A block, whether repeats cover it, and whether even those on nearly all pages do."""
+    """A block, whether repeats cover it, and whether even those on most pages do."""
 
     block: Block
     repeated: bool
@@ -123,7 +127,7 @@ def main_texts(pages: Sequence[list[Block]], rule: TemplateRule) -> list[tuple[s
     in_order = iter(_judge_blocks([pages[page] for page in order], stories[order], rule))
     judged = {page: list(islice(in_order, len(pages[page]))) for page in order}
     unique_chars = _unique_chars(list(chain.from_iterable(judged.values())))
-    return _texts([judged[page] for page in range(len(pages))], unique_chars, stories.max() + 1 >= rule.article_pages)
+    return _texts([judged[page] for page in range(len(pages))], unique_chars)
 
 
 def _unique_chars(judged: list[_Judged]) -> Counter:
@@ -133,15 +137,11 @@ def _unique_chars(judged: list[_Judged]) -> Counter:
     return unique_chars
 
 
-def _texts(pages: list[list[_Judged]], unique_chars: Counter, enough_pages: bool) -> list[tuple[str, int]]:
-    def main_text(page: list[_Judged]) -> str:
-        zones = [block.zone for block, *_ in page if block.zone <= Zone.ARTICLE and not block.mostly_links]
-        zone = max(zones, default=Zone.ARTICLE)
-        best = [entry for entry in page if entry.block.zone is zone]
-        kept = _marked_article(best, enough_pages) if zone is Zone.ARTICLE else _unmarked_article(best, unique_chars)
-        return "\n".join(entry.block.text for entry in kept)
-
-    return [(main_text(page), sum(entry.repeated for entry in page)) for page in pages]
+def _texts(pages: list[list[_Judged]], unique_chars: Counter) -> list[tuple[str, int]]:
+    return [
+        ("\n".join(entry.block.text for entry in _article(page, unique_chars)), sum(entry.repeated for entry in page))
+        for page in pages
+    ]
 
 
 def _content(page: list[Block]) -> tuple[str, ...]:
@@ -187,11 +187,13 @@ class _Stream:
         """Per block, given the spread of each token: whether it is repeated, and whether it stands everywhere."""
         spread, sizes = np.delete(spread, self.separators), np.diff(self.offsets)
 
-        def covered(page_share: float) -> list[bool]:
-            repeated = spread >= max(page_share * n_stories, 2)
+        def covered(pages: float | np.ndarray) -> list[bool]:
+            repeated = spread >= np.maximum(pages, 2)
             return (np.add.reduceat(repeated, self.offsets[:-1], dtype=int) >= self.rule.covered_share * sizes).tolist()
 
-        return covered(self.rule.page_share), covered(self.rule.article_page_share)
+        marked = np.repeat([block.zone is Zone.ARTICLE for block in self.blocks], sizes)
+        most_pages = self.rule.article_page_share * n_stories + self.rule.mark_weight * marked
+        return covered(self.rule.page_share * n_stories), covered(most_pages)
 
 
 def _judge_blocks(pages: Sequence[list[Block]], stories: np.ndarray, rule: TemplateRule) -> list[_Judged]:
@@ -203,29 +205,55 @@ def _judge_blocks(pages: Sequence[list[Block]], stories: np.ndarray, rule: Templ
     return list(map(_Judged, stream.blocks, *stream.judge(spread, stories[-1] + 1)))
 
 
-def _marked_article(blocks: list[_Judged], enough_pages: bool) -> list[_Judged]:
-    """Leave out what stands everywhere. If that is most of the article, the pages are near copies, and it stays."""
-    is_copy = sum(len(block.text) if everywhere else -len(block.text) for block, _, everywhere in blocks) > 0
-    return [entry for entry in blocks if not entry.everywhere] if enough_pages and not is_copy else blocks
-
-
-def _unmarked_article(blocks: list[_Judged], unique_chars: Counter) -> list[_Judged]:
-    """The blocks of the container with most unique text, and before its end the title and comparable containers."""
-    containers = [entry.block.container for entry in blocks if not entry.everywhere]
-    main = max(containers, key=unique_chars.__getitem__, default=())
-    kept, before_main = [], []
-    for entry in blocks:
+def _article(page: list[_Judged], unique_chars: Counter) -> list[_Judged]:
+    """The blocks in the frame of the main container, and before its end the title and comparable containers."""
+    if not (main := _main_block(page, unique_chars)):
+        return []
+    marked, kept, before_main = main.zone is Zone.ARTICLE, [], []
+    for entry, depth in zip(page, _shared_depths([entry.block for entry in page], main.container)):
         block = entry.block
-        if block.container[: len(main)] == main:
-            is_template = entry.everywhere if block.container == main else entry.repeated
-            if not is_template and not block.mostly_links:
+        if block.zone is not main.zone or block.suspect > depth:
+            continue
+        if depth >= main.frame:
+            is_template = entry.everywhere if block.container == main.container else entry.repeated
+            if marked or not (is_template or block.mostly_links):
                 kept += [*before_main, entry]
                 before_main = []
         elif block.tag == "h1" and not entry.everywhere:
             before_main.append(entry)
-        elif entry.is_unique_prose() and 4 * unique_chars[block.container] > unique_chars[main]:
+        elif entry.is_unique_prose() and 4 * unique_chars[block.container] > unique_chars[main.container]:
             before_main.append(entry)
-    return kept
+    # If most of a marked article stands everywhere, the pages are near copies, and all of it stays.
+    is_copy = sum(len(block.text) if everywhere else -len(block.text) for block, _, everywhere in kept) > 0
+    return [entry for entry in kept if is_copy or not entry.everywhere]
+
+
+def _main_block(page: list[_Judged], unique_chars: Counter) -> Block | None:
+    """A block of the main container.
+
+    Of the page's differently marked parts, that with the weightiest unique runs wins. Within it, the main container
+    is the one in which the whole host has most of its unique text.
+    """
+    weights, parts = Counter(), defaultdict(list)
+    for block, repeated, everywhere in page:
+        marked = block.zone is Zone.ARTICLE
+        if block.zone <= Zone.ARTICLE and not block.mostly_links and (marked or not everywhere):
+            part = block.zone, block.suspect > 0
+            unique = 0 if everywhere or (repeated and not marked) else len(block.text)
+            weights[part] += (unique + 1) * _ZONE_WEIGHTS[block.zone] * (_SUSPECT_WEIGHT if block.suspect else 1)
+            parts[part].append(block)
+    best = parts[max(weights, key=weights.get, default=None)]
+    return max(best, key=lambda block: unique_chars[block.container], default=None)
+
+
+def _shared_depths(blocks: list[Block], container: int) -> list[float]:
+    """Per block, the depth of the deepest element that it shares with a block of the container."""
+    depths = [inf if block.container == container and block.zone <= Zone.ARTICLE else -1 for block in blocks]
+    for n in range(1, len(blocks)):
+        depths[n] = max(depths[n], min(depths[n - 1], blocks[n].common))
+    for n in range(len(blocks) - 1, 0, -1):
+        depths[n - 1] = max(depths[n - 1], min(depths[n], blocks[n].common))
+    return depths
 
 
 def extract_main_text(
@@ -290,7 +318,7 @@ def _pack(pages: list[list[Block]]) -> bytes:
 def _unpack(packed: pa.Scalar) -> list[list[Block]]:
     data, zones = packed.as_py(), list(Zone)
     return [
-        [Block(text, tag, zones[zone], tuple(container), links) for text, tag, zone, container, links in page]
+        [Block(text, tag, zones[zone], *others) for text, tag, zone, *others in page]
         for page in json.loads(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True))
     ]
 
@@ -347,15 +375,14 @@ def _extract_from_shards(shards: DataFrame, rule: TemplateRule, schema: StructTy
         repeated, everywhere = stream.judge(_most_around(starting_here, rule.repeat_tokens), shard["n_stories"].as_py())
         chars = _unique_chars(list(map(_Judged, stream.blocks, repeated, everywhere)))
         containers = {block.container for block in stream.blocks if block.zone <= Zone.ARTICLE}
-        sizes = [(json.dumps(container), chars[container]) for container in containers | {()}]
+        sizes = [(str(container), chars[container]) for container in containers | {0}]
         return {"repeated": [repeated], "everywhere": [everywhere], "sizes": [sizes]}
 
     def extract(shard: dict[str, pa.Scalar]) -> dict:
         pages = _unpack(shard["blocks"])
         judged = map(_Judged, chain.from_iterable(pages), shard["repeated"].as_py(), shard["everywhere"].as_py())
-        chars = Counter({tuple(json.loads(size["container"])): size["chars"] for size in shard["sizes"].as_py()})
-        enough_pages = shard["n_stories"].as_py() >= rule.article_pages
-        found = _texts([list(islice(judged, len(page))) for page in pages], chars, enough_pages)
+        chars = Counter({int(size["container"]): size["chars"] for size in shard["sizes"].as_py()})
+        found = _texts([list(islice(judged, len(page))) for page in pages], chars)
         return {"page_id": shard["page_id"].values, "url": shard["url"].values, **_found_columns(found)}
 
     stories, blocks = _host_stories(shards), shards.select(*_SHARD, "blocks")
