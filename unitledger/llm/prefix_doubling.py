@@ -177,7 +177,8 @@ def _rank_crowds(pieces: DataFrame, width: int) -> DataFrame:
         "origin", "copies", "first", f"substr(bytes, first + 1, {width}) AS prefix"
     )
     counted = summarize(prefixes, ["prefix"], "min(origin + first) AS rank", "sum(copies) > 1 AS shared")
-    ranked = join_hot(prefixes, counted.where("shared"), ["prefix"], "inner")
+    # Spark sizes the prefixes as the few pieces that they came from, and would broadcast them.
+    ranked = join_hot(prefixes.hint("merge"), counted.where("shared"), ["prefix"], "inner")
     runs = _longest_runs(ranked.selectExpr("*", "rank - first AS shift", "1 AS length"), ["origin", "shift"])
     return join_hot(pieces, runs.join(distinct, "origin"), ["bytes"], "inner").selectExpr(
         "position + first AS position", "first + shift AS rank", "length"
