@@ -102,6 +102,45 @@ def test_blocks_of_the_benchmark_give_the_same_leaks_on_odd_rows(spark):
     assert bag(drop_contaminated(docs, benchmark)) == bag(docs.take(8))
 
 
+@pytest.mark.parametrize(("blocks_per_scan", "scans"), [(32, 1), (4, 3)])
+def test_ten_blocks_share_their_scans_of_the_corpus(spark, settings, monkeypatch, blocks_per_scan, scans):
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_SCAN", blocks_per_scan)
+    monkeypatch.setattr(decontamination, "_HELD_BYTES", 600)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    dice, items = Random(3), [prose(n, 40)[:79] for n in range(10)]
+    texts = [f"{prose(100 + n, 9)} {corrupted(items[n % 10], n // 2, dice)}" for n in range(40)]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(counted, "doc_id long, text string")
+    leaks = bag(benchmark_leaks(docs, benchmark, block_chars=80).select("doc_id", "item_id", "edits", "coverage"))
+
+    assert leaks == bag(aligned_leaks(texts, items, LeakRule()))
+    assert len({leak[1] for leak in leaks}) == 10 and rows_read.value == scans * len(texts)
+
+
+def test_the_query_reports_the_fullest_leak_that_full_alignment_finds(spark, tmp_path):
+    dice, items = Random(5), [prose(n, 12) for n in range(3)]
+    edited = ([corrupted(item, dice.randrange(20), dice) for item in dice.sample(items, n % 3)] for n in range(30))
+    texts = [" ".join([prose(50 + n, 8), *passages]) for n, passages in enumerate(edited)]
+    documents(spark, [*texts, None]).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, items).withColumnRenamed("doc_id", "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leaks = {n: [] for n in range(len(texts) + 1)}
+    for n, *leak in aligned_leaks(texts, items, LeakRule()):
+        leaks[n].append(leak)
+
+    assert {len(found) for found in leaks.values()} == {0, 1, 2}
+    assert bag(queries.decontamination(spark, str(tmp_path)).drop("start", "end")) == bag(
+        (n, bool(found), len(found), *max(found, key=lambda leak: leak[2], default=[None] * 3))
+        for n, found in leaks.items()
+    )
+
+
 def test_empty_tables_leak_nothing(spark):
     docs = documents(spark, [prose(1)])
     benchmark = docs.withColumnRenamed("doc_id", "item_id")

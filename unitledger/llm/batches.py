@@ -37,6 +37,19 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[in
     pa.default_memory_pool().release_unused()
 
 
+def gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches in lists whose bytes exceed ``limit`` by no more than those of their last batch."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def weighted_runs(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut all indexes into ranges whose weights exceed ``limit`` by no more than that of their last element."""
     run = (np.cumsum(weights, dtype=np.int64) - weights) // limit

@@ -5,7 +5,8 @@ of its q-grams with it, all on ``k + 1`` neighbouring diagonals. Shared q-grams
 of diagonals that overlap by ``k``. Only a passage that reaches its bound in some band is aligned, within that
 band. The filter loses no match.
 
-The benchmark goes to the executors in blocks of bounded size. The corpus is read once per block and not shuffled.
+The benchmark is indexed in blocks of bounded size, and one scan of the corpus serves up to ``BLOCKS_PER_SCAN`` of them.
+The corpus is not shuffled.
 """
 
 from __future__ import annotations
@@ -13,14 +14,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from unitledger.llm.batches import chunks, expand_ranges, weighted_runs
+from unitledger.llm.batches import chunks, expand_ranges, gathered, weighted_runs
 from unitledger.llm.corpus import drop_documents, keyed_texts, text_of
 from unitledger.operators.joins import join_hot
 from unitledger.operators.merge import union_all
@@ -31,6 +35,10 @@ from unitledger.sources.scratch import lookup_side, materialize
 # A block of the benchmark exceeds this many characters by less than one item.
 BLOCK_CHARS = 2_000_000
 
+# The texts of at most this many blocks are broadcast together. It changes no result.
+BLOCKS_PER_SCAN = 32
+
+_HELD_BYTES = 64 << 20
 _CHUNK_BYTES = 1 << 20
 _HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 1 << 13
@@ -256,8 +264,9 @@ def benchmark_leaks(
     items = running_totals(items, ["item_id", "text"], {"chars": "length(text) + 1"}).selectExpr(
         "item_id", "text", f"(chars - length(text) - 1) DIV {block_chars} AS block"
     )
-    blocks = [row.block for row in items.select("block").distinct().collect()] or [0]
-    return union_all([_search_block(texts, items.where(F.col("block") == block), rule) for block in blocks])
+    scan = F.expr(f"block DIV {BLOCKS_PER_SCAN}")
+    scans = [number for (number,) in items.select(scan).distinct().collect()] or [0]
+    return union_all([_scan(texts, items.where(scan == number), rule) for number in scans])
 
 
 def contamination_report(
@@ -288,20 +297,26 @@ def drop_contaminated(
     return drop_documents(docs, lookup_side(leaking), id_col, text_col)
 
 
-def _search_block(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    block = texts.sparkSession.sparkContext.broadcast(items.toArrow())
+def _scan(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """One pass over the texts. A task holds some of them while it indexes and seeks one block after the other."""
+    listed = items.toArrow()
+    blocks = texts.sparkSession.sparkContext.broadcast(
+        [listed.filter(pc.equal(listed["block"], number)) for number in listed["block"].unique()]
+    )
+    held_bytes = _HELD_BYTES if len(blocks.value) > 1 else 0
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = LeakFinder(block.value["text"].to_pylist(), rule)
-        for batch in batches:
-            for first, chunk in chunks(batch["text"], _CHUNK_BYTES):
-                if leaks := finder.leaks(chunk.to_pylist()):
-                    leaks = leaks.set_column(0, "doc_id", batch["doc_id"].slice(first).take(leaks["text"]))
-                    yield from leaks.set_column(1, "item_id", block.value["item_id"].take(leaks["item"])).to_batches()
+        finder_of = lru_cache(1)(lambda number: LeakFinder(blocks.value[number]["text"].to_pylist(), rule))
+        for held in gathered(batches, held_bytes):
+            for (number, block), batch in product(enumerate(blocks.value), held):
+                for first, chunk in chunks(batch["text"], _CHUNK_BYTES):
+                    if leaks := finder_of(number).leaks(chunk.to_pylist()):
+                        leaks = leaks.set_column(0, "doc_id", batch["doc_id"].slice(first).take(leaks["text"]))
+                        yield from leaks.set_column(1, "item_id", block["item_id"].take(leaks["item"])).to_batches()
 
     measures = StructType.fromDDL("start long, end long, edits long, coverage double")
     found = materialize(
         texts.mapInArrow(search, StructType([texts.schema["doc_id"], items.schema["item_id"], *measures]))
     )
-    block.destroy()
+    blocks.destroy()
     return found
