@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from tests.llm.support import database, documents, odd_texts, prose, with_clashing_columns
 from tests.support.tables import bag, physical_plan
 from unitledger.llm import queries
@@ -44,6 +46,18 @@ def test_the_directory_doubles_only_around_a_hot_text_which_overflows_into_pages
     assert max(bag(index.entries.select("bucket", "page")).values()) < 100
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_hot_text_under_one_id_is_spread_over_pages_and_kept_once(spark, tmp_path, doc_id):
+    docs = spark.range(0, 9600, numPartitions=24).selectExpr(f"bigint({doc_id or 'NULL'}) AS doc_id", "'a b' AS text")
+    index = build_index(docs, str(tmp_path), bucket_bytes=6000)
+
+    assert max(bag(index.entries.select("bucket", "page")).values()) <= 1200
+    assert bag(index.copies().select("keep_id", "group_size", "kept")) == {
+        (doc_id, 9600, True): 1,
+        (doc_id, 9600, False): 9599,
+    }
+
+
 def test_new_documents_are_looked_up_in_an_index_that_an_earlier_job_wrote(spark, tmp_path):
     indexed = documents(spark, [None, "a b", "a\tb", *map(prose, range(20))], [None, *range(1, 23)])
     build_index(indexed, str(tmp_path), hash_bits=2)

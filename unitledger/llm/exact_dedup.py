@@ -127,11 +127,15 @@ def _hashed_texts(docs: DataFrame, id_col: str, text_col: str, hash_bits: int) -
 
 
 def _placed(texts: DataFrame, directory: DataFrame, unused_bits: int) -> DataFrame:
-    """Add the bucket that the directory gives each text, and its page within it."""
+    """Add the bucket that the directory gives each text, and its page within it.
+
+    The input partition helps to choose the page, which spreads copies under null or repeated ids too. Unlike a
+    random number or a row's place, it is the same when a task is run again.
+    """
     return (
         texts.withColumn("slot", F.shiftright("key_hash", unused_bits))
         .join(F.broadcast(directory), "slot", "left")
-        .withColumn("page", F.pmod(F.xxhash64("doc_id"), F.col("pages")))
+        .withColumn("page", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.col("pages")))
     )
 
 
