@@ -1,3 +1,4 @@
+from collections import Counter
 from math import log, prod
 from statistics import mean
 from zlib import crc32
@@ -49,6 +50,31 @@ def test_forward_and_backward_sums_equal_listing_all_segmentations(trie):
     np.testing.assert_allclose(expected, uses, rtol=1e-4)
 
 
+def test_the_query_equals_learning_and_scoring_by_listed_segmentations(spark, trie, tmp_path):
+    languages, numbers = sorted(SYLLABLES), {piece: number for number, piece in enumerate(trie.pieces)}
+    # Texts of one short word, every seventh mislabelled on purpose, so that posteriors stay away from 1.
+    docs = [(n, prose(n, 1, languages[n % 3])[:4], languages[(n + (n % 7 == 0)) % 3]) for n in range(150)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    ways = {text: segmentations(f" {text}".encode(), numbers) for _, text, _ in docs}
+    training = [(text, languages.index(lang)) for n, text, lang in docs if crc32(str(n).encode()) % 5]
+    uses = np.zeros((len(numbers), len(languages)))
+    for _ in range(4):
+        chances = 0.999 * uses / np.maximum(uses.sum(axis=0), 1) + 0.001 / len(numbers)
+        uses = np.zeros_like(uses)
+        for text, language in training:
+            weights = [prod(chances[way, language]) for way in ways[text]]
+            for way, weight in zip(ways[text], weights):
+                np.add.at(uses[:, language], way, weight / sum(weights))
+    priors = [count for _, count in sorted(Counter(language for _, language in training).items())]
+    joint = np.array([priors * sum(prod(chances[way]) for way in ways[text]) for _, text, _ in docs])
+
+    rows = queries.language_id(spark, str(tmp_path)).orderBy("doc_id").collect()
+
+    assert [row.lang_pred for row in rows] == [languages[best] for best in joint.argmax(axis=1)]
+    assert [row.score for row in rows] == pytest.approx(joint.max(axis=1) / joint.sum(axis=1), abs=1e-4)
+    assert min(row.score for row in rows) < 0.9
+
+
 def test_the_query_is_right_on_held_out_documents(spark, sample_dir):
     truth = dict(database(sample_dir, "documents").execute("SELECT doc_id, lang FROM documents").fetchall())
     rows = queries.language_id(spark, sample_dir).collect()

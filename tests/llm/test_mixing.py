@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import odd_texts, with_clashing_columns
 from tests.support.tables import bag
-from unitledger.llm import settings
+from unitledger.llm import queries, settings
 from unitledger.llm.corpus import read_table
 from unitledger.llm.mixing import Recipe, mix_sources
 
@@ -65,6 +65,35 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, sample_dir):
     assert by_domain == pytest.approx({"web": 0.5 * total, "news": 0.3 * total, "books": 0.2 * total}, abs=1)
 
 
+def budgets_by_refilling(supply: dict[tuple, int], budget: float, weights: tuple, depth: int = 0) -> dict[tuple, float]:
+    """Children that cannot take their share get all they have, and the others share the rest anew."""
+    if depth == len(weights):
+        return dict.fromkeys(supply, budget)
+    subtrees = defaultdict(Counter)
+    for leaf, tokens in supply.items():
+        subtrees[leaf[depth]][leaf] = tokens
+    hungry, given = {name: weights[depth].get(name, 1) for name in subtrees}, {}
+    while hungry:
+        rate = (budget - sum(given.values())) / sum(hungry.values())
+        short = {name: subtrees[name].total() for name in hungry if subtrees[name].total() < rate * hungry[name]}
+        given |= short or {name: rate * weight for name, weight in hungry.items()}
+        hungry = {name: weight for name, weight in hungry.items() if name not in given}
+    below = (budgets_by_refilling(subtrees[name], share, weights, depth + 1) for name, share in given.items())
+    return {leaf: tokens for budgets in below for leaf, tokens in budgets.items()}
+
+
+def test_the_query_takes_from_each_leaf_what_refilling_gives_it(spark, sample_dir):
+    recipe, supply, taken = settings.RECIPE, Counter(), Counter()
+    for text, lang, source in read_table(spark, sample_dir, "documents").select("text", "lang", "source").collect():
+        supply[recipe.domains.get(source, recipe.other_domain), lang, source] += recipe.max_epochs * len(text.split())
+    for row in queries.source_mix(spark, sample_dir).collect():
+        taken[row.domain, row.lang, row.source] += row.tokens_taken
+
+    # Each of the three levels rounds to whole tokens.
+    wanted = budgets_by_refilling(supply, supply.total() / recipe.max_epochs, recipe.weights())
+    assert taken == pytest.approx(wanted, abs=3)
+
+
 def test_odd_rows_are_mixed_and_no_document_exceeds_its_epochs(spark):
     rows = [(n, text, None, None) for n, text in enumerate(odd_texts())] + [(None, "a b", "en", "s")] * 2
     docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS))

@@ -1,5 +1,6 @@
 """All hosts and logins here are made up for the tests."""
 
+from collections import defaultdict
 from math import comb, inf
 
 import numpy as np
@@ -33,6 +34,48 @@ def test_the_query_applies_the_rules_as_stated(spark, sample_dir):
     assert {row.verdict for row in rows} == {"allow", "block"} and max(row.judged_pages for row in rows) > 0
 
 
+def posteriors_level_by_level(outcomes: dict[str, list[bool]]) -> dict[str, np.ndarray]:
+    """Alpha and beta for hosts of three labels, with each prior's strength from the spread among siblings."""
+    pooled = sum(outcomes.values(), [])
+    posteriors = {"": np.array([pooled.count(True), pooled.count(False)]) + 0.5}
+    for labels in (1, 2, 3):
+        families = defaultdict(lambda: defaultdict(list))
+        for host, pages in outcomes.items():
+            node = ".".join(host.split(".")[-labels:])
+            families[node.partition(".")[2]][node] += pages
+        excess = room = 0
+        for siblings in families.values():
+            sizes, shares = np.array([(len(pages), np.mean(pages)) for pages in siblings.values()]).T
+            share, freedom = np.average(shares, weights=sizes), len(sizes) - 1
+            excess += sizes @ (shares - share) ** 2 - freedom * share * (1 - share)
+            room += (sizes.sum() - sizes @ sizes / sizes.sum() - freedom) * share * (1 - share)
+        for parent, siblings in families.items():
+            prior = (room / excess - 1) * posteriors[parent] / posteriors[parent].sum()
+            posteriors |= {node: prior + (pages.count(True), pages.count(False)) for node, pages in siblings.items()}
+    return posteriors
+
+
+def test_the_query_blocks_the_hosts_whose_drawn_posterior_is_surely_bad(spark, tmp_path):
+    dice, outcomes = np.random.default_rng(4), {}
+    for suffix, centre in (("org", 0.15), ("info", 0.5), ("biz", 0.8)):
+        for domain, share in enumerate(dice.beta(5 * centre, 5 * (1 - centre), 4)):
+            for site, own in enumerate(dice.beta(5 * share, 5 * (1 - share), 4)):
+                outcomes[f"s{site}.d{domain}.{suffix}"] = (dice.random(dice.integers(1, 40)) < own).tolist()
+    pages = [(host, int(bad)) for host, judgements in outcomes.items() for bad in judgements]
+    rows = [(n, f"http://{host}/{n}", n, 1, toxic) for n, (host, toxic) in enumerate(pages)]
+    rows = spark.createDataFrame(rows, "page_id long, url string, doc_id long, quality int, toxic int")
+    rows.select("page_id", "url").write.parquet(f"{tmp_path}/pages.parquet")
+    rows.select("doc_id", "quality", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    posteriors = posteriors_level_by_level(outcomes)
+    bounds = {host: np.quantile(dice.beta(*posteriors[host], 200_000), 0.05) for host in outcomes}
+
+    found = queries.url_filter(spark, str(tmp_path)).orderBy("page_id").collect()
+
+    assert {row.host: row.bad_share_bound for row in found} == pytest.approx(bounds, abs=0.005)
+    assert [row.verdict == "block" for row in found] == [bounds[host] > 0.5 for host, _ in pages]
+    assert {(row.rule, row.verdict) for row in found} == {(None, "allow"), (None, "block")}
+
+
 def test_the_longest_rule_wins_on_odd_urls(spark):
     cases = {
         "https://WWW.Example.com/en/a?b=/c#d": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
