@@ -35,6 +35,25 @@ def test_a_few_ranges_cover_all_keys_and_little_else(spark, keys):
     assert len(ranges.bounds) <= MAX_RANGES and sum(high - low + 1 for low, high in ranges.bounds) == len(set(present))
 
 
+@pytest.mark.parametrize(
+    "keys",
+    [
+        [None],
+        ["", "", "it's", "back\\slash", "${x}", "{}", "Müller", "\uffff", "😀", "z" * 5000],
+        [*(f"SC{n:06d}" for n in range(500_000, 503_000)), "SC000007", "SC900000", "W1"],
+        [*("long" * 9 + str(n) for n in range(2000)), "SC1"],
+    ],
+    ids=len,
+)
+def test_ranges_of_text_cover_all_keys_and_skip_what_lies_far_from_them(spark, keys):
+    rows, far = (spark.createDataFrame([(key,) for key in some], "key string") for some in (keys, ["SC300000", "T"]))
+
+    ranges = KeyRanges.of(rows, "key")
+
+    assert bag(ranges.prune(rows.union(far), "key")) == bag((key,) for key in keys if key is not None)
+    assert len(ranges.bounds) <= MAX_RANGES
+
+
 def test_an_organized_table_takes_changes_unshuffled_and_is_read_by_partition(
     spark, settings, workspace, tangled_dir, tmp_path, monkeypatch
 ):

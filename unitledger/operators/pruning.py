@@ -20,31 +20,57 @@ MAX_RANGES = 24
 # At most this many keys, or spans of keys, come to the driver.
 _MAX_SPANS = 1024
 
+# Text keys that are too many are summed up by prefixes of at most this many bytes.
+_PREFIX_BYTES = 24
+
+Key = int | bytes
+
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """Inclusive ranges, in order, that cover the values of an integer key."""
+    """Inclusive ranges, in order, that cover the values of an integer key, or the UTF-8 bytes of a text key."""
 
-    bounds: tuple[tuple[int, int], ...]
+    bounds: tuple[tuple[Key, Key], ...]
 
     @staticmethod
     def of(rows: DataFrame, key: str) -> KeyRanges:
         """Cover the keys of ``rows``, which are read up to three times, and leave out the widest gaps between them."""
-        keys = distinct_keys(rows, f"bigint({key}) AS key")
+        is_text = rows.selectExpr(key).dtypes[0][1] == "string"
+        keys = distinct_keys(rows, f"{'binary' if is_text else 'bigint'}({key}) AS key")
         spans = [(value, value) for (value,) in keys.orderBy("key").take(_MAX_SPANS + 1)]
         if len(spans) > _MAX_SPANS:
-            width = (rows.selectExpr(f"max({key})").first()[0] - spans[0][0]) // _MAX_SPANS + 1
-            cells = keys.selectExpr("key", f"key DIV {width} AS cell")
+            if is_text:
+                cell = f"left(key, {_longest_prefix(keys)})"
+            else:
+                cell = f"key DIV {(rows.selectExpr(f'max({key})').first()[0] - spans[0][0]) // _MAX_SPANS + 1}"
+            cells = keys.selectExpr("key", f"{cell} AS cell")
             spans = sorted(summarize(cells, ["cell"], "min(key)", "max(key)").drop("cell").collect())
-        by_gap = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+        by_gap = sorted(range(1, len(spans)), key=lambda n: _place(spans[n - 1][1]) - _place(spans[n][0]))
         cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(spans)})
         return KeyRanges(tuple((spans[first][0], spans[stop - 1][1]) for first, stop in pairwise(cuts)))
 
     def prune(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` lies in a range. Without ranges, nothing is read at all."""
-        return rows.where(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in self.bounds) or "false")
+        within = (f"{key} >= {_literal(low)} AND {key} <= {_literal(high)}" for low, high in self.bounds)
+        return rows.where(" OR ".join(within) or "false")
 
 
 def looked_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in the written table ``wanted``, from a pruned scan."""
     return occurring_in(KeyRanges.of(wanted, key).prune(rows, key), wanted, key).select(rows.columns)
+
+
+def _longest_prefix(keys: DataFrame) -> int:
+    """How many leading bytes of the keys still take no more than ``_MAX_SPANS`` values."""
+    prefixes = keys.selectExpr("key", f"explode(sequence(0, {_PREFIX_BYTES})) AS bytes")
+    counted = summarize(prefixes, ["bytes"], "count(DISTINCT left(key, bytes)) AS prefixes")
+    return counted.where(f"prefixes <= {_MAX_SPANS}").selectExpr("max(bytes)").first()[0]
+
+
+def _place(key: Key) -> int:
+    """A number that rises with the key, to measure gaps by."""
+    return key if isinstance(key, int) else int.from_bytes(key[:_PREFIX_BYTES].ljust(_PREFIX_BYTES, b"\0"))
+
+
+def _literal(key: Key) -> str:
+    return f"{key}L" if isinstance(key, int) else f"string(X'{key.hex()}')"
