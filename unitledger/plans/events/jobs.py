@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from unitledger.operators.concurrency import together
 from unitledger.operators.numbering import number_rows
-from unitledger.operators.picks import where_given
+from unitledger.operators.picks import distinct_keys, where_given
 from unitledger.operators.pruning import KeyRanges
 from unitledger.plans.events import grace, registrations, settlements
 from unitledger.plans.events.registrations import EVENT_DATES
 from unitledger.sources.scratch import materialize
 from unitledger.sources.store import Table
+from unitledger.sources.tables import Tables
 from unitledger.sources.workspace import MESSAGE_STATUS, Workspace, step
 
 _EVENT_DDL = """event_id bigint, event_key string, event_type string, data_source string, hold_id bigint,
@@ -41,15 +43,15 @@ _OUTCOME_MESSAGES = """CASE outcome
 END"""
 
 
-def contract_events(ws: Workspace, holds: DataFrame, contracts: DataFrame) -> DataFrame:
+def contract_events(t: Tables, holds: DataFrame, contracts: DataFrame) -> DataFrame:
     """The events of registered ``contracts`` that were sold on an order."""
-    events = registrations.contract_events(ws.tables, holds, contracts)
+    events = registrations.contract_events(t, holds, contracts)
     return _as_events(events, "REG", "ERP", "hold_id", "order_number", "service_class", "serial_number", *EVENT_DATES)
 
 
-def converted_contract_events(ws: Workspace, holds: DataFrame, contracts: DataFrame) -> DataFrame:
+def converted_contract_events(t: Tables, holds: DataFrame, contracts: DataFrame) -> DataFrame:
     """The events of registered ``contracts`` from before the order history."""
-    events = registrations.converted_contract_events(ws.tables, holds, contracts)
+    events = registrations.converted_contract_events(t, holds, contracts)
     return _as_events(events, "REG", "HISTORY", "hold_id", "record_id")
 
 
@@ -97,9 +99,7 @@ def stage_registrations(
     ws: Workspace, order_number: int | None = None, contract_number: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """Stage the new events of registered contracts that were sold on an order, and return them."""
-    holds = where_given(ws.source.release_holds, order_number=order_number, contract_number=contract_number)
-    contracts = registrations.registered_contracts(ws.source.inbound_feed, cutoff)
-    return _stage(ws, contract_events(ws, holds, contracts))
+    return _stage(ws, contract_events, cutoff, order_number=order_number, contract_number=contract_number)
 
 
 @step
@@ -107,9 +107,7 @@ def stage_converted_registrations(
     ws: Workspace, contract_number: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """Stage the new events of registered contracts from before the order history, and return them."""
-    holds = where_given(ws.source.release_holds, contract_number=contract_number)
-    contracts = registrations.registered_contracts(ws.source.inbound_feed, cutoff)
-    return _stage(ws, converted_contract_events(ws, holds, contracts))
+    return _stage(ws, converted_contract_events, cutoff, contract_number=contract_number)
 
 
 @step
@@ -199,5 +197,11 @@ def _as_events(rows: DataFrame, event_type: str, data_source: str | None, *ident
     )
 
 
-def _stage(ws: Workspace, events: DataFrame) -> DataFrame:
+def _stage(ws: Workspace, plan: Callable[..., DataFrame], cutoff: date | None, **wanted: object) -> DataFrame:
+    """Stage the new events of a ``plan``. A run for some orders or contracts reads only around their holds."""
+    t, holds = ws.tables, where_given(ws.source.release_holds, **wanted)
+    if any(value is not None for value in wanted.values()):
+        holds = materialize(holds)
+        t = t.for_contracts(holds)
+    events = plan(t, holds, registrations.registered_contracts(t.inbound_feed, cutoff))
     return ws.append(STAGED_EVENTS, events.join(ws.read(STAGED_EVENTS), "event_key", "left_anti"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from unitledger.operators.joins import occurring_in
+from unitledger.operators.joins import join_hot, occurring_in
+from unitledger.operators.picks import distinct_keys
 from unitledger.operators.pruning import KeyRanges, looked_up
 from unitledger.session import configure
 from unitledger.sources import filesystem
@@ -111,7 +112,8 @@ class Tables:
         narrowed = copy(self)
         narrowed.order_lines = materialize(occurring_in(self.order_lines, rows, key))
         service_lines = narrowed.order_lines.selectExpr("line_id AS service_line_id")
-        narrowed.install_base = self.install_base.join(service_lines, "service_line_id", "left_semi")
+        covers = self.focus.line_ranges.prune(self.install_base, "service_line_id") if self.focus else self.install_base
+        narrowed.install_base = covers.join(service_lines, "service_line_id", "left_semi")
         return narrowed
 
     def for_orders(self, orders: DataFrame) -> Tables:
@@ -131,6 +133,28 @@ class Tables:
         narrowed.inbound_feed = order_ranges.prune(self.inbound_feed, "order_number")
         return narrowed
 
+    def for_contracts(self, contracts: DataFrame) -> Tables:
+        """The input for releasing just the contracts in a written table, read from pruned scans.
+
+        Their covers are fetched here, once. These name the service lines, whose unit rows show that they were
+        extracted. A line's service class depends on its whole order and on its covers under other contracts too.
+        """
+        ranges = KeyRanges.of(contracts, "contract_number")
+        narrowed = copy(self)
+        narrowed.release_holds = ranges.prune(self.release_holds, "contract_number")
+        narrowed.inbound_feed = ranges.prune(self.inbound_feed, "contract_number")
+        near = ranges.prune(self.install_base, "contract_number")
+        covers = materialize(occurring_in(near, contracts, "contract_number"))
+        service_lines = covers.selectExpr("service_line_id AS line_id")
+        line_ranges = KeyRanges.of(service_lines, "line_id")
+        of_lines = line_ranges.prune(self.install_base, "service_line_id")
+        others = join_hot(of_lines, distinct_keys(contracts, "contract_number"), ["contract_number"], "left_anti")
+        narrowed.install_base = covers.unionByName(others)
+        narrowed.order_units = line_ranges.prune(self.order_units, "line_id")
+        sold = occurring_in(line_ranges.prune(self.order_lines, "line_id"), service_lines, "line_id")
+        narrowed.order_lines = KeyRanges.of(sold, "order_number").prune(self.order_lines, "order_number")
+        return narrowed
+
     def small(self, master_rows: DataFrame) -> DataFrame:
         """Broadcast rows that derive from master data alone, unless that is too large or unmeasured."""
         return F.broadcast(master_rows) if self.masters_are_small else master_rows

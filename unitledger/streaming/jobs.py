@@ -5,6 +5,9 @@ revenue, so no key is ever forgotten. Their tables end up the same however the i
 into micro-batches, in whatever order it arrives, and however often they are restarted.
 ``release_matches`` waits for holds that arrive after their message; the other two release streams match against
 the holds known at the time. All write to the batch job's release table, and may take turns with it in any order.
+
+The keys of a micro-batch prune its scans of holds, covers, order lines and unit rows, so its cost follows what has
+arrived and not the length of the history.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from unitledger.operators.picks import summarize
+from unitledger.operators.pruning import KeyRanges, looked_up
 from unitledger.plans.events import grace, registrations
 from unitledger.plans.orders import jobs as orders
 from unitledger.plans.pos import jobs as pos
@@ -47,7 +51,7 @@ def release_registrations(ws: Workspace, arrivals: Arrivals, cutoff: date | None
     """Append the events of each contract to the release table when its first successful registration arrives."""
 
     def release(new_contracts: DataFrame) -> None:
-        releases.release_contracts(ws, ws.source.release_holds, materialize(new_contracts))
+        releases.release_contracts(ws, materialize(new_contracts))
 
     first_registrations = registrations.registered_contracts(read_arrivals(ws, arrivals, "inbound_feed"), cutoff)
     return start_stream(ws, arrivals, "registrations", first_registrations, release)
@@ -57,7 +61,9 @@ def release_receipts(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
     """Keep one event per cash receipt in the release table, from the application that was received first."""
 
     def release(messages: DataFrame) -> None:
-        releases.release_applications(ws, messages, ws.source.release_holds)
+        messages = materialize(messages)
+        holds = KeyRanges.of(messages, "invoice_id").prune(ws.source.release_holds, "invoice_id")
+        releases.release_applications(ws, messages, holds)
 
     receipts = read_arrivals(ws, arrivals, "inbound_feed").where(releases.IS_APPLICATION)
     return start_stream(ws, arrivals, "receipts", receipts, release)
@@ -101,8 +107,11 @@ def consume_order_queue(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
     """Validate and explode queue entries as they arrive, and record what became of each."""
 
     def extract(arrived: DataFrame) -> None:
-        validated = orders.validate_lines(ws, ws.tables.queue.join(arrived, "line_id", "left_semi"))
-        units = orders.explode_lines(ws, validated).selectExpr("parent_line_id AS line_id", "batch_no", "ext_price")
+        lines = looked_up(ws.source.queue.select("line_id", "order_number"), materialize(arrived), "line_id")
+        lines = materialize(lines)
+        with ws.focused(lines):
+            validated = orders.validate_lines(ws, ws.tables.queue.join(lines, "line_id", "left_semi"))
+            units = orders.explode_lines(ws, validated).selectExpr("parent_line_id AS line_id", "batch_no", "ext_price")
         both = validated.select("line_id", "queue_flag").unionByName(units, allowMissingColumns=True)
         outcome = """CASE
             WHEN bool_or(queue_flag = 'E') THEN 'FAILED'

@@ -55,16 +55,18 @@ def release_matched(ws: Workspace, batch: DataFrame) -> None:
     registered, cash_holds = (batch.where(f"event_type = '{kind}'") for kind in ("REG", "CASH"))
     applied = batch.where(IS_APPLICATION)
     if not registered.isEmpty():
-        release_contracts(ws, registered, distinct_keys(registered, "contract_number"))
+        release_contracts(ws, distinct_keys(registered, "contract_number"), registered)
     if not cash_holds.isEmpty():
         _note_first_holds(ws, cash_holds)
     if not applied.isEmpty():
         release_applications(ws, applied, ws.read(FIRST_CASH_HOLDS, KeyRanges.of(applied, "invoice_id")))
 
 
-def release_contracts(ws: Workspace, holds: DataFrame, contracts: DataFrame) -> None:
-    """Release what ``holds`` wait for on the registered ``contracts``."""
-    parts = (plan(ws, holds, contracts) for plan in (events.contract_events, events.converted_contract_events))
+def release_contracts(ws: Workspace, contracts: DataFrame, holds: DataFrame | None = None) -> None:
+    """Release what ``holds``, by default all known ones, wait for on a written table of registered ``contracts``."""
+    t = ws.tables.for_contracts(contracts)
+    holds = t.release_holds if holds is None else holds
+    parts = (plan(t, holds, contracts) for plan in (events.contract_events, events.converted_contract_events))
     events.release(ws, union_all(parts), "STREAM")
 
 
