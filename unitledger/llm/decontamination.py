@@ -42,6 +42,7 @@ _HELD_BYTES = 64 << 20
 _CHUNK_BYTES = 1 << 20
 _HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 1 << 13
+_ROWS_AT_ONCE = 16
 _BAND_STEP = 16
 _BLANK, _GAP = ord(" "), 0
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -176,25 +177,32 @@ class _PassageIndex:
         return bands[meets], passages[meets]
 
     def _align(self, text: np.ndarray, bands: np.ndarray, passages: np.ndarray) -> np.ndarray:
-        """Align each whole passage with any stretch of text in its band, and keep those within their budget."""
-        start, length = self.start[passages], self.length[passages]
+        """Align each whole passage with any stretch of text in its band, and keep those within their budget.
+
+        The lowest cost in a band never falls from row to row, so an alignment ends once that exceeds the budget.
+        """
         diagonals = _BAND_STEP + self.overlap
-        corner = bands * _BAND_STEP + start
-        # Both ends of the array wrap around into a gap.
-        window = text[(corner + np.arange(self.longest + diagonals)[:, None]).clip(-1, len(text) - 1)]
+        corner = bands * _BAND_STEP + self.start[passages]
         cost = np.zeros((diagonals, len(bands)), np.min_scalar_type(self.longest + diagonals))
         # Runs of insertions are built up by doubling, as far as any budget allows.
         insertions = [1 << power for power in range(int(self.overlap).bit_length())]
-        shortest = length.min()
-        for row in range(length.max()):
-            step = cost + (window[row : row + diagonals] != self.codes.take(start + row, mode="clip"))
-            np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
-            for run in insertions:
-                np.minimum(step[run:], step[:-run] + run, out=step[run:])
-            cost = step if row < shortest else np.where(row < length, step, cost)
+        for done in range(0, self.longest, _ROWS_AT_ONCE):
+            start, left = self.start[passages] + done, self.length[passages] - done
+            # Both ends of the array wrap around into a gap.
+            window = text[(corner + done + np.arange(_ROWS_AT_ONCE + diagonals)[:, None]).clip(-1, len(text) - 1)]
+            shortest = left.min(initial=_ROWS_AT_ONCE)
+            for row in range(min(left.max(initial=0), _ROWS_AT_ONCE)):
+                differs = window[row : row + diagonals] != self.codes.take(start + row, mode="clip")
+                step = cost + differs.view(np.uint8)
+                np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
+                for run in insertions:
+                    np.minimum(step[run:], step[:-run] + run, out=step[run:])
+                cost = step if row < shortest else np.where(row < left, step, cost)
+            within = cost.min(axis=0) <= self.budget[passages]
+            cost, corner, passages = cost.compress(within, axis=1), corner[within], passages[within]
         begin, edits = corner + cost.argmin(axis=0), cost.min(axis=0)
-        rows = np.column_stack([self.item[passages], start, self.copies[passages], begin, begin + length, edits])
-        return rows[edits <= self.budget[passages]]
+        item, start, copies, length = (values[passages] for values in (self.item, self.start, self.copies, self.length))
+        return np.column_stack([item, start, copies, begin, begin + length, edits])
 
 
 class LeakFinder:
