@@ -107,6 +107,24 @@ def with_region(lines: DataFrame, t: Tables) -> DataFrame:
     return lines.join(regions, "bill_country", "left")
 
 
+@attribute("general_grace_days", needs=(with_region,))
+def with_country_grace(lines: DataFrame, t: Tables) -> DataFrame:
+    """The bill-to country's further grace periods, beside the ``country_grace_days`` of stand-alone services.
+
+    ``general_grace_days`` is the period for any sale there: ``attribute1`` of the live REGION row, if that is a whole
+    number. ``listed_grace_days`` is the service period as set up, even where the row is not live.
+    """
+    whole_number = "try_cast(regexp_extract(attribute1, r'^ *([+-]?[0-9]+) *\\z') AS int)"
+    periods = masters.lookup(
+        t,
+        "REGION",
+        "lookup_code AS bill_country",
+        f"IF({masters.is_live(t)}, {whole_number}, NULL) AS general_grace_days",
+        "number1 AS listed_grace_days",
+    )
+    return lines.join(periods, "bill_country", "left")
+
+
 @attribute("payment_days", needs=(with_bill_site,))
 def with_payment_terms(lines: DataFrame, t: Tables) -> DataFrame:
     """Days until payment is due, 0 if unknown, and whether the customer must pay in advance."""

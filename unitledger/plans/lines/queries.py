@@ -12,6 +12,7 @@ from unitledger.plans.lines.costing import with_cost
 from unitledger.plans.lines.enriched import enriched_lines
 from unitledger.plans.lines.ledger import LEDGER_ACCOUNTS, with_ledger_accounts
 from unitledger.plans.lines.parties import (
+    with_country_grace,
     with_customer,
     with_end_customer,
     with_payment_terms,
@@ -83,6 +84,13 @@ def line_grace_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir, with_grace_days).select("line_id", "grace_days")
 
 
+def line_country_grace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grace periods of each line's bill-to country: for any sale, for services, and as set up even if not live."""
+    return _lines(spark, data_dir, with_country_grace).select(
+        "line_id", "bill_country", "general_grace_days", "country_grace_days", "listed_grace_days"
+    )
+
+
 def line_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's order class, whether it goes through the channel and whether it is tracked by unit."""
     return _lines(spark, data_dir, with_unit_tracking).select(
