@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.history import write_history
 from tests.support.tables import write_tables
 from tests.support.tangled import tangled_tables
 from unitledger import Tables, Workspace
@@ -40,6 +41,11 @@ def tangled_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("tangled"), **tangled_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def history_dir(tangled_dir, tmp_path_factory) -> str:
+    return write_history(tmp_path_factory.mktemp("history"), tangled_dir)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     """Opens the same store anew on every call, as a restarted job would."""

@@ -1,61 +1,18 @@
 """A micro-batch, or an event run for one order, reads a small share of a long history and still misses nothing."""
 
 from datetime import date, datetime
-from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
+from tests.support.history import HISTORY, overread
 from tests.support.reads import recorded
-from tests.support.tables import arrow_schema, bag, connect, expected, write_tables
+from tests.support.tables import bag, connect, expected, write_tables
 from unitledger.plans.events.jobs import RELEASE_EVENTS, stage_registrations
 from unitledger.plans.events.registrations import DEFAULT_CUTOFF
-from unitledger.sources.schemas import SCHEMAS
 from unitledger.statements import statement
 from unitledger.streaming import jobs
 from unitledger.streaming.runner import Arrivals
 
-HISTORY = 100_000
-
-
-def settled_sale(n: int) -> dict[str, dict]:
-    """The rows of an old sale that no arriving message or line concerns, made up for the test."""
-    line, contract = {"line_id": n, "order_number": n, "item_id": 1}, {"contract_number": f"!{-n}"}
-    return {
-        "order_lines": {**line, "top_model_line_id": n, "line_category": "ORDER", "queue_flag": "P"},
-        "order_units": {**line, **contract, "unit_row_id": n, "batch_id": n, "parent_flag": "Y"},
-        "release_holds": {
-            **contract,
-            "hold_id": n,
-            "invoice_id": n,
-            "order_number": n,
-            "data_source": "ERP",
-            "event_type": ("REG", "CASH")[n % 2],
-        },
-        "install_base": {
-            **contract,
-            "record_id": n,
-            "service_line_id": n,
-            "service_item_id": 1,
-            "cover_status": "ACTIVE",
-            "registered_text": "01-JAN-20",
-        },
-        "stock_moves": {"move_id": n, "line_id": n, "source_code": "ORDER ENTRY", "moved_at": datetime(2020, 1, 1)},
-    }
-
-
-@pytest.fixture(scope="module")
-def history_dir(tangled_dir, tmp_path_factory) -> str:
-    """The tangled tables, each behind a row group of old sales."""
-    folder, sales = tmp_path_factory.mktemp("history"), [settled_sale(n) for n in range(-2 * HISTORY, -HISTORY)]
-    for name in SCHEMAS:
-        with pq.ParquetWriter(folder / f"{name}.parquet", arrow_schema(name)) as writer:
-            if name in sales[0]:
-                writer.write_table(pa.Table.from_pylist([sale[name] for sale in sales], arrow_schema(name)))
-            writer.write_table(pq.read_table(Path(tangled_dir, f"{name}.parquet")))
-    return str(folder)
-
 
 @pytest.mark.parametrize(
     ("name", "start", "joined"),
@@ -77,7 +34,7 @@ def test_a_release_stream_skips_the_history(name, start, joined, spark, workspac
     db = connect(history_dir)
     wanted = db.sql(statement(name))
     assert bag(ws.read(RELEASE_EVENTS).select(wanted.columns)) == bag(wanted.fetchall()) != {}
-    assert {table: reads.rows(table) for table in joined if not 0 < reads.rows(table) < HISTORY / 5} == {}
+    assert overread(reads, joined) == {}
 
 
 def test_the_queue_stream_skips_the_history(spark, workspace, history_dir, tangled_dir, tmp_path):
@@ -87,7 +44,7 @@ def test_the_queue_stream_skips_the_history(spark, workspace, history_dir, tangl
 
     assert bag(ws.read(jobs.QUEUE_OUTCOMES)) == expected(tangled_dir, "order_queue_stream")
     joined = ["order_lines", "stock_moves", "install_base"]
-    assert {table: reads.rows(table) for table in joined if not 0 < reads.rows(table) < HISTORY / 5} == {}
+    assert overread(reads, joined) == {}
     # A new store reads the unit ids once, to learn the highest.
     assert reads.rows("order_units") < 1.2 * HISTORY
 
@@ -104,7 +61,7 @@ def test_an_event_run_for_one_order_skips_the_history(spark, workspace, history_
     own = sold.filter(f"hold_id IN (SELECT hold_id FROM release_holds WHERE order_number = {order_number})")
     assert bag(staged.select(sold.columns)) == bag(own.fetchall()) != {}
     joined = ["release_holds", "install_base", "order_lines", "order_units"]
-    assert {table: reads.rows(table) for table in joined if not 0 < reads.rows(table) < HISTORY / 5} == {}
+    assert overread(reads, joined) == {}
 
 
 def test_a_run_for_one_contract_sees_the_period_that_another_contract_gives_its_line(workspace, tmp_path):

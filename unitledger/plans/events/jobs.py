@@ -12,7 +12,7 @@ from unitledger.operators.concurrency import together
 from unitledger.operators.numbering import number_rows
 from unitledger.operators.picks import distinct_keys, where_given
 from unitledger.operators.pruning import KeyRanges
-from unitledger.plans.events import grace, registrations, settlements
+from unitledger.plans.events import grace, registrations, scopes, settlements
 from unitledger.plans.events.registrations import EVENT_DATES
 from unitledger.sources.scratch import materialize
 from unitledger.sources.store import Table
@@ -122,28 +122,32 @@ def release_staged(ws: Workspace) -> DataFrame:
 @step
 def release_cash(ws: Workspace, order_number: int | None = None) -> DataFrame:
     """Release the receipts that were never released before, and return their events."""
-    events = where_given(settlements.cash_events(ws.tables, ws.source.release_holds), order_number=order_number)
+    t = scopes.for_cash(ws.tables, order_number)
+    events = where_given(settlements.cash_events(t, t.release_holds), order_number=order_number)
     return release(ws, receipt_events(events))
 
 
 @step
 def release_deliveries(ws: Workspace, order_number: int | None = None) -> DataFrame:
     """Release the revenue held for lines that have since closed, and return the new events."""
-    events = where_given(settlements.delivery_events(ws.tables, ws.source.release_holds), order_number=order_number)
+    t = scopes.for_deliveries(ws.tables, order_number)
+    events = settlements.delivery_events(t, t.release_holds)
     return release(ws, _as_events(events, "DEL", None, "hold_id"))
 
 
 @step
 def release_licenses(ws: Workspace, order_number: int | None = None) -> DataFrame:
     """Release software revenue for registered licences, and return the new events."""
-    events = registrations.license_events(ws.tables, where_given(ws.source.release_holds, order_number=order_number))
+    t = scopes.for_licenses(ws.tables, order_number)
+    events = registrations.license_events(t, t.release_holds)
     return release(ws, _as_events(events, "REG", "ERP", "hold_id", "line_id", "registration_date", "rule_start"))
 
 
 @step
 def release_by_serial(ws: Workspace, order_number: int | None = None) -> DataFrame:
     """Release support revenue by order line and serial instead of by contract, and return the new events."""
-    events = registrations.serial_events(ws.tables, where_given(ws.source.release_holds, order_number=order_number))
+    t = scopes.for_serials(ws.tables, order_number)
+    events = registrations.serial_events(t, t.release_holds)
     return release(ws, _as_events(events, "REG", "ERP", "hold_id", "contract_number", *EVENT_DATES))
 
 
@@ -155,7 +159,8 @@ def apply_auto_starts(ws: Workspace, contract_number: str | None = None) -> Data
     """
     t = ws.tables
     pending = where_given(grace.pending_updates(t.auto_start_messages), contract_number=contract_number)
-    outcomes = ws.save(grace.update_outcomes(t, pending))
+    covers = where_given(t.install_base, contract_number=contract_number)
+    outcomes = ws.save(grace.update_outcomes(t.replacing(install_base=covers), pending))
     ws.append(GRACE_CHANGES, outcomes.where("outcome = 'CHANGED'").selectExpr("*", "'N' AS processed_flag"))
     verdicts = outcomes.selectExpr("contract_number", "process_flag AS status", f"{_OUTCOME_MESSAGES} AS message")
     messages = pending.select("message_id", "contract_number").distinct()
@@ -170,7 +175,7 @@ def send_grace_changes(ws: Workspace) -> DataFrame:
     A change without grace days goes out too, but is marked E so that somebody looks at it.
     """
     waiting = ws.read(GRACE_CHANGES).where("processed_flag = 'N'").select("contract_number", "grace_days", "message_id")
-    sent = ws.append(GRACE_OUTBOX, grace.with_sales_order(waiting, ws.tables))
+    sent = ws.append(GRACE_OUTBOX, grace.with_sales_order(waiting, scopes.for_grace_changes(ws.tables, waiting)))
     marks = sent.selectExpr(
         "message_id",
         "IF(grace_days IS NULL, 'E', 'P') AS processed_flag",

@@ -103,6 +103,12 @@ class Tables:
         """The same tables, including files that have arrived since they were first used."""
         return Tables(self.spark, self.open_table, self.run_date, self.masters_are_small)
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same input with some of its tables exchanged."""
+        changed = copy(self)
+        vars(changed).update(tables)
+        return changed
+
     def around(self, rows: DataFrame, key: str = "order_number") -> Tables:
         """The same tables with only the order lines that share their ``key`` with one of ``rows``, and their covers.
 
