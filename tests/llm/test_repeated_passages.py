@@ -114,6 +114,14 @@ def test_cleaned_texts_lose_the_characters_that_a_cut_splits(spark):
     assert bag(cleaned) == bag(enumerate(["eins  zwei", "drei  vier", "untouched �", None]))
 
 
+def test_cleaning_keeps_a_texts_own_replacement_characters_and_drops_split_wide_ones(spark):
+    texts = ["�a�--shared--�b�", "c--shared--d", "e😀==common==😀f", "g🙀==common==😁h"]
+
+    cleaned = remove_repeats(documents(spark, texts), min_bytes=10)
+
+    assert bag(cleaned) == bag(enumerate(["�a��b�", "cd", "ef", "gh"]))
+
+
 def test_the_query_equals_its_statement(spark, data_root):
     folder = str(data_root / "sf0.001")
     stated = database(folder, "documents").execute(statements.REPEATED_PASSAGES).fetchall()

@@ -29,6 +29,9 @@ from unitledger.sources import scratch
 
 MIN_BYTES = 200
 
+# The end of a UTF-8 character at the start of some bytes, or the beginning of one at their end.
+_SPLIT_CHARACTER = r"^[\x80-\xBF]+|([\xC2-\xF4]|[\xE0-\xF4][\x80-\xBF]|[\xF0-\xF4][\x80-\xBF]{2})\z"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,7 +54,7 @@ def remove_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with the spans of ``with_repeats`` cut out of their texts. A character that a cut splits goes whole."""
-    whole = F.transform(_gaps(), lambda gap: F.btrim(F.make_valid_utf8(gap), F.lit("�")))
+    whole = F.transform(_gaps(), _whole_characters)
     text = F.when(F.size("spans") > 0, F.array_join(whole, "")).otherwise(F.col("row")[text_col])
     rows = _with_spans(docs, min_bytes, id_col, text_col, {})
     return unboxed(rows.withColumn("row", F.col("row").withField(f"`{text_col}`", text)))
@@ -114,6 +117,12 @@ def _gaps() -> Column:
         (start, stop) -> string(substr(bytes, start + 1, stop - start)))""")
 
 
+def _whole_characters(gap: Column) -> Column:
+    """Works on the bytes, so that a replacement character of the text itself is not taken for the trace of a cut."""
+    trimmed = F.regexp_replace(F.decode(gap.cast("binary"), "ISO-8859-1"), _SPLIT_CHARACTER, "")
+    return F.encode(trimmed, "ISO-8859-1").cast("string")
+
+
 def _list_minimizers(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tags, rows = batch["tag"].to_numpy(), np.arange(len(batch))
