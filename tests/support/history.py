@@ -19,7 +19,25 @@ def settled_sale(n: int) -> dict[str, dict]:
     """The rows of an old sale that no arriving message or line concerns, made up for the test."""
     line, contract = {"line_id": n, "order_number": n, "item_id": 1}, {"contract_number": f"!{-n}"}
     return {
-        "order_lines": {**line, "top_model_line_id": n, "line_category": "ORDER", "queue_flag": "P"},
+        "order_lines": {
+            **line,
+            "top_model_line_id": n,
+            "line_category": "ORDER",
+            "line_kind": "MODEL",
+            "ordered_item": "OLD",
+            "status": "CLOSED",
+            "queue_flag": "P",
+            "invoice_flag": "P",
+        },
+        "invoice_lines": {
+            "invoice_line_id": n,
+            "invoice_id": n,
+            "order_line_id": n,
+            "item_id": 1,
+            "trx_class": "INV",
+            "origin": "ORDER ENTRY",
+            "line_type": "LINE",
+        },
         "order_units": {**line, **contract, "unit_row_id": n, "batch_id": n, "parent_flag": "Y"},
         "release_holds": {
             **contract,
@@ -37,11 +55,22 @@ def settled_sale(n: int) -> dict[str, dict]:
             "service_item_id": 1,
             "sold_line_id": n,
             "license_number": f"L{-n}",
+            "item_id": n,
+            "serial_number": f"!{-n}",
+            "contract_status": "ACTIVE",
             "cover_status": "ACTIVE",
             "registered_text": "01-JAN-20",
         },
         "inbound_feed": {"message_id": n, "kind": "CASH", "status": "APP", "receipt_id": n, "invoice_id": n - n % 2},
-        "stock_moves": {"move_id": n, "line_id": n, "source_code": "ORDER ENTRY", "moved_at": datetime(2020, 1, 1)},
+        "stock_moves": {
+            **line,
+            "move_id": n,
+            "source_code": ("ORDER ENTRY", "RMA")[n % 2],
+            "moved_at": datetime(2020, 1, 1),
+            "warehouse": "OLD",
+            "from_serial": f"!{-n}",
+            "to_serial": f"!{-n}",
+        },
     }
 
 

@@ -49,10 +49,26 @@ class KeyRanges:
         cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(spans)})
         return KeyRanges(tuple((spans[first][0], spans[stop - 1][1]) for first, stop in pairwise(cuts)))
 
-    def prune(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` lies in a range. Without ranges, nothing is read at all."""
-        within = (f"{key} >= {_literal(low)} AND {key} <= {_literal(high)}" for low, high in self.bounds)
-        return rows.where(" OR ".join(within) or "false")
+    @staticmethod
+    def spanning(rows: DataFrame, low: str, high: str) -> KeyRanges:
+        """Cover all that lies between the two columns of any row. A row whose span is empty or open covers nothing."""
+        spans = rows.where(f"{low} <= {high}")
+        starts = KeyRanges.of(spans, low).bounds
+        if not starts:
+            return KeyRanges(())
+        end = f"{'bigint' if isinstance(starts[0][0], int) else 'binary'}({high})"
+        reaches = spans.selectExpr(*[f"max({end}) FILTER (WHERE {_within(low, *ends)})" for ends in starts]).first()
+        bounds: list[tuple[Key, Key]] = []
+        for (first, _), last in zip(starts, reaches):
+            if bounds and first <= bounds[-1][1]:
+                bounds[-1] = (bounds[-1][0], max(last, bounds[-1][1]))
+            else:
+                bounds.append((first, last))
+        return KeyRanges(tuple(bounds))
+
+    def prune(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows with one of their ``keys`` in a range. Without ranges, nothing is read at all."""
+        return rows.where(" OR ".join(_within(key, *ends) for key in keys for ends in self.bounds) or "false")
 
 
 def looked_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -72,5 +88,9 @@ def _place(key: Key) -> int:
     return key if isinstance(key, int) else int.from_bytes(key[:_PREFIX_BYTES].ljust(_PREFIX_BYTES, b"\0"))
 
 
+def _within(key: str, low: Key, high: Key) -> str:
+    return f"{key} >= {_literal(low)} AND {key} <= {_literal(high)}"
+
+
 def _literal(key: Key) -> str:
     return f"{key}L" if isinstance(key, int) else f"string(X'{key.hex()}')"

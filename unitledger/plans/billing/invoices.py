@@ -103,7 +103,9 @@ def invoiced_lines(t: Tables, entries: DataFrame) -> DataFrame:
     invoiced = t.invoice_lines.where("trx_class = 'INV' AND origin = 'ORDER ENTRY' AND line_type = 'LINE'").selectExpr(
         "order_line_id AS line_id", "item_id", "invoice_line_id", "invoice_id AS billed_by"
     )
-    return summarize(invoiced.join(billable, ["line_id", "item_id"], "left_semi"), ["line_id"], *_FIRST_INVOICE_LINE)
+    billable = t.kept(billable.select("line_id", "item_id"))
+    own = t.pruned(invoiced, billable, "line_id").join(billable, ["line_id", "item_id"], "left_semi")
+    return summarize(own, ["line_id"], *_FIRST_INVOICE_LINE)
 
 
 def billed_batches(units: DataFrame, lines: DataFrame) -> DataFrame:

@@ -34,10 +34,11 @@ def with_cost_among(lines: DataFrame, t: Tables, line_ids: DataFrame, lenient: b
 
     If ``lenient``, a cost too large for its type is null instead of an error, and the caller checks ``unchecked_cost``.
     """
-    issued = t.order_lines.selectExpr(*_SHIPMENT, "top_model_line_id")
+    near = t.pruned(t.order_lines, line_ids, "line_id", "line_id", "top_model_line_id")
+    issued = near.selectExpr(*_SHIPMENT, "top_model_line_id")
     members = issued.join(line_ids.selectExpr("line_id AS top_model_line_id"), "top_model_line_id", "left_semi")
     related = materialize(issued.join(line_ids, "line_id", "left_semi").unionByName(members).distinct())
-    costs = _stock_costs(related, t.stock_moves.join(related, "line_id", "left_semi"))
+    costs = _stock_costs(related, t.pruned(t.stock_moves, related, "line_id").join(related, "line_id", "left_semi"))
     return _with_cost(lines, t, costs, "TRY_CAST" if lenient else "CAST")
 
 

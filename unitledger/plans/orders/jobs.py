@@ -153,12 +153,13 @@ def assign_licenses(ws: Workspace, order_number: int | None = None) -> DataFrame
     """
     t = ws.tables
     assigned = ws.save(serials.license_assignments(t, where_given(t.order_lines, order_number=order_number)))
-    stored = assigned.join(t.order_units.select("unit_row_id", "batch_id", "contract_number"), "unit_row_id")
+    units = t.pruned(t.order_units, assigned, "unit_row_id")
+    stored = assigned.join(units.select("unit_row_id", "batch_id", "contract_number"), "unit_row_id")
     changed = stored.where("license_number IS DISTINCT FROM contract_number").selectExpr(
         "unit_row_id", "batch_id", "license_number AS contract_number", "'N' AS sent_flag"
     )
     changed = ws.update(ORDER_UNITS, changed, ["contract_number", "sent_flag"])
-    _bill_again(ws, occurring_in(t.order_units, changed, "batch_id"))
+    _bill_again(ws, occurring_in(t.pruned(t.order_units, changed, "batch_id"), changed, "batch_id"))
     return assigned
 
 

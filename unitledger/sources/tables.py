@@ -26,6 +26,9 @@ DEFAULT_RUN_DATE = date(2025, 7, 1)
 # Master data is broadcast only while all of its files together stay below this size.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# While the order lines' files stay below this size, reading the history costs less than finding what to skip of it.
+SHORT_HISTORY_BYTES = 32 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: a Parquet file, or a folder of them."""
@@ -80,16 +83,18 @@ class Tables:
         open_table: Callable[[str], DataFrame],
         run_date: date = DEFAULT_RUN_DATE,
         masters_are_small: bool = False,
+        history_is_short: bool = False,
     ):
         self.spark = configure(spark)
         self.open_table = open_table
         self.run_date = run_date
         self.masters_are_small = masters_are_small
+        self.history_is_short = history_is_short
         self.focus: Focus | None = None
 
     @staticmethod
     def load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Tables:
-        """Open a folder of Parquet tables, and measure whether its master data may be broadcast."""
+        """Open a folder of Parquet tables, and measure its master data and its history."""
 
         def open_table(name: str) -> DataFrame:
             if name in OPTIONAL_TABLES and not filesystem.exists(spark, table_path(data_dir, name)):
@@ -97,11 +102,18 @@ class Tables:
             return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
         master_bytes = sum(filesystem.size_in_bytes(spark, table_path(data_dir, name)) for name in MASTER_TABLES)
-        return Tables(spark, open_table, run_date, masters_are_small=master_bytes <= BROADCAST_LIMIT_BYTES)
+        line_bytes = filesystem.size_in_bytes(spark, table_path(data_dir, "order_lines"))
+        return Tables(
+            spark,
+            open_table,
+            run_date,
+            masters_are_small=master_bytes <= BROADCAST_LIMIT_BYTES,
+            history_is_short=line_bytes <= SHORT_HISTORY_BYTES,
+        )
 
     def reopened(self) -> Tables:
         """The same tables, including files that have arrived since they were first used."""
-        return Tables(self.spark, self.open_table, self.run_date, self.masters_are_small)
+        return Tables(self.spark, self.open_table, self.run_date, self.masters_are_small, self.history_is_short)
 
     def replacing(self, **tables: DataFrame) -> Tables:
         """The same input with some of its tables exchanged."""
@@ -109,18 +121,35 @@ class Tables:
         vars(changed).update(tables)
         return changed
 
+    def pruned(self, table: DataFrame, rows: DataFrame, key: str, *columns: str) -> DataFrame:
+        """At least the part of a ``table`` in which one of ``columns``, by default ``key``, holds a key of ``rows``.
+
+        The caller still joins. ``rows`` are read up to three times, so they should be ``kept`` or be pruned themselves.
+        """
+        return table if self.history_is_short else KeyRanges.of(rows, key).prune(table, *(columns or [key]))
+
+    def pruned_between(self, table: DataFrame, rows: DataFrame, low: str, high: str, column: str) -> DataFrame:
+        """``pruned`` for rows that each stand for all values from ``low`` to ``high``."""
+        return table if self.history_is_short else KeyRanges.spanning(rows, low, high).prune(table, column)
+
+    def kept(self, rows: DataFrame) -> DataFrame:
+        """Rows to prune by, computed only once if there is anything to prune."""
+        return rows if self.history_is_short else materialize(rows)
+
     def around(self, rows: DataFrame, key: str = "order_number") -> Tables:
         """The same tables with only the order lines that share their ``key`` with one of ``rows``, and their covers.
 
         Families and service classes never reach beyond their order, nor revenue periods beyond their line. A step
-        that needs them for a day's lines thus reads the history once, instead of once for each of these look-ups.
+        that needs them for a day's lines thus fetches those in one pruned scan, instead of one for each look-up.
         """
-        narrowed = copy(self)
-        narrowed.order_lines = materialize(occurring_in(self.order_lines, rows, key))
-        service_lines = narrowed.order_lines.selectExpr("line_id AS service_line_id")
-        covers = self.focus.line_ranges.prune(self.install_base, "service_line_id") if self.focus else self.install_base
-        narrowed.install_base = covers.join(service_lines, "service_line_id", "left_semi")
-        return narrowed
+        lines = materialize(occurring_in(self.pruned(self.order_lines, rows, key), rows, key))
+        service_lines = lines.selectExpr("line_id AS service_line_id")
+        if self.focus:
+            covers = self.focus.line_ranges.prune(self.install_base, "service_line_id")
+        else:
+            covers = self.pruned(self.install_base, service_lines, "service_line_id")
+        covers = covers.join(service_lines, "service_line_id", "left_semi")
+        return self.replacing(order_lines=lines, install_base=covers)
 
     def for_orders(self, orders: DataFrame) -> Tables:
         """The input for extracting just the orders in a written table, read from pruned scans.

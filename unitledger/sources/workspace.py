@@ -212,7 +212,8 @@ def step(work: Callable[..., DataFrame | None]) -> Callable[..., DataFrame]:
 class _CurrentTables(Tables):
     def __init__(self, ws: Workspace):
         source = ws.source
-        super().__init__(ws.spark, lambda name: getattr(source, name), source.run_date, source.masters_are_small)
+        measured = source.masters_are_small, source.history_is_short
+        super().__init__(ws.spark, lambda name: getattr(source, name), source.run_date, *measured)
         self._ws, self.focus = ws, source.focus
 
     @cached_property
