@@ -74,4 +74,6 @@ def grace_period_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _details(events: DataFrame) -> DataFrame:
-    return events.drop("event_id", "event_key", "event_type", "data_source", "processed_flag", "released_by")
+    return events.drop(
+        "event_id", "event_key", "subject_id", "event_type", "data_source", "processed_flag", "released_by"
+    )
