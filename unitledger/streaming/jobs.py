@@ -107,8 +107,8 @@ def consume_order_queue(ws: Workspace, arrivals: Arrivals) -> StreamingQuery:
     """Validate and explode queue entries as they arrive, and record what became of each."""
 
     def extract(arrived: DataFrame) -> None:
-        lines = looked_up(ws.source.queue.select("line_id", "order_number"), materialize(arrived), "line_id")
-        lines = materialize(lines)
+        waiting = ws.tables.queue.where("queue_flag IN ('R', 'E')").select("line_id", "order_number")
+        lines = materialize(looked_up(waiting, materialize(arrived), "line_id"))
         with ws.focused(lines):
             validated = orders.validate_lines(ws, ws.tables.queue.join(lines, "line_id", "left_semi"))
             units = orders.explode_lines(ws, validated).selectExpr("parent_line_id AS line_id", "batch_no", "ext_price")
