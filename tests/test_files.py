@@ -1,6 +1,7 @@
 """Reading files in any character set, and delivering reports. All contents are made up for the tests."""
 
 from codecs import BOM_UTF8, BOM_UTF16_BE, BOM_UTF16_LE
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -77,6 +78,28 @@ def test_a_long_report_is_sorted_by_many_tasks_into_one_file(spark, many_tasks,
     assert bag(delivery.delivered_lines(ws).select("source_file", "line_text")) == bag(row[::2] for row in rows)
 
 
+@pytest.mark.parametrize("long_lines", [0, 12_000])
+def test_many_short_reports_are_shared_out_among_tasks(spark, workspace, tmp_path, monkeypatch, long_lines):
+    ws, writers, join_parts = workspace(write_tables(tmp_path / "data")), [], filesystem.join_parts
+    sources = [f"{n}.csv" for n in range(300)] * 3 + ["long.csv"] * long_lines
+    rows = [(source, n, f"line {n}") for n, source in enumerate(sources)]
+
+    def noting_tasks(spark, folder: str, target: str) -> None:
+        writers.extend([part.name.partition(".")[0] for part in Path(folder).glob("part-*")])
+        join_parts(spark, folder, target)
+
+    monkeypatch.setattr(filesystem, "join_parts", noting_tasks)
+    lines = spark.createDataFrame(Random(0).sample(rows, len(rows)), ["source_file", "n", "line_text"])
+    delivery.deliver_per_source(ws, "TEST", "head", lines, ["n"])
+
+    delivered = dict(ws.read(delivery.DELIVERED_REPORTS).select("source_file", "report_file").collect())
+    assert {source: Path(ws.report_dir, name).read_text() for source, name in delivered.items()} == {
+        source: "head\n" + "".join(f"{text}\n" for of, _, text in rows if of == source) for source in set(sources)
+    }
+    assert len(list(Path(ws.report_dir).rglob("[!._]*"))) == len(delivered)
+    assert max(Counter(writers).values()) < 100
+
+
 def test_without_rows_only_the_registration_report_is_delivered(workspace, tmp_path):
     ws = workspace(write_tables(tmp_path / "data"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,11 @@ from unitledger.sources.scratch import lookup_side, materialize
 
 DEFAULT_CHARSET = "UTF-8"
 
+# Creating a file costs far more than writing a line. So a task writes about this many short reports, and a report with
+# more lines than this is not short. Neither changes what a file holds.
+REPORTS_PER_TASK = 50
+LONG_REPORT_LINES = 10_000
+
 _FILE = ["file_path", "modified_at", "charset"]
 _IS_WIDE = "charset IN ('UTF-16LE', 'UTF-16BE')"
 
@@ -73,15 +79,16 @@ def delimited_line(rows: DataFrame, separator: str, quoted: bool = False) -> Col
 def write_reports(lines: DataFrame, order: Sequence[str], names: DataFrame, header: str, folder: str) -> None:
     """Write one new UTF-8 file for each ``report_file`` of ``names``: the header, then its ``line_text`` in ``order``.
 
-    All lines are sorted by range across the cluster, so a long report is sorted and written by many tasks. Its
+    Many short reports are shared out among tasks, and a long one is sorted and written by many tasks. Its
     consecutive parts are then put together. A file appears under its name only when it is whole.
     """
     spark = lines.sparkSession
     headers = names.select("report_file", F.lit(header).alias("line_text"), F.lit(False).alias("is_row"))
     rows = lines.select("report_file", *{"line_text", *order}, F.lit(True).alias("is_row"))
-    in_order = rows.unionByName(headers, allowMissingColumns=True).orderBy("report_file", "is_row", *order)
+    rows = rows.unionByName(headers, allowMissingColumns=True)
     with filesystem.temporary_folder(spark, f"{folder}/_parts") as parts:
-        in_order.select("report_file", "line_text").write.partitionBy("report_file").text(parts)
+        for in_order in _sorted_for_writing(rows, ["report_file", "is_row", *order], names.count()):
+            in_order.select("report_file", "line_text").write.mode("append").partitionBy("report_file").text(parts)
         for (name,) in names.select("report_file").toLocalIterator():
             filesystem.join_parts(spark, f"{parts}/report_file={name}", f"{folder}/{name}")
 
@@ -92,6 +99,21 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return rank_within(lines, ["report_file"], ["place"], "line_no").select("report_file", "line_no", "line_text")
 
 
+def _sorted_for_writing(rows: DataFrame, order: Sequence[str], reports: int) -> list[DataFrame]:
+    """The rows of so many ``reports`` in ``order``, laid out so that no task has many lines or many files to write.
+
+    Spark sizes the tasks of a sort by bytes, which would leave thousands of short reports to one of them. So only
+    reports that are long, or a large share of all lines, are sorted by range. The others are dealt out whole.
+    """
+    if reports <= REPORTS_PER_TASK:
+        return [rows.orderBy(*order)]
+    most_lines = min(LONG_REPORT_LINES, rows.count() // REPORTS_PER_TASK)
+    sizes = summarize(rows, ["report_file"], "count(*) AS lines")
+    long = lookup_side(sizes.where(f"lines > {most_lines}").select("report_file"))
+    dealt = rows.join(long, "report_file", "left_anti").repartition(ceil(reports / REPORTS_PER_TASK), "report_file")
+    return [dealt.sortWithinPartitions(*order), rows.join(long, "report_file", "left_semi").orderBy(*order)]
+
+
 def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
     """The unchecked bytes between line-feed bytes, each ``piece`` with its ``place`` in its file."""
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
